@@ -1,0 +1,133 @@
+"""Connected components and PageRank for graphs whose nodes are fault causes.
+
+Such a graph is an aggregate: it grows with the number of distinct causes, not of events. One
+with at most ``max_local_edges`` edges is therefore solved with numpy, which saves a shuffle per
+iteration. A larger one is iterated with joins, through tables in the shared scratch folder.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultlog.runtime.scratch import materialize
+
+MAX_LOCAL_EDGES = 200_000
+
+_STEPS_PER_TABLE = 4
+
+
+def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+    """Give each ``node`` of the undirected edges (``src``, ``dst``) its ``component``.
+
+    A component is named after its least node. Edges must join two different nodes.
+    """
+    edges = edges.select("src", "dst")
+    small = _fetch_if_small(edges, max_local_edges)
+    if small is None:
+        return _contract_stars(edges)
+    names, src, dst = _index_nodes(small)
+    label = np.arange(len(names))
+    while (label[src] != label[dst]).any():
+        ends = label[src], label[dst]
+        np.minimum.at(label, np.maximum(*ends), np.minimum(*ends))
+        while (label != label[label]).any():
+            label = label[label]
+    result = pa.table({"node": names, "component": names[label]})
+    return edges.sparkSession.createDataFrame(result, "node string, component string")
+
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_local_edges: int = MAX_LOCAL_EDGES,
+) -> DataFrame:
+    """Add the PageRank ``score`` to each ``node``, given edges (``src``, ``dst``, ``weight``).
+
+    Random jumps and nodes without edges both spread their score evenly, so the ranks are
+    proportional to the solution of ``mass = 1 + damping * inflow(mass)``. That needs only the
+    edges, and no total per iteration. ``tolerance`` bounds the relative error of a score.
+    """
+    edges = edges.select("src", "dst", "weight")
+    least_gain = tolerance * (1 - damping)
+    small = _fetch_if_small(edges, max_local_edges)
+    if small is None:
+        inflows = _inflows_by_joins(materialize(edges), damping, least_gain)
+    else:
+        solved = _inflows_in_memory(small, damping, least_gain)
+        inflows = edges.sparkSession.createDataFrame(solved, "node string, inflow double")
+    masses = nodes.join(inflows, "node", "left").withColumn("_mass", 1 + F.zeroifnull("inflow"))
+    total = masses.agg(F.sum("_mass")).scalar()
+    return masses.select(*nodes.columns, (F.col("_mass") / total).alias("score"))
+
+
+def _fetch_if_small(edges: DataFrame, limit: int) -> pa.Table | None:
+    fetched = edges.limit(limit + 1).toArrow()
+    return fetched if fetched.num_rows <= limit else None
+
+
+def _index_nodes(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted node names, and both ends of each edge as places among them."""
+    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    names, places = np.unique(ends, return_inverse=True)
+    return names, places[: edges.num_rows], places[edges.num_rows :]
+
+
+def _inflows_in_memory(edges: pa.Table, damping: float, least_gain: float) -> pa.Table:
+    names, src, dst = _index_nodes(edges)
+    weight = edges["weight"].to_numpy().astype(float)
+    share = damping * weight / np.bincount(src, weight, len(names))[src]
+    inflow, gain = np.zeros(len(names)), np.ones(len(names))
+    while gain.sum() > least_gain:
+        gain = np.bincount(dst, share * gain[src], len(names))
+        inflow += gain
+    return pa.table({"node": names, "inflow": inflow})
+
+
+def _inflows_by_joins(edges: DataFrame, damping: float, least_gain: float) -> DataFrame:
+    """Pass each node's newest gain along its edges until too little is left to matter."""
+    totals = edges.groupBy("src").agg(F.expr("sum(weight) AS total"))
+    share = (F.col("weight") / F.col("total") * damping).alias("share")
+    shares = materialize(edges.join(totals, "src").select(F.col("src").alias("node"), "dst", share))
+    state = totals.selectExpr("src AS node", "0D AS inflow", "1D AS gain")
+    while (state.agg(F.sum("gain")).first()[0] or 0) > least_gain:
+        gains = state.select("node", "gain")
+        received = state.selectExpr("node", "inflow", "0D AS gain")
+        for _ in range(_STEPS_PER_TABLE):
+            passed = gains.join(shares, "node").groupBy(F.col("dst").alias("node"))
+            gains = passed.agg(F.expr("sum(gain * share) AS gain"))
+            received = received.union(gains.selectExpr("node", "gain", "0D"))
+        received = received.union(gains.selectExpr("node", "0D", "gain"))
+        state = materialize(
+            received.groupBy("node").agg(F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain"))
+        )
+    return state.select("node", "inflow")
+
+
+def _contract_stars(edges: DataFrame) -> DataFrame:
+    """Alternate large-star and small-star steps until every component is one star.
+
+    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Edges always point
+    from a node to a lesser one.
+    """
+    links = materialize(edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"))
+    while not _is_forest_of_stars(links):
+        both_ways = links.union(links.select("dst", "src"))
+        least = both_ways.groupBy("src").agg(F.expr("least(src, min(dst)) AS hub"))
+        larger = both_ways.where("dst > src").join(least, "src")
+        links = larger.selectExpr("dst AS src", "hub AS dst").distinct()
+
+        least = links.groupBy("src").agg(F.expr("min(dst) AS hub"))
+        smaller = links.join(least, "src").selectExpr("dst AS src", "hub AS dst")
+        links = materialize(smaller.union(least).where("src != dst").distinct())
+    return links.union(links.select("dst", "dst")).distinct().toDF("node", "component")
+
+
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """No node points to two others, and none both points and is pointed to."""
+    roles = links.select("src").union(links.select("dst").distinct())
+    return roles.groupBy("src").count().where("count > 1").isEmpty()

@@ -1,0 +1,78 @@
+"""Small questions to the cluster's file system. All use of the JVM gateway is in this module."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class SharedPath:
+    """A path on whichever Hadoop file system Spark resolves it to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The path with its scheme and authority, as other processes must be given it."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def children(self) -> list[str]:
+        """Names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
+    def move_to(self, target: SharedPath) -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.qualified()} to {target.qualified()}.")
+
+    def write_note(self, text: str) -> None:
+        """Store a short piece of bookkeeping in this file."""
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self) -> str:
+        """What ``write_note`` stored; empty if the file does not exist."""
+        if not self.exists():
+            return ""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+class OwnFolder(SharedPath):
+    """A new, uniquely named folder. Only folders of this kind can be removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """Spark's figure for the size of all that ``frame`` reads; huge where it has none.
+
+    No job runs: the figure comes from the file listings that the plan already holds.
+    """
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
