@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.functions.text import is_blank, mask_digits
-from faultlog.functions.times import clock_slot, minutes_between, seconds_between
+from faultlog.functions.times import clock_slot, minutes_between
 from faultlog.operators.events import LINE_KEY, stamped_lines, with_stamp
 from faultlog.operators.files import FILE_KEY, filter_log_files
 from faultlog.operators.ordered import (
@@ -38,19 +38,23 @@ def is_coded_error(log_format: LogFormat = STANDARD_FORMAT) -> Column:
 
 def log_quality_audit(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
     """Per file, count repeated, unreadable, blank and unstamped lines, and stamps that step back."""
-    deliveries = (
-        with_stamp(lines, log_format)
-        .groupBy(*LINE_KEY, "event_ts", F.length("line").alias("size"), is_blank("line").alias("blank"))
-        .agg(F.expr("count(*) AS n_deliveries"))
-        .withColumn("stamped", F.isnotnull("event_ts"))
+    measured = with_stamp(lines, log_format).select(
+        *LINE_KEY,
+        "event_ts",
+        F.isnotnull("event_ts").alias("stamped"),
+        F.length("line").alias("size"),
+        is_blank("line").alias("blank"),
     )
-    # Sorting stamped lines together makes the row before each one the previous stamped line.
+    # With stamped lines sorted together, the row before each is the previous stamped line.
     compared = annotate_in_order(
-        deliveries, FILE_KEY, ["stamped", "seq"], previous_ts=previous("event_ts")
+        measured,
+        FILE_KEY,
+        ["stamped", "seq"],
+        distinct=True,
+        previous_ts=previous("event_ts"),
     )
-    return compared.groupBy(*FILE_KEY).agg(
+    audit = compared.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS n_lines"),
-        F.expr("sum(n_deliveries - 1) AS n_repeats"),
         F.expr("count_if(size IS NULL) AS n_unreadable"),
         F.expr("count_if(blank) AS n_blank"),
         F.expr("count_if(stamped) AS n_stamped"),
@@ -60,6 +64,11 @@ def log_quality_audit(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
         F.expr("max(event_ts) AS last_ts"),
         F.expr("max(size) AS max_length"),
     )
+    delivered = lines.groupBy(*FILE_KEY).agg(F.expr("count(*) AS n_rows"))
+    counts, findings = audit.columns[:3], audit.columns[3:]
+    return audit.join(delivered, list(FILE_KEY)).selectExpr(
+        *counts, "n_rows - n_lines AS n_repeats", *findings
+    )
 
 
 def subsystem_error_rates(
@@ -96,25 +105,32 @@ def multiline_records(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
 
     Null and blank lines are dropped. Lines before a file's first stamp form one record.
     """
-    kept = lines.where(~is_blank("line")).select(*LINE_KEY, "line").distinct()
-    assigned = annotate_in_order(
-        with_stamp(kept, log_format),
+    kept = with_stamp(lines.where(~is_blank("line")).select(*LINE_KEY, "line"), log_format)
+    # Walking backwards, all lines of a record have last passed the same stamped line.
+    marked = annotate_in_order(
+        kept,
         FILE_KEY,
         ["seq"],
-        opened_by=running_max(F.expr("if(event_ts IS NULL, NULL, seq)")),
+        descending=True,
+        distinct=True,
+        next_record=running_min(F.expr("if(event_ts IS NULL, NULL, seq)"), inclusive=False),
+        next_line=running_min("seq", inclusive=False),
     )
-    return (
-        assigned.groupBy(*FILE_KEY, "opened_by")
+    # Most records are a single line, and need not be grouped.
+    alone = F.expr("event_ts IS NOT NULL AND next_line <=> next_record")
+    in_order = F.expr("sort_array(collect_list(struct(seq, line))).line")
+    joined = (
+        marked.where(~alone)
+        .groupBy(*FILE_KEY, "next_record")
         .agg(
             F.expr("min(seq) AS seq"),
             F.expr("max(event_ts) AS event_ts"),
             F.expr("count(*) AS n_lines"),
-            F.array_join(F.expr("sort_array(collect_list(struct(seq, line))).line"), "\n").alias(
-                "record"
-            ),
+            F.array_join(in_order, "\n").alias("record"),
         )
-        .select(*LINE_KEY, "event_ts", "n_lines", "record")
     )
+    single = marked.where(alone).selectExpr(*LINE_KEY, "event_ts", "1L AS n_lines", "line AS record")
+    return single.unionByName(joined.drop("next_record"))
 
 
 def error_context_lines(
@@ -126,9 +142,10 @@ def error_context_lines(
         "seq", "machine_id", cause.alias("cause"), "event_ts", "line"
     )
     annotated = annotate_in_order(
-        timeline.distinct(),
+        timeline,
         ["machine_id"],
         ["event_ts", "seq"],
+        distinct=True,
         before=previous_values("line", n_lines),
     )
     return annotated.where("cause IS NOT NULL").selectExpr(

@@ -13,6 +13,9 @@ from faultlog.functions.file_names import TREATMENT_MARKER, is_log_file, is_trea
 from faultlog.functions.text import literal_pattern, mentions
 from faultlog.functions.times import parse_time
 
+# Month first, with a two-digit year from 2000 to 2099. Other fields need no leading zero.
+STANDARD_STAMP = "M-d-yy H:m:s"
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -26,7 +29,7 @@ class LogFormat:
         resume_marker: Text in the names of the files in which resumes are reported.
     """
 
-    stamp_format: str = "M-d-yy H:m:s"
+    stamp_format: str = STANDARD_STAMP
     code_pattern: str = r"\(([A-Za-z0-9_]+)\)"
     error_keyword: str = "error"
     resume_keyword: str = "resume"
@@ -35,7 +38,10 @@ class LogFormat:
     def stamp(self, line: ColumnOrName = "line") -> Column:
         """The time that opens the line, followed by a space or the line's end; else null."""
         well_formed = as_column(line).rlike(rf"^{_shape_of(self.stamp_format)}(?: |\z)")
-        return F.when(well_formed, parse_time(self._stamp_text(line), self.stamp_format))
+        text = self._stamp_text(line)
+        if self.stamp_format == STANDARD_STAMP:
+            return F.when(well_formed, _parse_standard_stamp(text))
+        return F.when(well_formed, parse_time(text, self.stamp_format))
 
     def message(self, line: ColumnOrName = "line") -> Column:
         """What follows the stamp and one space. Meaningful for stamped lines only."""
@@ -64,6 +70,14 @@ class LogFormat:
 STANDARD_FORMAT = LogFormat()
 
 
+def _parse_standard_stamp(text: Column) -> Column:
+    """Moving the year to the front and casting is several times faster than a pattern."""
+    day, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    year, month_and_day = F.substring_index(day, "-", -1), F.substring_index(day, "-", 2)
+    iso = F.concat(F.lit("20"), year, F.lit("-"), month_and_day, F.lit(" "), clock)
+    return iso.try_cast("timestamp_ntz")
+
+
 def _shape_of(datetime_pattern: str) -> str:
     """A regular expression for text that looks like the pattern.
 

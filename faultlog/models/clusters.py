@@ -34,8 +34,7 @@ def machine_fault_clusters(
         return empty_frame(errors.sparkSession, schema)
 
     profiles = materialize(_profiles(shares, main_files))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster").fit(profiles)
-    clusters = model.transform(profiles).select("machine_id", "cluster")
+    clusters = _assign_clusters(profiles, k, seed).select("machine_id", "cluster")
     return _distances_to_means(materialize(shares.join(clusters, "machine_id")))
 
 
@@ -51,10 +50,28 @@ def _profiles(shares: DataFrame, main_files: list[str]) -> DataFrame:
         .groupBy("machine_id")
         .agg(F.expr("map_from_entries(collect_list(struct(place, share))) AS shares"))
         .select("machine_id", array_to_vector(dense).alias("features"))
-        .sortWithinPartitions("machine_id")
     )
 
 
+def _assign_clusters(profiles: DataFrame, k: int, seed: int) -> DataFrame:
+    # MLlib fails unless its seeding finds k different profiles, which in a very small fleet
+    # only drawing from the distinct ones guarantees.
+    distinct = materialize(profiles.groupBy("features").count())
+    n_distinct = distinct.count()
+    if min(k, n_distinct) == 1:
+        return profiles.withColumn("cluster", F.lit(0))
+    k_means = KMeans(
+        k=min(k, n_distinct),
+        initMode="k-means||" if n_distinct > 20 * k else "random",
+        maxIter=50,
+        tol=2e-3,
+        seed=seed,
+        weightCol="count",
+        predictionCol="cluster",
+    )
+    return k_means.fit(distinct).transform(profiles)
+
+
 def _distances_to_means(members: DataFrame) -> DataFrame:
     """Expands |profile - mean|², so that files in which a machine has no errors need no rows."""
     # Each profile sums to 1, so a cluster's shares sum to its number of machines.

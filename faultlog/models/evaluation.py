@@ -18,7 +18,6 @@ from faultlog.operators.forecast import (
     select_training_rows,
     train_prefix_length,
 )
-from faultlog.operators.history import drop_incomplete_events
 from faultlog.operators.ordered import (
     annotate_in_order,
     group_sum,
@@ -26,6 +25,7 @@ from faultlog.operators.ordered import (
     running_sum,
     trailing_mean,
 )
+from faultlog.runtime.scratch import materialize
 
 HOLDOUT_RATIO = 0.8
 SWEPT_WINDOWS = (3, 5, 10, 20)
@@ -64,18 +64,12 @@ def walk_forward_backtest(history: DataFrame, window: int = WINDOW) -> DataFrame
     All those fits come from running sums in one pass. Values are taken relative to the cause's
     first feature, which keeps the sums accurate enough to tell a constant feature from noise.
     """
-    in_time = Window.partitionBy("cause").orderBy(*IN_TIME)
-    origins = (
-        drop_incomplete_events(history)
-        .withColumn("event_no", F.row_number().over(in_time))
-        .where(F.col("event_no") <= window)
-        .groupBy("cause")
-        .agg(F.expr("avg(downtime_min) AS origin"))
-    )
-    centred = (
-        select_training_rows(rolling_mean_downtime(history, window))
-        .join(origins, "cause")
-        .selectExpr("*", "prev_mean - origin AS x", "downtime_min - origin AS y")
+    # A cause's first training row is the one with nothing before its window.
+    features = rolling_mean_downtime(history, window, before_window=previous("seq", window + 1))
+    train = materialize(select_training_rows(features))
+    origins = train.where("before_window IS NULL").selectExpr("cause", "prev_mean AS origin")
+    centred = train.join(origins, "cause").selectExpr(
+        "*", "prev_mean - origin AS x", "downtime_min - origin AS y"
     )
     terms = {"n_train": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y"}
     earlier = {name: running_sum(F.expr(term), inclusive=False) for name, term in terms.items()}
@@ -87,7 +81,7 @@ def walk_forward_backtest(history: DataFrame, window: int = WINDOW) -> DataFrame
     )
     predicted = fit.mean_y + fit.slope * F.expr("x - sum_x / n_train")
     return (
-        annotate_in_order(centred, BY_CAUSE, IN_TIME, **earlier)
+        annotate_in_order(centred, BY_CAUSE, IN_TIME, cheap_to_reread=True, **earlier)
         .where("n_train > 0")
         .select("seq", "cause", "event_ts", "downtime_min", "n_train", predicted.alias("predicted_min"))
     )

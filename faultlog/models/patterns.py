@@ -81,7 +81,10 @@ def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
 
 
 def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """For patterns that have one, mask the run of words in which most other patterns differ."""
+    """For patterns that have one, mask the run of words in which most other patterns differ.
+
+    The first word, normally the level, always stays, and so do at least as many words as go.
+    """
     patterns = patterns.select("pattern", F.md5("pattern").alias("id"), _words("pattern").alias("words"))
     words = patterns.selectExpr("id", "size(words) AS n_words", "posexplode(words) AS (start, word)")
 
@@ -102,6 +105,7 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
         sides.withColumn("endings", endings)
         .selectExpr("id", "start", "before", "posexplode(endings) AS (extra, after)")
         .where(f"before.n_fixed + after.n_fixed >= greatest({_MIN_FIXED_WORDS}, extra + 1)")
+        .where("start > 0")
     )
     varying = runs.groupBy("before", "after").count().where(F.col("count") >= min_variants)
     best = (

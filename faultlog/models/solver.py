@@ -8,13 +8,11 @@ each step together, as one aggregation; only their current parameters are held c
 from __future__ import annotations
 
 from collections.abc import Generator, Mapping, Sequence
-from functools import partial
 from itertools import batched
 from types import ModuleType
 from typing import Any, Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +50,19 @@ def fit_per_cause(
     summaries = materialize(model.summarise(rows))
     schema = StructType([*summaries.schema, *(StructField(n, DoubleType()) for n in model.outputs)])
 
+    summary_columns = summaries.columns
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        (summary,) = group.slice(0, 1).select(summary_columns).to_pylist()
+        row = {name: group[name].to_numpy() for name in group.column_names if name not in summary}
+        return pa.Table.from_pylist([_fit_in_task(row, model, summary)])
+
+    # The work is in the iterations, not the bytes, so the tasks must not be merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits_in_task = F.col("n") <= max_task_rows
-    fitted = (
-        rows.join(summaries.where(fits_in_task), "cause")
-        .groupBy("cause")
-        .applyInPandas(partial(_fit_in_task, model, summaries.columns), schema)
-    )
+    small = rows.join(summaries.where(fits_in_task), "cause").repartition(tasks, "cause")
+    fitted = small.groupBy("cause").applyInArrow(fit_group, schema)
+
     large = (row.asDict() for row in summaries.where(~fits_in_task).toLocalIterator())
     for wave in batched(large, _CAUSES_PER_WAVE):
         results = pa.Table.from_pylist(_fit_across_cluster(rows, model, wave))
@@ -65,16 +70,16 @@ def fit_per_cause(
     return fitted
 
 
-def _fit_in_task(model: IterativeModel, summary_columns: list[str], group: pd.DataFrame) -> pd.DataFrame:
-    summary = {name: group[name].iat[0] for name in summary_columns}
-    row = {name: group[name].to_numpy() for name in group.columns if name not in summary}
+def _fit_in_task(
+    row: Mapping[str, np.ndarray], model: IterativeModel, summary: dict[str, Any]
+) -> dict[str, Any]:
     search = model.search(summary)
     point = next(search)
     while True:
         try:
-            point = search.send(np.array([term.mean() for term in model.terms(np, row, point)]))
+            point = search.send(np.mean(model.terms(np, row, point), axis=1))
         except StopIteration as finished:
-            return pd.DataFrame([_result(model, summary, finished.value)])
+            return _result(model, summary, finished.value)
 
 
 def _fit_across_cluster(

@@ -26,12 +26,17 @@ def fault_interval_weibull(
 
     A ``shape`` below 1 means that faults come in clusters, one above 1 that they come with wear.
     """
-    times = history.where("event_ts IS NOT NULL").select(*OUTAGE_KEY).distinct()
-    gaps = (
-        annotate_in_order(times, ["machine_id", "cause"], ["event_ts"], since=previous("event_ts"))
-        .where("since IS NOT NULL")
-        .select("cause", (minutes_between("since", "event_ts") / 60).alias("hours"))
+    times = history.where("event_ts IS NOT NULL").select(*OUTAGE_KEY)
+    neighbours = annotate_in_order(
+        times,
+        ["machine_id", "cause"],
+        ["event_ts"],
+        distinct=True,
+        cheap_to_reread=True,
+        since=previous("event_ts"),
     )
+    hours = (minutes_between("since", "event_ts") / 60).alias("hours")
+    gaps = neighbours.where("since IS NOT NULL").select("cause", hours)
     fitted = fit_per_cause(gaps, _WeibullLikelihood(min_gaps), max_task_rows)
     return fitted.selectExpr("cause", "n AS n_gaps", "shape", "scale_hours")
 

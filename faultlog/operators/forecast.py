@@ -1,7 +1,8 @@
 """The downtime forecast: per cause, a line from the mean of recent downtimes to the next.
 
 A *series* is the rows that share the ``by`` columns, taken in the order of the ``order`` columns.
-By default that is a cause's outages over all machines, by time and then append number.
+By default that is a cause's outages over all machines, by time and then append number. A large
+history is sampled before it is sorted, so it should come from a stored table.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def along_series(
 ) -> DataFrame:
     """Calculate ``columns`` along each series. Incomplete rows go first and so take no place."""
     series = drop_incomplete_events(project_history(history, [*by, *order]))
-    return annotate_in_order(series, by, order, **columns)
+    return annotate_in_order(series, by, order, cheap_to_reread=True, **columns)
 
 
 def lag_downtime(

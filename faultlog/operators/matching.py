@@ -23,11 +23,14 @@ BY_MACHINE = ("machine_id",)
 _RESUMES_PER_BLOCK = 32
 
 
-def match_next_resume(errors: DataFrame, resumes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def match_next_resume(
+    errors: DataFrame, resumes: DataFrame, by: Sequence[str] = (), cheap_to_reread: bool = True
+) -> DataFrame:
     """Add ``resume_ts`` to each error: the first strictly later resume, or null if it is open.
 
     Both kinds of event are put on one timeline and walked backwards, so the work is a sort
-    rather than a comparison of every error with every resume.
+    rather than a comparison of every error with every resume. Large inputs are read several
+    times; pass ``cheap_to_reread=False`` if they are costly to compute.
     """
     # Walking backwards meets an error before a resume of the same instant, which so is not seen.
     matched = annotate_in_order(
@@ -35,6 +38,8 @@ def match_next_resume(errors: DataFrame, resumes: DataFrame, by: Sequence[str] =
         by,
         ["event_ts", "_is_error", "seq"],
         descending=True,
+        distinct=True,
+        cheap_to_reread=cheap_to_reread,
         resume_ts=running_min(F.expr("CASE WHEN NOT _is_error THEN event_ts END")),
     )
     return matched.where("_is_error").drop("_is_error")
@@ -53,9 +58,10 @@ def join_error_resume_pairs(
     # An error is probed twice. At one instant, ends come before resumes and starts after them.
     probes = F.when(F.col("_is_error"), F.create_map(F.lit(0), end, F.lit(2), "event_ts"))
     probes = probes.otherwise(F.create_map(F.lit(1), "event_ts"))
+    events = _timeline(errors, resumes, by).distinct()
     counted = materialize(
         annotate_in_order(
-            _timeline(errors, resumes, by).select("*", F.explode(probes).alias("_turn", "_at")),
+            events.select("*", F.explode(probes).alias("_turn", "_at")),
             by,
             ["_at", "_turn", "seq"],
             _seen=running_sum(F.expr("int(NOT _is_error)")),
@@ -130,16 +136,16 @@ def revise_outages(
                 WHEN _stored_ts IS NULL AND resume_ts IS NOT NULL THEN 'closed'
                 WHEN resume_ts < _stored_ts THEN 'shortened' END"""
     )
-    matched = compute_downtime_minutes(match_next_resume(candidates, resumes, BY_MACHINE))
+    matched = match_next_resume(candidates, resumes, BY_MACHINE, cheap_to_reread=False)
     revised = matched.withColumn("change", change).where("change IS NOT NULL")
-    return revised.drop("_stored", "_stored_ts")
+    return compute_downtime_minutes(revised.drop("_stored", "_stored_ts"))
 
 
 def _timeline(errors: DataFrame, resumes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Distinct errors and resumes in one frame, timed by ``event_ts``."""
+    """Errors and resumes in one frame, timed by ``event_ts``."""
     marks = resumes.select(*by, F.expr("resume_ts AS event_ts"), F.expr("false AS _is_error"))
     events = errors.withColumn("_is_error", F.lit(True)).unionByName(marks, True)
-    return events.where("event_ts IS NOT NULL").distinct()
+    return events.where("event_ts IS NOT NULL")
 
 
 def _block_of(resume_number: str) -> Column:

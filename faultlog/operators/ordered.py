@@ -6,9 +6,9 @@ the giant task:
 
 1. A sample shows which groups are larger than a fair share, and where to cut them into slices
    of consecutive rows. The cuts follow the data, so a burst in one second is split as well.
-2. Each slice receives a few stand-in rows for the rest of its group: one *seed* with the totals
-   of the other slices, and the last rows before it as *lead-in* for lags.
-3. An ordinary window runs per slice, and the stand-in rows are dropped.
+2. Each slice receives stand-in rows for the rest of its group: a *seed* with the totals of the
+   other slices, and copies of the last rows before it as a *lead-in* for lags.
+3. An ordinary window runs per slice, after one shuffle, and the stand-in rows are dropped.
 
 The sample decides only how work is divided, never a result. Where no group needs cutting, the
 plan is the ordinary window.
@@ -17,7 +17,7 @@ plan is the ordinary window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,9 +32,12 @@ MIN_SLICE_ROWS = "spark.faultlog.ordered.minSliceRows"
 _DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_SLICE_ROWS: 50_000}
 _MIN_UNGROUPED_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 4
+_MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
+_MAX_LEAD_IN_SHARE = 1 / 8
 
-_SLICE, _ROLE, _CUTS = "_slice", "_role", "_cuts"
+_SLICE, _ROLE, _ONLY_GROUP = "_slice", "_role", "_only_group"
+_SLICE_ENDS, _LEAD_IN_STARTS = "_slice_ends", "_lead_in_starts"
 _SEED_ROW, _LEAD_IN_ROW, _OWN_ROW = range(3)
 
 _THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -50,6 +53,9 @@ class Total:
     value: Column
     frame: tuple[int, int]
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(window.rowsBetween(*self.frame))
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -113,6 +119,7 @@ def annotate_in_order(
     order: Sequence[str],
     *,
     descending: bool = False,
+    distinct: bool = False,
     cheap_to_reread: bool = False,
     **columns: Total | Lookback,
 ) -> DataFrame:
@@ -123,149 +130,174 @@ def annotate_in_order(
         by: Columns that form the groups; with none, all rows are one group.
         order: Columns to order by. Rows that tie in all of them are never cut apart.
         descending: Go from the last row to the first.
+        distinct: Count rows that are equal in every column once. Unless the sample shows very
+            many copies of a row, this needs no shuffle of its own.
         cheap_to_reread: ``rows`` comes straight from stored files. Other large inputs are
             written out once, so that sampling them does not repeat their work.
     """
-    ordering = _Ordering(tuple(by), tuple(order), descending)
-    if not by or input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES):
-        rows = rows if cheap_to_reread else materialize(rows)
-        cuts = _choose_cuts(rows, ordering)
-        if cuts is not None:
-            return _annotate_slices(rows, ordering, cuts, columns)
-    window = Window.partitionBy(*by).orderBy(*ordering.sort_keys())
-    return rows.withColumns({name: _over(window, column) for name, column in columns.items()})
+    walk = _Walk(tuple(by) or (_ONLY_GROUP,), tuple(order), descending, distinct, columns)
+    smallest_slice, sampled, cuts = _setting(rows, MIN_SLICE_ROWS), rows, None
+    if not by:
+        # Without groups the slices are the only parallelism, so even modest inputs are cut.
+        sampled = materialize(rows.withColumn(_ONLY_GROUP, F.lit(0)))
+        cuts = _choose_cuts(sampled, walk, min(smallest_slice, _MIN_UNGROUPED_SLICE_ROWS))
+    elif input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES):
+        sampled = rows if cheap_to_reread else materialize(rows)
+        cuts = _choose_cuts(sampled, walk, smallest_slice)
+
+    if cuts is None:
+        annotated = walk.run(sampled, walk.by, walk.sort_keys)
+    elif distinct and (cuts.saw_many_copies or walk.counts_rows):
+        # These copies have to be combined before they travel, or before they are summed.
+        once = sampled.select(*rows.columns).distinct()
+        return annotate_in_order(once, by, order, descending=descending, **columns)
+    else:
+        annotated = _annotate_slices(sampled, walk, cuts)
+    return annotated if by else annotated.drop(_ONLY_GROUP)
 
 
 @dataclass(frozen=True)
-class _Ordering:
+class _Walk:
+    """What to calculate, and along which order."""
+
     by: tuple[str, ...]
     order: tuple[str, ...]
     descending: bool
+    distinct: bool
+    columns: Mapping[str, Total | Lookback]
+
+    @property
+    def totals(self) -> dict[str, Total]:
+        return {name: item for name, item in self.columns.items() if isinstance(item, Total)}
+
+    @property
+    def counts_rows(self) -> bool:
+        return any(total.aggregate is F.sum for total in self.totals.values())
+
+    @property
+    def depth(self) -> int:
+        lookbacks = (item for item in self.columns.values() if isinstance(item, Lookback))
+        return max((lookback.depth for lookback in lookbacks), default=0)
+
+    @property
+    def sort_keys(self) -> list[Column]:
+        return [(F.desc if self.descending else F.asc)(name) for name in self.order]
+
+    def precedes(self, point: Column, other: Column) -> Column:
+        return point > other if self.descending else point < other
 
-    def sort_keys(self, reverse: bool = False) -> list[Column]:
-        direction = F.desc if self.descending != reverse else F.asc
-        return [direction(name) for name in self.order]
+    def run(self, rows: DataFrame, keys: Sequence[str], sort_keys: list[Column]) -> DataFrame:
+        """The ordinary window over the groups of ``keys``."""
+        if self.distinct:
+            rows = rows.repartition(*keys).distinct()
+        window = Window.partitionBy(*keys).orderBy(*sort_keys)
+        return rows.withColumns({name: item.over(window) for name, item in self.columns.items()})
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Sorted cut points of the oversized groups: about four per shuffle partition in all."""
+    """Per oversized group, the rows at which its slices end and their lead-ins start.
+
+    There are about four per shuffle partition in all, whatever the size of the data.
+    """
 
-    ordering: _Ordering
     table: DataFrame
-    longest: int
-
-    def number_slices(self, rows: DataFrame, *, oversized_only: bool) -> DataFrame:
-        """Give rows the number of their slice, rising in the direction of travel."""
-        located = self._attach(rows, "inner" if oversized_only else "left")
-        point, passed = F.struct(*self.ordering.order), F.col(_SLICE)
-        located = located.withColumn(_SLICE, F.lit(0))
-        # A binary search for the number of cuts at or before the row, one bit per step.
-        for bit in reversed(range(self.longest.bit_length())):
-            probe = passed + (1 << bit)
-            reached = F.try_element_at(_CUTS, probe) <= point
-            located = located.withColumn(_SLICE, F.when(reached, probe).otherwise(passed))
-        number = -passed if self.ordering.descending else passed
-        return located.select(*rows.columns, number.alias(_SLICE))
-
-    def _attach(self, rows: DataFrame, how: str) -> DataFrame:
-        by = self.ordering.by
-        if not by:
-            return rows.withColumn(_CUTS, self.table.scalar())
-        table = self.table.toDF(*(f"_cut_{name}" for name in by), _CUTS)
-        same_group = [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in by]
-        return rows.join(F.broadcast(table), same_group, how)
+    most_per_group: int
+    saw_many_copies: bool
 
 
 def _setting(rows: DataFrame, key: str) -> int:
     return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 
 
-def _over(window: WindowSpec, column: Total | Lookback, value: str | None = None) -> Column:
-    if isinstance(column, Lookback):
-        return column.over(window)
-    return column.aggregate(value or column.value).over(window.rowsBetween(*column.frame))
-
-
-def _choose_cuts(rows: DataFrame, ordering: _Ordering) -> _Cuts | None:
-    """Sample cut points. Sample and cuts grow with the number of partitions, not of rows."""
-    smallest = _setting(rows, MIN_SLICE_ROWS)
-    if not ordering.by:
-        smallest = min(smallest, _MIN_UNGROUPED_SLICE_ROWS)
+def _choose_cuts(rows: DataFrame, walk: _Walk, smallest_slice: int) -> _Cuts | None:
+    """Sample the rows, and cut each group at every ``stride``-th of its sampled rows."""
     n_rows = rows.count()
-    if n_rows <= smallest:
+    if n_rows <= smallest_slice:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(smallest, n_rows // (partitions * _SLICES_PER_PARTITION))
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    slice_rows = max(smallest_slice, n_rows // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
+    wanted = max(_SAMPLES_PER_SLICE, round(walk.depth / _MAX_LEAD_IN_SHARE))
+    stride = max(walk.depth, min(wanted, slice_rows))
+
+    points = F.sort_array(F.collect_set(F.struct(*walk.order)), asc=not walk.descending)
+
+    def from_slice_end(places: int) -> Column:
+        return F.filter(points, lambda _, index: (index + places) % stride == 0)
 
-    points = F.sort_array(F.collect_list(F.struct(*ordering.order)))
-    every_stride = F.filter(points, lambda _, index: (index + 1) % stride == 0)
+    # Sampled rows are real rows, so a lead-in that spans ``depth`` of them is long enough.
     chosen = (
-        rows.sample(stride / slice_rows, seed=0)
-        .groupBy(*ordering.by)
-        .agg(every_stride.alias(_CUTS))
-        .where(F.size(_CUTS) > 0)
+        rows.sample(min(1.0, stride / slice_rows), seed=0)
+        .groupBy(*(F.col(name).alias(f"_cut_{name}") for name in walk.by))
+        .agg(
+            from_slice_end(1).alias(_SLICE_ENDS),
+            from_slice_end(max(walk.depth, 1)).alias(_LEAD_IN_STARTS),
+            (F.count("*") - F.size(points) >= stride).alias("_many_copies"),
+        )
+        .where(f"size({_SLICE_ENDS}) > 0 OR _many_copies")
     )
     # Fetching the cuts fixes them, so that every branch and every retried task uses the same.
     fixed = chosen.toArrow()
     if fixed.num_rows == 0:
         return None
-    longest = max(len(cuts) for cuts in fixed[_CUTS])
-    return _Cuts(ordering, rows.sparkSession.createDataFrame(fixed, chosen.schema), longest)
+    return _Cuts(
+        table=rows.sparkSession.createDataFrame(fixed, chosen.schema),
+        most_per_group=max(len(ends) for ends in fixed[_SLICE_ENDS]),
+        saw_many_copies=any(fixed["_many_copies"].to_pylist()),
+    )
 
 
-def _annotate_slices(
-    rows: DataFrame, ordering: _Ordering, cuts: _Cuts, columns: Mapping[str, Total | Lookback]
-) -> DataFrame:
-    totals = {f"_in_{name}": item for name, item in columns.items() if isinstance(item, Total)}
-    depth = max((item.depth for item in columns.values() if isinstance(item, Lookback)), default=0)
+def _annotate_slices(rows: DataFrame, walk: _Walk, cuts: _Cuts) -> DataFrame:
+    padded = _with_lead_ins(_locate(rows, walk, cuts, "left"), walk).select(*rows.columns, _SLICE, _ROLE)
 
-    inputs = rows.withColumns({name: total.value for name, total in totals.items()})
-    oversized = cuts.number_slices(inputs, oversized_only=True)
-    padded = cuts.number_slices(inputs, oversized_only=False).withColumn(_ROLE, F.lit(_OWN_ROW))
-    if totals:
-        padded = padded.unionByName(_seeds(oversized, ordering, totals), allowMissingColumns=True)
-    if depth:
-        lead_ins = _lead_ins(oversized.drop(*totals), ordering, depth)
-        padded = padded.unionByName(lead_ins, allowMissingColumns=True)
+    # Totals run over a column to which lead-ins add nothing and seeds add the other slices.
+    is_own = F.col(_ROLE) == _OWN_ROW
+    terms = {f"_term_{name}": F.when(is_own, total.value) for name, total in walk.totals.items()}
+    if terms:
+        seeds = _seeds(_locate(rows, walk, cuts, "inner"), walk)
+        padded = padded.withColumns(terms).unionByName(seeds, allowMissingColumns=True)
+    totals = {name: replace(total, value=F.col(f"_term_{name}")) for name, total in walk.totals.items()}
 
-    window = Window.partitionBy(*ordering.by, _SLICE).orderBy(_ROLE, *ordering.sort_keys())
-    results = {name: _over(window, item, f"_in_{name}") for name, item in columns.items()}
-    return padded.withColumns(results).where(F.col(_ROLE) == _OWN_ROW).drop(_SLICE, _ROLE, *totals)
+    per_slice = replace(walk, columns={**walk.columns, **totals})
+    annotated = per_slice.run(padded, [*walk.by, _SLICE], [F.col(_ROLE), *walk.sort_keys])
+    return annotated.where(is_own).drop(_SLICE, _ROLE, *terms)
 
 
-def _seeds(oversized: DataFrame, ordering: _Ordering, totals: Mapping[str, Total]) -> DataFrame:
-    """One row per slice that holds what the group's other slices add to each total."""
-    slices = Window.partitionBy(*ordering.by).orderBy(_SLICE)
+def _locate(rows: DataFrame, walk: _Walk, cuts: _Cuts, how: str) -> DataFrame:
+    """Give rows the number of their slice, by a binary search that finds one bit per step."""
+    same_group = F.expr(" AND ".join(f"{name} <=> _cut_{name}" for name in walk.by))
+    located = rows.join(F.broadcast(cuts.table), same_group, how).withColumn(_SLICE, F.lit(0))
+    point, passed = F.struct(*walk.order), F.col(_SLICE)
+    for bit in reversed(range(cuts.most_per_group.bit_length())):
+        probe = passed + (1 << bit)
+        has_ended = walk.precedes(F.try_element_at(_SLICE_ENDS, probe), point)
+        located = located.withColumn(_SLICE, F.when(has_ended, probe).otherwise(passed))
+    return located
 
-    def of_other_slices(name: str, total: Total) -> Column:
-        if total.frame == _WHOLE_GROUP:
-            return F.sum(name).over(slices.rowsBetween(*_WHOLE_GROUP)) - F.zeroifnull(name)
-        return total.aggregate(name).over(slices.rowsBetween(*_BEFORE_ROW))
 
-    carried = {name: of_other_slices(name, total) for name, total in totals.items()}
-    return (
-        oversized.groupBy(*ordering.by, _SLICE)
-        .agg(*(total.aggregate(name).alias(name) for name, total in totals.items()))
-        .withColumns({**carried, _ROLE: F.lit(_SEED_ROW)})
-    )
+def _with_lead_ins(located: DataFrame, walk: _Walk) -> DataFrame:
+    """Give rows their role, and copy those at the end of a slice into the next one."""
+    if not walk.depth:
+        return located.withColumn(_ROLE, F.lit(_OWN_ROW))
+    leads_in = ~walk.precedes(F.struct(*walk.order), F.get(_LEAD_IN_STARTS, _SLICE))
+    roles = F.when(leads_in, F.lit([_OWN_ROW, _LEAD_IN_ROW])).otherwise(F.lit([_OWN_ROW]))
+    target = F.expr(f"{_SLICE} + int({_ROLE} = {_LEAD_IN_ROW})")
+    return located.withColumn(_ROLE, F.explode(roles)).withColumn(_SLICE, target)
 
 
-def _lead_ins(oversized: DataFrame, ordering: _Ordering, depth: int) -> DataFrame:
-    """Copies of the ``depth`` rows before each slice, filed under that slice."""
-    from_end = Window.partitionBy(*ordering.by, _SLICE).orderBy(*ordering.sort_keys(reverse=True))
-    # Spark applies a limit on row_number before the shuffle, so only the tails travel.
-    tails = oversized.withColumn("_place", F.row_number().over(from_end)).where(f"_place <= {depth}")
+def _seeds(oversized: DataFrame, walk: _Walk) -> DataFrame:
+    """One row per slice that holds what the group's other slices add to each total."""
+    slices = Window.partitionBy(*walk.by).orderBy(_SLICE)
+    totals = {f"_term_{name}": total for name, total in walk.totals.items()}
 
-    # A row leads into every later slice until ``depth`` newer rows have displaced it.
-    group = Window.partitionBy(*ordering.by).orderBy(*ordering.sort_keys())
-    last_target = F.coalesce(
-        F.lead(_SLICE, depth).over(group), F.max(_SLICE).over(group.rowsBetween(*_WHOLE_GROUP))
-    )
+    def of_other_slices(term: str, total: Total) -> Column:
+        if total.frame == _WHOLE_GROUP:
+            return F.sum(term).over(slices.rowsBetween(*_WHOLE_GROUP)) - F.zeroifnull(term)
+        return total.aggregate(term).over(slices.rowsBetween(*_BEFORE_ROW))
+
+    carried = {term: of_other_slices(term, total) for term, total in totals.items()}
     return (
-        tails.withColumn("_last_target", last_target)
-        .where(f"_last_target > {_SLICE}")
-        .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_last_target")))
-        .select(*oversized.columns, F.lit(_LEAD_IN_ROW).alias(_ROLE))
+        oversized.groupBy(*walk.by, _SLICE)
+        .agg(*(total.aggregate(total.value).alias(term) for term, total in totals.items()))
+        .withColumns({**carried, _ROLE: F.lit(_SEED_ROW)})
     )

@@ -23,7 +23,7 @@ from faultlog.operators.report import (
 from faultlog.plans.measure import logs_to_downtime, measure_outages
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.layouts import BY_CAUSE_BUCKET, forecast_table
-from faultlog.sources.reports import scan_report, write_report
+from faultlog.sources.reports import scan_report, write_machine_reports, write_report
 from faultlog.sources.store import Table
 
 _PER_MACHINE = ("machine_id", "cause")
@@ -109,7 +109,7 @@ def history_to_report(
     forecasts = forecast.history_to_forecasts(history, window, ratio, _PER_MACHINE, _IN_FILE_ORDER)
     latest = latest_forecast(forecasts, per=BY_MACHINE).drop("n_events")
     reports = materialize(latest.withColumn("downtime", report_text()))
-    write_report(reports, f"{dest}/reports", by=BY_MACHINE)
+    write_machine_reports(reports, f"{dest}/reports")
     return reports
 
 

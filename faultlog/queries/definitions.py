@@ -18,8 +18,12 @@ def defined_queries() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """One self-contained statement over the input tables."""
-    query = (_FOLDER / f"{name}.sql").read_text()
+    """The named query as one self-contained statement over the input tables."""
+    return with_shared_steps((_FOLDER / f"{name}.sql").read_text())
+
+
+def with_shared_steps(query: str) -> str:
+    """The statement, preceded by the shared steps that it uses."""
     available = {path.stem: path.read_text() for path in _FOLDER.glob("shared/*.sql")}
     for alias, step in re.findall(r"^-- let (\w+) = (\w+)$", query, re.MULTILINE):
         available[alias] = f"SELECT * FROM {step}\n"

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Lets streaming queries share generated code instead of compiling it once per session clone.
+SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
-    # Lets micro-batches share generated code instead of compiling it once per session clone.
-    "spark.sql.artifact.isolation.enabled": "false",
+    **SHARED_GENERATED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_LISTING_TASKS = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,3 +47,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders with a task per core. Spark's default is a task per folder, up to 10,000."""
+    tasks = str(max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faultlog.functions.times import from_instant
 from faultlog.operators.files import explode_lines
 from faultlog.operators.ordered import annotate_in_order, position
+from faultlog.runtime.session import listing_in_one_wave
 from faultlog.sources.named_files import original_name
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -45,7 +46,8 @@ def scan_log_lines(
     if files.where(is_large).isEmpty():
         return lines
 
-    splits = _described(spark.read.text(path, recursiveFileLookup=True), name_filter)
+    with listing_in_one_wave(spark):
+        splits = _described(spark.read.text(path, recursiveFileLookup=True), name_filter)
     pieces = splits.where(is_large).select(
         "machine_id",
         "file_name",
@@ -88,7 +90,8 @@ def _files(
     spark: SparkSession, path: str, name_filter: Column | None = None, streaming: bool = False
 ) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).schema(_BINARY_FILE_SCHEMA)
-    return _described(reader.load(path, "binaryFile", recursiveFileLookup=True), name_filter)
+    with listing_in_one_wave(spark):
+        return _described(reader.load(path, "binaryFile", recursiveFileLookup=True), name_filter)
 
 
 def _described(scan: DataFrame, name_filter: Column | None) -> DataFrame:

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlog.runtime.filesystem import SharedPath
+from faultlog.sources.folders import scan_file_catalog
+from faultlog.sources.named_files import land_files
 from faultlog.sources.store import CSV_OPTIONS
 
 # The header reads "cause, downtime", with a space that belongs to the second name.
 REPORT_HEADER = ("cause", " downtime")
 
+MACHINE_REPORT_NAME = "report.csv"
+
+
+def write_report(report: DataFrame, dest: str) -> None:
+    """Replace the report at ``dest`` with the columns ``cause`` and ``downtime``."""
+    rows = report.select("cause", "downtime").toDF(*REPORT_HEADER)
+    rows.write.options(**CSV_OPTIONS).csv(dest, mode="overwrite")
+
+
+def write_machine_reports(reports: DataFrame, dest: str) -> None:
+    """Replace ``<dest>/machine_id=<id>/report.csv`` with each machine's one row.
 
-def write_report(report: DataFrame, dest: str, by: Sequence[str] = ()) -> None:
-    """Replace the report at ``dest`` with ``cause`` and ``downtime``, in one folder per ``by``."""
-    columns = [F.col(name.strip()).alias(name) for name in REPORT_HEADER]
-    rows = report.select(*by, *columns)
-    if by:
-        # The rows are few but each opens a file, so they are spread over all cores.
-        rows = rows.repartition(report.sparkSession.sparkContext.defaultParallelism, *by)
-    writer = rows.write.options(**CSV_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(*by).csv(dest, mode="overwrite")
+    Tasks put the files in place themselves, so no central commit has to move one per machine.
+    A machine that had a report and now has no row gets one with only the header.
+    """
+    spark = reports.sparkSession
+    row = F.concat(F.to_csv(F.struct("cause", "downtime"), CSV_OPTIONS), F.lit("\n"))
+    rows = reports.select("machine_id", row.alias("row"))
+    if SharedPath(spark, dest).exists():
+        earlier = scan_file_catalog(spark, dest).where(F.col("file_name") == MACHINE_REPORT_NAME)
+        rows = rows.join(earlier.select("machine_id"), "machine_id", "full")
+    content = F.concat_ws("", F.lit(",".join(REPORT_HEADER) + "\n"), "row")
+    land_files(rows.withColumns({"file_name": F.lit(MACHINE_REPORT_NAME), "content": content}), dest)
 
 
 def scan_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report as the text columns ``cause`` and ``downtime``; another header is an error."""
     schema = ", ".join(f"`{name}` string" for name in REPORT_HEADER)
     report = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path, schema)
-    return report.withColumnsRenamed({name: name.strip() for name in REPORT_HEADER})
+    return report.withColumnsRenamed({name: name.strip() for name in REPORT_HEADER}).fillna("")

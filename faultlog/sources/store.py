@@ -15,21 +15,23 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultlog.runtime.filesystem import OwnFolder, SharedPath
+from faultlog.runtime.filesystem import OwnFolder, SharedPath, input_bytes
 from faultlog.runtime.scratch import materialize
+from faultlog.runtime.session import listing_in_one_wave
 
-# Standard quoting, with spaces and line breaks inside fields kept as they are.
+# Standard quoting, with spaces and line breaks inside fields kept as they are. Spark reads empty
+# text as null, so readers of CSV turn null text back into empty text.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 _MAX_NAMED_PARTITIONS = 10_000
+_SMALL_WRITE_BYTES = 8 << 20
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -83,6 +85,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
+        self._finish_rewrite()
         # Under an attempt number of its own, the write cannot commit what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(random.randrange(1, 1 << 31))}
         self._writer(rows).options(**attempt).save(self.path, mode="append")
@@ -99,10 +102,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that a rerun can compute again from other data."""
+        self._finish_rewrite()
         self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and keep the others."""
+        self._finish_rewrite()
         self._overwrite(rows, "dynamic")
 
     def rewrite(self, rows: DataFrame) -> None:
@@ -161,14 +166,19 @@ class Table:
         # Declaring partition columns as text keeps a folder named 007 from being read as 7.
         extra = "".join(f", {name} string" for name in self.partitions if name not in self.columns)
         reader = self.spark.read.schema(self.schema + extra).options(**self._options)
-        return reader.load(self.path, self.file_format)
+        with listing_in_one_wave(self.spark):
+            rows = reader.load(self.path, self.file_format)
+        return rows.fillna("", self.columns) if self.file_format == "csv" else rows
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", mode).save(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._with_partitions(rows.select(*self.columns))
-        if self.partitions:
+        if self.partitions and input_bytes(rows) <= _SMALL_WRITE_BYTES:
+            # Opening the files takes longer than filling them, so all cores share that.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
+        elif self.partitions:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.hint("rebalance", *self.partitions)
         if self.sort_by:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultlog.runtime.filesystem import SharedPath
 from faultlog.runtime.scratch import scratch_folder, scratch_scope
-from faultlog.runtime.session import configured
+from faultlog.runtime.session import SHARED_GENERATED_CODE, configured
 from faultlog.streaming.job import StreamJob
 
 MAX_DELIVERY_ROWS = 50_000_000
@@ -34,7 +34,7 @@ def replay(job: StreamJob, tables: Sequence[DataFrame], order: str, deliveries:
                 inbox.deliver(number)
             if number == n_deliveries - 1:
                 job.close_feed()
-            with configured(spark, one_wave):
+            with configured(spark, one_wave | SHARED_GENERATED_CODE):
                 query = job.start(*(inbox.stream for inbox in inboxes), every=None)
             query.awaitTermination()
     return job.result()
