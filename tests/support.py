@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultlog.queries import collection, forecasts, history, logs, models, outages, streams
-from faultlog.queries.definitions import sql_definition
+from faultlog.operators.ordered import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from faultlog.queries.definitions import sql_definition, with_shared_steps
 from faultlog.sources.tables import SCHEMAS
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (collection, forecasts, history, logs, models, outages, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Two hours before clocks went forward in the time zone that the test session uses.
 START = datetime(2024, 3, 10)
 
 _REPORT_TEXT = re.compile(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) - (-?[\d.]+(?:e[-+]?\d+)?)")
 
 
+def with_tiny_slices(spark: SparkSession) -> SparkSession:
+    """A new session in which groups of a few rows already count as oversized."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, -1)
+    session.conf.set(MIN_SLICE_ROWS, 3)
+    return session
+
+
 def at(minutes: float) -> datetime:
     """The time that many minutes after ``START``."""
     return START + timedelta(minutes=minutes)
@@ -55,6 +56,18 @@ def write_table(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(schema, rows), path)
 
 
+def write_text(path: Path, text: str) -> None:
+    """Text as a file, with its line ends as given."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def csv_text(folder: Path) -> str:
+    """The text of the only CSV file in a folder."""
+    (file,) = folder.glob("*.csv")
+    return file.read_text()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as tuples."""
     if isinstance(result, DataFrame):
@@ -62,6 +75,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in result.select(columns or result.column_names).to_pylist()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -70,6 +89,12 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def lookup(data_dir: str | Path, sql: str) -> pd.DataFrame:
+    """Run SQL that may use the shared steps, taken over the log lines and the stored history."""
+    inputs = "-- let lines = log_lines\n-- let series = stored_series\n"
+    return run_sql(data_dir, with_shared_steps(f"{inputs}{sql}\n")).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are the same in any order, with numbers equal but for rounding."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
