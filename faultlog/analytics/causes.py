@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultlog.functions.times import clock_slot
 from faultlog.operators.events import usable_errors
 from faultlog.operators.graphs import connected_components, page_rank
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum
 from faultlog.operators.stoppages import machine_stoppages, with_previous_stoppage
 from faultlog.runtime.scratch import materialize
@@ -19,6 +20,7 @@ SLOT_SECONDS = 600
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error below 1%.
 _SKETCH_BITS = 14
+_CAUSES_PER_BLOCK = 64
 
 
 def fault_rate_spikes(
@@ -37,10 +39,9 @@ def fault_rate_spikes(
     recent = F.zeroifnull(F.sum("n_machines").over(days.rangeBetween(-baseline_days, -1)))
     first_date = errors.agg(F.expr("date(min(event_ts))")).scalar()
     observed = F.datediff("event_date", first_date) >= baseline_days
-    spike = (F.col("n_machines") >= min_machines) & (F.col("n_machines") > F.col("baseline") * factor)
-    return daily.withColumn("baseline", F.when(observed, recent / baseline_days)).withColumn(
-        "is_spike", F.coalesce(spike, F.lit(False))
-    )
+    spike = F.expr(f"(n_machines >= {min_machines} AND n_machines > {factor} * baseline) IS TRUE")
+    compared = daily.withColumn("baseline", F.when(observed, recent / baseline_days))
+    return compared.withColumn("is_spike", spike)
 
 
 def machine_sketch_table(spark: SparkSession, dest: str) -> Table:
@@ -75,41 +76,44 @@ def approx_affected_machines(errors: DataFrame, dest: str) -> DataFrame:
     )
 
 
-def cause_cooccurrence(errors: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def cause_cooccurrence(
+    errors: DataFrame, slot_seconds: int = SLOT_SECONDS, min_shared_slots: int = 1
+) -> DataFrame:
     """Pairs of causes that strike one machine in the same time slot, with Jaccard index and lift.
 
     Errors are never paired. A slot is first reduced to its set of causes, however large a flood
-    it holds, and equal sets are counted together. Each distinct set then gives only pairs that
-    are rows of the result.
+    it holds, and equal sets are counted together. Causes too rare to reach ``min_shared_slots``
+    are taken out before any pair is formed.
     """
-    cause_sets = materialize(
+    slot = ["machine_id", "slot"]
+    presence = materialize(
         usable_errors(errors)
-        .groupBy("machine_id", clock_slot("event_ts", slot_seconds))
-        .agg(F.expr("sort_array(collect_set(cause)) AS causes"))
+        .select("machine_id", clock_slot("event_ts", slot_seconds).alias("slot"), "cause")
+        .distinct()
+    )
+    all_slots = presence.agg(F.count_distinct(*slot)).scalar()
+    singles = presence.groupBy("cause").count()
+    if min_shared_slots > 1:
+        frequent = singles.where(F.col("count") >= min_shared_slots)
+        presence = join_lookup(presence, frequent, ["cause"], "left_semi")
+    cause_sets = (
+        presence.groupBy(*slot)
+        .agg(F.expr("sort_array(collect_list(cause)) AS causes"))
+        .where("size(causes) > 1")
         .groupBy("causes")
         .agg(F.expr("count(*) AS n_slots"))
     )
-    members = cause_sets.select("*", F.posexplode("causes").alias("place", "cause"))
-    singles = members.groupBy("cause").agg(F.sum("n_slots"))
-    later_members = F.expr("explode(slice(causes, place + 2, size(causes))) AS cause_b")
-    pairs = (
-        members.select(F.col("cause").alias("cause_a"), later_members, "n_slots")
-        .groupBy("cause_a", "cause_b")
-        .agg(F.expr("sum(n_slots) AS n_both"))
-    )
-    all_slots = cause_sets.agg(F.sum("n_slots")).scalar()
-    return (
-        pairs.join(singles.toDF("cause_a", "n_a"), "cause_a")
-        .join(singles.toDF("cause_b", "n_b"), "cause_b")
-        .select(
-            "cause_a",
-            "cause_b",
-            "n_both",
-            "n_a",
-            "n_b",
-            F.expr("n_both / (n_a + n_b - n_both) AS jaccard"),
-            (F.expr("n_both / n_a / n_b") * all_slots).alias("lift"),
-        )
+    pairs = _count_shared_slots(cause_sets).where(F.col("n_both") >= min_shared_slots)
+    pairs = join_lookup(pairs, singles.toDF("cause_a", "n_a"), ["cause_a"])
+    pairs = join_lookup(pairs, singles.toDF("cause_b", "n_b"), ["cause_b"])
+    return pairs.select(
+        "cause_a",
+        "cause_b",
+        "n_both",
+        "n_a",
+        "n_b",
+        F.expr("n_both / (n_a + n_b - n_both) AS jaccard"),
+        (F.expr("n_both / n_a / n_b") * all_slots).alias("lift"),
     )
 
 
@@ -120,14 +124,14 @@ def fault_families(
     either = F.expr("n_a + n_b - n_both")
     often = F.col("n_both") * min_jaccard.denominator >= either * min_jaccard.numerator
     links = materialize(
-        cause_cooccurrence(errors)
-        .where((F.col("n_both") >= min_shared_slots) & often)
+        cause_cooccurrence(errors, min_shared_slots=min_shared_slots)
+        .where(often)
         .selectExpr("cause_a AS src", "cause_b AS dst")
     )
     families = connected_components(links).toDF("cause", "family")
     sizes = families.groupBy("family").agg(F.expr("count(*) AS size"))
     degrees = links.selectExpr("explode(array(src, dst)) AS cause").groupBy("cause").count()
-    linked = families.join(sizes, "family").join(degrees, "cause")
+    linked = join_lookup(families, sizes, ["family"]).join(degrees, "cause")
     causes = usable_errors(errors).select("cause").distinct()
     return causes.join(linked, "cause", "left").selectExpr(
         "cause",
@@ -169,3 +173,22 @@ def root_cause_rank(errors: DataFrame, resumes: DataFrame) -> DataFrame:
         F.expr("sum(if(src = dst, weight, 0)) AS n_led")
     )
     return page_rank(causes, cascades.where("src != dst")).withColumnRenamed("node", "cause")
+
+
+def _count_shared_slots(cause_sets: DataFrame) -> DataFrame:
+    """Each pair of causes in a set is a row of the result, so wide sets are shared out in tiles."""
+    blocks = f"""transform(sequence(1, size(causes), {_CAUSES_PER_BLOCK}),
+                           start -> slice(causes, start, {_CAUSES_PER_BLOCK}))"""
+    return (
+        cause_sets.selectExpr("n_slots", f"{blocks} AS blocks")
+        .selectExpr("*", "posexplode(blocks) AS (place, lesser)")
+        .selectExpr(
+            "n_slots", "lesser", "explode(slice(blocks, place + 1, size(blocks))) AS greater"
+        )
+        .repartition("lesser", "greater")
+        .selectExpr("n_slots", "explode(lesser) AS cause_a", "greater")
+        .selectExpr("n_slots", "cause_a", "explode(greater) AS cause_b")
+        .where("cause_a < cause_b")
+        .groupBy("cause_a", "cause_b")
+        .agg(F.expr("sum(n_slots) AS n_both"))
+    )

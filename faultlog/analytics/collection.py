@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultlog.functions import file_names
 from faultlog.functions.times import seconds_between
 from faultlog.operators.files import FILE_KEY, filter_log_files
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, previous, running_max
 
 ALLOWANCES_MIN = (1, 5, 15, 60, 360, 1440, 10080)
@@ -21,25 +22,24 @@ def current_file_catalog(
     """Each machine's newest listing, with the role that each file's name gives it."""
     newest = listings.groupBy("machine_id").agg(F.expr("max(polled_at) AS polled_at"))
     is_log, is_event = file_names.is_log_file(), file_names.is_event_file()
-    return (
-        listings.join(newest, ["machine_id", "polled_at"], "left_semi")
-        .distinct()
-        .join(machines, "machine_id", "left")
-        .select(
-            *FILE_KEY,
-            F.expr("concat(log_dir, '/', file_name) AS path"),
-            "size_bytes",
-            "modified_at",
-            is_log.alias("is_log"),
-            (is_log & file_names.contains_any(log_types)).alias("is_collected"),
-            file_names.is_treatment_file().alias("is_treatment"),
-            is_event.alias("is_event"),
-            F.when(is_event, file_names.cause_of_file()).alias("cause"),
-        )
+    current = join_lookup(listings.distinct(), newest, newest.columns, "left_semi")
+    folders = machines.select("machine_id", "log_dir")
+    return join_lookup(current, folders, ["machine_id"], "left").select(
+        *FILE_KEY,
+        F.expr("concat(log_dir, '/', file_name) AS path"),
+        "size_bytes",
+        "modified_at",
+        is_log.alias("is_log"),
+        (is_log & file_names.contains_any(log_types)).alias("is_collected"),
+        file_names.is_treatment_file().alias("is_treatment"),
+        is_event.alias("is_event"),
+        F.when(is_event, file_names.cause_of_file()).alias("cause"),
     )
 
 
-def collection_gaps(listings: DataFrame, copies: DataFrame, log_types: Collection[str]) -> DataFrame:
+def collection_gaps(
+    listings: DataFrame, copies: DataFrame, log_types: Collection[str]
+) -> DataFrame:
     """Reconcile each listed log with the copies that its poll landed.
 
     ``status`` is ``missing``, ``failed``, ``unverified`` (no size was listed), ``short`` or

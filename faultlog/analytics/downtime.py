@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlog.operators.forecast import BY_CAUSE, WINDOW
 from faultlog.operators.history import drop_incomplete_events
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum, position, running_sum
 from faultlog.operators.quantiles import order_statistics
 
@@ -92,14 +93,18 @@ def monthly_downtime_trend(history: DataFrame) -> DataFrame:
     months = order_statistics(
         dated, ["cause", "month_start"], "downtime_min", lower="(n + 1) DIV 2", upper="n DIV 2 + 1"
     ).selectExpr(
-        "cause", "month_start", "n AS n_events", "mean AS mean_min", "(lower + upper) / 2 AS median_min"
+        "cause",
+        "month_start",
+        "n AS n_events",
+        "mean AS mean_min",
+        "(lower + upper) / 2 AS median_min",
     )
     # A cause has one row per month here, so this window is bounded by the calendar.
     by_month = Window.partitionBy("cause").orderBy("month_start")
     adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    return months.withColumn(
-        "prev_median_min", F.when(adjacent, F.lag("median_min").over(by_month))
-    ).withColumn("median_ratio", F.expr("if(prev_median_min > 0, median_min / prev_median_min, NULL)"))
+    earlier_median = F.when(adjacent, F.lag("median_min").over(by_month))
+    ratio = F.expr("if(prev_median_min > 0, median_min / prev_median_min, NULL)")
+    return months.withColumn("prev_median_min", earlier_median).withColumn("median_ratio", ratio)
 
 
 def downtime_outliers(history: DataFrame, spread: float = 3.0) -> DataFrame:
@@ -114,25 +119,23 @@ def downtime_outliers(history: DataFrame, spread: float = 3.0) -> DataFrame:
     fence = F.col("q3") + F.expr("q3 - q1") * spread
     fences = quartiles.where(f"n > {WINDOW}").select("cause", fence.alias("fence_min"))
     return (
-        complete.join(fences, "cause")
+        join_lookup(complete, fences, BY_CAUSE)
         .where(F.expr("downtime_min - fence_min") > _FENCE_SLACK_MIN)
         .select("seq", "machine_id", "cause", "event_ts", "downtime_min", "fence_min")
     )
 
 
 def worst_machines(history: DataFrame, machines: DataFrame, k: int = 10) -> DataFrame:
-    """Per model, the ``k`` machines that lose most time beyond the fleet's means for their faults."""
+    """Per model, the ``k`` machines that lose most time beyond what their faults explain."""
     complete = drop_incomplete_events(history)
     typical = complete.groupBy("cause").agg(F.expr("avg(downtime_min) AS typical_min"))
     totals = (
-        complete.groupBy("machine_id", "cause")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(downtime_min) AS total"))
-        .join(typical, "cause")
+        join_lookup(complete, typical, BY_CAUSE)
         .groupBy("machine_id")
         .agg(
-            F.expr("sum(n) AS n_events"),
-            F.expr("sum(total) AS total_min"),
-            F.expr("sum(n * typical_min) AS expected_min"),
+            F.expr("count(*) AS n_events"),
+            F.expr("sum(downtime_min) AS total_min"),
+            F.expr("sum(typical_min) AS expected_min"),
         )
     )
     excess = F.round(F.expr("total_min - expected_min"), _RANKING_DECIMALS)

@@ -28,7 +28,8 @@ OTHER_SUBSYSTEM = "other"
 
 def with_template(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
     """The stamped lines with their ``template``: the message with each number masked."""
-    return stamped_lines(lines, log_format).withColumn("template", mask_digits(log_format.message()))
+    template = mask_digits(log_format.message())
+    return stamped_lines(lines, log_format).withColumn("template", template)
 
 
 def is_coded_error(log_format: LogFormat = STANDARD_FORMAT) -> Column:
@@ -37,7 +38,7 @@ def is_coded_error(log_format: LogFormat = STANDARD_FORMAT) -> Column:
 
 
 def log_quality_audit(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
-    """Per file, count repeated, unreadable, blank and unstamped lines, and stamps that step back."""
+    """Per file, count repeated, unreadable, blank and unstamped lines, and backward stamps."""
     measured = with_stamp(lines, log_format).select(
         *LINE_KEY,
         "event_ts",
@@ -129,7 +130,9 @@ def multiline_records(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
             F.array_join(in_order, "\n").alias("record"),
         )
     )
-    single = marked.where(alone).selectExpr(*LINE_KEY, "event_ts", "1L AS n_lines", "line AS record")
+    single = marked.where(alone).selectExpr(
+        *LINE_KEY, "event_ts", "1L AS n_lines", "line AS record"
+    )
     return single.unionByName(joined.drop("next_record"))
 
 
@@ -158,14 +161,15 @@ def log_silence_gaps(
     longer_than: timedelta = timedelta(hours=12),
     log_format: LogFormat = STANDARD_FORMAT,
 ) -> DataFrame:
-    """Stretches in which a machine logged nothing; an ``ongoing`` one runs to the last stamp of all.
+    """Stretches in which a machine logged nothing; an ``ongoing`` one lasts to the final stamp.
 
     No such gap fits inside a clock slot of the same length, so only each slot's first and last
     stamp are shuffled, and a machine's window is bounded by the calendar.
     """
+    slot = clock_slot("event_ts", int(longer_than.total_seconds()))
     slots = materialize(
         stamped_lines(lines, log_format)
-        .groupBy("machine_id", clock_slot("event_ts", int(longer_than.total_seconds())).alias("slot"))
+        .groupBy("machine_id", slot.alias("slot"))
         .agg(F.expr("min(event_ts) AS first_ts"), F.expr("max(event_ts) AS gap_start"))
     )
     next_stamp = F.lead("first_ts").over(Window.partitionBy("machine_id").orderBy("slot"))
@@ -244,7 +248,9 @@ def warning_lead_times(
     last_warning = running_max(F.expr("if(warnings > 0, event_ts, NULL)"), inclusive=False)
     next_error = running_min(F.expr("if(errors > 0, event_ts, NULL)"), inclusive=False)
     instants = annotate_in_order(instants, series, ["event_ts"], warned_ts=last_warning)
-    instants = annotate_in_order(instants, series, ["event_ts"], descending=True, failed_ts=next_error)
+    instants = annotate_in_order(
+        instants, series, ["event_ts"], descending=True, failed_ts=next_error
+    )
 
     announced = F.when(F.expr("event_ts - warned_ts") <= F.lit(horizon), F.col("errors"))
     followed = F.when(F.expr("failed_ts - event_ts") <= F.lit(horizon), F.col("warnings"))

@@ -19,7 +19,8 @@ from faultlog.functions.times import (
     to_minutes,
 )
 from faultlog.operators.events import latest_event_time, usable_errors
-from faultlog.operators.matching import machine_outages
+from faultlog.operators.lookup import join_lookup
+from faultlog.operators.matching import BY_MACHINE, machine_outages
 from faultlog.operators.ordered import annotate_in_order, previous, running_sum
 from faultlog.operators.stoppages import (
     machine_stoppages,
@@ -76,12 +77,14 @@ def machine_reliability(errors: DataFrame, resumes: DataFrame, machines: DataFra
     )
 
 
-def site_concurrent_outages(errors: DataFrame, resumes: DataFrame, machines: DataFrame) -> DataFrame:
+def site_concurrent_outages(
+    errors: DataFrame, resumes: DataFrame, machines: DataFrame
+) -> DataFrame:
     """Per site, the most machines down at once, and the time with one or several down."""
+    sites = machines.where("site IS NOT NULL").select("machine_id", "site")
     # Going down and coming back at the same instant cancel out, so they do not overlap.
     steps = (
-        observed_stoppages(errors, resumes)
-        .join(machines.where("site IS NOT NULL").select("machine_id", "site"), "machine_id")
+        join_lookup(observed_stoppages(errors, resumes), sites, BY_MACHINE)
         .selectExpr("site", "stack(2, start_ts, 1, end_ts, -1) AS (step_ts, step)")
         .groupBy("site", "step_ts")
         .agg(F.expr("sum(step) AS step"))
@@ -183,14 +186,12 @@ def predict_open_outages(errors: DataFrame, resumes: DataFrame, forecasts: DataF
     last_resumes = resumes.groupBy("machine_id").agg(F.expr("max(resume_ts) AS last_resume_ts"))
     elapsed = minutes_between("event_ts", latest_event_time(errors, resumes))
     remaining = F.expr("if(predicted_min < elapsed_min, 0, predicted_min - elapsed_min)")
-    columns = ("seq", "machine_id", "cause", "event_ts")
+    still_open = join_lookup(
+        usable_errors(errors).distinct(), last_resumes, BY_MACHINE, "left"
+    ).where("last_resume_ts IS NULL OR last_resume_ts <= event_ts")
+    error_columns = ("seq", "machine_id", "cause", "event_ts")
     return (
-        usable_errors(errors)
-        .join(last_resumes, "machine_id", "left")
-        .where("last_resume_ts IS NULL OR last_resume_ts <= event_ts")
-        .select(*columns)
-        .distinct()
-        .join(forecasts.select("cause", "predicted_min"), "cause", "left")
-        .select(*columns, elapsed.alias("elapsed_min"), "predicted_min")
+        join_lookup(still_open, forecasts.select("cause", "predicted_min"), ["cause"], "left")
+        .select(*error_columns, elapsed.alias("elapsed_min"), "predicted_min")
         .withColumn("remaining_min", remaining)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.models.patterns import mine_log_patterns
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum
 from faultlog.runtime.scratch import materialize
 
@@ -30,9 +31,11 @@ def log_anomaly_scores(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT
     fleet = counts.groupBy("pattern").agg(F.expr("sum(n) AS n_fleet"))
     all_lines = counts.agg(F.sum("n")).scalar()
     share_elsewhere = F.expr("n_fleet - n + 0.5D") / (all_lines - F.col("n_lines") + 1)
+    sized = annotate_in_order(
+        counts, day, ["pattern"], cheap_to_reread=True, n_lines=group_sum("n")
+    )
     compared = (
-        annotate_in_order(counts, day, ["pattern"], cheap_to_reread=True, n_lines=group_sum("n"))
-        .join(fleet, "pattern")
+        join_lookup(sized, fleet, ["pattern"])
         .withColumn("expected", F.col("n_lines") * share_elsewhere)
         .withColumn("surprise", F.expr("if(n > expected, n * ln(n / expected) - n + expected, 0)"))
     )

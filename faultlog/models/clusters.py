@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlog.operators.files import FILE_KEY
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.store import empty_frame
@@ -21,7 +23,7 @@ def machine_fault_clusters(
 
     ``distance`` is the exact distance from a machine's profile to its cluster's mean profile.
     """
-    counts = errors.select("seq", "machine_id", "file_name").distinct().groupBy("machine_id", "file_name").count()
+    counts = errors.select("seq", *FILE_KEY).distinct().groupBy(*FILE_KEY).count()
     shares = materialize(
         annotate_in_order(counts, ["machine_id"], ["file_name"], n_errors=group_sum("count"))
         .where(F.col("n_errors") >= min_errors)
@@ -73,20 +75,25 @@ def _assign_clusters(profiles: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def _distances_to_means(members: DataFrame) -> DataFrame:
-    """Expands |profile - mean|², so that files in which a machine has no errors need no rows."""
+    """Expands |profile - mean|², so that files in which a machine has no errors need no rows.
+
+    What is broadcast here has one row per cluster.
+    """
     # Each profile sums to 1, so a cluster's shares sum to its number of machines.
     sizes = members.groupBy("cluster").agg(F.expr("sum(share) AS size"))
     means = (
         members.groupBy("cluster", "file_name")
         .agg(F.expr("sum(share) AS total"))
-        .join(sizes, "cluster")
+        .join(F.broadcast(sizes), "cluster")
         .selectExpr("cluster", "file_name", "total / size AS mean")
     )
     norms = means.groupBy("cluster").agg(F.expr("sum(mean * mean) AS norm"))
     return (
-        members.join(means, ["cluster", "file_name"])
+        join_lookup(members, means, ["cluster", "file_name"])
         .groupBy("machine_id", "n_errors", "cluster")
         .agg(F.expr("sum(share * (share - 2 * mean)) AS rest"))
-        .join(norms, "cluster")
-        .selectExpr("machine_id", "n_errors", "cluster", "sqrt(greatest(norm + rest, 0)) AS distance")
+        .join(F.broadcast(norms), "cluster")
+        .selectExpr(
+            "machine_id", "n_errors", "cluster", "sqrt(greatest(norm + rest, 0)) AS distance"
+        )
     )

@@ -18,14 +18,16 @@ from faultlog.operators.forecast import (
     select_training_rows,
     train_prefix_length,
 )
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import (
     annotate_in_order,
     group_sum,
     position,
+    previous,
     running_sum,
     trailing_mean,
 )
-from faultlog.runtime.scratch import materialize
+from faultlog.runtime.scratch import reusable
 
 HOLDOUT_RATIO = 0.8
 SWEPT_WINDOWS = (3, 5, 10, 20)
@@ -66,9 +68,9 @@ def walk_forward_backtest(history: DataFrame, window: int = WINDOW) -> DataFrame
     """
     # A cause's first training row is the one with nothing before its window.
     features = rolling_mean_downtime(history, window, before_window=previous("seq", window + 1))
-    train = materialize(select_training_rows(features))
+    train = reusable(select_training_rows(features))
     origins = train.where("before_window IS NULL").selectExpr("cause", "prev_mean AS origin")
-    centred = train.join(origins, "cause").selectExpr(
+    centred = join_lookup(train, origins, BY_CAUSE).selectExpr(
         "*", "prev_mean - origin AS x", "downtime_min - origin AS y"
     )
     terms = {"n_train": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y"}
@@ -83,7 +85,9 @@ def walk_forward_backtest(history: DataFrame, window: int = WINDOW) -> DataFrame
     return (
         annotate_in_order(centred, BY_CAUSE, IN_TIME, cheap_to_reread=True, **earlier)
         .where("n_train > 0")
-        .select("seq", "cause", "event_ts", "downtime_min", "n_train", predicted.alias("predicted_min"))
+        .select(
+            "seq", "cause", "event_ts", "downtime_min", "n_train", predicted.alias("predicted_min")
+        )
     )
 
 
@@ -94,7 +98,8 @@ def next_outage_forecast(history: DataFrame, window: int = WINDOW) -> DataFrame:
     in a second pass, because deriving them from the moments is inexact for close fits.
     """
     through_row = trailing_mean("downtime_min", window, inclusive=True)
-    train = select_training_rows(rolling_mean_downtime(history, window, next_mean=through_row))
+    features = rolling_mean_downtime(history, window, next_mean=through_row)
+    train = reusable(select_training_rows(features))
     fit = LineFit.aggregate("prev_mean", "downtime_min")
     next_x = F.max_by("next_mean", F.struct(*IN_TIME))
     remoteness = F.when(fit.x_varies, (next_x - fit.mean_x) ** 2 / fit.var_x)
@@ -105,7 +110,7 @@ def next_outage_forecast(history: DataFrame, window: int = WINDOW) -> DataFrame:
     columns = ("cause", "n_train", "next_x", "predicted_min")
     variance = "rss / (n_train - 2) * (1 + (1 + remoteness) / n_train)"
     return (
-        train.join(models, "cause")
+        join_lookup(train, models, BY_CAUSE)
         .groupBy(*columns, "remoteness")
         .agg(F.sum((F.col("downtime_min") - line_value("prev_mean")) ** 2).alias("rss"))
         .selectExpr(*columns, f"if(n_train > 2, sqrt({variance}), NULL) AS std_error")
@@ -118,22 +123,26 @@ def _holdout_errors(history: DataFrame, windows: Sequence[int], ratio: float) ->
     means = {f"mean_{size}": trailing_mean("downtime_min", size) for size in windows}
     n_train = train_prefix_length(F.col("n_events") - warm_up, ratio)
     features = ", ".join(f"{size}, mean_{size}" for size in windows)
-    rows = (
+    usable = reusable(
         along_series(history, event_no=position(), n_events=group_sum(F.lit(1)), **means)
         .where(F.col("event_no") > warm_up)
         .withColumn("trains", F.col("event_no") - warm_up <= n_train)
-        .selectExpr("*", f"stack({len(windows)}, {features}) AS (window_size, x)")
+        .select("cause", "event_no", "downtime_min", "trains", *means)
     )
+    rows = usable.selectExpr("*", f"stack({len(windows)}, {features}) AS (window_size, x)")
     series = ["cause", "window_size"]
     fit = LineFit.aggregate("x", "downtime_min")
     models = (
         rows.where("trains")
         .groupBy(*series)
-        .agg(F.expr("count(*) AS n_train"), fit.slope.alias("slope"), fit.intercept.alias("intercept"))
+        .agg(
+            F.expr("count(*) AS n_train"),
+            fit.slope.alias("slope"),
+            fit.intercept.alias("intercept"),
+        )
     )
     return (
-        rows.where("NOT trains")
-        .join(models, series)
+        join_lookup(rows.where("NOT trains"), models, series)
         .withColumn("estimate", line_value("x"))
         .groupBy(*series, "n_train")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.operators.events import stamped_lines
+from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import materialize
 
 # A wording's clues are itself, marked by "=", its pairs of neighbouring words, its single words,
@@ -45,15 +46,15 @@ def infer_missing_causes(lines: DataFrame, log_format: LogFormat = STANDARD_FORM
     )
     unlabelled = errors.where("cause IS NULL")
     suggestions = (
-        _with_clues(unlabelled.select("wording").distinct())
-        .join(verdicts, "clue")
+        join_lookup(_with_clues(unlabelled.select("wording").distinct()), verdicts, ["clue"])
         .groupBy("wording")
         .agg(F.expr("max(struct(startswith(clue, '='), confidence, suggested_cause)) AS best"))
     )
-    return unlabelled.join(suggestions, "wording", "left").select(
+    return join_lookup(unlabelled, suggestions, ["wording"], "left").select(
         "seq", "machine_id", "best.suggested_cause", "best.confidence"
     )
 
 
 def _with_clues(wordings: DataFrame) -> DataFrame:
-    return wordings.withColumn("words", F.split("wording", " ")).selectExpr(*wordings.columns, _CLUES)
+    split = wordings.withColumn("words", F.split("wording", " "))
+    return split.selectExpr(*wordings.columns, _CLUES)

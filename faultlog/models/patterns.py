@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.operators.events import LINE_KEY, with_stamp
+from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import materialize
 
 WILDCARD = "<*>"
@@ -58,7 +59,7 @@ def mine_log_patterns(
         patterns = patterns.join(wider, "pattern", "left").selectExpr(
             "shape", "coalesce(wider, pattern) AS pattern"
         )
-    return shaped.join(materialize(patterns), "shape").select(
+    return join_lookup(shaped, patterns, ["shape"]).select(
         *LINE_KEY, "event_ts", F.xxhash64("pattern").alias("pattern_id"), "pattern"
     )
 
@@ -69,7 +70,9 @@ def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
     words = shapes.select("id", "count", F.explode(F.array_distinct(_words("shape"))).alias("word"))
     rare = words.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") < min_word_lines)
     rare_words = (
-        words.join(rare, "word", "left_semi").groupBy("id").agg(F.collect_set("word").alias("rare"))
+        join_lookup(words, rare, ["word"], "left_semi")
+        .groupBy("id")
+        .agg(F.collect_set("word").alias("rare"))
     )
     mostly_known = F.size("rare") * 2 <= F.size(_words("shape"))
     masked = F.transform(
@@ -85,21 +88,28 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
 
     The first word, normally the level, always stays, and so do at least as many words as go.
     """
-    patterns = patterns.select("pattern", F.md5("pattern").alias("id"), _words("pattern").alias("words"))
-    words = patterns.selectExpr("id", "size(words) AS n_words", "posexplode(words) AS (start, word)")
+    patterns = patterns.select(
+        "pattern", F.md5("pattern").alias("id"), _words("pattern").alias("words")
+    )
+    words = patterns.selectExpr(
+        "id", "size(words) AS n_words", "posexplode(words) AS (start, word)"
+    )
 
     # What surrounds a run is summed up by hashes of the words before it, placed from the front,
     # and of those after it, placed from the back, so runs of different lengths can agree.
     forward = Window.partitionBy("id").orderBy("start")
     backward = Window.partitionBy("id").orderBy(F.desc("start"))
-    is_fixed = (~F.col("word").contains(WILDCARD)).cast("int")
+    is_fixed = ~F.col("word").contains(WILDCARD)
 
     def side(order: WindowSpec, place: str) -> Column:
         beyond = order.rowsBetween(Window.unboundedPreceding, -1)
         digest = F.bit_xor(F.xxhash64("word", F.expr(place))).over(beyond)
-        return F.struct(digest.alias("digest"), F.zeroifnull(F.sum(is_fixed).over(beyond)).alias("n_fixed"))
+        n_fixed = F.count_if(is_fixed).over(beyond)
+        return F.struct(digest.alias("digest"), n_fixed.alias("n_fixed"))
 
-    sides = words.withColumns({"before": side(forward, "start"), "behind": side(backward, "n_words - start")})
+    sides = words.withColumns(
+        {"before": side(forward, "start"), "behind": side(backward, "n_words - start")}
+    )
     endings = F.array(*(F.lead("behind", extra).over(forward) for extra in range(_MAX_RUN_WORDS)))
     runs = (
         sides.withColumn("endings", endings)
@@ -109,7 +119,7 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
     )
     varying = runs.groupBy("before", "after").count().where(F.col("count") >= min_variants)
     best = (
-        runs.join(varying, ["before", "after"])
+        join_lookup(runs, varying, ["before", "after"])
         .groupBy("id")
         .agg(F.expr("min_by(struct(start, extra), struct(-count, extra, start)) AS run"))
     )

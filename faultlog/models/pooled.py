@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faultlog.models.learning import learn_probability, learn_value
 from faultlog.operators.history import drop_incomplete_events
+from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import materialize
 
 TEST_PERIOD = timedelta(days=60)
@@ -33,7 +34,9 @@ def pooled_downtime_model(
     rows, features = _with_features(history, machines, test_period)
     log_minutes = learn_value(rows.where("NOT is_test"), features, "log_min")
     minutes = F.expm1(F.least(F.greatest(log_minutes, F.lit(0.0)), F.lit(_MAX_LOG_MINUTES)))
-    return rows.where("is_test").select("seq", "cause", "downtime_min", minutes.alias("predicted_min"))
+    return rows.where("is_test").select(
+        "seq", "cause", "downtime_min", minutes.alias("predicted_min")
+    )
 
 
 def long_outage_classifier(
@@ -54,7 +57,8 @@ def _with_features(
 ) -> tuple[DataFrame, list[Column]]:
     complete = drop_incomplete_events(history)
     cutoff = complete.agg(F.max("event_ts") - F.lit(test_period)).scalar()
-    rows = complete.join(machines.select("machine_id", "model"), "machine_id", "left").withColumns(
+    machine_models = machines.select("machine_id", "model")
+    rows = join_lookup(complete, machine_models, ["machine_id"], "left").withColumns(
         {
             "is_test": F.col("event_ts") > cutoff,
             "years_back": F.greatest(F.datediff(cutoff, "event_ts"), F.lit(0)) / 365,
@@ -71,11 +75,10 @@ def _with_features(
         # A training row is left out of its own figures, or the model would learn to read them.
         n_others = F.expr("coalesce(n - int(NOT is_test), 0)")
         total_of_others = F.expr("coalesce(total - if(is_test, 0, log_min), 0)")
-        rows = (
-            rows.join(totals.select(factor, "n", "total"), factor, "left")
-            .withColumn(f"typical_{factor}", (total_of_others + prior * fleet_mean) / (n_others + prior))
-            .drop("n", "total")
-        )
+        typical = (total_of_others + prior * fleet_mean) / (n_others + prior)
+        levels = totals.where(F.isnotnull(factor)).select(factor, "n", "total")
+        rows = join_lookup(rows, levels, [factor], "left")
+        rows = rows.withColumn(f"typical_{factor}", typical).drop("n", "total")
 
     day_angle = F.expr("hour(event_ts) + minute(event_ts) / 60") * (2 * math.pi / 24)
     features = [F.col("years_back"), *(F.col(f"typical_{factor}") for factor in _PRIOR_OUTAGES)]

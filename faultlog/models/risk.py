@@ -52,8 +52,9 @@ def next_day_fault_risk(
         for count in _COUNTS
         for days in _LOOKBACK_DAYS
     }
+    each_day = F.expr(f"explode(sequence(1, {scored_days + training_days}))")
     examples = materialize(
-        activity.withColumn("days_ago", F.expr(f"explode(sequence(1, {scored_days + training_days}))"))
+        activity.withColumn("days_ago", each_day)
         .withColumn("target_date", F.date_sub(today, "days_ago"))
         .withColumn("age", F.datediff("target_date", "log_date"))
         .where("age >= 0")
@@ -66,5 +67,6 @@ def next_day_fault_risk(
         .where("seen_before")
     )
     is_scored = F.col("days_ago") <= scored_days
-    risk = learn_probability(examples.where(~is_scored), [F.log1p(name) for name in rates], "had_error")
-    return examples.where(is_scored).select("machine_id", "target_date", "had_error", risk.alias("risk"))
+    features = [F.log1p(name) for name in rates]
+    risk = learn_probability(examples.where(~is_scored), features, "had_error").alias("risk")
+    return examples.where(is_scored).select("machine_id", "target_date", "had_error", risk)

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import materialize
+from faultlog.runtime.sizing import shuffle_partitions
 
 MAX_TASK_ROWS = 1_000_000
 
@@ -57,11 +59,14 @@ def fit_per_cause(
         row = {name: group[name].to_numpy() for name in group.column_names if name not in summary}
         return pa.Table.from_pylist([_fit_in_task(row, model, summary)])
 
-    # The work is in the iterations, not the bytes, so the tasks must not be merged by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits_in_task = F.col("n") <= max_task_rows
-    small = rows.join(summaries.where(fits_in_task), "cause").repartition(tasks, "cause")
-    fitted = small.groupBy("cause").applyInArrow(fit_group, schema)
+    # The work is in the iterations, not the bytes, so the tasks must not be merged by size.
+    fitted = (
+        join_lookup(rows, summaries.where(fits_in_task), ["cause"])
+        .repartition(shuffle_partitions(rows.sparkSession), "cause")
+        .groupBy("cause")
+        .applyInArrow(fit_group, schema)
+    )
 
     large = (row.asDict() for row in summaries.where(~fits_in_task).toLocalIterator())
     for wave in batched(large, _CAUSES_PER_WAVE):
@@ -104,5 +109,7 @@ def _fit_across_cluster(
     return results
 
 
-def _result(model: IterativeModel, summary: dict[str, Any], outputs: Sequence[float]) -> dict[str, Any]:
+def _result(
+    model: IterativeModel, summary: dict[str, Any], outputs: Sequence[float]
+) -> dict[str, Any]:
     return summary | dict(zip(model.outputs, map(float, outputs), strict=True))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from faultlog.functions.columns import computed_once
 from faultlog.functions.file_names import is_log_file, is_treatment_file
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
-from faultlog.functions.text import literal_pattern, mentions, split_lines
+from faultlog.functions.text import literal_pattern, mentions
+from faultlog.operators.files import FILE_KEY, explode_lines
 
-LINE_KEY = ("seq", "machine_id", "file_name")
+LINE_KEY = ("seq", *FILE_KEY)
 
 
 def filter_error_lines(lines: DataFrame, level: str = STANDARD_FORMAT.error_keyword) -> DataFrame:
@@ -97,7 +98,7 @@ def events_in_copies(copies: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
     Copies repeat most of their lines, so repeats are removed before any stamp is parsed.
     """
     relevant = copies.where(is_log_file() | is_treatment_file(marker=log_format.resume_marker))
-    lines = relevant.select("machine_id", "file_name", F.explode(split_lines("content")).alias("line"))
+    lines = explode_lines(relevant).select(*FILE_KEY, "line")
     distinct = lines.where(log_format.reports_error() | log_format.reports_resume()).distinct()
     return (
         keyword_lines(distinct, log_format)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions import file_names
 from faultlog.functions.text import split_lines
+from faultlog.operators.lookup import join_lookup
 
 FILE_KEY = ("machine_id", "file_name")
 
@@ -39,7 +40,7 @@ def filter_desired_types(files: DataFrame, machines: DataFrame) -> DataFrame:
     wishes = machines.select("machine_id", F.array_compact("desired_types").alias("_types"))
     named = F.exists("_types", lambda log_type: F.col("file_name").contains(log_type))
     return (
-        files.join(wishes.where("size(_types) > 0"), "machine_id", "left")
+        join_lookup(files, wishes.where("size(_types) > 0"), ["machine_id"], "left")
         .where(F.coalesce(named, F.lit(True)))
         .select(*files.columns)
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from faultlog.functions.columns import ColumnOrName, as_column
 from faultlog.functions.regression import LineFit, line_value
 from faultlog.operators.history import drop_incomplete_events, project_history
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import (
     Lookback,
     Total,
@@ -144,7 +145,7 @@ def predict_downtime(
     models: DataFrame, latest: DataFrame, by: Sequence[str] = BY_CAUSE
 ) -> DataFrame:
     """Add ``predicted_min`` to feature rows from their series' model; null without a model."""
-    scored = latest.join(models.select(*by, "slope", "intercept"), list(by), "left")
+    scored = join_lookup(latest, models.select(*by, "slope", "intercept"), by, "left")
     return scored.select(*latest.columns, line_value("prev_mean").alias("predicted_min"))
 
 

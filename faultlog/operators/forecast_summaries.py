@@ -40,7 +40,9 @@ def summarise_periods(
                 f"""sort_array(collect_list(struct({place}, downtime_min))
                                FILTER (WHERE prev_mean IS NULL)).downtime_min AS head"""
             ),
-            F.expr(f"array_compact(max_by(before || array(downtime_min), struct({place}))) AS tail"),
+            F.expr(
+                f"array_compact(max_by(before || array(downtime_min), struct({place}))) AS tail"
+            ),
             F.expr(
                 """struct(count(prev_mean) AS n,
                           avg(prev_mean) AS mean_x,
@@ -61,7 +63,8 @@ def forecast_from_summaries(summaries: DataFrame, window: int = WINDOW) -> DataF
         """SQL for the feature of ``values[index]``, reaching back into earlier periods."""
         n_before = f"size(earlier) + {index}"
         last_few = f"slice(earlier || {values}, {n_before} - {window} + 1, {window})"
-        return f"if({n_before} < {window}, NULL, reduce({last_few}, 0D, (a, b) -> a + b) / {window})"
+        total = f"reduce({last_few}, 0D, (a, b) -> a + b)"
+        return f"if({n_before} < {window}, NULL, {total} / {window})"
 
     # Each row at the head of a period joins the moments as a group of one.
     single = f"""named_struct('n', 1L, 'mean_x', {mean_before("head", "i")}, 'mean_y', y,

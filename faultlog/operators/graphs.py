@@ -103,7 +103,9 @@ def _inflows_by_joins(edges: DataFrame, damping: float, least_gain: float) -> Da
             received = received.union(gains.selectExpr("node", "gain", "0D"))
         received = received.union(gains.selectExpr("node", "0D", "gain"))
         state = materialize(
-            received.groupBy("node").agg(F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain"))
+            received.groupBy("node").agg(
+                F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain")
+            )
         )
     return state.select("node", "inflow")
 

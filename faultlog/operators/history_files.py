@@ -68,8 +68,8 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 
 def unusable_history_files(files: DataFrame) -> DataFrame:
     """The event files that give no rows, as ``unreadable``, ``empty`` or ``bad_header``."""
-    opened = _open(filter_event_files(files))
-    return opened.where("problem IS NOT NULL").select("file_id", "machine_id", "file_name", "problem")
+    unusable = _open(filter_event_files(files)).where("problem IS NOT NULL")
+    return unusable.select("file_id", "machine_id", "file_name", "problem")
 
 
 def unusable_history_rows(rows: DataFrame) -> DataFrame:
@@ -98,7 +98,9 @@ def validate_history_files(files: DataFrame, window: int = WINDOW) -> DataFrame:
         return F.struct(event_ts.alias("ts"), downtime.isNotNull().alias("has_downtime"))
 
     parsed = _open(files).select("file_id", "problem", F.transform("_rows", parse).alias("parsed"))
-    times = parsed.selectExpr("*", "filter(parsed, r -> r.ts IS NOT NULL AND r.has_downtime).ts AS ts")
+    times = parsed.selectExpr(
+        "*", "filter(parsed, r -> r.ts IS NOT NULL AND r.has_downtime).ts AS ts"
+    )
     return times.selectExpr(
         "file_id",
         f"coalesce(problem, if(size(ts) > {window}, 'ok', 'too_short')) AS status",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.times import SECONDS_PER_DAY, seconds_between, to_minutes, wall_clock
 from faultlog.operators.events import usable_errors
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, running_min, running_sum
 from faultlog.runtime.scratch import materialize
 
@@ -123,7 +124,7 @@ def revise_outages(
         F.expr("min(resume_ts) AS _first_new"), F.expr("max(resume_ts) AS _last_new")
     )
     affected = (
-        stored.join(spans, "machine_id")
+        join_lookup(stored, spans, BY_MACHINE)
         .where("event_ts < _last_new AND (resume_ts IS NULL OR resume_ts > _first_new)")
         .select(*new_errors.columns, F.expr("resume_ts AS _stored_ts"), F.expr("true AS _stored"))
     )

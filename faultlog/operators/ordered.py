@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 from faultlog.functions.columns import ColumnOrName, as_column
 from faultlog.runtime.filesystem import input_bytes
 from faultlog.runtime.scratch import materialize
+from faultlog.runtime.sizing import MIN_SLICE_ROWS, is_small, shuffle_partitions, size_setting
 
-SMALL_INPUT_BYTES = "spark.faultlog.ordered.smallInputBytes"
-MIN_SLICE_ROWS = "spark.faultlog.ordered.minSliceRows"
-
-_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_SLICE_ROWS: 50_000}
+_MIN_SLICE_BYTES = 2 << 20
 _MIN_UNGROUPED_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
@@ -136,14 +134,13 @@ def annotate_in_order(
             written out once, so that sampling them does not repeat their work.
     """
     walk = _Walk(tuple(by) or (_ONLY_GROUP,), tuple(order), descending, distinct, columns)
-    smallest_slice, sampled, cuts = _setting(rows, MIN_SLICE_ROWS), rows, None
+    sampled, cuts = rows, None
     if not by:
-        # Without groups the slices are the only parallelism, so even modest inputs are cut.
         sampled = materialize(rows.withColumn(_ONLY_GROUP, F.lit(0)))
-        cuts = _choose_cuts(sampled, walk, min(smallest_slice, _MIN_UNGROUPED_SLICE_ROWS))
-    elif input_bytes(rows) > _setting(rows, SMALL_INPUT_BYTES):
+        cuts = _choose_cuts(sampled, walk)
+    elif not is_small(rows):
         sampled = rows if cheap_to_reread else materialize(rows)
-        cuts = _choose_cuts(sampled, walk, smallest_slice)
+        cuts = _choose_cuts(sampled, walk)
 
     if cuts is None:
         annotated = walk.run(sampled, walk.by, walk.sort_keys)
@@ -206,17 +203,24 @@ class _Cuts:
     saw_many_copies: bool
 
 
-def _setting(rows: DataFrame, key: str) -> int:
-    return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+def _slice_rows(rows: DataFrame, n_rows: int, walk: _Walk) -> int:
+    """A fair share of the rows, but not so few rows and bytes that cutting is not worth it."""
+    spark = rows.sparkSession
+    n_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    by_bytes = max(n_rows * _MIN_SLICE_BYTES // max(input_bytes(rows), 1), _SAMPLES_PER_SLICE)
+    worthwhile = min(size_setting(spark, MIN_SLICE_ROWS), by_bytes)
+    if walk.by == (_ONLY_GROUP,):
+        # Without groups the slices are the only parallelism, so even modest inputs are cut.
+        worthwhile = min(worthwhile, _MIN_UNGROUPED_SLICE_ROWS)
+    return max(worthwhile, n_rows // n_slices)
 
 
-def _choose_cuts(rows: DataFrame, walk: _Walk, smallest_slice: int) -> _Cuts | None:
+def _choose_cuts(rows: DataFrame, walk: _Walk) -> _Cuts | None:
     """Sample the rows, and cut each group at every ``stride``-th of its sampled rows."""
     n_rows = rows.count()
-    if n_rows <= smallest_slice:
+    slice_rows = _slice_rows(rows, n_rows, walk)
+    if n_rows <= slice_rows:
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(smallest_slice, n_rows // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
     wanted = max(_SAMPLES_PER_SLICE, round(walk.depth / _MAX_LEAD_IN_SHARE))
     stride = max(walk.depth, min(wanted, slice_rows))
 
@@ -248,7 +252,8 @@ def _choose_cuts(rows: DataFrame, walk: _Walk, smallest_slice: int) -> _Cuts | N
 
 
 def _annotate_slices(rows: DataFrame, walk: _Walk, cuts: _Cuts) -> DataFrame:
-    padded = _with_lead_ins(_locate(rows, walk, cuts, "left"), walk).select(*rows.columns, _SLICE, _ROLE)
+    located = _locate(rows, walk, cuts, "left")
+    padded = _with_lead_ins(located, walk).select(*rows.columns, _SLICE, _ROLE)
 
     # Totals run over a column to which lead-ins add nothing and seeds add the other slices.
     is_own = F.col(_ROLE) == _OWN_ROW
@@ -256,7 +261,9 @@ def _annotate_slices(rows: DataFrame, walk: _Walk, cuts: _Cuts) -> DataFrame:
     if terms:
         seeds = _seeds(_locate(rows, walk, cuts, "inner"), walk)
         padded = padded.withColumns(terms).unionByName(seeds, allowMissingColumns=True)
-    totals = {name: replace(total, value=F.col(f"_term_{name}")) for name, total in walk.totals.items()}
+    totals = {
+        name: replace(total, value=F.col(f"_term_{name}")) for name, total in walk.totals.items()
+    }
 
     per_slice = replace(walk, columns={**walk.columns, **totals})
     annotated = per_slice.run(padded, [*walk.by, _SLICE], [F.col(_ROLE), *walk.sort_keys])

@@ -20,6 +20,7 @@ from faultlog.operators.files import (
     filter_log_types,
     newest_copies,
 )
+from faultlog.runtime.scratch import scratch_scope
 from faultlog.sources.store import Table, hash_bucket
 
 FILE_BUCKETS = 16
@@ -90,6 +91,7 @@ def snapshot_logs(
     return snapshots.read().groupBy(*key, "copy_id").agg(F.expr("count(line) AS n_lines"))
 
 
+@scratch_scope()
 def _load_newest(table: Table, copies: DataFrame, key: Sequence[str]) -> None:
     """Store the lines of the newest copy per key, unless a newer one is stored already."""
     newest = newest_copies(copies, key)

@@ -21,7 +21,7 @@ from faultlog.operators.report import (
     report_text,
 )
 from faultlog.plans.measure import logs_to_downtime, measure_outages
-from faultlog.runtime.scratch import materialize
+from faultlog.runtime.scratch import materialize, scratch_scope
 from faultlog.sources.layouts import BY_CAUSE_BUCKET, forecast_table
 from faultlog.sources.reports import scan_report, write_machine_reports, write_report
 from faultlog.sources.store import Table
@@ -84,10 +84,11 @@ def store_models(history: DataFrame, dest: str, window: int = WINDOW) -> DataFra
 def publish_latest(forecasts: DataFrame, dest: str) -> DataFrame:
     """Overwrite the report at ``dest`` with the latest fault, and return that forecast."""
     latest = latest_forecast(forecasts)
-    write_report(format_report(latest), f"{dest}/report")
+    write_report(format_report(latest), dest)
     return latest
 
 
+@scratch_scope()
 def history_to_forecasts(
     files: DataFrame, dest: str, window: int = WINDOW, ratio: float = TRAIN_RATIO
 ) -> DataFrame:
@@ -113,6 +114,7 @@ def history_to_report(
     return reports
 
 
+@scratch_scope()
 def logs_to_report(
     lines: DataFrame,
     dest: str,
@@ -169,9 +171,9 @@ def publish_status_page(forecasts: DataFrame, dest: str, k: int = PAGE_ROWS) ->
     stored = forecast_table(spark, dest)
     stored.replace(forecasts)
     forecasts = stored.read()
-    write_report(format_report(forecasts), f"{dest}/report")
+    report = scan_report(spark, write_report(format_report(forecasts), dest))
 
     # The report drops fractions of a second, so the exact times decide the order.
-    page = recent_forecasts(scan_report(spark, f"{dest}/report").join(forecasts, "cause"), k)
+    page = recent_forecasts(report.join(forecasts, "cause"), k)
     page_table(spark, dest).replace(page.withColumnsRenamed(PAGE_HEADINGS))
     return page

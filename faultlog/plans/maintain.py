@@ -1,4 +1,4 @@
-"""Looking after stored histories: combining, compacting and exporting them."""
+"""Looking after stored histories: landing, combining, compacting and exporting them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultlog.functions.file_names import EVENT_PIECE
 from faultlog.functions.text import plain_decimal
 from faultlog.functions.times import format_time
+from faultlog.operators.files import FILE_KEY, filter_event_files
 from faultlog.operators.forecast import along_series
 from faultlog.operators.history import (
     OUTAGE_KEY,
@@ -17,10 +18,11 @@ from faultlog.operators.history import (
     union_histories,
 )
 from faultlog.operators.history_files import DATE_FIELD, DOWNTIME_FIELD, parse_history_files
-from faultlog.operators.ordered import position
+from faultlog.operators.ordered import annotate_in_order, position
 from faultlog.runtime.filesystem import SharedPath
-from faultlog.sources.folders import scan_log_lines
-from faultlog.sources.named_files import write_files_in_parts
+from faultlog.runtime.scratch import materialize, scratch_scope
+from faultlog.sources.folders import scan_history_files, scan_log_lines
+from faultlog.sources.named_files import land_files, write_files_in_parts
 from faultlog.sources.store import Table
 
 _EXPORT_SUFFIX = f".{EVENT_PIECE}.csv"
@@ -46,6 +48,26 @@ def compacted_history_table(spark: SparkSession, dest: str) -> Table:
     return Table(spark, f"{dest}/compacted_history", schema)
 
 
+def land_history_files(files: DataFrame, dest: str) -> DataFrame:
+    """Write a table of history files to one folder per machine, and return them as read back.
+
+    A name that a machine has more than once goes into numbered subfolders after the first time.
+    """
+    placed = annotate_in_order(
+        filter_event_files(files), FILE_KEY, ["file_id"], cheap_to_reread=True, number=position()
+    ).withColumn("subfolder", F.expr("if(number = 1, '', string(number))"))
+    land_files(placed, dest, F.nullif("subfolder", F.lit("")))
+
+    # Spark does not list empty files, and unreadable ones were not written; the join keeps both.
+    expected = placed.selectExpr("file_id", *FILE_KEY, "subfolder", "content = '' AS is_empty")
+    landed = scan_history_files(files.sparkSession, dest).drop("file_id")
+    return materialize(
+        expected.join(landed, [*FILE_KEY, "subfolder"], "left").selectExpr(
+            "file_id", *FILE_KEY, "if(is_empty, '', content) AS content"
+        )
+    )
+
+
 def combine_histories(files: DataFrame, history: DataFrame, dest: str) -> DataFrame:
     """Write the complete rows of the CSV histories and the stored history as one table."""
 
@@ -74,6 +96,7 @@ def compact_history(spark: SparkSession, dest: str) -> DataFrame:
     return table.read()
 
 
+@scratch_scope()
 def export_event_history(history: DataFrame, dest: str) -> str:
     """Write one chronological ``<cause>.event.csv`` per cause, and return their folder.
 

@@ -16,7 +16,7 @@ from faultlog.operators.matching import (
     match_next_resume,
     revise_outages,
 )
-from faultlog.runtime.scratch import materialize
+from faultlog.runtime.scratch import materialize, scratch_scope
 from faultlog.sources.layouts import (
     BY_CAUSE_BUCKET,
     BY_EVENT_MONTH,
@@ -86,6 +86,7 @@ def measure_outages(
     return compute_downtime_minutes(closed)
 
 
+@scratch_scope()
 def logs_to_downtime(
     lines: DataFrame,
     dest: str,
@@ -102,6 +103,7 @@ def logs_to_downtime(
     return history.read()
 
 
+@scratch_scope()
 def append_event_history(outages: DataFrame, history: Table, run: int) -> None:
     """Append the outages that an ``event_history_table`` lacks; stored rows never change.
 
@@ -112,6 +114,7 @@ def append_event_history(outages: DataFrame, history: Table, run: int) -> None:
     history.append_missing(numbered.withColumn("run", F.lit(run)), [*OUTAGE_KEY, "occurrence"])
 
 
+@scratch_scope()
 def repair_late_outages(
     errors: DataFrame,
     resumes: DataFrame,

@@ -69,15 +69,13 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the one-row CSV report on the latest fault, and return it as written."""
-    dest = scratch_folder(spark, "report")
-    jobs.publish_latest(_forecasts(spark, data_dir), dest)
-    return reports.scan_report(spark, f"{dest}/report")
+    latest = report.format_report(latest_forecast(spark, data_dir))
+    return reports.scan_report(spark, reports.write_report(latest, scratch_folder(spark, "report")))
 
 
 def scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read back, as text, a CSV report that covers every cause."""
-    path = f"{scratch_folder(spark, 'report')}/report"
-    reports.write_report(format_report(spark, data_dir), path)
+    """Publish a CSV report that covers every cause, and read it back as text."""
+    path = reports.write_report(format_report(spark, data_dir), scratch_folder(spark, "report"))
     return reports.scan_report(spark, path)
 
 

@@ -8,9 +8,7 @@ from faultlog.analytics import downtime
 from faultlog.operators import files, history, history_files
 from faultlog.plans import maintain
 from faultlog.plans.forecast import load_history_files
-from faultlog.runtime.scratch import materialize, scratch_folder
-from faultlog.sources.folders import scan_history_files
-from faultlog.sources.named_files import land_files
+from faultlog.runtime.scratch import scratch_folder
 from faultlog.sources.tables import read_table
 
 
@@ -32,12 +30,9 @@ def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the histories as files, one folder per machine, and read them back as typed rows."""
-    dest, catalog = scratch_folder(spark, "histories"), _files(spark, data_dir)
-    land_files(catalog, f"{dest}/landing")
-    landed = scan_history_files(spark, f"{dest}/landing").drop("file_id")
-    # A file without content could not be landed; the join keeps it, to be reported as unusable.
-    identified = catalog.drop("content").join(landed, list(files.FILE_KEY), "left")
-    rows = load_history_files(materialize(files.filter_event_files(identified)), dest)
+    dest = scratch_folder(spark, "histories")
+    landed = maintain.land_history_files(_files(spark, data_dir), f"{dest}/landing")
+    rows = load_history_files(landed, dest)
     return rows.select("file_id", "row_no", "machine_id", "cause", "event_ts", "downtime_min")
 
 

@@ -1,7 +1,8 @@
 WITH totals AS (
     SELECT machine_id, count(*) AS n_events, sum(downtime_min) AS total_min,
            sum(typical_min) AS expected_min
-    FROM (SELECT *, avg(downtime_min) OVER (PARTITION BY cause) AS typical_min FROM complete_history)
+    FROM (SELECT *, avg(downtime_min) OVER (PARTITION BY cause) AS typical_min
+          FROM complete_history)
     GROUP BY machine_id
 )
 SELECT model,

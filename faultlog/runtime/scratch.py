@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlog.runtime.filesystem import OwnFolder
+from faultlog.runtime.sizing import is_small
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,7 +31,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block, as each cycle of a stream must."""
+    """Release the scratch folders made inside a block, or a decorated job, when it ends."""
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
@@ -52,6 +53,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """Prepare ``frame`` for two or three readers: a large one is stored, a small one recomputed."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -24,7 +24,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def scan_file_catalog(spark: SparkSession, path: str) -> DataFrame:
     """List a folder and all below it, one row per file, without opening any."""
-    return _files(spark, path).select("machine_id", "file_name", "path", "size_bytes", "modified_at")
+    return _files(spark, path).select(
+        "machine_id", "file_name", "path", "size_bytes", "modified_at"
+    )
 
 
 def scan_log_lines(
@@ -77,12 +79,17 @@ def scan_log_copies(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files in the layout of ``history_files``; content that is not UTF-8 becomes null."""
-    return _files(spark, path).selectExpr(
-        "xxhash64(machine_id, file_name) AS file_id",
+    """Read files in the layout of ``history_files``; content that is not UTF-8 becomes null.
+
+    ``subfolder`` tells where inside its machine's folder a file lies, and is normally empty.
+    """
+    subfolder = F.regexp_extract("path", r".*/machine_id=-?\d+/(?:(.*)/)?", 1)
+    return _files(spark, path).select(
+        F.xxhash64("machine_id", subfolder, "file_name").alias("file_id"),
         "machine_id",
         "file_name",
-        "try_validate_utf8(string(content)) AS content",
+        F.expr("try_validate_utf8(string(content)) AS content"),
+        subfolder.alias("subfolder"),
     )
 
 

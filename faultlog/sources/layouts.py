@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from faultlog.sources.store import Table, hash_bucket
 
 CAUSE_BUCKETS = 16
-MACHINE_BUCKETS = 16
 
 # Any word in parentheses can turn up as a cause, so by default causes share a fixed number of
 # folders and are kept together by sorting. That spares every append a tiny file per cause.
 BY_CAUSE_BUCKET = {"cause_bucket": hash_bucket(CAUSE_BUCKETS, "cause")}
 FOLDER_PER_CAUSE = {"cause_folder": "cause"}
-BY_MACHINE_BUCKET = {"machine_bucket": hash_bucket(MACHINE_BUCKETS, "machine_id")}
 BY_EVENT_WEEK = {"event_week": "trunc(date(event_ts), 'week')"}
 BY_EVENT_MONTH = {"event_month": "trunc(date(event_ts), 'month')"}
 

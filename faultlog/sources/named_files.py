@@ -34,9 +34,13 @@ def original_name(on_disk: Column) -> Column:
     return F.coalesce(F.when(on_disk.startswith(_ENCODED), decoded), on_disk)
 
 
-def land_files(files: DataFrame, dest: str) -> None:
-    """Write each row's ``content``, unless null, to ``<dest>/machine_id=<id>/<file_name>``."""
-    path = F.concat(F.lit("machine_id="), "machine_id", F.lit("/"), name_on_disk(F.col("file_name")))
+def land_files(files: DataFrame, dest: str, subfolder: Column | None = None) -> None:
+    """Write each row's ``content``, unless null, to ``<dest>/machine_id=<id>/<file_name>``.
+
+    Where ``subfolder`` is not null, the file goes into that folder inside the machine's.
+    """
+    folders = [F.expr("'machine_id=' || machine_id"), *([] if subfolder is None else [subfolder])]
+    path = F.concat_ws("/", *folders, name_on_disk(F.col("file_name")))
     _write_runs(files.where("content IS NOT NULL").select(path, "content"), dest)
 
 

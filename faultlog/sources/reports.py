@@ -16,10 +16,12 @@ REPORT_HEADER = ("cause", " downtime")
 MACHINE_REPORT_NAME = "report.csv"
 
 
-def write_report(report: DataFrame, dest: str) -> None:
-    """Replace the report at ``dest`` with the columns ``cause`` and ``downtime``."""
+def write_report(report: DataFrame, dest: str) -> str:
+    """Replace ``<dest>/report`` with the columns ``cause`` and ``downtime``; return that path."""
+    path = f"{dest}/report"
     rows = report.select("cause", "downtime").toDF(*REPORT_HEADER)
-    rows.write.options(**CSV_OPTIONS).csv(dest, mode="overwrite")
+    rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    return path
 
 
 def write_machine_reports(reports: DataFrame, dest: str) -> None:
@@ -35,7 +37,9 @@ def write_machine_reports(reports: DataFrame, dest: str) -> None:
         earlier = scan_file_catalog(spark, dest).where(F.col("file_name") == MACHINE_REPORT_NAME)
         rows = rows.join(earlier.select("machine_id"), "machine_id", "full")
     content = F.concat_ws("", F.lit(",".join(REPORT_HEADER) + "\n"), "row")
-    land_files(rows.withColumns({"file_name": F.lit(MACHINE_REPORT_NAME), "content": content}), dest)
+    land_files(
+        rows.withColumns({"file_name": F.lit(MACHINE_REPORT_NAME), "content": content}), dest
+    )
 
 
 def scan_report(spark: SparkSession, path: str) -> DataFrame:

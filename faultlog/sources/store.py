@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultlog.runtime.filesystem import OwnFolder, SharedPath, input_bytes
+from faultlog.runtime.filesystem import OwnFolder, SharedPath
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
+from faultlog.runtime.sizing import is_small
 
 # Standard quoting, with spaces and line breaks inside fields kept as they are. Spark reads empty
 # text as null, so readers of CSV turn null text back into empty text.
@@ -31,7 +32,6 @@ CSV_OPTIONS = {
 }
 
 _MAX_NAMED_PARTITIONS = 10_000
-_SMALL_WRITE_BYTES = 8 << 20
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -124,7 +124,8 @@ class Table:
             return
         rows = materialize(rows.select(*self.columns))
         self._finish_rewrite()
-        self._rewrite(_without(self.read(near=rows), rows, key).unionByName(rows), "dynamic")
+        kept = _without(self.read(near=rows), rows.select(*key).distinct(), key)
+        self._rewrite(kept.unionByName(rows), "dynamic")
 
     @cached_property
     def _pointer(self) -> SharedPath:
@@ -160,7 +161,8 @@ class Table:
         rows, mode = self._with_partitions(staged[0]), staged[1]
         if mode == "static" or not self.partitions:
             return rows
-        return _without(self._files(), rows, list(self.partitions)).unionByName(rows)
+        replaced = rows.select(*self.partitions).distinct()
+        return _without(self._files(), replaced, replaced.columns).unionByName(rows)
 
     def _files(self) -> DataFrame:
         # Declaring partition columns as text keeps a folder named 007 from being read as 7.
@@ -175,7 +177,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._with_partitions(rows.select(*self.columns))
-        if self.partitions and input_bytes(rows) <= _SMALL_WRITE_BYTES:
+        if self.partitions and is_small(rows):
             # Opening the files takes longer than filling them, so all cores share that.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
         elif self.partitions:

@@ -33,7 +33,9 @@ class LiveForecasts:
     ):
         self.history, self.dest, self.window, self.order = history, dest, window, order
         self.forecasts = forecast_table(history.spark, dest)
-        self._summaries = Table(history.spark, f"{dest}/period_summaries", SUMMARY_SCHEMA)
+        self._summaries = Table(
+            history.spark, f"{dest}/period_summaries", SUMMARY_SCHEMA, {"period": "period"}
+        )
 
     def read(self) -> DataFrame:
         """Every cause's forecast, with ``is_reported`` for the one in the report."""
@@ -43,7 +45,7 @@ class LiveForecasts:
         """Take in that these rows of the history are new or altered. Safe to repeat."""
         (period,) = self.history.partitions.values()
         touched = self.history.read(near=changed).withColumn("period", F.expr(period))
-        self._summaries.merge(summarise_periods(touched, self.window, self.order), ["cause", "period"])
+        self._summaries.replace_partitions(summarise_periods(touched, self.window, self.order))
 
         summaries = self._summaries.read().join(changed.select("cause").distinct(), "cause")
         self.forecasts.merge(forecast_from_summaries(summaries, self.window), ["cause"])

@@ -72,7 +72,7 @@ class Monitor(BatchwiseJob):
         self._log_events.process(filter_log_types(filter_log_files(copies), self.types), cycle)
 
     def measure(self, cycle: int) -> None:
-        """Add the cycle's errors to the outages, and close or shorten those that its resumes end."""
+        """Add the cycle's errors to the outages, and close or shorten those its resumes end."""
         events = self._log_events.events.read()
         arrived = events.where(F.col("batch_id") == cycle)
         (earliest,) = arrived.agg(F.min("event_ts")).first()
@@ -95,11 +95,11 @@ class Monitor(BatchwiseJob):
         self._live.refresh(self.outages.read().where(F.col("batch_id") == cycle))
 
     def _retry_once(self, stage: Callable[..., None], *arguments: object) -> None:
-        """A second failure stops the stream before later stages run; a restart repeats the cycle."""
+        """A second failure stops the stream before later stages; a restart repeats the cycle."""
         try:
             stage(*arguments)
         except Exception:
-            logger.exception("Stage %s failed; trying again in %s", stage.__name__, self.retry_delay)
+            logger.exception("Stage %s failed; retrying in %s", stage.__name__, self.retry_delay)
             time.sleep(self.retry_delay.total_seconds())
             stage(*arguments)
 

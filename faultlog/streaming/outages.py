@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import wall_clock
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.matching import BY_MACHINE, compute_downtime_minutes, match_next_resume
 from faultlog.operators.stoppages import collapse_outages
 from faultlog.sources.store import Table
@@ -62,7 +63,9 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
     def _combine(self, errors: DataFrame, resumes: DataFrame) -> DataFrame:
         return merge_feeds(errors, resumes).unionByName(self._ticks(), allowMissingColumns=True)
 
-    def _match(self, events: DataFrame, batch_id: int, before: _Progress, now: _Progress) -> DataFrame:
+    def _match(
+        self, events: DataFrame, batch_id: int, before: _Progress, now: _Progress
+    ) -> DataFrame:
         settled = F.col("resume_ts") <= wall_clock(before.complete)
         carried = self._carry.rows_for(batch_id).where(F.isnull("resume_ts") | ~settled)
         events = carried.drop("resume_ts").unionByName(events.drop("received_at"))
@@ -125,16 +128,18 @@ class LongOutageAlertStream(_OutageTracker):
     def _emit(self, matched: DataFrame, batch_id: int, before: _Progress, now: _Progress) -> None:
         # Batches cover adjoining spans of alert times, so each alert falls to exactly one.
         since, until = (wall_clock(min(p.complete, p.latest_event)) for p in (before, now))
+        # Inside an array, the null resume of an open stoppage joins like any other.
+        ending = "array(resume_ts) AS ending"
         due = (
             collapse_outages(matched)
             .withColumn("alert_ts", F.col("start_ts") + F.lit(self.alert_after))
             .where((F.col("alert_ts") >= since) & (F.col("alert_ts") < until))
             .where("resume_ts IS NULL OR resume_ts > alert_ts")
-            .selectExpr("machine_id", "start_ts", "lead_cause AS cause", "alert_ts", "array(resume_ts) AS ending")
+            .selectExpr("machine_id", ending, "start_ts", "lead_cause AS cause", "alert_ts")
         )
-        errors = matched.selectExpr("machine_id", "event_ts", "array(resume_ts) AS ending")
+        errors = matched.selectExpr("machine_id", ending, "seq", "event_ts")
         alerts = (
-            errors.join(due, ["machine_id", "ending"])
+            join_lookup(errors, due, ["machine_id", "ending"])
             .groupBy("machine_id", "start_ts", "cause", "alert_ts")
             .agg(F.expr("count_if(event_ts <= alert_ts) AS n_errors"))
         )

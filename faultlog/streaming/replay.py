@@ -17,7 +17,9 @@ from faultlog.streaming.job import StreamJob
 MAX_DELIVERY_ROWS = 50_000_000
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], order: str, deliveries: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, tables: Sequence[DataFrame], order: str, deliveries: int = 3
+) -> DataFrame:
     """Feed ``tables`` to the job in ascending ``order``, close the feed and return the result.
 
     The rows arrive unchanged, in at least that many ``deliveries`` of similar size and in more
@@ -58,7 +60,9 @@ class _Inbox:
             files.move_to(SharedPath(self._spark, f"{self._arrived}/{number}"))
 
 
-def _assign_deliveries(tables: Sequence[DataFrame], order: str, at_least: int) -> tuple[Column, int]:
+def _assign_deliveries(
+    tables: Sequence[DataFrame], order: str, at_least: int
+) -> tuple[Column, int]:
     """An expression for a row's delivery, from 0, and the number of deliveries."""
     places = reduce(lambda a, b: a.union(b), (table.select(order) for table in tables))
     count = max(at_least, math.ceil(places.count() / MAX_DELIVERY_ROWS))

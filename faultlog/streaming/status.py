@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlog.operators.lookup import join_lookup
 from faultlog.sources.store import Table
 from faultlog.streaming.feeds import merge_feeds
 from faultlog.streaming.job import BatchwiseJob, CarryOver
@@ -46,7 +47,7 @@ class MachineStatusStream(BatchwiseJob):
         )
         unresumed = "(last_resume_ts IS NULL OR last_resume_ts <= event_ts)"
         telling = (
-            events.join(latest, "machine_id")
+            join_lookup(events, latest, ["machine_id"])
             .where(f"{unresumed} OR event_ts = last_error_ts")
             .selectExpr(*event, f"cause IS NOT NULL AND {unresumed} AS is_open", "changed")
             .distinct()

@@ -15,6 +15,8 @@ from faultlog.sources.store import Table
 from faultlog.streaming.feeds import LATENESS, ClockedJob
 from faultlog.streaming.job import EVERY_MINUTE
 
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 class _WindowedErrors(ClockedJob):
     """Appends each window to a table once the watermark has passed it. Source: errors."""
@@ -44,7 +46,9 @@ class _WindowedErrors(ClockedJob):
         ticks = self._ticks().select(arrival)
         events = (
             errors.where(F.isnotnull("cause") & self._is_timely())
-            .select("seq", "machine_id", "cause", "event_ts", to_instant("event_ts").alias("instant"))
+            .select(
+                "seq", "machine_id", "cause", "event_ts", to_instant("event_ts").alias("instant")
+            )
             .unionByName(ticks, allowMissingColumns=True)
             .withWatermark("instant", delay)
         )
@@ -77,7 +81,12 @@ class FaultCountStream(_WindowedErrors):
             .groupBy("window", "cause")
             .agg(F.expr("sum(n) AS n_errors"), F.expr("count(*) AS n_machines"))
             .where("n_errors > 0")
-            .select(from_instant("window.start").alias("window_start"), "cause", "n_errors", "n_machines")
+            .select(
+                from_instant("window.start").alias("window_start"),
+                "cause",
+                "n_errors",
+                "n_machines",
+            )
         )
 
 
@@ -102,8 +111,7 @@ class AlarmFloodStream(_WindowedErrors):
 
     def start(self, *sources: DataFrame, every: str | None = EVERY_MINUTE) -> StreamingQuery:
         # Merging sessions before the shuffle sends a flood on as one row per task.
-        merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        with configured(self.spark, merge_early):
+        with configured(self.spark, {_MERGE_SESSIONS_EARLY: "true"}):
             return super().start(*sources, every=every)
 
     def _summarise(self, errors: DataFrame) -> DataFrame:

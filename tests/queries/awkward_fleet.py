@@ -148,7 +148,9 @@ def _log_copies(rng: random.Random) -> Iterator[tuple]:
         for _ in range(rng.choice([1, 3, 12])):
             if not text or rng.random() < 0.3:
                 text = _file_text(rng, [_line(rng) or "" for _ in range(12)])
-            content = rng.choice([text, text, text, text[: rng.randrange(len(text))], "", "\n", None])
+            content = rng.choice(
+                [text, text, text, text[: rng.randrange(len(text))], "", "\n", None]
+            )
             yield next(ids), machine, name, at(rng.choice([150, 151, 1439, 1440, 3000])), content
 
 
@@ -170,6 +172,9 @@ def _error_events(rng: random.Random) -> Iterator[tuple]:
     for seq, (machine, step) in enumerate(product([2, 3], range(12)), start=1000):
         time = at(5000 + 2 * step) + timedelta(microseconds=step * (machine - 2))
         yield seq, machine, "HOT", time, "drive.log", time + timedelta(minutes=rng.choice([0, 60]))
+    # One cascade through more causes than fit in a block.
+    for seq in range(2000, 2070):
+        yield seq, 5, f"CASCADE_{seq}", at(7000), "drive.log", at(7000)
 
 
 def _resume_events(rng: random.Random) -> Iterator[tuple]:
@@ -180,7 +185,7 @@ def _resume_events(rng: random.Random) -> Iterator[tuple]:
 
 def _history_files(rng: random.Random) -> Iterator[tuple]:
     endings = [".event.csv", ".2.event.gz", ".event.csv.bak"]
-    names = product([1, 2, -4], sorted(set(_FILE_CAUSES)), endings)
+    names = product([1, 1, -4], sorted(set(_FILE_CAUSES)), endings)
     layouts = [*["{0},{1}"] * 4, "{1},{0}", "note,{0},{1},{0},x", "{0}, {1}", "{0}"]
     for file_id, (machine, cause, ending) in zip(count(500, -1), names):
         layout = rng.choice(layouts)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultlog.operators.ordered import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from faultlog.queries.definitions import sql_definition, with_shared_steps
+from faultlog.runtime.sizing import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from faultlog.sources.tables import SCHEMAS
 
 # Two hours before clocks went forward in the time zone that the test session uses.
@@ -27,10 +27,11 @@ _REPORT_TEXT = re.compile(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) - (-?[\d.]+(?:e[-+]
 
 
 def with_tiny_slices(spark: SparkSession) -> SparkSession:
-    """A new session in which groups of a few rows already count as oversized."""
+    """A new session in which groups of a few rows count as oversized, and no lookup as small."""
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES, -1)
     session.conf.set(MIN_SLICE_ROWS, 3)
+    session.conf.set(MAX_BROADCAST_BYTES, -1)
     return session
 
 
@@ -72,7 +73,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as tuples."""
     if isinstance(result, DataFrame):
         return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
-    return [tuple(row.values()) for row in result.select(columns or result.column_names).to_pylist()]
+    return [
+        tuple(row.values()) for row in result.select(columns or result.column_names).to_pylist()
+    ]
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -23,7 +23,9 @@ def test_forecast_from_a_folder_of_histories(spark, tmp_path):
 
 
 def test_report_from_a_folder_of_logs_in_another_format(spark, tmp_path):
-    write_text(tmp_path / "in/pump.log", "2024/03/10 02:00 FATAL [low flow]\n2024/03/10 09:00 FATAL [open]")
+    write_text(
+        tmp_path / "in/pump.log", "2024/03/10 02:00 FATAL [low flow]\n2024/03/10 09:00 FATAL [open]"
+    )
     write_text(tmp_path / "in/door.log", "2024/03/10 02:00 FATAL [low flow]\n")
     write_text(tmp_path / "in/service.txt", "2024/03/10 02:45 back online\n")
     options = {
@@ -37,7 +39,8 @@ def test_report_from_a_folder_of_logs_in_another_format(spark, tmp_path):
     main(["run", str(tmp_path / "in"), dest, *(f"{k}={v}" for k, v in options.items())], spark)
     history = measured_history_table(spark, dest).read().select("file_name", "downtime_min")
     assert_same_rows(history, [("pump.log", 45.0), ("door.log", 45.0)])
-    assert csv_text(tmp_path / "out/report") == "cause, downtime\nlow flow,2024-03-10 02:00:00 - n/a\n"
+    report = csv_text(tmp_path / "out/report")
+    assert report == "cause, downtime\nlow flow,2024-03-10 02:00:00 - n/a\n"
 
 
 def test_events_from_polls_that_land_as_folders(spark, tmp_path, capsys):

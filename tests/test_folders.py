@@ -16,7 +16,9 @@ REPORT = "machine_id bigint, cause string, downtime string"
 def test_the_catalog_takes_machine_and_name_from_the_path(spark, tmp_path):
     write_text(tmp_path / "poll 1/machine_id=7/a+b 20%25.log", "12345")
     write_text(tmp_path / "loose.txt", "1")
-    catalog = scan_file_catalog(spark, str(tmp_path)).select("machine_id", "file_name", "size_bytes")
+    catalog = scan_file_catalog(spark, str(tmp_path)).select(
+        "machine_id", "file_name", "size_bytes"
+    )
     assert_same_rows(catalog, [(7, "a+b 20%25.log", 5), (0, "loose.txt", 1)])
 
 
@@ -39,11 +41,10 @@ def test_a_history_that_is_not_text_is_unreadable(spark, tmp_path):
 
 
 def test_a_report_replaces_the_last_and_quotes_causes(spark, tmp_path):
-    dest = tmp_path / "report"
-    write_report(frame(spark, REPORT, [(1, "old", "x")]), str(dest))
-    write_report(frame(spark, REPORT, [(1, ' Pump, "left"', "then - 2.0")]), str(dest))
-    assert csv_text(dest) == 'cause, downtime\n" Pump, ""left""",then - 2.0\n'
-    assert_same_rows(scan_report(spark, str(dest)), [(' Pump, "left"', "then - 2.0")])
+    write_report(frame(spark, REPORT, [(1, "old", "x")]), str(tmp_path))
+    path = write_report(frame(spark, REPORT, [(1, ' Pump, "left"', "then - 2.0")]), str(tmp_path))
+    assert csv_text(tmp_path / "report") == 'cause, downtime\n" Pump, ""left""",then - 2.0\n'
+    assert_same_rows(scan_report(spark, path), [(' Pump, "left"', "then - 2.0")])
 
 
 def test_a_file_with_another_header_is_no_report(spark, tmp_path):

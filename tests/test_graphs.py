@@ -22,7 +22,11 @@ def test_a_long_chain_is_one_component(spark, max_local_edges):
 @pytest.mark.parametrize("max_local_edges", [0, MAX_LOCAL_EDGES])
 def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark, max_local_edges):
     nodes = frame(spark, "node string", zip("abcd"))
-    edges = frame(spark, "src string, dst string, weight bigint", [("a", "b", 1), ("b", "a", 1), ("b", "c", 99)])
+    edges = frame(
+        spark,
+        "src string, dst string, weight bigint",
+        [("a", "b", 1), ("b", "a", 1), ("b", "c", 99)],
+    )
     mass_a = (1 + 0.85 * 0.01) / (1 - 0.85 * 0.85 * 0.01)
     mass_b = 1 + 0.85 * mass_a
     masses = [mass_a, mass_b, 1 + 0.85 * 0.99 * mass_b, 1]

@@ -16,8 +16,16 @@ def log_lines(spark, *lines: tuple[int, str, str]):
 
 
 def test_a_load_replaces_only_older_copies_of_the_same_machines_file(spark, tmp_path):
-    first = [(1, 1, "a.log", at(5), "x\ny\n"), (2, 2, "a.log", at(5), "z"), (3, 1, "b.log", at(5), "")]
-    second = [(4, 1, "a.log", at(9), ""), (5, 2, "a.log", at(9), None), (6, 1, "b.log", at(1), "old")]
+    first = [
+        (1, 1, "a.log", at(5), "x\ny\n"),
+        (2, 2, "a.log", at(5), "z"),
+        (3, 1, "b.log", at(5), ""),
+    ]
+    second = [
+        (4, 1, "a.log", at(9), ""),
+        (5, 2, "a.log", at(9), None),
+        (6, 1, "b.log", at(1), "old"),
+    ]
     dest = str(tmp_path)
     for copies in (first, second, second):
         manifest = collect.ingest_logs(frame(spark, "log_copies", copies), [], dest)
@@ -26,7 +34,11 @@ def test_a_load_replaces_only_older_copies_of_the_same_machines_file(spark, tmp_
 
 
 def test_a_later_poll_replaces_only_that_days_snapshot_of_the_file(spark, tmp_path):
-    first = [(1, 1, "a.log", at(0), "x"), (2, 1, "a.log", at(1440), "x"), (3, 2, "a.log", at(1440), "x")]
+    first = [
+        (1, 1, "a.log", at(0), "x"),
+        (2, 1, "a.log", at(1440), "x"),
+        (3, 2, "a.log", at(1440), "x"),
+    ]
     for copies in (first, [(4, 1, "a.log", at(1500), "x\n\n")]):
         stored = collect.snapshot_logs(frame(spark, "log_copies", copies), str(tmp_path))
     expected = [("2024-Mar-10", 1, 1), ("2024-Mar-11", 4, 2), ("2024-Mar-11", 3, 1)]
@@ -48,7 +60,9 @@ def test_measuring_again_corrects_outages_and_keeps_those_rotated_away(spark, tm
     dest, earlier_resume = str(tmp_path), (7, "treatment.log", "03-10-24 02:30:00 resumed")
     measure.logs_to_downtime(log_lines(spark, *rotated, *kept), dest)
     history = measure.logs_to_downtime(log_lines(spark, *kept, earlier_resume), dest)
-    assert_same_rows(history.select("seq", "cause", "downtime_min"), [(1, "007", 5.0), (3, "007", 30.0)])
+    assert_same_rows(
+        history.select("seq", "cause", "downtime_min"), [(1, "007", 5.0), (3, "007", 30.0)]
+    )
     rejected = measure.rejected_line_table(spark, dest).read()
     assert_same_rows(rejected.select("seq", "problem"), [(5, "no_code"), (6, "no_stamp")])
 
@@ -75,13 +89,23 @@ def test_repeating_a_repair_changes_nothing(spark, tmp_path):
             str(tmp_path),
             run,
         )
-    expected = [(1, 5.0, "unchanged"), (2, 4.0, "shortened"), (3, 7.0, "closed"), (4, None, "inserted")]
+    expected = [
+        (1, 5.0, "unchanged"),
+        (2, 4.0, "shortened"),
+        (3, 7.0, "closed"),
+        (4, None, "inserted"),
+    ]
     assert_same_rows(outages.select("seq", "downtime_min", "change"), expected)
 
 
 def test_extending_twice_appends_once_and_sets_bad_input_aside(spark, tmp_path):
     files = [
-        (1, 1, "A.event.csv", "Date,downtime\n2022-01-01 00:00:00,3\nsoon,3\n2022-01-02 00:00:00,n/a"),
+        (
+            1,
+            1,
+            "A.event.csv",
+            "Date,downtime\n2022-01-01 00:00:00,3\nsoon,3\n2022-01-02 00:00:00,n/a",
+        ),
         (2, 1, "B.event.csv", "date,minutes\n"),
         (3, 1, "C.event.csv", None),
     ]
@@ -92,11 +116,18 @@ def test_extending_twice_appends_once_and_sets_bad_input_aside(spark, tmp_path):
     )
     dest = str(tmp_path)
     for _ in range(2):
-        result = forecast.extend_history_and_forecast(frame(spark, "history_files", files), lines, dest)
+        result = forecast.extend_history_and_forecast(
+            frame(spark, "history_files", files), lines, dest
+        )
     assert_same_rows(result, [(1, "A", 1, 1, at(60), None)])
     assert_same_rows(
         forecast.rejected_history_table(spark, dest).read().select("file_id", "row_no", "problem"),
-        [(1, 2, "bad_date"), (1, 3, "bad_downtime"), (2, None, "bad_header"), (3, None, "unreadable")],
+        [
+            (1, 2, "bad_date"),
+            (1, 3, "bad_downtime"),
+            (2, None, "bad_header"),
+            (3, None, "unreadable"),
+        ],
     )
 
 
@@ -120,7 +151,9 @@ def test_compacting_again_removes_nothing(spark, tmp_path):
 
 
 def test_an_export_is_in_order_across_parts_and_replaces_the_last(spark, tmp_path):
-    maintain.export_event_history(frame(spark, "downtime_history", [(1, 1, "gone", at(0), 1.0)]), str(tmp_path))
+    maintain.export_event_history(
+        frame(spark, "downtime_history", [(1, 1, "gone", at(0), 1.0)]), str(tmp_path)
+    )
     rows = [(-step, 1, "007", at(step), step / 4) for step in range(25_000)]
     maintain.export_event_history(frame(spark, "downtime_history", rows[::-1]), str(tmp_path))
     (tmp_path / "export-000003").mkdir()

@@ -19,14 +19,20 @@ from tests.support import assert_same_rows, at, frame
 ERRORS = "seq bigint, machine_id bigint, event_ts timestamp_ntz"
 RESUMES = "machine_id bigint, resume_ts timestamp_ntz"
 
-events = st.lists(st.tuples(st.integers(1, 2), st.integers(118, 130).map(at)), min_size=12, max_size=30)
+events = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(118, 130).map(at)), min_size=12, max_size=30
+)
 
 
 def test_downtime_runs_to_the_first_strictly_later_resume(spark):
     errors = [(1, 1, at(0)), (1, 1, at(0)), (2, 1, at(10.5)), (3, 1, at(60)), (4, 1, at(1560))]
     resumes = [(1, at(0)), (1, at(21)), (1, at(21)), (1, at(1560)), (1, None), (2, at(1600))]
-    matched = match_next_resume(frame(spark, ERRORS, errors), frame(spark, RESUMES, resumes), BY_MACHINE)
-    both = compute_downtime_minutes(compute_downtime_minutes(matched), wrap_day=True, name="wrapped")
+    matched = match_next_resume(
+        frame(spark, ERRORS, errors), frame(spark, RESUMES, resumes), BY_MACHINE
+    )
+    both = compute_downtime_minutes(
+        compute_downtime_minutes(matched), wrap_day=True, name="wrapped"
+    )
     expected = [(1, 21.0, 21.0), (2, 10.5, 10.5), (3, 1500.0, 60.0), (4, None, None)]
     assert_same_rows(both.select("seq", "downtime_min", "wrapped"), expected)
 

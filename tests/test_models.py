@@ -36,9 +36,14 @@ def test_a_cause_too_large_for_a_task_gets_the_same_fit(spark, fit):
 
 def test_the_pooled_model_never_sees_the_downtimes_it_predicts(spark):
     def predictions(recent_minutes: float) -> list[tuple]:
-        recent = [(900, 1, "A", at(500_000), recent_minutes), (901, 9, "new", at(500_000), recent_minutes)]
+        recent = [
+            (900, 1, "A", at(500_000), recent_minutes),
+            (901, 9, "new", at(500_000), recent_minutes),
+        ]
         history = frame(spark, "downtime_history", random_history() + recent)
-        return rows_of(pooled_downtime_model(history, frame(spark, "machines", [])), "seq", "predicted_min")
+        return rows_of(
+            pooled_downtime_model(history, frame(spark, "machines", [])), "seq", "predicted_min"
+        )
 
     assert_same_rows(predictions(1.0), predictions(5000.0))
 
@@ -55,7 +60,10 @@ def test_a_new_message_stands_out_and_new_tokens_do_not(spark):
         (machine, f"03-10-24 01:00:00 {text}")
         for machine in range(8)
         for _ in range(10)
-        for text in ("DEBUG heartbeat 4 ok", f"INFO session {''.join(rng.sample('abcdefghij', 6))} opened")
+        for text in (
+            "DEBUG heartbeat 4 ok",
+            f"INFO session {''.join(rng.sample('abcdefghij', 6))} opened",
+        )
     ]
     lines += [(3, "03-10-24 02:00:00 WARN coolant smells odd")] * 6
     scores = log_anomaly_scores(log_lines(spark, lines))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faultlog.operators import ordered
 from faultlog.operators.ordered import annotate_in_order
 from faultlog.operators.quantiles import order_statistics
+from faultlog.runtime.sizing import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key string, tick int, id int, value bigint"
@@ -60,14 +61,14 @@ def random_rows(seed: int, n: int = 120) -> list[tuple]:
 @given(seed=st.integers())
 def test_sliced_groups_give_the_plain_answers(slicing_spark, by, descending, seed):
     rows = random_rows(seed)
-    annotated = annotate_in_order(
-        frame(slicing_spark, SCHEMA, rows), by, ["tick", "id"], descending=descending, **all_columns()
-    )
+    table = frame(slicing_spark, SCHEMA, rows)
+    annotated = annotate_in_order(table, by, ["tick", "id"], descending=descending, **all_columns())
     assert_same_rows(annotated, brute_force(rows, bool(by), descending))
 
 
 @pytest.mark.parametrize(
-    ("n_copies", "columns"), [(1, insensitive_to_copies), (60, insensitive_to_copies), (1, all_columns)]
+    ("n_copies", "columns"),
+    [(1, insensitive_to_copies), (60, insensitive_to_copies), (1, all_columns)],
 )
 def test_copies_count_once(slicing_spark, n_copies, columns):
     rows = random_rows(1)
@@ -79,8 +80,8 @@ def test_copies_count_once(slicing_spark, n_copies, columns):
 
 def test_a_huge_group_within_one_instant_is_spread_over_the_tasks(spark):
     session = spark.newSession()
-    session.conf.set(ordered.SMALL_INPUT_BYTES, 0)
-    session.conf.set(ordered.MIN_SLICE_ROWS, 500)
+    session.conf.set(SMALL_INPUT_BYTES, 0)
+    session.conf.set(MIN_SLICE_ROWS, 500)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(60_000).selectExpr("if(id < 40000, 0, id) AS key", "0 AS tick", "id")
     annotated = annotate_in_order(

@@ -16,7 +16,9 @@ from faultlog.streaming.status import MachineStatusStream
 from faultlog.streaming.windows import AlarmFloodStream
 from tests.support import assert_same_rows, at, csv_text, frame, rows_of, write_table
 
-FEED = "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz, received_at timestamp_ntz"
+FEED = (
+    "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz, received_at timestamp_ntz"
+)
 
 
 class Feed:
