@@ -149,7 +149,7 @@ def worst_machines(history: DataFrame, machines: DataFrame, k: int = 10) -> Data
     )
 
 
-def approx_downtime_quantiles(history: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def approx_downtime_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each cause's median, 90th and 99th percentile, within ``1 / accuracy`` of the true rank."""
     quantiles = F.percentile_approx("downtime_min", [0.5, 0.9, 0.99], accuracy)
     return (

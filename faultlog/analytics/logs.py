@@ -20,7 +20,7 @@ from faultlog.operators.ordered import (
     running_max,
     running_min,
 )
-from faultlog.runtime.scratch import materialize
+from faultlog.runtime.scratch import materialize, reusable
 
 WARNING_LEVEL = "WARN"
 OTHER_SUBSYSTEM = "other"
@@ -117,6 +117,7 @@ def multiline_records(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
         next_record=running_min(F.expr("if(event_ts IS NULL, NULL, seq)"), inclusive=False),
         next_line=running_min("seq", inclusive=False),
     )
+    marked = reusable(marked)
     # Most records are a single line, and need not be grouped.
     alone = F.expr("event_ts IS NOT NULL AND next_line <=> next_record")
     in_order = F.expr("sort_array(collect_list(struct(seq, line))).line")

@@ -46,7 +46,13 @@ _ARGUMENTS: dict[str, dict] = {
     "--types": {"nargs": "+", "default": [], "help": "the log types to take (default: all)"},
     "--machines": {"help": "a table like machines, whose desired_types choose the logs"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to file all copies under"},
-    "--one-timeline": {"action": "store_true", "help": "let any machine's resume end an error"},
+    "--one-timeline": {
+        "dest": "by",
+        "action": "store_const",
+        "const": (),
+        "default": BY_MACHINE,
+        "help": "let any machine's resume end an error",
+    },
     "--window": {"type": int, "default": WINDOW, "help": "earlier outages to average"},
     "--ratio": {"type": float, "default": TRAIN_RATIO, "help": "share of each history to train on"},
     "--run": {"type": int, "required": True, "help": "a number to mark this run's rows with"},
@@ -95,9 +101,8 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 @_command("run", "logs", "dest", "--tables", "--one-timeline", *_LOG_FORMAT, *_MODEL)
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """From logs to the report on the latest fault."""
-    by = () if args.one_timeline else BY_MACHINE
     lines, log_format = _lines(spark, args), _log_format(args)
-    return forecast.logs_to_report(lines, args.dest, log_format, by, args.window, args.ratio)
+    return forecast.logs_to_report(lines, args.dest, log_format, args.by, args.window, args.ratio)
 
 
 @_command("catalog", "folder")
@@ -123,8 +128,7 @@ def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("measure", "logs", "dest", "--tables", "--one-timeline", *_LOG_FORMAT)
 def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn logs into a history of outages."""
-    by = () if args.one_timeline else BY_MACHINE
-    return measure.logs_to_downtime(_lines(spark, args), args.dest, _log_format(args), by)
+    return measure.logs_to_downtime(_lines(spark, args), args.dest, _log_format(args), args.by)
 
 
 @_command("forecast", "histories", "dest", "--tables", *_MODEL)
@@ -204,10 +208,10 @@ def _stream_events(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(job, args, _copies(spark, args, streaming=True))
 
 
-@_command("stream-downtime", "errors", "resumes", "dest", "--lateness", *_TRIGGER)
+@_command("stream-downtime", "errors", "resumes", "dest", "--lateness", "--one-timeline", *_TRIGGER)
 def _stream_downtime(spark: SparkSession, args: Namespace) -> DataFrame:
     """Emit each outage once its resume is final."""
-    job = DowntimeStream(spark, args.dest, args.lateness)
+    job = DowntimeStream(spark, args.dest, args.lateness, args.by)
     return _follow(job, args, *_feeds(spark, args, stream_table))
 
 

@@ -7,8 +7,8 @@ Three kinds of word are taken to be variable:
 3. Short runs of words, such as part names, in which many messages differ that agree everywhere
    else. Repeating this step finds further variable places in the same message.
 
-Only the first step sees every line. The others work on distinct messages, and find agreeing
-ones by grouping on a hash of their surroundings instead of comparing them in pairs.
+Each line is only reduced to its *shape*, in which all numbers read 0. The learning works on the
+distinct shapes, and finds agreeing ones by grouping on a hash instead of comparing them in pairs.
 """
 
 from __future__ import annotations
@@ -45,14 +45,13 @@ def mine_log_patterns(
         log_format: The layout of the lines.
     """
     text = F.when(F.isnull("event_ts"), F.col("line")).otherwise(log_format.message())
-    text = F.regexp_replace(text, log_format.code_pattern, f"({WILDCARD})")
-    text = F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*", WILDCARD)
-    shape = F.coalesce(F.trim(F.regexp_replace(text, r"\s+", " ")), F.lit(UNREADABLE))
+    shape = F.coalesce(F.regexp_replace(text, "[0-9]+", "0"), F.lit(UNREADABLE))
     shaped = materialize(
         with_stamp(lines, log_format).select(*LINE_KEY, "event_ts", shape.alias("shape")).distinct()
     )
 
-    patterns = _mask_rare_words(shaped.groupBy("shape").count(), min_word_lines)
+    shapes = shaped.groupBy("shape").count().withColumn("words", _masked_words(log_format))
+    patterns = _mask_rare_words(materialize(shapes), min_word_lines)
     for _ in range(passes):
         patterns = materialize(patterns)
         wider = _mask_varying_run(patterns.select("pattern").distinct(), min_variants)
@@ -64,22 +63,28 @@ def mine_log_patterns(
     )
 
 
+def _masked_words(log_format: LogFormat) -> Column:
+    """The words of a ``shape``, with wildcards for fault codes and for words that hold a digit."""
+    text = F.regexp_replace("shape", log_format.code_pattern, f"({WILDCARD})")
+    text = F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*", WILDCARD)
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
 def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
     """Each shape's first pattern. A message made mostly of rare words is new, and stays whole."""
     shapes = shapes.withColumn("id", F.md5("shape"))
-    words = shapes.select("id", "count", F.explode(F.array_distinct(_words("shape"))).alias("word"))
+    words = shapes.select("id", "count", F.explode(F.array_distinct("words")).alias("word"))
     rare = words.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") < min_word_lines)
     rare_words = (
         join_lookup(words, rare, ["word"], "left_semi")
         .groupBy("id")
         .agg(F.collect_set("word").alias("rare"))
     )
-    mostly_known = F.size("rare") * 2 <= F.size(_words("shape"))
+    mostly_known = F.size("rare") * 2 <= F.size("words")
     masked = F.transform(
-        _words("shape"),
-        lambda word: F.when(F.array_contains("rare", word), WILDCARD).otherwise(word),
+        "words", lambda word: F.when(F.array_contains("rare", word), WILDCARD).otherwise(word)
     )
-    pattern = _joined(F.when(mostly_known, masked).otherwise(_words("shape")))
+    pattern = _joined(F.when(mostly_known, masked).otherwise(F.col("words")))
     return shapes.join(rare_words, "id", "left").select("shape", pattern.alias("pattern"))
 
 
@@ -88,9 +93,7 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
 
     The first word, normally the level, always stays, and so do at least as many words as go.
     """
-    patterns = patterns.select(
-        "pattern", F.md5("pattern").alias("id"), _words("pattern").alias("words")
-    )
+    patterns = patterns.selectExpr("pattern", "md5(pattern) AS id", "split(pattern, ' ') AS words")
     words = patterns.selectExpr(
         "id", "size(words) AS n_words", "posexplode(words) AS (start, word)"
     )
@@ -131,10 +134,6 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
     return patterns.join(best, "id").select("pattern", _joined(wider).alias("wider"))
 
 
-def _words(text: str) -> Column:
-    return F.split(text, " ")
-
-
 def _joined(words: Column) -> Column:
     """Words as a pattern, in which neighbouring wildcards are one."""
     return F.regexp_replace(F.array_join(words, " "), r"(?<!\S)<\*> (?=<\*>(?!\S))", "")

@@ -22,7 +22,7 @@ from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.sizing import shuffle_partitions
 
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 200_000
 
 _CAUSES_PER_WAVE = 10_000
 

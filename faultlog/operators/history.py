@@ -31,7 +31,9 @@ def union_histories(*histories: DataFrame) -> DataFrame:
 
 def number_occurrences(history: DataFrame) -> DataFrame:
     """Add ``occurrence``, which counts from 1 the outages equal in machine, cause and time."""
-    numbered = annotate_in_order(history, OUTAGE_KEY, ["seq"], occurrence=position())
+    numbered = annotate_in_order(
+        history, OUTAGE_KEY, ["seq"], cheap_to_reread=True, occurrence=position()
+    )
     return numbered.withColumn("occurrence", F.expr("int(occurrence)"))
 
 

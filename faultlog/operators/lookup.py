@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlog.runtime.filesystem import input_bytes
+from faultlog.runtime.jvm import input_bytes
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.sizing import MAX_BROADCAST_BYTES, is_small, shuffle_partitions, size_setting
 

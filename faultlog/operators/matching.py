@@ -33,11 +33,12 @@ def match_next_resume(
     rather than a comparison of every error with every resume. Large inputs are read several
     times; pass ``cheap_to_reread=False`` if they are costly to compute.
     """
-    # Walking backwards meets an error before a resume of the same instant, which so is not seen.
+    # Walking backwards, an error comes before a resume of the same instant and does not see it.
+    tie_breakers = (name for name in errors.columns if name not in (*by, "event_ts"))
     matched = annotate_in_order(
         _timeline(errors, resumes, by),
         by,
-        ["event_ts", "_is_error", "seq"],
+        ["event_ts", "_is_error", *tie_breakers],
         descending=True,
         distinct=True,
         cheap_to_reread=cheap_to_reread,

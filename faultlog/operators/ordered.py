@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultlog.functions.columns import ColumnOrName, as_column
-from faultlog.runtime.filesystem import input_bytes
+from faultlog.runtime.jvm import input_bytes
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.sizing import MIN_SLICE_ROWS, is_small, shuffle_partitions, size_setting
 
 _MIN_SLICE_BYTES = 2 << 20
-_MIN_UNGROUPED_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
@@ -128,14 +127,15 @@ def annotate_in_order(
         by: Columns that form the groups; with none, all rows are one group.
         order: Columns to order by. Rows that tie in all of them are never cut apart.
         descending: Go from the last row to the first.
-        distinct: Count rows that are equal in every column once. Unless the sample shows very
-            many copies of a row, this needs no shuffle of its own.
+        distinct: Rows of a group that tie are copies of one row, and count once. Unless the
+            sample shows very many copies, this needs no shuffle of its own.
         cheap_to_reread: ``rows`` comes straight from stored files. Other large inputs are
             written out once, so that sampling them does not repeat their work.
     """
     walk = _Walk(tuple(by) or (_ONLY_GROUP,), tuple(order), descending, distinct, columns)
     sampled, cuts = rows, None
     if not by:
+        # Without groups the slices are the only parallelism, so even small inputs are measured.
         sampled = materialize(rows.withColumn(_ONLY_GROUP, F.lit(0)))
         cuts = _choose_cuts(sampled, walk)
     elif not is_small(rows):
@@ -185,9 +185,10 @@ class _Walk:
 
     def run(self, rows: DataFrame, keys: Sequence[str], sort_keys: list[Column]) -> DataFrame:
         """The ordinary window over the groups of ``keys``."""
-        if self.distinct:
-            rows = rows.repartition(*keys).distinct()
         window = Window.partitionBy(*keys).orderBy(*sort_keys)
+        if self.distinct:
+            is_first_of_tie = F.rank().over(window) == F.row_number().over(window)
+            rows = rows.withColumn("_first", is_first_of_tie).where("_first").drop("_first")
         return rows.withColumns({name: item.over(window) for name, item in self.columns.items()})
 
 
@@ -203,22 +204,19 @@ class _Cuts:
     saw_many_copies: bool
 
 
-def _slice_rows(rows: DataFrame, n_rows: int, walk: _Walk) -> int:
+def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     """A fair share of the rows, but not so few rows and bytes that cutting is not worth it."""
     spark = rows.sparkSession
     n_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
     by_bytes = max(n_rows * _MIN_SLICE_BYTES // max(input_bytes(rows), 1), _SAMPLES_PER_SLICE)
     worthwhile = min(size_setting(spark, MIN_SLICE_ROWS), by_bytes)
-    if walk.by == (_ONLY_GROUP,):
-        # Without groups the slices are the only parallelism, so even modest inputs are cut.
-        worthwhile = min(worthwhile, _MIN_UNGROUPED_SLICE_ROWS)
     return max(worthwhile, n_rows // n_slices)
 
 
 def _choose_cuts(rows: DataFrame, walk: _Walk) -> _Cuts | None:
     """Sample the rows, and cut each group at every ``stride``-th of its sampled rows."""
     n_rows = rows.count()
-    slice_rows = _slice_rows(rows, n_rows, walk)
+    slice_rows = _slice_rows(rows, n_rows)
     if n_rows <= slice_rows:
         return None
     wanted = max(_SAMPLES_PER_SLICE, round(walk.depth / _MAX_LEAD_IN_SHARE))

@@ -22,6 +22,7 @@ from faultlog.operators.report import (
 )
 from faultlog.plans.measure import logs_to_downtime, measure_outages
 from faultlog.runtime.scratch import materialize, scratch_scope
+from faultlog.runtime.sizing import use_all_cores
 from faultlog.sources.layouts import BY_CAUSE_BUCKET, forecast_table
 from faultlog.sources.reports import scan_report, write_machine_reports, write_report
 from faultlog.sources.store import Table
@@ -66,7 +67,7 @@ def page_table(spark: SparkSession, dest: str) -> Table:
 
 def load_history_files(files: DataFrame, dest: str) -> DataFrame:
     """Parse history files once, list what is unusable at ``dest``, and return all data rows."""
-    rows = materialize(history_files.parse_history_files(files))
+    rows = materialize(history_files.parse_history_files(use_all_cores(files, "file_id")))
     problems = history_files.unusable_history_rows(rows).unionByName(
         history_files.unusable_history_files(files), allowMissingColumns=True
     )

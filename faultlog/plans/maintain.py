@@ -19,7 +19,7 @@ from faultlog.operators.history import (
 )
 from faultlog.operators.history_files import DATE_FIELD, DOWNTIME_FIELD, parse_history_files
 from faultlog.operators.ordered import annotate_in_order, position
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 from faultlog.runtime.scratch import materialize, scratch_scope
 from faultlog.sources.folders import scan_history_files, scan_log_lines
 from faultlog.sources.named_files import land_files, write_files_in_parts

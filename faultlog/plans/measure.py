@@ -13,10 +13,11 @@ from faultlog.operators.history import OUTAGE_KEY, number_occurrences
 from faultlog.operators.matching import (
     BY_MACHINE,
     compute_downtime_minutes,
+    machine_outages,
     match_next_resume,
     revise_outages,
 )
-from faultlog.runtime.scratch import materialize, scratch_scope
+from faultlog.runtime.scratch import materialize, reusable, scratch_scope
 from faultlog.sources.layouts import (
     BY_CAUSE_BUCKET,
     BY_EVENT_MONTH,
@@ -110,8 +111,13 @@ def append_event_history(outages: DataFrame, history: Table, run: int) -> None:
     Histories keep no line numbers, so an outage is known by machine, cause, time and its
     occurrence among outages equal in those. Each run must bring all such equals it has seen.
     """
-    numbered = number_occurrences(outages.select("seq", *OUTAGE_KEY, "downtime_min"))
-    history.append_missing(numbered.withColumn("run", F.lit(run)), [*OUTAGE_KEY, "occurrence"])
+    outages = reusable(outages.select("seq", *OUTAGE_KEY, "downtime_min"))
+    older = F.col("event_ts") < outages.agg(F.min("event_ts")).scalar()
+    history.append_missing(
+        number_occurrences(outages).withColumn("run", F.lit(run)),
+        key=[*OUTAGE_KEY, "occurrence"],
+        among=F.isnull("event_ts") | ~older,
+    )
 
 
 @scratch_scope()
@@ -129,9 +135,12 @@ def repair_late_outages(
     which spares matching the stored outages that nothing new can affect.
     """
     table = outage_table(errors.sparkSession, dest)
-    stored = table.read()
-    unseen = usable_errors(errors).distinct().join(stored, "seq", "left_anti")
-    revised = revise_outages(stored, unseen, resumes, earlier_resumes)
+    if table.exists() or earlier_resumes is not None:
+        stored = table.read()
+        unseen = usable_errors(errors).distinct().join(stored, "seq", "left_anti")
+        revised = revise_outages(stored, unseen, resumes, earlier_resumes)
+    else:
+        revised = machine_outages(errors, resumes).withColumn("change", F.lit("inserted"))
     table.merge(revised.withColumn("run", F.lit(run)), ["seq"])
 
     change = F.when(F.col("run") == run, F.col("change")).otherwise("unchanged")

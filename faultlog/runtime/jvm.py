@@ -1,4 +1,4 @@
-"""Small questions to the cluster's file system. All use of the JVM gateway is in this module."""
+"""What PySpark offers only through the JVM gateway: file system paths and size figures."""
 
 from __future__ import annotations
 
@@ -76,3 +76,13 @@ def input_bytes(frame: DataFrame) -> int:
     """
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+
+
+def one_task_bytes(spark: SparkSession) -> int:
+    """The size up to which the session both broadcasts a table and merges it into one partition."""
+    settings = spark._jconf
+    if not (settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()):
+        return 0
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    partition_bytes = to_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return min(settings.autoBroadcastJoinThreshold(), partition_bytes)

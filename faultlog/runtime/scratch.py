@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlog.runtime.filesystem import OwnFolder
+from faultlog.runtime.jvm import OwnFolder
 from faultlog.runtime.sizing import is_small
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)

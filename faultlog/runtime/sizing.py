@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlog.runtime.filesystem import input_bytes
+from faultlog.runtime.jvm import input_bytes, one_task_bytes
 
 SMALL_INPUT_BYTES = "spark.faultlog.smallInputBytes"
 MIN_SLICE_ROWS = "spark.faultlog.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.faultlog.maxBroadcastBytes"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 16 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_BYTES: 16 << 20}
+
+# By default Spark reads files in splits of at least this size.
+_SPLIT_BYTES = 4 << 20
 
 
 def size_setting(spark: SparkSession, key: str) -> int:
@@ -24,5 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """All that ``frame`` reads would fit in one task, so skew in it cannot matter."""
-    return input_bytes(frame) <= size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
+    """All that ``frame`` reads is so little that Spark would give it to one task, skewed or not."""
+    spark = frame.sparkSession
+    return input_bytes(frame) <= min(size_setting(spark, SMALL_INPUT_BYTES), one_task_bytes(spark))
+
+
+def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Share out by ``key`` an input that is costly per byte but too short to be split on reading."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if input_bytes(frame) < cores * _SPLIT_BYTES else frame

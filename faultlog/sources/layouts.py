@@ -25,5 +25,7 @@ def forecast_table(spark: SparkSession, dest: str) -> Table:
 
 def history_of_cause(history: Table, cause: str) -> DataFrame:
     """One cause's rows from a history organised by cause, without opening the other folders."""
-    probe = history.spark.range(1).select(F.lit(cause).alias("cause"))
-    return history.read(near=probe, levels=1).where(F.col("cause") == cause)
+    top_level = next(iter(history.partitions.values()))
+    probe = history.spark.sql(f"SELECT string({top_level}) FROM VALUES (?) AS t(cause)", [cause])
+    (folder,) = probe.first()
+    return history.read_folders(lambda value: value == folder).where(F.col("cause") == cause)

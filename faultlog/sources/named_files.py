@@ -14,7 +14,7 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 
 # Names that Spark would hide or a file system would refuse are stored percent-encoded behind
 # this mark. All other names are stored as they are.

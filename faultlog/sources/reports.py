@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 from faultlog.sources.folders import scan_file_catalog
 from faultlog.sources.named_files import land_files
 from faultlog.sources.store import CSV_OPTIONS

@@ -7,15 +7,16 @@ one writer at a time.
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultlog.runtime.filesystem import OwnFolder, SharedPath
+from faultlog.runtime.jvm import OwnFolder, SharedPath
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
 from faultlog.runtime.sizing import is_small
@@ -32,6 +33,7 @@ CSV_OPTIONS = {
 }
 
 _MAX_NAMED_PARTITIONS = 10_000
+_WRITERS_PER_PARTITION = 4
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -70,18 +72,26 @@ class Table:
     def exists(self) -> bool:
         return SharedPath(self.spark, self.path).exists() or bool(self._pointer.read_note())
 
-    def read(self, near: DataFrame | None = None, levels: int | None = None) -> DataFrame:
-        """All rows; none if nothing was written yet.
+    def read(self) -> DataFrame:
+        """All rows; none if nothing was written yet."""
+        return self._current_rows().select(*self.columns)
 
-        With ``near``, only the partitions that those rows would fall into are read, going by the
-        first ``levels`` folder levels or by all.
-        """
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        stored = self._current_rows()
-        if near is not None and self.partitions:
-            stored = stored.where(self._in_partitions_of(near, levels))
-        return stored.select(*self.columns)
+    def read_folders(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """At least the rows under the top-level folders whose value is wanted; it lists no others."""
+        return self._current_rows(wanted).select(*self.columns)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` would fall into."""
+        if not self.partitions:
+            return self.read()
+        values = (f"string({sql})" for sql in self.partitions.values())
+        found = rows.selectExpr(*values).distinct().take(_MAX_NAMED_PARTITIONS + 1)
+        if len(found) > _MAX_NAMED_PARTITIONS:
+            return self.read()
+        places = [[value or "" for value in place] for place in found]
+        top_level = {place[0] for place in places}
+        is_near = F.concat_ws("/", *self.partitions).isin(["/".join(place) for place in places])
+        return self._current_rows(top_level.__contains__).where(is_near).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -90,14 +100,18 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": str(random.randrange(1, 1 << 31))}
         self._writer(rows).options(**attempt).save(self.path, mode="append")
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], prune: bool = False) -> None:
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], prune: bool = False, among: Column | None = None
+    ) -> None:
         """Add the rows whose ``key`` is not stored yet, so that repeating a run adds nothing.
 
         With ``prune``, only their own partitions are searched, at the cost of reading them twice.
+        ``among`` narrows the search to the stored rows that meet a condition.
         """
         if self.exists():
             self._finish_rewrite()
-            rows = _without(rows, self.read(near=rows if prune else None), key)
+            stored = self.read_near(rows) if prune else self.read()
+            rows = _without(rows, stored if among is None else stored.where(among), key)
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -114,17 +128,19 @@ class Table:
         """Replace the whole table by rows derived from it. A stop midway loses nothing."""
         self._rewrite(rows, "static")
 
-    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], cheap_to_reread: bool = False) -> None:
         """Upsert: ``rows`` take the place of all stored rows that have one of their keys.
 
-        Only their partitions are rewritten, so the key must determine the partition.
+        Only their partitions are rewritten, so the key must determine the partition. The rows are
+        needed several times, and are stored first unless they are ``cheap_to_reread``.
         """
         if not self.exists():
             self.append(rows)
             return
-        rows = materialize(rows.select(*self.columns))
+        rows = rows.select(*self.columns)
+        rows = rows if cheap_to_reread else materialize(rows)
         self._finish_rewrite()
-        kept = _without(self.read(near=rows), rows.select(*key).distinct(), key)
+        kept = _without(self.read_near(rows), rows.select(*key).distinct(), key)
         self._rewrite(kept.unionByName(rows), "dynamic")
 
     @cached_property
@@ -153,23 +169,32 @@ class Table:
             self._overwrite(*staged)
             self._pointer.write_note("")
 
-    def _current_rows(self) -> DataFrame:
+    def _current_rows(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows with their partition columns, as they are once any rewrite has finished."""
         staged = self._staged()
         if staged is None:
-            return self._files()
+            return self._files(wanted)
         rows, mode = self._with_partitions(staged[0]), staged[1]
         if mode == "static" or not self.partitions:
             return rows
         replaced = rows.select(*self.partitions).distinct()
-        return _without(self._files(), replaced, replaced.columns).unionByName(rows)
+        return _without(self._files(wanted), replaced, replaced.columns).unionByName(rows)
+
+    def _files(self, wanted: Callable[[str], bool] | None) -> DataFrame:
+        root = SharedPath(self.spark, self.path)
+        if wanted is None:
+            paths = [self.path] if root.exists() else []
+        else:
+            folders = (name for name in root.children() if "=" in name)
+            paths = [f"{self.path}/{name}" for name in folders if wanted(_folder_value(name))]
 
-    def _files(self) -> DataFrame:
         # Declaring partition columns as text keeps a folder named 007 from being read as 7.
         extra = "".join(f", {name} string" for name in self.partitions if name not in self.columns)
+        if not paths:
+            return empty_frame(self.spark, self.schema + extra)
         reader = self.spark.read.schema(self.schema + extra).options(**self._options)
         with listing_in_one_wave(self.spark):
-            rows = reader.load(self.path, self.file_format)
+            rows = reader.load(paths, self.file_format, basePath=self.path)
         return rows.fillna("", self.columns) if self.file_format == "csv" else rows
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -181,8 +206,10 @@ class Table:
             # Opening the files takes longer than filling them, so all cores share that.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
         elif self.partitions:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            rows = rows.hint("rebalance", *self.partitions)
+            # A few tasks share each partition, and rebalancing adds more where one is large.
+            share = F.pmod(F.hash(*self.columns), F.lit(_WRITERS_PER_PARTITION))
+            shared = rows.withColumn("_share", share)
+            rows = shared.hint("rebalance", *self.partitions, "_share").drop("_share")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**self._options)
@@ -192,19 +219,17 @@ class Table:
         derived = (name for name in self.partitions if name not in self.columns)
         return rows.selectExpr("*", *(f"string({self.partitions[n]}) AS {n}" for n in derived))
 
-    def _in_partitions_of(self, rows: DataFrame, levels: int | None) -> Column:
-        names = list(self.partitions)[:levels]
-        values = (F.expr(f"string({self.partitions[name]})") for name in names)
-        found = rows.select(F.concat_ws("/", *values)).distinct().take(_MAX_NAMED_PARTITIONS + 1)
-        if len(found) > _MAX_NAMED_PARTITIONS:
-            return F.lit(True)
-        return F.concat_ws("/", *names).isin([folder for (folder,) in found])
-
     @property
     def _options(self) -> Mapping[str, str]:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
 
+def _folder_value(name: str) -> str:
+    """The value in a partition folder's name; Spark files empty text and null under one name."""
+    value = unquote(name.partition("=")[2])
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls included, does not occur in ``others``."""
     taken = others.selectExpr(*(f"{name} AS _taken_{name}" for name in key))

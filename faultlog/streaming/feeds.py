@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import wall_clock
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 from faultlog.sources.tables import SCHEMAS
 from faultlog.streaming.job import StreamJob
 

@@ -44,7 +44,7 @@ class LiveForecasts:
     def refresh(self, changed: DataFrame) -> None:
         """Take in that these rows of the history are new or altered. Safe to repeat."""
         (period,) = self.history.partitions.values()
-        touched = self.history.read(near=changed).withColumn("period", F.expr(period))
+        touched = self.history.read_near(changed).withColumn("period", F.expr(period))
         self._summaries.replace_partitions(summarise_periods(touched, self.window, self.order))
 
         summaries = self._summaries.read().join(changed.select("cause").distinct(), "cause")

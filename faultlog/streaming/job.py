@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 from faultlog.runtime.scratch import scratch_scope
 from faultlog.sources.store import Table
 

@@ -33,8 +33,14 @@ class LogEventStream(BatchwiseJob):
         return self.events.read().drop("batch_id", "event_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = events_in_copies(batch, self.log_format).selectExpr(
-            "*", f"{batch_id}L AS batch_id", "date(event_ts) AS event_date"
+        self.store_events(batch, batch_id)
+
+    def store_events(self, copies: DataFrame, batch_id: int) -> DataFrame:
+        """Append the new events under this ``batch_id``, and return all that the copies hold."""
+        found = materialize(
+            events_in_copies(copies, self.log_format).selectExpr(
+                "*", f"{batch_id}L AS batch_id", "date(event_ts) AS event_date"
+            )
         )
-        key = ("machine_id", "file_name", "line", "kind")
-        self.events.append_missing(materialize(found), key, prune=True)
+        self.events.append_missing(found, ["machine_id", "file_name", "line", "kind"], prune=True)
+        return found

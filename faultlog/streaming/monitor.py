@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +15,20 @@ from faultlog.functions.times import wall_clock
 from faultlog.operators.files import filter_log_files, filter_log_types
 from faultlog.operators.forecast import WINDOW
 from faultlog.operators.matching import revise_outages
+from faultlog.runtime.scratch import materialize
 from faultlog.sources.layouts import BY_EVENT_WEEK
 from faultlog.sources.store import Table
 from faultlog.streaming.forecasts import LiveForecasts
-from faultlog.streaming.job import BatchwiseJob
+from faultlog.streaming.job import BatchwiseJob, CarryOver
 from faultlog.streaming.log_events import LogEventStream
 
 RETRY_DELAY = timedelta(seconds=30)
 
 _ERROR_KEY = ["machine_id", "file_name", "line"]
+_OUTAGE = (
+    "machine_id bigint, file_name string, line string, seq bigint, cause string, "
+    "event_ts timestamp_ntz, resume_ts timestamp_ntz, downtime_min double, cycle bigint"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -31,10 +36,11 @@ logger = logging.getLogger(__name__)
 class Monitor(BatchwiseJob):
     """Keeps events, outages, forecasts and the report current. Source: log copies.
 
-    Each micro-batch is one cycle. Its stages hand over through tables in which every row notes
-    the cycle that wrote it, so any stage can run again, after a failure or a restart, and find
-    the same work. Events are kept for good, so an outage outlives the rotation of its log and is
-    corrected when an earlier resume turns up.
+    Each micro-batch is one cycle. Its stages hand over through stored tables, so any of them can
+    run again, after a failure or a restart, and find the same work. That work follows the days
+    that the cycle touches and the errors still open, not the length of the history. Events are
+    kept for good, so an outage outlives the rotation of its log and is corrected when an earlier
+    resume turns up.
     """
 
     def __init__(
@@ -48,15 +54,10 @@ class Monitor(BatchwiseJob):
     ):
         super().__init__(spark, dest)
         self.types, self.retry_delay = types, retry_delay
-        self.outages = Table(
-            spark,
-            f"{dest}/outages",
-            "machine_id bigint, file_name string, line string, seq bigint, cause string, "
-            "event_ts timestamp_ntz, resume_ts timestamp_ntz, downtime_min double, batch_id bigint",
-            BY_EVENT_WEEK,
-            sort_by=("resume_ts",),
-        )
+        self.outages = Table(spark, f"{dest}/outages", _OUTAGE, BY_EVENT_WEEK, ["resume_ts"])
+        self._open_errors = CarryOver(spark, f"{dest}/open_errors", _OUTAGE)
         self._log_events = LogEventStream(spark, dest, log_format)
+        self._new_events = Table(spark, f"{dest}/new_events", self._log_events.events.schema)
         self._live = LiveForecasts(self.outages, dest, window, ("event_ts", "machine_id", "seq"))
 
     def result(self) -> DataFrame:
@@ -69,30 +70,39 @@ class Monitor(BatchwiseJob):
 
     def collect(self, copies: DataFrame, cycle: int) -> None:
         """Store the events of the wanted logs that no earlier poll brought."""
-        self._log_events.process(filter_log_types(filter_log_files(copies), self.types), cycle)
+        wanted = filter_log_types(filter_log_files(copies), self.types)
+        found = self._log_events.store_events(wanted, cycle)
+        stored = self._log_events.events.read_near(found)
+        self._new_events.replace(stored.where(F.col("batch_id") == cycle))
 
     def measure(self, cycle: int) -> None:
-        """Add the cycle's errors to the outages, and close or shorten those its resumes end."""
-        events = self._log_events.events.read()
-        arrived = events.where(F.col("batch_id") == cycle)
-        (earliest,) = arrived.agg(F.min("event_ts")).first()
-        if earliest is None:
-            return
-        # Nothing that ended before the cycle's earliest event can change, or help to match it.
-        recent = events.where(F.col("event_date") >= F.lit(earliest.date()))
-        stored = self.outages.read().where(
-            F.isnull("resume_ts") | (F.col("resume_ts") > wall_clock(earliest))
-        )
-        errors = arrived.where("kind = 'error'").selectExpr(
+        """Match the new errors, and close or shorten the outages that the new resumes end."""
+        new_events = self._new_events.read()
+        earliest = new_events.agg(F.min("event_ts")).first()[0] or datetime.max
+
+        # Nothing that ended before the earliest new event can change, or help to match one.
+        recent = self._log_events.events.read_folders(lambda day: day >= str(earliest.date()))
+        open_errors = self._open_errors.rows_for(cycle)
+        closed = self.outages.read().where(F.col("resume_ts") > wall_clock(earliest))
+        errors = new_events.where("kind = 'error'").selectExpr(
             *_ERROR_KEY, "xxhash64(file_name, line) AS seq", "cause", "event_ts"
         )
-        unseen = errors.join(stored, _ERROR_KEY, "left_anti")
-        revised = revise_outages(stored, unseen, _resumes(arrived), _resumes(recent))
-        self.outages.merge(revised.withColumn("batch_id", F.lit(cycle).cast("bigint")), _ERROR_KEY)
+        revised = revise_outages(
+            open_errors.unionByName(closed),
+            errors.join(closed, _ERROR_KEY, "left_anti"),
+            _resumes(new_events),
+            _resumes(recent),
+        )
+        revised = materialize(revised.selectExpr("*", f"{cycle}L AS cycle").drop("change"))
+
+        still_open = open_errors.join(revised, _ERROR_KEY, "left_anti")
+        newly_open = revised.where("resume_ts IS NULL")
+        self._open_errors.leave_rows(cycle, still_open.unionByName(newly_open))
+        self.outages.merge(revised.where("resume_ts IS NOT NULL"), _ERROR_KEY, cheap_to_reread=True)
 
     def forecast(self, cycle: int) -> None:
         """Refit the causes whose outages the cycle changed, and overwrite the report."""
-        self._live.refresh(self.outages.read().where(F.col("batch_id") == cycle))
+        self._live.refresh(self.outages.read().where(F.col("cycle") == cycle))
 
     def _retry_once(self, stage: Callable[..., None], *arguments: object) -> None:
         """A second failure stops the stream before later stages; a restart repeats the cycle."""

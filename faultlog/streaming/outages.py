@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
@@ -36,8 +37,15 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
     come too late are kept in ``late_events``, from where the batch repair can take them.
     """
 
-    def __init__(self, spark: SparkSession, dest: str, lateness: timedelta = LATENESS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        dest: str,
+        lateness: timedelta = LATENESS,
+        by: Sequence[str] = BY_MACHINE,
+    ):
         super().__init__(spark, dest, lateness)
+        self.by = by
         self.late_events = self._batch_log("late_events", f"{_ERROR}, received_at timestamp_ntz")
         self._carry = CarryOver(spark, f"{dest}/unsettled", f"{_ERROR}, resume_ts timestamp_ntz")
 
@@ -71,7 +79,7 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
         events = carried.drop("resume_ts").unionByName(events.drop("received_at"))
 
         resumes = events.where("cause IS NULL").withColumn("resume_ts", F.col("event_ts"))
-        matched = match_next_resume(events.where("cause IS NOT NULL"), resumes, BY_MACHINE)
+        matched = match_next_resume(events.where("cause IS NOT NULL"), resumes, self.by)
         still_needed = resumes.where(F.col("resume_ts") > wall_clock(now.complete)).distinct()
         stored = self._carry.leave_rows(batch_id, matched.unionByName(still_needed))
         return stored.where("cause IS NOT NULL")
@@ -87,7 +95,10 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
 
 
 class DowntimeStream(_OutageTracker):
-    """Appends each outage once, when its resume is final. Sources: errors and resumes."""
+    """Appends each outage once, when its resume is final. Sources: errors and resumes.
+
+    With ``by=()``, all machines share one timeline.
+    """
 
     @property
     def outages(self) -> Table:

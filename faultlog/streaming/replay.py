@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlog.runtime.filesystem import SharedPath
+from faultlog.runtime.jvm import SharedPath
 from faultlog.runtime.scratch import scratch_folder, scratch_scope
 from faultlog.runtime.session import SHARED_GENERATED_CODE, configured
 from faultlog.streaming.job import StreamJob
