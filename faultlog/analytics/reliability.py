@@ -11,16 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlog.functions.times import (
-    MINUTES_PER_DAY,
-    SECONDS_PER_DAY,
-    minutes_between,
-    seconds_between,
-    to_minutes,
-)
+from faultlog.functions.times import MINUTES_PER_DAY, minutes_between, seconds_between, to_minutes
 from faultlog.operators.events import latest_event_time, usable_errors
 from faultlog.operators.lookup import join_lookup
-from faultlog.operators.matching import BY_MACHINE, machine_outages
+from faultlog.operators.matching import BY_MACHINE
 from faultlog.operators.ordered import annotate_in_order, previous, running_sum
 from faultlog.operators.stoppages import (
     machine_stoppages,
@@ -161,23 +155,6 @@ def recovery_curve(
     return curves.select("cause", F.inline("points"))
 
 
-def wrapped_downtime_audit(errors: DataFrame, resumes: DataFrame) -> DataFrame:
-    """Per cause, the downtime that legacy histories lost by dropping whole days from outages."""
-    return (
-        machine_outages(errors, resumes)
-        .where("resume_ts IS NOT NULL")
-        .withColumn("seconds", seconds_between("event_ts", "resume_ts"))
-        .groupBy("cause")
-        .agg(
-            F.expr("count(*) AS n_outages"),
-            F.expr(f"count_if(seconds >= {SECONDS_PER_DAY}) AS n_wrapped"),
-            to_minutes(F.sum("seconds")).alias("true_min"),
-            to_minutes(F.expr(f"sum(seconds % {SECONDS_PER_DAY})")).alias("wrapped_min"),
-            F.expr(f"sum(seconds DIV {SECONDS_PER_DAY}) AS lost_days"),
-        )
-    )
-
-
 def predict_open_outages(errors: DataFrame, resumes: DataFrame, forecasts: DataFrame) -> DataFrame:
     """For each error without a later resume: minutes down so far, and minutes expected to remain.
 

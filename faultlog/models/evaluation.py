@@ -32,7 +32,7 @@ from faultlog.runtime.scratch import reusable
 HOLDOUT_RATIO = 0.8
 SWEPT_WINDOWS = (3, 5, 10, 20)
 
-_EQUALLY_GOOD_MIN = 1e-6
+_NEGLIGIBLE_MIN = 1e-6
 
 
 def holdout_evaluation(
@@ -50,7 +50,7 @@ def window_length_sweep(
 ) -> DataFrame:
     """Compare window lengths on the same held-out rows; the shortest of the best ``is_best``."""
     of_cause = Window.partitionBy("cause")
-    among_best = F.col("mae") - F.col("least_mae") <= _EQUALLY_GOOD_MIN
+    among_best = F.col("mae") - F.col("least_mae") <= _NEGLIGIBLE_MIN
     best_size = F.min(F.when(among_best, F.col("window_size"))).over(of_cause)
     return (
         _holdout_errors(history, windows, ratio)
@@ -85,8 +85,26 @@ def walk_forward_backtest(history: DataFrame, window: int = WINDOW) -> DataFrame
     return (
         annotate_in_order(centred, BY_CAUSE, IN_TIME, cheap_to_reread=True, **earlier)
         .where("n_train > 0")
-        .select(
-            "seq", "cause", "event_ts", "downtime_min", "n_train", predicted.alias("predicted_min")
+        .withColumn("predicted_min", predicted)
+        .select("seq", "cause", "event_ts", "downtime_min", "prev_mean", "n_train", "predicted_min")
+    )
+
+
+def monthly_forecast_accuracy(history: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The backtest's errors per month over all causes, to show whether the forecast stays useful.
+
+    ``bias_min`` is positive where estimates run too high. ``baseline_mae`` is the error of the
+    rolling mean itself, and ``n_negative`` counts estimates below zero.
+    """
+    return (
+        walk_forward_backtest(history, window)
+        .groupBy(F.expr("trunc(date(event_ts), 'month') AS month_start"))
+        .agg(
+            F.expr("count(*) AS n_events"),
+            F.expr("avg(abs(predicted_min - downtime_min)) AS mae"),
+            F.expr("avg(abs(prev_mean - downtime_min)) AS baseline_mae"),
+            F.expr("avg(predicted_min - downtime_min) AS bias_min"),
+            F.expr(f"count_if(predicted_min < -{_NEGLIGIBLE_MIN}) AS n_negative"),
         )
     )
 

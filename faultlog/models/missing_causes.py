@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
@@ -13,7 +13,7 @@ from faultlog.runtime.scratch import materialize
 # A wording's clues are itself, marked by "=", its pairs of neighbouring words, its single words,
 # and the empty clue that all wordings share.
 _CLUES = """explode(array_distinct(concat(
-    array('=' || wording, ''),
+    array('=' || wording_id, ''),
     words,
     zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))
 ))) AS clue"""
@@ -44,17 +44,22 @@ def infer_missing_causes(lines: DataFrame, log_format: LogFormat = STANDARD_FORM
             F.expr("max(n) / (sum(n) + 1) AS confidence"),
         )
     )
-    unlabelled = errors.where("cause IS NULL")
+    unlabelled = errors.where("cause IS NULL").withColumn("wording_id", _wording_id())
     suggestions = (
         join_lookup(_with_clues(unlabelled.select("wording").distinct()), verdicts, ["clue"])
-        .groupBy("wording")
+        .groupBy("wording_id")
         .agg(F.expr("max(struct(startswith(clue, '='), confidence, suggested_cause)) AS best"))
     )
-    return join_lookup(unlabelled, suggestions, ["wording"], "left").select(
+    return join_lookup(unlabelled, suggestions, ["wording_id"], "left").select(
         "seq", "machine_id", "best.suggested_cause", "best.confidence"
     )
 
 
+def _wording_id() -> Column:
+    """Stands for the wording in the row of each of its clues, however long it is."""
+    return F.md5("wording")
+
+
 def _with_clues(wordings: DataFrame) -> DataFrame:
-    split = wordings.withColumn("words", F.split("wording", " "))
-    return split.selectExpr(*wordings.columns, _CLUES)
+    split = wordings.withColumns({"wording_id": _wording_id(), "words": F.split("wording", " ")})
+    return split.selectExpr("*", _CLUES).drop("wording", "words")

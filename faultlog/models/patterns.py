@@ -73,19 +73,21 @@ def _masked_words(log_format: LogFormat) -> Column:
 def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
     """Each shape's first pattern. A message made mostly of rare words is new, and stays whole."""
     shapes = shapes.withColumn("id", F.md5("shape"))
-    words = shapes.select("id", "count", F.explode(F.array_distinct("words")).alias("word"))
-    rare = words.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") < min_word_lines)
-    rare_words = (
-        join_lookup(words, rare, ["word"], "left_semi")
+    uses = shapes.select(F.explode(F.array_distinct("words")).alias("word"), "count")
+    known = uses.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= min_word_lines)
+    words = shapes.selectExpr("id", "posexplode(words) AS (place, word)")
+    masked_word = F.when(F.isnull("n"), WILDCARD).otherwise(F.col("word")).alias("word")
+    masked = (
+        join_lookup(words, known, ["word"], "left")
         .groupBy("id")
-        .agg(F.collect_set("word").alias("rare"))
-    )
-    mostly_known = F.size("rare") * 2 <= F.size("words")
-    masked = F.transform(
-        "words", lambda word: F.when(F.array_contains("rare", word), WILDCARD).otherwise(word)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", masked_word)))["word"].alias("masked"),
+            F.expr("2 * count(n) >= count(*) AS mostly_known"),
+        )
+        .where("mostly_known")
     )
-    pattern = _joined(F.when(mostly_known, masked).otherwise(F.col("words")))
-    return shapes.join(rare_words, "id", "left").select("shape", pattern.alias("pattern"))
+    pattern = _joined(F.coalesce("masked", "words"))
+    return shapes.join(masked, "id", "left").select("shape", pattern.alias("pattern"))
 
 
 def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlog.analytics import logs
+from faultlog.analytics import logs, measurement
 from faultlog.operators import events
 from faultlog.plans import forecast, measure
 from faultlog.runtime.scratch import scratch_folder
@@ -87,5 +87,15 @@ def sample_error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.sample_error_lines(_lines(spark, data_dir))
 
 
+def machine_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each machine's clock runs ahead of the collector's."""
+    return measurement.machine_clock_skew(_lines(spark, data_dir))
+
+
+def doubtful_resume_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause, the downtime missed because words like "presumed" count as resumes."""
+    return measurement.doubtful_resume_impact(_lines(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")

@@ -30,7 +30,12 @@ def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate that each outage would have had from the outages before it."""
-    return evaluation.walk_forward_backtest(_history(spark, data_dir))
+    return evaluation.walk_forward_backtest(_history(spark, data_dir)).drop("prev_mean")
+
+
+def monthly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the backtest's estimates were off, month by month, against the plain rolling mean."""
+    return evaluation.monthly_forecast_accuracy(_history(spark, data_dir))
 
 
 def next_outage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlog.analytics import causes, reliability
+from faultlog.analytics import causes, measurement, reliability
 from faultlog.operators import matching, stoppages
 from faultlog.operators.events import usable_errors
 from faultlog.operators.forecast import history_to_forecasts
@@ -50,7 +50,7 @@ def compute_downtime_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrapped_downtime_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause, the downtime that the legacy arithmetic loses."""
-    return reliability.wrapped_downtime_audit(*read_feeds(spark, data_dir))
+    return measurement.wrapped_downtime_audit(*read_feeds(spark, data_dir))
 
 
 def machine_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,6 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
-    """Share out by ``key`` an input that is costly per byte but too short to be split on reading."""
+    """Share out by ``key`` an input that is costly per byte but too short to be read in splits."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, key) if input_bytes(frame) < cores * _SPLIT_BYTES else frame

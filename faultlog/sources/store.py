@@ -77,7 +77,7 @@ class Table:
         return self._current_rows().select(*self.columns)
 
     def read_folders(self, wanted: Callable[[str], bool]) -> DataFrame:
-        """At least the rows under the top-level folders whose value is wanted; it lists no others."""
+        """At least the rows of the top-level folders with a wanted value; no others are listed."""
         return self._current_rows(wanted).select(*self.columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
