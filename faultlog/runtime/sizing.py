@@ -9,8 +9,14 @@ from faultlog.runtime.jvm import input_bytes, one_task_bytes
 SMALL_INPUT_BYTES = "spark.faultlog.smallInputBytes"
 MIN_SLICE_ROWS = "spark.faultlog.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.faultlog.maxBroadcastBytes"
-
-_DEFAULTS = {SMALL_INPUT_BYTES: 4 << 20, MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_BYTES: 16 << 20}
+STREAM_BATCH_BYTES = "spark.faultlog.streamBatchBytes"
+
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 4 << 20,
+    MIN_SLICE_ROWS: 5_000,
+    MAX_BROADCAST_BYTES: 16 << 20,
+    STREAM_BATCH_BYTES: 16 << 30,
+}
 
 # By default Spark reads files in splits of at least this size.
 _SPLIT_BYTES = 4 << 20

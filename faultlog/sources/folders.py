@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.times import from_instant
 from faultlog.operators.files import explode_lines
+from faultlog.operators.history_files import parse_history_files
 from faultlog.operators.ordered import annotate_in_order, position
 from faultlog.runtime.session import listing_in_one_wave
+from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
 from faultlog.sources.named_files import original_name
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -93,10 +95,17 @@ def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_event_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of per-cause CSV histories as one typed table, with nulls for bad values."""
+    return parse_history_files(scan_history_files(spark, path))
+
+
 def _files(
     spark: SparkSession, path: str, name_filter: Column | None = None, streaming: bool = False
 ) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).schema(_BINARY_FILE_SCHEMA)
+    if streaming:
+        reader = reader.option("maxBytesPerTrigger", size_setting(spark, STREAM_BATCH_BYTES))
     with listing_in_one_wave(spark):
         return _described(reader.load(path, "binaryFile", recursiveFileLookup=True), name_filter)
 

@@ -6,7 +6,7 @@ one writer at a time.
 
 from __future__ import annotations
 
-import random
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -97,7 +97,7 @@ class Table:
         """Add rows."""
         self._finish_rewrite()
         # Under an attempt number of its own, the write cannot commit what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(random.randrange(1, 1 << 31))}
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         self._writer(rows).options(**attempt).save(self.path, mode="append")
 
     def append_missing(

@@ -1,9 +1,9 @@
 """Live feeds of errors and resumes, and the clock by which their events become final.
 
-Feeds arrive in order of ``received_at``. An event received more than the allowed lateness after
-its own time is *late* and takes no part. So once an arrival at time T has been seen, no timely
-event from before T minus the lateness can follow. Finality goes by that arrival clock and not by
-event times, because one machine whose clock runs ahead must not make the others look late.
+Each feed arrives in order of ``received_at``. An event received more than the allowed lateness
+after its own time is *late* and takes no part. So once a feed has shown an arrival at time T, it
+can bring no timely event from before T minus the lateness. Finality goes by that arrival clock and
+not by event times, because one machine whose clock runs ahead must not make the others look late.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.times import wall_clock
 from faultlog.runtime.jvm import SharedPath
+from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
 from faultlog.sources.tables import SCHEMAS
 from faultlog.streaming.job import StreamJob
 
@@ -23,13 +24,10 @@ LATENESS = timedelta(minutes=60)
 _END_OF_TIME = datetime(9999, 1, 1)
 
 
-def stream_table(
-    spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Stream the Parquet files that land in a folder and have the layout of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    batch_bytes = size_setting(spark, STREAM_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import wall_clock
@@ -23,18 +23,24 @@ _ERROR = "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz"
 
 @dataclass(frozen=True)
 class _Progress:
-    """All timely events before ``complete`` have been seen; the latest was at ``latest_event``."""
+    """Up to when each feed's timely events have all been seen, and the latest among them."""
 
-    complete: datetime = datetime.min
+    errors_complete: datetime = datetime.min
+    resumes_complete: datetime = datetime.min
     latest_event: datetime = datetime.min
 
+    @property
+    def complete(self) -> datetime:
+        """The feed that lags decides, so a stalled one delays results but never falsifies them."""
+        return min(self.errors_complete, self.resumes_complete)
+
 
 class _OutageTracker(ClockedJob, BatchwiseJob):
     """Matches each batch together with the errors and resumes that are not settled yet.
 
-    An error is settled once the feed is complete up to its resume, as no earlier resume can then
-    turn up. A resume is carried for as long as an error before it can still arrive. Events that
-    come too late are kept in ``late_events``, from where the batch repair can take them.
+    An error is settled once the feeds are complete up to its resume, as no earlier resume can
+    then turn up. A resume is carried for as long as an error before it can still arrive. Events
+    that come too late are kept in ``late_events``, from where the batch repair can take them.
     """
 
     def __init__(
@@ -53,11 +59,7 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
         before = _Progress(**self._carry.times_for(batch_id))
         # A feed that breaks its order must not reopen what was settled, so such rows are late too.
         timely = self._is_timely() & (F.col("event_ts") >= wall_clock(before.complete))
-        complete, latest_event = batch.agg(
-            F.greatest(F.max("received_at") - F.lit(self.lateness), wall_clock(before.complete)),
-            F.greatest(F.max(F.when(timely, F.col("event_ts"))), wall_clock(before.latest_event)),
-        ).first()
-        now = _Progress(complete, latest_event)
+        now = self._progress_after(batch, timely, before)
 
         matched = self._match(batch.where(timely), batch_id, before, now)
         self._emit(matched, batch_id, before, now)
@@ -71,6 +73,19 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
     def _combine(self, errors: DataFrame, resumes: DataFrame) -> DataFrame:
         return merge_feeds(errors, resumes).unionByName(self._ticks(), allowMissingColumns=True)
 
+    def _progress_after(self, batch: DataFrame, timely: Column, before: _Progress) -> _Progress:
+        def latest(time: Column, where: Column, so_far: datetime) -> Column:
+            return F.greatest(F.max(F.when(where, time)), wall_clock(so_far))
+
+        # A clock tick has neither cause nor time, and counts for both feeds.
+        complete = F.col("received_at") - F.lit(self.lateness)
+        times = batch.agg(
+            latest(complete, F.isnotnull("cause") | F.isnull("event_ts"), before.errors_complete),
+            latest(complete, F.isnull("cause"), before.resumes_complete),
+            latest(F.col("event_ts"), timely, before.latest_event),
+        )
+        return _Progress(*times.first())
+
     def _match(
         self, events: DataFrame, batch_id: int, before: _Progress, now: _Progress
     ) -> DataFrame:

@@ -6,9 +6,14 @@ import pytest
 
 from faultlog.functions.file_names import is_log_file
 from faultlog.runtime.session import configured
-from faultlog.sources.folders import scan_file_catalog, scan_history_files, scan_log_lines
+from faultlog.sources.folders import (
+    scan_event_history,
+    scan_file_catalog,
+    scan_history_files,
+    scan_log_lines,
+)
 from faultlog.sources.reports import scan_report, write_machine_reports, write_report
-from tests.support import assert_same_rows, csv_text, frame, write_text
+from tests.support import assert_same_rows, at, csv_text, frame, write_text
 
 REPORT = "machine_id bigint, cause string, downtime string"
 
@@ -33,6 +38,17 @@ def test_a_file_read_in_many_splits_keeps_its_line_order(slicing_spark, tmp_path
     assert_same_rows(scanned, [*expected, (1, "small.log", 1, "only")])
 
 
+def test_each_history_is_read_by_its_own_header(spark, tmp_path):
+    write_text(tmp_path / "007.event.csv", "Date,downtime\n\n2024-03-10 02-30-00,4\nsoon,5\n")
+    write_text(tmp_path / "a, b.event.logs", "downtime,note,Date\r\nn/a,,2024-03-10 00:00:00")
+    write_text(tmp_path / "a.csv", "Date,downtime\n2024-03-10 00:00:00,1")
+    rows = scan_event_history(spark, str(tmp_path))
+    assert_same_rows(
+        rows.select("cause", "row_no", "event_ts", "downtime_min"),
+        [("007", 1, at(150), 4.0), ("007", 2, None, 5.0), ("a, b", 1, at(0), None)],
+    )
+
+
 def test_a_history_that_is_not_text_is_unreadable(spark, tmp_path):
     # Bytes made up for the test, which are no valid UTF-8.
     (tmp_path / "x.event.csv").write_bytes(b"Date,downtime\n\xff\xfe")

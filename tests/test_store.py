@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from faultlog.runtime.scratch import materialize, scratch_folder, scratch_scope
@@ -43,6 +44,16 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert not list(Path(f"{table.path}.staging").glob("*/rows"))
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_files_are_sorted_as_declared(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    rows = frame(spark, SCHEMA, [(number, str(number * 37 % 101)) for number in range(100)])
+    Table(spark, str(tmp_path / "table"), SCHEMA, BY_PARITY, sort_by=["value"]).append(rows)
+    files = [pq.read_table(file)["value"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 100
+    assert all(values == sorted(values) for values in files)
+
+
 def test_a_stop_during_a_merge_loses_nothing(spark, table):
     fragile = StopsWhileOverwriting(spark, table.path, SCHEMA, BY_PARITY)
     with pytest.raises(Stopped):

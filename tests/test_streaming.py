@@ -50,7 +50,9 @@ def test_an_outage_waits_until_no_earlier_resume_can_arrive(spark, tmp_path):
     assert restart().result().isEmpty()
 
     errors.land(error(2, 25, received=70), error(3, 5, received=70), error(4, 200, received=200))
-    resumes.land((1, at(20), at(70)))
+    assert restart().result().isEmpty(), "the feed of resumes has stalled"
+
+    resumes.land((1, at(20), at(70)), (2, at(200), at(200)))
     job = restart()
     assert_same_rows(job.result().select("seq", "downtime_min"), [(1, 20.0), (2, 5.0)])
     assert rows_of(job.late_events.read(), "seq") == [(3,)]
@@ -60,8 +62,8 @@ def test_a_silent_machine_is_alerted_on_once_even_if_batches_are_repeated(spark,
     job = LongOutageAlertStream(spark, str(tmp_path))
     batches = [
         [(1, 1, "A", at(0), at(0)), (2, 1, "B", at(60), at(60)), (3, 1, "C", at(61), at(61))],
-        [(None, 2, None, at(121), at(121))],
-        [(4, 1, "D", at(400), at(400))],
+        [(None, 2, None, at(121), at(121)), (4, 2, "A", at(120), at(121))],
+        [(None, 2, None, at(400), at(400)), (5, 1, "D", at(400), at(400))],
     ]
     emitted = []
     for batch_id in (0, 1, 1, 2):
