@@ -25,6 +25,8 @@ from faultlog.runtime.scratch import materialize, reusable
 WARNING_LEVEL = "WARN"
 OTHER_SUBSYSTEM = "other"
 
+_SKETCH_MERGERS = 512
+
 
 def with_template(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
     """The stamped lines with their ``template``: the message with each number masked."""
@@ -216,9 +218,21 @@ def approx_frequent_messages(
     no frequent template and admits none with less than half of it.
     """
     candidates, tracked = round(2 / min_share), round(40 / min_share)
-    summary = with_template(lines, log_format).agg(
-        F.expr(f"approx_top_k(template, {candidates}, {tracked}) AS top"),
-        F.expr("count(*) AS total_lines"),
+    # Sketches are merged in two steps, so that no task receives one from every split of the logs.
+    summary = (
+        with_template(lines, log_format)
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(template, {tracked}) AS sketch"),
+            F.expr("count(*) AS n"),
+        )
+        # Unless it is grouped, the merging function fails on a partition without rows.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(n) AS total_lines"),
+        )
+        .selectExpr(f"approx_top_k_estimate(sketch, {candidates}) AS top", "total_lines")
     )
     top = summary.select(F.inline("top").alias("template", "est_lines"), "total_lines")
     return top.where(F.col("est_lines") >= F.col("total_lines") * (0.75 * min_share))
@@ -239,9 +253,9 @@ def warning_lead_times(
     series = ["machine_id", "cause"]
     instants = (
         stamped_lines(candidates, log_format)
-        .select(*LINE_KEY, "event_ts", log_format.code().alias("cause"), is_error.alias("is_error"))
+        .withColumns({"cause": log_format.code(), "is_error": is_error})
         .where("cause IS NOT NULL")
-        .drop("file_name")
+        .select("seq", *series, "event_ts", "is_error")
         .distinct()
         .groupBy(*series, "event_ts")
         .agg(F.expr("count_if(is_error) AS errors"), F.expr("count_if(NOT is_error) AS warnings"))

@@ -1,8 +1,8 @@
-"""Helpers shared by the other expression modules."""
+"""General-purpose column helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -21,3 +21,12 @@ def computed_once(value: Column) -> Column:
     generator, this must be a whole output column.
     """
     return F.explode(F.array(value))
+
+
+def stable_share(frame: DataFrame, n_shares: int) -> Column:
+    """Deal rows into shares, numbered from 0, so that a retried task deals them the same way.
+
+    Floating-point columns are left out, as a recomputed sum may differ in its last digit.
+    """
+    exact = (name for name, kind in frame.dtypes if "double" not in kind and "float" not in kind)
+    return F.pmod(F.hash(*exact), F.lit(n_shares))

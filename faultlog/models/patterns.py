@@ -55,7 +55,7 @@ def mine_log_patterns(
     for _ in range(passes):
         patterns = materialize(patterns)
         wider = _mask_varying_run(patterns.select("pattern").distinct(), min_variants)
-        patterns = patterns.join(wider, "pattern", "left").selectExpr(
+        patterns = join_lookup(patterns, wider, ["pattern"], "left").selectExpr(
             "shape", "coalesce(wider, pattern) AS pattern"
         )
     return join_lookup(shaped, patterns, ["shape"]).select(

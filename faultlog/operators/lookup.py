@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlog.functions.columns import stable_share
 from faultlog.runtime.jvm import input_bytes
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.sizing import MAX_BROADCAST_BYTES, is_small, shuffle_partitions, size_setting
 
 _MAX_BROADCAST_ROWS = 2_000_000
-_MAX_HOT_KEYS = 1_000
 _SALTS_PER_PARTITION = 4
+_MAX_SALTS = 2_000
+_SAMPLED_ROWS = 100 * _MAX_SALTS
 
 
 def join_lookup(
@@ -39,17 +41,17 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on, share=1 / n_salts))
-    # The salt is a hash of the row and not random, so a retried task sends it the same way.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(n_salts))).otherwise(0)
+    salt = F.when(is_hot, stable_share(rows, n_salts)).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", all_salts)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:
-    """The keys with over that share of the rows. Any key left out has under a thousandth."""
-    top = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})")
-    keys, n_rows = rows.select(F.xxhash64(*on).alias("key")).agg(top, F.count("*")).first()
-    return [key for key, count in keys if count > share * n_rows]
+    """The keys with over that share of a sample, which makes them about ``1 / share`` at most."""
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, _SAMPLED_ROWS)
+    counts = rows.sample(n_sampled / n_rows, seed=0).groupBy(F.xxhash64(*on)).count()
+    return [key for key, _ in counts.where(F.col("count") > share * n_sampled).collect()]

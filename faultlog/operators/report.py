@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlog.functions.text import plain_decimal
-from faultlog.functions.times import format_time
+from faultlog.functions.times import format_time, wall_clock
 
 # The status page's column headings, and how many rows it shows.
 PAGE_HEADINGS = {"cause": "Error Type", "downtime": "Time - Estimate downtime"}
@@ -29,7 +30,10 @@ def latest_forecast(forecasts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def recent_forecasts(forecasts: DataFrame, k: int = PAGE_ROWS) -> DataFrame:
     """The forecasts of the ``k`` causes that struck last, with their ``position`` from 1."""
     recent = forecasts.orderBy(*_most_recent_first()).limit(k)
-    return recent.withColumn("position", F.row_number().over(Window.orderBy(*_most_recent_first())))
+    age = wall_clock(datetime.max) - F.col("event_ts")
+    in_order = F.sort_array(F.collect_list(F.struct(age, "cause", F.struct("*").alias("forecast"))))
+    placed = recent.agg(in_order.alias("rows")).select(F.posexplode("rows.forecast"))
+    return placed.selectExpr("col.*", "pos + 1 AS position")
 
 
 def mark_reported(forecasts: DataFrame) -> DataFrame:

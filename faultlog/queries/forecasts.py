@@ -73,12 +73,6 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scan_report(spark, reports.write_report(latest, scratch_folder(spark, "report")))
 
 
-def scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a CSV report that covers every cause, and read it back as text."""
-    path = reports.write_report(format_report(spark, data_dir), scratch_folder(spark, "report"))
-    return reports.scan_report(spark, path)
-
-
 def recent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the forecasts, and return the status page's five most recent causes."""
     page = jobs.publish_status_page(_forecasts(spark, data_dir), scratch_folder(spark, "page"))

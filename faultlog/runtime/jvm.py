@@ -14,9 +14,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """The path with its scheme and authority, as other processes must be given it."""
-        return self._fs.makeQualified(self._path).toString()
+    def resolved(self) -> str:
+        """The full address of this existing path, past any mount table, for other libraries."""
+        return self._fs.resolvePath(self._path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -32,7 +32,7 @@ class SharedPath:
 
     def move_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"Could not move {self.qualified()} to {target.qualified()}.")
+            raise OSError(f"Could not move {self._path} to {target._path}.")
 
     def write_note(self, text: str) -> None:
         """Store a short piece of bookkeeping in this file."""

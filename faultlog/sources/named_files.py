@@ -57,7 +57,7 @@ def _write_runs(pieces: DataFrame, dest: str) -> None:
     """Write each run of rows with the same relative path, in the first column, as one file."""
     folder = SharedPath(pieces.sparkSession, dest)
     folder.make_folder()
-    write = partial(_write_partition, folder.qualified())
+    write = partial(_write_partition, folder.resolved())
     written = pieces.toDF("path", "text").mapInArrow(write, "n_files bigint")
     written.write.format("noop").mode("append").save()
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultlog.functions.columns import stable_share
 from faultlog.runtime.jvm import OwnFolder, SharedPath
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
@@ -207,8 +208,7 @@ class Table:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
         elif self.partitions:
             # A few tasks share each partition, and rebalancing adds more where one is large.
-            share = F.pmod(F.hash(*self.columns), F.lit(_WRITERS_PER_PARTITION))
-            shared = rows.withColumn("_share", share)
+            shared = rows.withColumn("_share", stable_share(rows, _WRITERS_PER_PARTITION))
             rows = shared.hint("rebalance", *self.partitions, "_share").drop("_share")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)

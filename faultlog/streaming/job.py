@@ -13,6 +13,7 @@ from faultlog.runtime.jvm import SharedPath
 from faultlog.runtime.scratch import scratch_scope
 from faultlog.sources.store import Table
 
+# How often the jobs refresh by default.
 EVERY_MINUTE = "1 minute"
 
 

@@ -22,6 +22,7 @@ from faultlog.streaming.forecasts import LiveForecasts
 from faultlog.streaming.job import BatchwiseJob, CarryOver
 from faultlog.streaming.log_events import LogEventStream
 
+# How long a failed stage waits before its one retry.
 RETRY_DELAY = timedelta(seconds=30)
 
 _ERROR_KEY = ["machine_id", "file_name", "line"]

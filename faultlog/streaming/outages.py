@@ -40,7 +40,7 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
 
     An error is settled once the feeds are complete up to its resume, as no earlier resume can
     then turn up. A resume is carried for as long as an error before it can still arrive. Events
-    that come too late are kept in ``late_events``, from where the batch repair can take them.
+    that come too late are kept in ``late_events``.
     """
 
     def __init__(
@@ -55,6 +55,12 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
         self.late_events = self._batch_log("late_events", f"{_ERROR}, received_at timestamp_ntz")
         self._carry = CarryOver(spark, f"{dest}/unsettled", f"{_ERROR}, resume_ts timestamp_ntz")
 
+    def late_feeds(self) -> tuple[DataFrame, DataFrame]:
+        """The errors and resumes that came too late, in the form that the batch repair takes."""
+        late = self.late_events.read()
+        resumes = late.where("cause IS NULL").withColumnRenamed("event_ts", "resume_ts")
+        return late.where("cause IS NOT NULL"), resumes.drop("seq", "cause")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = _Progress(**self._carry.times_for(batch_id))
         # A feed that breaks its order must not reopen what was settled, so such rows are late too.

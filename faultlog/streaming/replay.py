@@ -26,7 +26,7 @@ def replay(
     if they would be too large. The job is restarted from its checkpoint for each one.
     """
     spark = job.spark
-    # State is split as the shuffle is, and one wave of tasks per batch serves it best.
+    # A delivery is far smaller than the table, so one wave of tasks per shuffle serves it best.
     one_wave = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with scratch_scope():
         delivery, n_deliveries = _assign_deliveries(tables, order, deliveries)
@@ -37,8 +37,7 @@ def replay(
             if number == n_deliveries - 1:
                 job.close_feed()
             with configured(spark, one_wave | SHARED_GENERATED_CODE):
-                query = job.start(*(inbox.stream for inbox in inboxes), every=None)
-            query.awaitTermination()
+                job.catch_up(*(inbox.stream for inbox in inboxes))
     return job.result()
 
 

@@ -63,6 +63,12 @@ def test_a_report_replaces_the_last_and_quotes_causes(spark, tmp_path):
     assert_same_rows(scan_report(spark, path), [(' Pump, "left"', "then - 2.0")])
 
 
+def test_a_report_keeps_any_cause(spark, tmp_path):
+    causes = ["", " ", "007", "\\N", "a\\", "#first", "two\nlines", '"', "Kühl 🔧"]
+    path = write_report(frame(spark, REPORT, [(1, cause, "x") for cause in causes]), str(tmp_path))
+    assert_same_rows(scan_report(spark, path), [(cause, "x") for cause in causes])
+
+
 def test_a_file_with_another_header_is_no_report(spark, tmp_path):
     write_text(tmp_path / "other.csv", "Date,downtime\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):

@@ -52,10 +52,12 @@ def test_an_outage_waits_until_no_earlier_resume_can_arrive(spark, tmp_path):
     errors.land(error(2, 25, received=70), error(3, 5, received=70), error(4, 200, received=200))
     assert restart().result().isEmpty(), "the feed of resumes has stalled"
 
-    resumes.land((1, at(20), at(70)), (2, at(200), at(200)))
+    resumes.land((1, at(2), at(70)), (1, at(20), at(70)), (2, at(200), at(200)))
     job = restart()
     assert_same_rows(job.result().select("seq", "downtime_min"), [(1, 20.0), (2, 5.0)])
-    assert rows_of(job.late_events.read(), "seq") == [(3,)]
+    late_errors, late_resumes = job.late_feeds()
+    assert rows_of(late_errors, "seq") == [(3,)]
+    assert rows_of(late_resumes, "resume_ts") == [(at(2),)]
 
 
 def test_a_silent_machine_is_alerted_on_once_even_if_batches_are_repeated(spark, tmp_path):
