@@ -26,7 +26,7 @@ _SAMPLED_ROWS = 100 * _MAX_SALTS
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has no key twice; ``how`` is inner, left or left_semi.
+    """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is inner, left or left_semi.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` are not
     shuffled at all. Otherwise the rows of the most frequent keys are spread over all tasks.

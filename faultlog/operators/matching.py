@@ -80,7 +80,7 @@ def join_error_resume_pairs(
         .withColumn("_block", F.explode(F.sequence(_block_of("_first"), _block_of("_last"))))
     )
     return (
-        ranges.join(numbered, [*by, "_block"])
+        join_lookup(ranges, numbered, [*by, "_block"])
         .where("_seen BETWEEN _first AND _last")
         .select(*errors.columns, "resume_ts", F.expr("int(_seen - _first + 1) AS resume_no"))
     )

@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from faultlog.cli import main
 from faultlog.plans.measure import measured_history_table
-from tests.support import assert_same_rows, csv_text, write_text
+from tests.queries.awkward_fleet import awkward_tables
+from tests.support import assert_same_rows, at, csv_text, write_table, write_text
+
+# A command on tables, and a table that it must leave rows in.
+TABLE_COMMANDS = {
+    "ingest {log_copies} {dest} --tables --types drive": "lines",
+    "snapshot {log_copies} {dest} --tables --machines {machines} --as-of 2025-01-06": (
+        "snapshots/snapshot=2025-Jan-06"
+    ),
+    "measure {log_lines} {dest} --tables --one-timeline": "history",
+    "machine-reports {history_files} {dest} --tables --ratio 0.5": "rejected_history",
+    "extend {history_files} {log_lines} {dest} --tables --window 3": "extended_history",
+    "page {downtime_history} {dest}": "forecasts",
+    "append {error_events} {resume_events} {dest} --run 1": "event_history",
+    "repair {error_events} {resume_events} {dest} --run 1": "outages",
+    "compact {dest} --add {downtime_history}": "compacted_history",
+    "monitor {log_copies} {dest} --tables --once": "forecasts",
+    "stream-downtime {error_events} {resume_events} {dest} --once --one-timeline": "outages",
+    "stream-alerts {error_events} {resume_events} {dest} --once --lateness 5": "alerts",
+    "stream-status {error_events} {resume_events} {dest} --once": "machine_status",
+    "stream-counts {error_events} {dest} --once": "fault_counts",
+    "stream-floods {error_events} {dest} --once": "alarm_floods",
+    "stream-forecast {downtime_history} {dest} --once": "forecasts",
+    "query daily_availability {tables} --output {dest}/days": "days",
+}
 
 
 def test_forecast_from_a_folder_of_histories(spark, tmp_path):
@@ -49,3 +75,30 @@ def test_events_from_polls_that_land_as_folders(spark, tmp_path, capsys):
         write_text(tmp_path / f"in/poll-{poll}/machine_id=4/pump.log", "".join(lines[:poll]))
         main(["stream-events", str(tmp_path / "in"), str(tmp_path / "out"), "--once"], spark)
         assert capsys.readouterr().out.count("pump.log") == poll
+
+
+def test_an_export_can_be_listed_and_forecast_from(spark, tmp_path, capsys):
+    rows = [(n, 1, "Pump, left", at(n), float(n)) for n in range(6)]
+    write_table(tmp_path / "history/rows.parquet", "downtime_history", rows)
+    exported = str(tmp_path / "csv/export-000001")
+    main(["export", str(tmp_path / "history"), str(tmp_path / "csv")], spark)
+    main(["catalog", exported], spark)
+    assert "Pump, left.event.csv" in capsys.readouterr().out
+    main(["forecast", exported, str(tmp_path / "out")], spark)
+    assert csv_text(tmp_path / "out/report").endswith('"Pump, left",2024-03-10 00:05:00 - 5.0\n')
+
+
+def test_every_job_runs_on_tables_and_stores_rows(spark, tmp_path):
+    paths = {"tables": tmp_path}
+    for name, rows in awkward_tables().items():
+        paths[name] = tmp_path / f"{name}.parquet"
+        write_table(paths[name] / "rows.parquet", name, rows)
+
+    def stores_rows(command: str) -> bool:
+        dest = tmp_path / command.split()[0]
+        main([word.format(dest=dest, **paths) for word in command.split()], spark.newSession())
+        return not spark.read.parquet(str(dest / TABLE_COMMANDS[command])).isEmpty()
+
+    with ThreadPoolExecutor() as pool:
+        outcomes = dict(zip(TABLE_COMMANDS, pool.map(stores_rows, TABLE_COMMANDS), strict=True))
+    assert outcomes == dict.fromkeys(TABLE_COMMANDS, True)
