@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import from_instant
-from faultlog.operators.files import explode_lines
+from faultlog.operators.files import FILE_KEY, explode_lines
 from faultlog.operators.history_files import parse_history_files
-from faultlog.operators.ordered import annotate_in_order, position
+from faultlog.operators.lookup import join_lookup
+from faultlog.operators.ordered import annotate_in_order, running_sum
+from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
 from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
 from faultlog.sources.named_files import original_name
 
 WHOLE_FILE_BYTES = 32 << 20
 
+_MAX_LISTED_NAMES = 10_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,31 +42,18 @@ def scan_log_lines(
 ) -> DataFrame:
     """Read text files as rows of ``machine_id``, ``file_name``, ``line_no`` and ``line``.
 
-    A file of at most ``whole_file_bytes`` is read and numbered by one task, with no shuffle.
-    Larger files are read in parallel splits and numbered afterwards.
+    A file of at most ``whole_file_bytes`` is read and numbered by one task. Larger files are read
+    in parallel splits.
     """
-    columns = ("machine_id", "file_name", "line_no", "line")
     files = _files(spark, path, name_filter)
-    is_large = F.col("size_bytes") > whole_file_bytes
-    small = files.where(~is_large).select("machine_id", "file_name", _as_text("content"))
-    lines = explode_lines(small)
-    if files.where(is_large).isEmpty():
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    lines = explode_lines(files.where(~is_large).select(*FILE_KEY, _as_text("content")))
+    large_files = files.where(is_large)
+    if large_files.isEmpty():
         return lines
-
     with listing_in_one_wave(spark):
-        splits = _described(spark.read.text(path, recursiveFileLookup=True), name_filter)
-    pieces = splits.where(is_large).select(
-        "machine_id",
-        "file_name",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    numbered = annotate_in_order(
-        pieces, ["path"], ["split_start", "place_in_split"], line_no=position()
-    )
-    return lines.unionByName(numbered.select(*columns))
+        text = spark.read.text(path, recursiveFileLookup=True).where(is_large)
+    return lines.unionByName(_number_across_splits(_limit_to(text, large_files), large_files))
 
 
 def scan_log_copies(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -85,7 +75,7 @@ def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``subfolder`` tells where inside its machine's folder a file lies, and is normally empty.
     """
-    subfolder = F.regexp_extract("path", r".*/machine_id=-?\d+/(?:(.*)/)?", 1)
+    subfolder = F.regexp_extract("path", r"^.*/machine_id=-?\d+/(?:(.*)/)?", 1)
     return _files(spark, path).select(
         F.xxhash64("machine_id", subfolder, "file_name").alias("file_id"),
         "machine_id",
@@ -100,6 +90,37 @@ def scan_event_history(spark: SparkSession, path: str) -> DataFrame:
     return parse_history_files(scan_history_files(spark, path))
 
 
+def _limit_to(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Skip files with other names. Spark repeats the test on every line, so it must be cheap."""
+    names = files.select("_metadata.file_name").distinct().take(_MAX_LISTED_NAMES + 1)
+    if len(names) > _MAX_LISTED_NAMES:
+        return text
+    return text.where(F.col("_metadata.file_name").isin([name for (name,) in names]))
+
+
+def _number_across_splits(text: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``. A split's lines get consecutive ids, so one offset numbers them."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    pieces = materialize(
+        text.select(
+            file,
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.make_valid_utf8("value").alias("line"),
+        )
+    )
+    splits = annotate_in_order(
+        pieces.groupBy("file", "split").agg(F.expr("count(*) AS n"), F.expr("max(id) AS last_id")),
+        ["file"],
+        ["split"],
+        last_line_no=running_sum("n"),
+    )
+    named = splits.join(files.select(file, *FILE_KEY), "file")
+    return join_lookup(pieces, named, ["file", "split"]).selectExpr(
+        *FILE_KEY, "last_line_no - (last_id - id) AS line_no", "line"
+    )
+
+
 def _files(
     spark: SparkSession, path: str, name_filter: Column | None = None, streaming: bool = False
 ) -> DataFrame:
@@ -112,7 +133,7 @@ def _files(
 
 def _described(scan: DataFrame, name_filter: Column | None) -> DataFrame:
     """Add what the listing says about each row's file."""
-    machine = F.regexp_extract("_metadata.file_path", r".*/machine_id=(-?\d+)/", 1)
+    machine = F.regexp_extract("_metadata.file_path", r"^.*/machine_id=(-?\d+)/", 1)
     # Listed names are URI-encoded, in which a plus sign stands for itself.
     on_disk = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     described = scan.withColumns(

@@ -6,12 +6,13 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.runtime.jvm import SharedPath
 from faultlog.runtime.scratch import scratch_folder, scratch_scope
 from faultlog.runtime.session import SHARED_GENERATED_CODE, configured
+from faultlog.sources.store import Table
 from faultlog.streaming.job import StreamJob
 
 MAX_DELIVERY_ROWS = 50_000_000
@@ -44,12 +45,12 @@ def replay(
 class _Inbox:
     """A folder read as a stream, into which a table's deliveries are moved one by one."""
 
-    def __init__(self, table: DataFrame, delivery: Column):
+    def __init__(self, table: DataFrame, delivery: str):
         self._spark = table.sparkSession
         self._waiting = f"{scratch_folder(self._spark, 'waiting')}/rows"
         self._arrived = scratch_folder(self._spark, "inbox")
-        numbered = table.withColumn("delivery", delivery).hint("rebalance", "delivery")
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        waiting = Table(self._spark, self._waiting, table.schema.toDDL(), {"delivery": delivery})
+        waiting.append(table)
         reader = self._spark.readStream.schema(table.schema)
         self.stream = reader.parquet(self._arrived, recursiveFileLookup=True)
 
@@ -61,12 +62,13 @@ class _Inbox:
 
 def _assign_deliveries(
     tables: Sequence[DataFrame], order: str, at_least: int
-) -> tuple[Column, int]:
-    """An expression for a row's delivery, from 0, and the number of deliveries."""
+) -> tuple[str, int]:
+    """SQL for a row's delivery, from 0, and the number of deliveries."""
     places = reduce(lambda a, b: a.union(b), (table.select(order) for table in tables))
     count = max(at_least, math.ceil(places.count() / MAX_DELIVERY_ROWS))
     quantiles = F.percentile_approx(order, [number / count for number in range(1, count + 1)])
     # Passing through text keeps wall-clock times clear of the local time zone.
     (ends,) = places.agg(quantiles.cast("array<string>")).first()
-    ends = F.lit(ends or []).cast(f"array<{places.schema[order].dataType.simpleString()}>")
-    return F.size(F.filter(ends, lambda end: F.col(order) > end)), count
+    kind = places.schema[order].dataType.simpleString()
+    literals = ", ".join(f"CAST('{end}' AS {kind})" for end in ends or [])
+    return f"size(filter(array({literals}), last -> {order} > last))", count
