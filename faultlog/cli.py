@@ -18,6 +18,7 @@ from faultlog.plans import collect, forecast, maintain, measure
 from faultlog.queries.catalog import QUERIES
 from faultlog.runtime.session import build_session
 from faultlog.sources import folders
+from faultlog.sources.layouts import PERIOD_STARTS
 from faultlog.sources.tables import read_parquet
 from faultlog.streaming.feeds import LATENESS, stream_table
 from faultlog.streaming.forecasts import ForecastStream
@@ -59,6 +60,11 @@ _ARGUMENTS: dict[str, dict] = {
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the history"},
     "--folder-per-cause": {"action": "store_true", "help": "give each cause a folder of its own"},
     "--add": {"help": "a table like downtime_history to append first"},
+    "--period": {
+        "choices": list(PERIOD_STARTS),
+        "default": "day",
+        "help": "the span of history per folder, which a refresh rereads (default: %(default)s)",
+    },
     "--every": {"default": EVERY_MINUTE, "help": "the refresh interval (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--lateness": {
@@ -72,6 +78,7 @@ _LOG_FORMAT = {
     for field in fields(LogFormat)
 }
 _MODEL = ("--window", "--ratio")
+_LIVE_MODEL = ("--window", "--period")
 _TRIGGER = ("--every", "--once")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -194,10 +201,10 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintain.describe_export(spark, args.dest)
 
 
-@_command("monitor", "copies", "dest", "--tables", "--types", "--window", *_LOG_FORMAT, *_TRIGGER)
+@_command("monitor", "copies", "dest", "--tables", "--types", *_LIVE_MODEL, *_LOG_FORMAT, *_TRIGGER)
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect, measure and forecast as polls land."""
-    job = Monitor(spark, args.dest, args.types, _log_format(args), args.window)
+    job = Monitor(spark, args.dest, args.types, _log_format(args), args.window, args.period)
     return _follow(job, args, _copies(spark, args, streaming=True))
 
 
@@ -242,10 +249,10 @@ def _stream_floods(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(job, args, stream_table(spark, args.errors, "error_events"))
 
 
-@_command("stream-forecast", "history", "dest", "--window", *_TRIGGER)
+@_command("stream-forecast", "history", "dest", *_LIVE_MODEL, *_TRIGGER)
 def _stream_forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the forecasts and the report current as outages arrive."""
-    job = ForecastStream(spark, args.dest, args.window)
+    job = ForecastStream(spark, args.dest, args.window, args.period)
     return _follow(job, args, stream_table(spark, args.history, "downtime_history"))
 
 

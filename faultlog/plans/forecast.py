@@ -148,13 +148,10 @@ def extend_history_and_forecast(
         {"is_new": F.lit(False), "seq": F.col("row_no")}
     )
     new = measure_outages(lines, dest, log_format).withColumn("is_new", F.lit(True))
+    order = ("is_new", "event_ts", "file_id", "seq", "file_name")
     table = extended_history_table(files.sparkSession, dest)
-    table.append_missing(
-        old.unionByName(new, allowMissingColumns=True),
-        key=[*_PER_MACHINE, "event_ts", "is_new", "file_name", "seq"],
-    )
+    table.append_missing(old.unionByName(new, allowMissingColumns=True), [*_PER_MACHINE, *order])
 
-    order = ("is_new", "event_ts", "file_id", "seq", "file_name")
     features = forecast.rolling_mean_downtime(table.read(), window, _PER_MACHINE, order)
     counts = F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")
     models = forecast.fit_downtime_models(features, _PER_MACHINE, order, also=counts)

@@ -18,12 +18,7 @@ from faultlog.operators.matching import (
     revise_outages,
 )
 from faultlog.runtime.scratch import materialize, reusable, scratch_scope
-from faultlog.sources.layouts import (
-    BY_CAUSE_BUCKET,
-    BY_EVENT_MONTH,
-    BY_EVENT_WEEK,
-    FOLDER_PER_CAUSE,
-)
+from faultlog.sources.layouts import BY_CAUSE_BUCKET, FOLDER_PER_CAUSE, by_event_period
 from faultlog.sources.store import Table
 
 _OUTAGE = (
@@ -34,7 +29,7 @@ _OUTAGE = (
 
 def measured_history_table(spark: SparkSession, dest: str) -> Table:
     """Closed outages measured from logs, by cause. A run rewrites only the months it measured."""
-    partitions = {**BY_CAUSE_BUCKET, **BY_EVENT_MONTH}
+    partitions = BY_CAUSE_BUCKET | by_event_period("month")
     schema = f"{_OUTAGE}, file_name string"
     return Table(spark, f"{dest}/history", schema, partitions, sort_by=("cause", "event_ts"))
 
@@ -61,7 +56,7 @@ def event_history_table(
 def outage_table(spark: SparkSession, dest: str) -> Table:
     """Every error, open or closed, with the last ``run`` that changed it and how."""
     schema = f"{_OUTAGE}, change string, run int"
-    return Table(spark, f"{dest}/outages", schema, BY_EVENT_WEEK, sort_by=("resume_ts",))
+    return Table(spark, f"{dest}/outages", schema, by_event_period("week"), sort_by=("resume_ts",))
 
 
 def measure_outages(

@@ -53,7 +53,7 @@ def stream_alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts after all stored outages have arrived in the order of their appending."""
-    job = ForecastStream(spark, scratch_folder(spark, "forecast"))
+    job = ForecastStream(spark, scratch_folder(spark, "forecast"), period="month")
     return replay(job, [read_table(spark, data_dir, "downtime_history")], "seq")
 
 

@@ -13,8 +13,18 @@ CAUSE_BUCKETS = 16
 # folders and are kept together by sorting. That spares every append a tiny file per cause.
 BY_CAUSE_BUCKET = {"cause_bucket": hash_bucket(CAUSE_BUCKETS, "cause")}
 FOLDER_PER_CAUSE = {"cause_folder": "cause"}
-BY_EVENT_WEEK = {"event_week": "trunc(date(event_ts), 'week')"}
-BY_EVENT_MONTH = {"event_month": "trunc(date(event_ts), 'month')"}
+
+# The first date of the period in which an event lies.
+PERIOD_STARTS = {
+    "day": "date(event_ts)",
+    "week": "trunc(date(event_ts), 'week')",
+    "month": "trunc(date(event_ts), 'month')",
+}
+
+
+def by_event_period(period: str) -> dict[str, str]:
+    """One folder per ``day``, ``week`` or ``month`` of ``event_ts``."""
+    return {f"event_{period}": PERIOD_STARTS[period]}
 
 
 def forecast_table(spark: SparkSession, dest: str) -> Table:

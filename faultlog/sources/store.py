@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultlog.functions.columns import stable_share
-from faultlog.runtime.jvm import OwnFolder, SharedPath
+from faultlog.runtime.jvm import OwnFolder, SharedPath, input_bytes
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
 from faultlog.runtime.sizing import is_small
@@ -35,6 +35,8 @@ CSV_OPTIONS = {
 
 _MAX_NAMED_PARTITIONS = 10_000
 _WRITERS_PER_PARTITION = 4
+_SMALL_FILES_PER_FOLDER = 60
+_FILE_BYTES = 8 << 20
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -102,19 +104,34 @@ class Table:
         self._writer(rows).options(**attempt).save(self.path, mode="append")
 
     def append_missing(
-        self, rows: DataFrame, key: Sequence[str], prune: bool = False, among: Column | None = None
+        self, rows: DataFrame, key: Sequence[str], among: Column | None = None
     ) -> None:
         """Add the rows whose ``key`` is not stored yet, so that repeating a run adds nothing.
 
-        With ``prune``, only their own partitions are searched, at the cost of reading them twice.
         ``among`` narrows the search to the stored rows that meet a condition.
         """
         if self.exists():
             self._finish_rewrite()
-            stored = self.read_near(rows) if prune else self.read()
-            rows = _without(rows, stored if among is None else stored.where(among), key)
+            rows = _without(rows, self.read() if among is None else self.read().where(among), key)
         self.append(rows)
 
+    def append_batch(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like ``append_missing``, for small and frequent batches that are cheap to read twice.
+
+        Only the batch's own partitions are searched. Once appends have left those in many small
+        files, they are rewritten together with the batch.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        self._finish_rewrite()
+        stored = self.read_near(rows)
+        missing = _without(rows.select(*self.columns), stored, key)
+        if _is_fragmented(stored):
+            self._rewrite(stored.unionByName(missing), "dynamic")
+        else:
+            self.append(missing)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that a rerun can compute again from other data."""
         self._finish_rewrite()
@@ -230,6 +247,12 @@ def _folder_value(name: str) -> str:
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
+def _is_fragmented(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    folders = {file.rpartition("/")[0] for file in files}
+    return len(files) > _SMALL_FILES_PER_FOLDER * len(folders) + input_bytes(stored) // _FILE_BYTES
+
+
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls included, does not occur in ``others``."""
     taken = others.selectExpr(*(f"{name} AS _taken_{name}" for name in key))

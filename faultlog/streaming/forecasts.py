@@ -16,7 +16,7 @@ from faultlog.operators.forecast_summaries import (
 from faultlog.operators.history import drop_incomplete_events
 from faultlog.operators.report import mark_reported
 from faultlog.plans.forecast import publish_latest
-from faultlog.sources.layouts import BY_EVENT_MONTH, forecast_table
+from faultlog.sources.layouts import by_event_period, forecast_table
 from faultlog.sources.store import Table
 from faultlog.sources.tables import SCHEMAS
 from faultlog.streaming.job import BatchwiseJob
@@ -53,11 +53,16 @@ class LiveForecasts:
 
 
 class ForecastStream(BatchwiseJob):
-    """Appends outages, however old, to the history and refreshes their causes. Source: outages."""
+    """Appends outages, however old, to the history and refreshes their causes. Source: outages.
 
-    def __init__(self, spark: SparkSession, dest: str, window: int = WINDOW):
+    A batch rereads each ``period`` that it touches, so ``day`` suits a live feed and ``month``
+    a backfill. Neither it nor the ``window`` can change once the history exists.
+    """
+
+    def __init__(self, spark: SparkSession, dest: str, window: int = WINDOW, period: str = "day"):
         super().__init__(spark, dest)
-        self.history = Table(spark, f"{dest}/history", SCHEMAS["downtime_history"], BY_EVENT_MONTH)
+        schema = SCHEMAS["downtime_history"]
+        self.history = Table(spark, f"{dest}/history", schema, by_event_period(period))
         self._live = LiveForecasts(self.history, dest, window)
 
     def result(self) -> DataFrame:
@@ -65,5 +70,5 @@ class ForecastStream(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         outages = drop_incomplete_events(batch)
-        self.history.append_missing(outages, ["seq"], prune=True)
+        self.history.append_batch(outages, ["seq"])
         self._live.refresh(outages)

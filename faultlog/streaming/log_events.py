@@ -42,5 +42,5 @@ class LogEventStream(BatchwiseJob):
                 "*", f"{batch_id}L AS batch_id", "date(event_ts) AS event_date"
             )
         )
-        self.events.append_missing(found, ["machine_id", "file_name", "line", "kind"], prune=True)
+        self.events.append_batch(found, ["machine_id", "file_name", "line", "kind"])
         return found

@@ -16,7 +16,7 @@ from faultlog.operators.files import filter_log_files, filter_log_types
 from faultlog.operators.forecast import WINDOW
 from faultlog.operators.matching import revise_outages
 from faultlog.runtime.scratch import materialize
-from faultlog.sources.layouts import BY_EVENT_WEEK
+from faultlog.sources.layouts import by_event_period
 from faultlog.sources.store import Table
 from faultlog.streaming.forecasts import LiveForecasts
 from faultlog.streaming.job import BatchwiseJob, CarryOver
@@ -51,11 +51,14 @@ class Monitor(BatchwiseJob):
         types: Sequence[str] = (),
         log_format: LogFormat = STANDARD_FORMAT,
         window: int = WINDOW,
+        period: str = "day",
         retry_delay: timedelta = RETRY_DELAY,
     ):
         super().__init__(spark, dest)
         self.types, self.retry_delay = types, retry_delay
-        self.outages = Table(spark, f"{dest}/outages", _OUTAGE, BY_EVENT_WEEK, ["resume_ts"])
+        self.outages = Table(
+            spark, f"{dest}/outages", _OUTAGE, by_event_period(period), ["resume_ts"]
+        )
         self._open_errors = CarryOver(spark, f"{dest}/open_errors", _OUTAGE)
         self._log_events = LogEventStream(spark, dest, log_format)
         self._new_events = Table(spark, f"{dest}/new_events", self._log_events.events.schema)

@@ -29,15 +29,23 @@ def test_the_catalog_takes_machine_and_name_from_the_path(spark, tmp_path):
 
 def test_a_file_read_in_many_splits_keeps_its_line_order(slicing_spark, tmp_path):
     lines = [f"line {number} é" if number % 7 else "" for number in range(1, 600)]
-    write_text(tmp_path / "machine_id=1/large.log", "\N{BOM}" + "\r\n".join(lines))
+    write_text(tmp_path / "machine_id=1/large a+b 5%.log", "\N{BOM}" + "\r\n".join(lines))
     write_text(tmp_path / "machine_id=1/small.log", "only\n")
     write_text(tmp_path / "machine_id=1/other.txt", "\n".join(lines))
     with configured(slicing_spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         scanned = scan_log_lines(slicing_spark, str(tmp_path), is_log_file(), whole_file_bytes=100)
-    expected = [(1, "large.log", number, line) for number, line in enumerate(lines, start=1)]
+    expected = [(1, "large a+b 5%.log", number, line) for number, line in enumerate(lines, start=1)]
     assert_same_rows(scanned, [*expected, (1, "small.log", 1, "only")])
 
 
+def test_files_that_fail_the_name_filter_are_never_opened(spark, tmp_path):
+    write_text(tmp_path / "a b.log", "kept")
+    write_text(tmp_path / "a b.txt", "gone before it could be read")
+    scanned = scan_log_lines(spark, str(tmp_path), is_log_file())
+    (tmp_path / "a b.txt").unlink()
+    assert_same_rows(scanned, [(0, "a b.log", 1, "kept")])
+
+
 def test_each_history_is_read_by_its_own_header(spark, tmp_path):
     write_text(tmp_path / "007.event.csv", "Date,downtime\n\n2024-03-10 02-30-00,4\nsoon,5\n")
     write_text(tmp_path / "a, b.event.logs", "downtime,note,Date\r\nn/a,,2024-03-10 00:00:00")

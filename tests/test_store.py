@@ -76,10 +76,19 @@ def test_a_stop_during_a_rewrite_loses_nothing(spark, table):
 def test_an_append_ignores_what_a_killed_write_left_behind(spark, table):
     leftover = "_temporary/0/task_202401010000_0001_m_000000/parity=1/part-0.parquet"
     write_table(Path(table.path, leftover), SCHEMA, [(5, "five")])
-    table.append_missing(frame(spark, SCHEMA, [(1, "again"), (5, "five")]), ["id"], prune=True)
+    table.append_missing(frame(spark, SCHEMA, [(1, "again"), (5, "five")]), ["id"])
     assert_same_rows(table.read(), [*ROWS, (5, "five")])
 
 
+def test_frequent_appends_do_not_pile_up_small_files(spark, table):
+    earlier = [(number, "odd") for number in range(5, 151, 2)]
+    for row in earlier:
+        write_table(Path(table.path, f"parity=1/batch-{row[0]}.parquet"), SCHEMA, [row])
+    table.append_batch(frame(spark, SCHEMA, [(1, "again"), (201, "new")]), ["id"])
+    assert_same_rows(table.read(), [*ROWS, *earlier, (201, "new")])
+    assert len(list(Path(table.path).glob("parity=1/*.parquet"))) == 1
+
+
 def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
     with scratch_scope():
         folder = Path(scratch_folder(spark, "test").removeprefix("file:"))
