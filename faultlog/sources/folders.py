@@ -1,9 +1,9 @@
 """Reading folders of log and history files as tables.
 
 A file belongs to the machine that the innermost folder called ``machine_id=<number>`` names, or
-to machine 0 if there is none. As everywhere in Spark, empty files and names that start with a dot
-or an underscore are not seen. A ``name_filter`` is a condition on ``file_name``; files that fail
-it are dropped from the listing and never opened.
+to machine 0 if there is none. Names that start with a dot or an underscore are *hidden*: Spark
+cannot read such files. A ``name_filter`` is a condition on ``file_name``; files that fail it are
+dropped from the listing and never opened.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from faultlog.operators.ordered import annotate_in_order, running_sum
 from faultlog.runtime.scratch import materialize
 from faultlog.runtime.session import listing_in_one_wave
 from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
+from faultlog.sources.listing import list_files
 from faultlog.sources.named_files import original_name
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -28,9 +29,13 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def scan_file_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """List a folder and all below it, one row per file, without opening any."""
-    return _files(spark, path).select(
-        "machine_id", "file_name", "path", "size_bytes", "modified_at"
+    """List a folder and all below it, empty and hidden files included, without opening any."""
+    return list_files(spark, path).select(
+        _machine_of("path").alias("machine_id"),
+        original_name(F.substring_index("path", "/", -1)).alias("file_name"),
+        "path",
+        "size_bytes",
+        from_instant("modified").alias("modified_at"),
     )
 
 
@@ -59,15 +64,19 @@ def scan_log_lines(
 def scan_log_copies(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read landed files in the layout of ``log_copies``, taking each as polled when last modified.
 
-    A stream never reads a path twice, so each poll must land in a folder of its own.
+    An empty file is an empty copy, and one with a hidden name counts as a failed download. A
+    stream sees neither, and never reads a path twice, so each poll must land in its own folder.
     """
-    return _files(spark, path, streaming=streaming).select(
+    identity = (
         F.xxhash64("path", "modified_at", "size_bytes").alias("copy_id"),
-        "machine_id",
-        "file_name",
+        *FILE_KEY,
         F.col("modified_at").alias("polled_at"),
-        _as_text("content"),
     )
+    copies = _files(spark, path, streaming=streaming).select(*identity, _as_text("content"))
+    if streaming:
+        return copies
+    unread = scan_file_catalog(spark, path).where("size_bytes = 0 OR path RLIKE '/[._][^/]*$'")
+    return copies.union(unread.select(*identity, F.expr("if(size_bytes = 0, '', NULL)")))
 
 
 def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
@@ -133,12 +142,11 @@ def _files(
 
 def _described(scan: DataFrame, name_filter: Column | None) -> DataFrame:
     """Add what the listing says about each row's file."""
-    machine = F.regexp_extract("_metadata.file_path", r"^.*/machine_id=(-?\d+)/", 1)
     # Listed names are URI-encoded, in which a plus sign stands for itself.
     on_disk = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     described = scan.withColumns(
         {
-            "machine_id": F.zeroifnull(machine.try_cast("bigint")),
+            "machine_id": _machine_of("_metadata.file_path"),
             "file_name": original_name(on_disk),
             "size_bytes": F.col("_metadata.file_size"),
             "modified_at": from_instant("_metadata.file_modification_time"),
@@ -147,5 +155,9 @@ def _described(scan: DataFrame, name_filter: Column | None) -> DataFrame:
     return described if name_filter is None else described.where(name_filter)
 
 
+def _machine_of(path: str) -> Column:
+    return F.zeroifnull(F.regexp_extract(path, r"^.*/machine_id=(-?\d+)/", 1).try_cast("bigint"))
+
+
 def _as_text(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)

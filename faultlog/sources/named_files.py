@@ -7,13 +7,12 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlog.runtime.arrow_files import open_filesystem
 from faultlog.runtime.jvm import SharedPath
 
 # Names that Spark would hide or a file system would refuse are stored percent-encoded behind
@@ -63,7 +62,7 @@ def _write_runs(pieces: DataFrame, dest: str) -> None:
 
 
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_filesystem(root_uri)
+    filesystem, root = open_filesystem(root_uri)
     rows = (
         row
         for batch in batches
@@ -82,11 +81,3 @@ def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
         filesystem.move(unfinished, target)
         n_files += 1
     yield pa.record_batch({"n_files": [n_files]})
-
-
-def _open_filesystem(hadoop_uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = hadoop_uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")

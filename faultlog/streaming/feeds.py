@@ -50,7 +50,10 @@ class ClockedJob(StreamJob):
         self._clock_path = f"{dest}/clock"
 
     def advance_clock(self, to: datetime) -> None:
-        """Promise that all arrivals before ``to`` have been delivered, for when a feed is quiet."""
+        """Promise that all arrivals before ``to`` have been delivered, for when a feed is quiet.
+
+        The promise holds from the next batch on, so let the job work off any backlog first.
+        """
         tick = self.spark.range(1, numPartitions=1).select(wall_clock(to).alias("received_at"))
         tick.write.parquet(self._clock_path, mode="append")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import UTC
+
 import pytest
 
 from faultlog.functions.file_names import is_log_file
@@ -10,6 +13,7 @@ from faultlog.sources.folders import (
     scan_event_history,
     scan_file_catalog,
     scan_history_files,
+    scan_log_copies,
     scan_log_lines,
 )
 from faultlog.sources.reports import scan_report, write_machine_reports, write_report
@@ -21,10 +25,22 @@ REPORT = "machine_id bigint, cause string, downtime string"
 def test_the_catalog_takes_machine_and_name_from_the_path(spark, tmp_path):
     write_text(tmp_path / "poll 1/machine_id=7/a+b 20%25.log", "12345")
     write_text(tmp_path / "loose.txt", "1")
+    write_text(tmp_path / "a/b/machine_id=8/c/.lock", "")
     catalog = scan_file_catalog(spark, str(tmp_path)).select(
         "machine_id", "file_name", "size_bytes"
     )
-    assert_same_rows(catalog, [(7, "a+b 20%25.log", 5), (0, "loose.txt", 1)])
+    assert_same_rows(catalog, [(7, "a+b 20%25.log", 5), (0, "loose.txt", 1), (8, ".lock", 0)])
+
+
+def test_landed_files_are_copies_even_if_empty_or_hidden(spark, tmp_path):
+    for name, text in {"a.log": "x\n", "emptied.log": "", "_hidden.log": "y"}.items():
+        file = tmp_path / "machine_id=3" / name
+        write_text(file, text)
+        os.utime(file, (0, at(150).replace(tzinfo=UTC).timestamp()))
+    copies = scan_log_copies(spark, str(tmp_path))
+    assert_same_rows(copies.select("machine_id", "polled_at").distinct(), [(3, at(150))])
+    expected = [("a.log", "x\n"), ("emptied.log", ""), ("_hidden.log", None)]
+    assert_same_rows(copies.select("file_name", "content"), expected)
 
 
 def test_a_file_read_in_many_splits_keeps_its_line_order(slicing_spark, tmp_path):
