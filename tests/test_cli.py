@@ -48,6 +48,31 @@ def test_forecast_from_a_folder_of_histories(spark, tmp_path):
     assert float(estimate) == pytest.approx(20.1455223880597, abs=1e-9)
 
 
+def test_measure_from_a_folder_of_logs(spark, tmp_path):
+    resumes = [
+        "12-17-22 07:00:00 INFO treatment resumed",
+        "12-17-22 07:29:56 INFO Resume requested",
+        "12-17-22 07:50:56 INFO treatment RESUMED",
+        "12-19-22 08:00:00 INFO treatment resumed",
+    ]
+    faults = [
+        "12-17-22 07:29:56 ERROR (TOUCH_1) in the same second as a resume",
+        "12-17-22 07:40:26 Error (BEAM_X) drift (SECOND)",
+        "12-17-22 07:45:00 INFO (BEAM_X) nominal",
+        "12-17-22 07:46:00 ERROR no code here",
+        "13-45-22 07:47:00 ERROR (BAD_TS) bad date",
+        "12-18-22 07:00:00 ERROR (VACUUM) longer than a day",
+        "12-19-22 09:00:00 ERROR (TOUCH_1) still down",
+    ]
+    write_text(tmp_path / "in/treatment.log", "\n".join(resumes))
+    write_text(tmp_path / "in/controller.log", "\n".join(faults))
+    dest = str(tmp_path / "out")
+    for _ in range(2):
+        main(["measure", str(tmp_path / "in"), dest], spark)
+    history = measured_history_table(spark, dest).read().select("cause", "downtime_min")
+    assert_same_rows(history, [("TOUCH_1", 21.0), ("BEAM_X", 10.5), ("VACUUM", 1500.0)])
+
+
 def test_report_from_a_folder_of_logs_in_another_format(spark, tmp_path):
     write_text(
         tmp_path / "in/pump.log", "2024/03/10 02:00 FATAL [low flow]\n2024/03/10 09:00 FATAL [open]"
