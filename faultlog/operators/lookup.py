@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.functions.columns import stable_share
@@ -40,6 +40,15 @@ def join_lookup(
     return _salted_join(rows, lookup, on, how)
 
 
+def splittable_aggregate(rows: DataFrame, by: Sequence[str], *values: Column) -> DataFrame:
+    """``rows.groupBy(by).agg(values)`` as a side of a join that adaptive execution can split.
+
+    Grouping by a struct of the keys makes the join shuffle the aggregate anew, at little cost.
+    """
+    grouped = rows.groupBy(F.struct(*by).alias("_key")).agg(*values)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     n_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on, share=1 / n_salts))
