@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.runtime.jvm import input_bytes
-from faultlog.runtime.scratch import materialize
+from faultlog.runtime.scratch import scratch_folder
 from faultlog.runtime.session import configured
 
 _STAGE_SETTINGS = {
@@ -16,6 +16,7 @@ _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_ROW_GROUP_BYTES = 32 << 20
 _WORTH_A_TASK_BYTES = 1 << 20
 _SPLIT_BYTES = 4 << 20
 
@@ -44,7 +45,10 @@ def count_shares(docs: DataFrame, share_bytes: int) -> int:
     return max(1, math.ceil(total / share_bytes))
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Store ``frame`` in the shared scratch folder, and free the shuffle files that made it."""
-    with configured(frame.sparkSession, _STAGE_SETTINGS):
-        return materialize(frame)
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Store ``frame``, by default in shared scratch space, and free the shuffle files behind it."""
+    spark = frame.sparkSession
+    path = path or f"{scratch_folder(spark, 'stage')}/rows"
+    with configured(spark, _STAGE_SETTINGS):
+        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -8,10 +8,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlog.llm import packing, quality, secret_scan, sentence_pieces, token_store
+from faultlog.llm import (
+    language_model,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    substring_dedup,
+    token_store,
+    top_k,
+    url_filter,
+)
 from faultlog.llm.tables import BYTE_BPE_FILE, SENTENCEPIECE_FILE, read_table, tokenizer_path
 from faultlog.runtime.scratch import scratch_folder
 
+URL_RULES = (
+    url_filter.UrlRule("allow", "com", "/"),
+    url_filter.UrlRule("block", "example.com", "/en/"),
+    url_filter.UrlRule("allow", "www.example.com", "/en/"),
+    url_filter.UrlRule("block", "net", "/es/"),
+    url_filter.UrlRule("block", "net", "/fr/"),
+)
+
 
 def grammar_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a compressed token store, and check each one as it reads back."""
@@ -22,6 +41,17 @@ def grammar_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that occurred before."""
+    return substring_dedup.find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +64,19 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product."""
+    vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page. A page takes the labels of the document with its number."""
+    labels = read_table(spark, data_dir, "labels")
+    labels = labels.selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS is_bad")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), labels, URL_RULES)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets stand in plain text, and the spans of all secrets."""
 
@@ -53,6 +96,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.n_tokens).cast("long")
+    return language_model.score_documents(docs, model).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        *(train_tokens.alias("train_tokens"), "base_score", "score"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 512, 1024 and 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -62,6 +117,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their pairs of adjacent words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.find_near_duplicates(docs, near_dedup.Similarity(shingle_words=2))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails on those alone, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
