@@ -7,6 +7,7 @@ if no rule rejects it.
 
 from __future__ import annotations
 
+import operator
 import string
 import time
 from collections import Counter
@@ -107,6 +108,7 @@ RULES = (
     Rule("repeated_phrases", lambda t: 100 * t.n_repeat_words > MAX_REPEAT_PERCENT * t.n_words),
     Rule("repeated_lines", lambda t: t.n_dup_lines > 0.5 * len(t.lines)),
     Rule("dominant_word", lambda t: max(Counter(t.words).values(), default=0) > 0.3 * t.n_words),
+    Rule("stutter", lambda t: sum(map(operator.eq, t.words, t.words[1:])) > 0.3 * t.n_words),
     Rule("many_symbols", lambda t: t.n_symbols > 0.2 * t.n_words),
     Rule("few_letters", lambda t: t.count(_DIGITS + _PUNCTUATION) > 0.5 * t.word_chars),
     Rule("shouting", lambda t: t.count(_UPPER_CASE) > t.count(_LOWER_CASE) + 0.1 * t.word_chars),
