@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import clock_slot
+from faultlog.operators.components import connected_components
 from faultlog.operators.events import usable_errors
-from faultlog.operators.graphs import connected_components, page_rank
 from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum
+from faultlog.operators.page_rank import page_rank
 from faultlog.operators.stoppages import machine_stoppages, with_previous_stoppage
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.store import Table

@@ -1,34 +1,49 @@
-"""Graph algorithms give the same answers in memory and by joins."""
+"""Graph algorithms give the same answers however the graph is divided among tasks."""
 
 from __future__ import annotations
 
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from faultlog.operators.graphs import MAX_LOCAL_EDGES, connected_components, page_rank
+from faultlog.operators.components import connected_components
+from faultlog.operators.page_rank import page_rank
+from faultlog.runtime.session import configured
 from tests.support import assert_same_rows, frame
 
+WEIGHTED = "src string, dst string, weight bigint"
 
-@pytest.mark.parametrize("max_local_edges", [0, MAX_LOCAL_EDGES])
-def test_a_long_chain_is_one_component(spark, max_local_edges):
+
+@pytest.mark.parametrize("edges_at_once", ["1", "10000"])
+def test_a_long_chain_is_one_component(spark, edges_at_once):
     chain = random.Random(0).sample([f"n{number:02}" for number in range(14)], 14)
     edges = frame(spark, "src string, dst string", [*pairwise(chain), ("z", "Z"), ("Z", "é")])
     expected = [(node, "n00") for node in chain] + [(node, "Z") for node in "zZé"]
-    assert_same_rows(connected_components(edges, max_local_edges), expected)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        assert_same_rows(connected_components(edges), expected)
 
 
-@pytest.mark.parametrize("max_local_edges", [0, MAX_LOCAL_EDGES])
-def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark, max_local_edges):
+def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark):
     nodes = frame(spark, "node string", zip("abcd"))
-    edges = frame(
-        spark,
-        "src string, dst string, weight bigint",
-        [("a", "b", 1), ("b", "a", 1), ("b", "c", 99)],
-    )
+    edges = frame(spark, WEIGHTED, [("a", "b", 1), ("b", "a", 1), ("b", "c", 99)])
     mass_a = (1 + 0.85 * 0.01) / (1 - 0.85 * 0.85 * 0.01)
     mass_b = 1 + 0.85 * mass_a
     masses = [mass_a, mass_b, 1 + 0.85 * 0.99 * mass_b, 1]
     expected = [(node, mass / sum(masses)) for node, mass in zip("abcd", masses, strict=True)]
-    assert_same_rows(page_rank(nodes, edges, max_local_edges=max_local_edges), expected)
+    assert_same_rows(page_rank(nodes, edges), expected)
+
+
+def test_page_rank_over_many_blocks_solves_its_equations(spark):
+    rng, size = np.random.default_rng(0), 60
+    weights = rng.integers(1, 9, (size, size)) * (rng.random((size, size)) < 0.4)
+    weights[:5] = 0
+    nodes = frame(spark, "node string", zip(map(str, range(size))))
+    edges = [(str(src), str(dst), weights[src, dst]) for src, dst in np.argwhere(weights)]
+    ranked = page_rank(nodes, frame(spark, WEIGHTED, edges), block_edges=300)
+
+    weights[:5] = 1
+    walk = (weights / weights.sum(axis=1, keepdims=True)).T
+    scores = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
+    assert_same_rows(ranked, [(str(node), score) for node, score in enumerate(scores.tolist())])
