@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
-from faultlog.models.patterns import mine_log_patterns
+from faultlog.models.patterns import learn_patterns
 from faultlog.operators.lookup import join_lookup
 from faultlog.operators.ordered import annotate_in_order, group_sum
 from faultlog.runtime.scratch import materialize
@@ -22,12 +22,14 @@ def log_anomaly_scores(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT
     ``divergence`` compares the whole mix with the fleet's, in nats per line.
     """
     day = ["machine_id", "log_date"]
-    counts = materialize(
-        mine_log_patterns(lines, passes=1, log_format=log_format)
-        .where("event_ts IS NOT NULL")
-        .groupBy("machine_id", F.expr("date(event_ts) AS log_date"), "pattern")
-        .agg(F.expr("count(*) AS n"))
+    shaped, patterns = learn_patterns(lines, log_format=log_format)
+    by_shape = (
+        shaped.where("event_ts IS NOT NULL")
+        .groupBy("machine_id", F.expr("date(event_ts) AS log_date"), "shape_id")
+        .count()
     )
+    by_pattern = join_lookup(by_shape, patterns, ["shape_id"]).groupBy(*day, "pattern")
+    counts = materialize(by_pattern.agg(F.sum("count").alias("n")))
     fleet = counts.groupBy("pattern").agg(F.expr("sum(n) AS n_fleet"))
     all_lines = counts.agg(F.sum("n")).scalar()
     share_elsewhere = F.expr("n_fleet - n + 0.5D") / (all_lines - F.col("n_lines") + 1)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultlog.operators.files import FILE_KEY
 from faultlog.operators.lookup import join_lookup
-from faultlog.operators.ordered import annotate_in_order, group_sum
-from faultlog.runtime.scratch import materialize
+from faultlog.operators.ordered import annotate_in_order, group_sum, position
+from faultlog.runtime.scratch import materialize, scratch_folder
 from faultlog.sources.store import empty_frame
 
-_MAX_DIMENSIONS = 1_024
+# MLlib fails unless its seeding finds k different profiles; this many steps do in any fleet.
+_SEEDING_STEPS = 6
 
 
 def machine_fault_clusters(
@@ -29,42 +31,42 @@ def machine_fault_clusters(
         .where(F.col("n_errors") >= min_errors)
         .selectExpr("machine_id", "n_errors", "file_name", "count / n_errors AS share")
     )
-    by_weight = shares.groupBy("file_name").sum("share").orderBy(F.desc("sum(share)"), "file_name")
-    main_files = [row.file_name for row in by_weight.take(_MAX_DIMENSIONS)]
-    if not main_files:
+    if shares.isEmpty():
         schema = "machine_id bigint, n_errors bigint, cluster int, distance double"
         return empty_frame(errors.sparkSession, schema)
 
-    profiles = materialize(_profiles(shares, main_files))
-    clusters = _assign_clusters(profiles, k, seed).select("machine_id", "cluster")
+    clusters = _assign_clusters(_profiles(shares), k, seed).select("machine_id", "cluster")
     return _distances_to_means(materialize(shares.join(clusters, "machine_id")))
 
 
-def _profiles(shares: DataFrame, main_files: list[str]) -> DataFrame:
-    """One vector per machine. Files beyond the main ones are hashed onto the same dimensions."""
-    size = len(main_files)
-    own_place = F.nullif(F.array_position(F.lit(main_files), F.col("file_name")), F.lit(0))
-    place = F.coalesce(own_place, F.pmod(F.xxhash64("file_name"), F.lit(size)) + 1)
-    dense = F.expr(f"transform(sequence(1L, {size}), place -> coalesce(shares[place], 0D))")
-    return (
-        shares.groupBy("machine_id", place.alias("place"))
-        .agg(F.expr("sum(share) AS share"))
-        .groupBy("machine_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(place, share))) AS shares"))
-        .select("machine_id", array_to_vector(dense).alias("features"))
+def _profiles(shares: DataFrame) -> DataFrame:
+    """One sparse vector per machine, with a dimension for every file name."""
+    names = shares.select("file_name").distinct()
+    dimensions = annotate_in_order(names, [], ["file_name"], place=position())
+    entries = F.expr("sort_array(collect_list(struct(int(place - 1) AS index, share)))")
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(dimensions.count()).alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    # No SQL function makes a sparse vector, but Parquet in a vector's layout reads back as one.
+    spark = shares.sparkSession
+    path = f"{scratch_folder(spark, 'profiles')}/rows"
+    placed = join_lookup(shares, dimensions, ["file_name"])
+    placed.groupBy("machine_id").agg(vector.alias("features")).write.parquet(path)
+    schema = StructType().add("machine_id", "long").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
 def _assign_clusters(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    # MLlib fails unless its seeding finds k different profiles, which in a very small fleet
-    # only drawing from the distinct ones guarantees.
     distinct = materialize(profiles.groupBy("features").count())
-    n_distinct = distinct.count()
-    if min(k, n_distinct) == 1:
+    k = min(k, distinct.count())
+    if k == 1:
         return profiles.withColumn("cluster", F.lit(0))
     k_means = KMeans(
-        k=min(k, n_distinct),
-        initMode="k-means||" if n_distinct > 20 * k else "random",
+        k=k,
+        initSteps=_SEEDING_STEPS,
         maxIter=50,
         tol=2e-3,
         seed=seed,

@@ -4,11 +4,11 @@ Three kinds of word are taken to be variable:
 
 1. Fault codes, and words with a digit.
 2. Words that almost no line of the fleet has, such as random tokens.
-3. Short runs of words, such as part names, in which many messages differ that agree everywhere
-   else. Repeating this step finds further variable places in the same message.
+3. Runs of words, such as part names, in which many messages differ that agree everywhere else.
+   This step is repeated until it finds no further variable place in any message.
 
-Each line is only reduced to its *shape*, in which all numbers read 0. The learning works on the
-distinct shapes, and finds agreeing ones by grouping on a hash instead of comparing them in pairs.
+Each line is only reduced to the digest of its *shape*, in which all numbers read 0. The learning
+works on the distinct shapes, and finds agreeing ones by grouping on a hash, not pair by pair.
 """
 
 from __future__ import annotations
@@ -24,43 +24,47 @@ from faultlog.runtime.scratch import materialize
 WILDCARD = "<*>"
 UNREADABLE = "<unreadable>"
 
-_MAX_RUN_WORDS = 3
 _MIN_FIXED_WORDS = 2
 
 
-def mine_log_patterns(
+def mine_log_patterns(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
+    """Assign every distinct line to a learned ``pattern``, with a stable ``pattern_id``."""
+    shaped, patterns = learn_patterns(lines, log_format=log_format)
+    return join_lookup(shaped, patterns, ["shape_id"]).select(
+        *LINE_KEY, "event_ts", F.xxhash64("pattern").alias("pattern_id"), "pattern"
+    )
+
+
+def learn_patterns(
     lines: DataFrame,
     min_word_lines: int = 3,
     min_variants: int = 4,
-    passes: int = 2,
     log_format: LogFormat = STANDARD_FORMAT,
-) -> DataFrame:
-    """Assign every distinct line to a learned ``pattern``, with a stable ``pattern_id``.
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines with ``event_ts`` and ``shape_id``, and each shape's ``pattern``.
 
     Args:
         lines: Log lines. Unstamped ones are learned from as a whole.
         min_word_lines: A word that fewer lines have is variable.
         min_variants: A place is variable if this many messages differ only there.
-        passes: How many such places can be found in one message.
         log_format: The layout of the lines.
     """
     text = F.when(F.isnull("event_ts"), F.col("line")).otherwise(log_format.message())
     shape = F.coalesce(F.regexp_replace(text, "[0-9]+", "0"), F.lit(UNREADABLE))
-    shaped = materialize(
-        with_stamp(lines, log_format).select(*LINE_KEY, "event_ts", shape.alias("shape")).distinct()
-    )
-
-    shapes = shaped.groupBy("shape").count().withColumn("words", _masked_words(log_format))
-    patterns = _mask_rare_words(materialize(shapes), min_word_lines)
-    for _ in range(passes):
-        patterns = materialize(patterns)
-        wider = _mask_varying_run(patterns.select("pattern").distinct(), min_variants)
-        patterns = join_lookup(patterns, wider, ["pattern"], "left").selectExpr(
-            "shape", "coalesce(wider, pattern) AS pattern"
-        )
-    return join_lookup(shaped, patterns, ["shape"]).select(
-        *LINE_KEY, "event_ts", F.xxhash64("pattern").alias("pattern_id"), "pattern"
-    )
+    described = with_stamp(lines, log_format).withColumn("shape", shape)
+    described = described.withColumn("shape_id", F.unhex(F.md5("shape")))
+    shaped = materialize(described.select(*LINE_KEY, "event_ts", "shape_id").distinct())
+
+    texts = described.select("shape_id", "shape").distinct()
+    shapes = texts.select("shape_id", _masked_words(log_format).alias("words"))
+    shapes = materialize(shapes.join(shaped.groupBy("shape_id").count(), "shape_id"))
+    patterns = materialize(_mask_rare_words(shapes, min_word_lines))
+    while True:
+        wider = materialize(_mask_varying_run(patterns.select("pattern").distinct(), min_variants))
+        if wider.isEmpty():
+            return shaped, patterns
+        widened = join_lookup(patterns, wider, ["pattern"], "left")
+        patterns = materialize(widened.selectExpr("shape_id", "coalesce(wider, pattern) AS pattern"))
 
 
 def _masked_words(log_format: LogFormat) -> Column:
@@ -72,14 +76,13 @@ def _masked_words(log_format: LogFormat) -> Column:
 
 def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
     """Each shape's first pattern. A message made mostly of rare words is new, and stays whole."""
-    shapes = shapes.withColumn("id", F.md5("shape"))
     uses = shapes.select(F.explode(F.array_distinct("words")).alias("word"), "count")
     known = uses.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= min_word_lines)
-    words = shapes.selectExpr("id", "posexplode(words) AS (place, word)")
+    words = shapes.selectExpr("shape_id", "posexplode(words) AS (place, word)")
     masked_word = F.when(F.isnull("n"), WILDCARD).otherwise(F.col("word")).alias("word")
     masked = (
         join_lookup(words, known, ["word"], "left")
-        .groupBy("id")
+        .groupBy("shape_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", masked_word)))["word"].alias("masked"),
             F.expr("2 * count(n) >= count(*) AS mostly_known"),
@@ -87,11 +90,11 @@ def _mask_rare_words(shapes: DataFrame, min_word_lines: int) -> DataFrame:
         .where("mostly_known")
     )
     pattern = _joined(F.coalesce("masked", "words"))
-    return shapes.join(masked, "id", "left").select("shape", pattern.alias("pattern"))
+    return shapes.join(masked, "shape_id", "left").select("shape_id", pattern.alias("pattern"))
 
 
 def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """For patterns that have one, mask the run of words in which most other patterns differ.
+    """For patterns that have one, mask a run of words in which enough patterns differ.
 
     The first word, normally the level, always stays, and so do at least as many words as go.
     """
@@ -112,28 +115,46 @@ def _mask_varying_run(patterns: DataFrame, min_variants: int) -> DataFrame:
         n_fixed = F.count_if(is_fixed).over(beyond)
         return F.struct(digest.alias("digest"), n_fixed.alias("n_fixed"))
 
-    sides = words.withColumns(
-        {"before": side(forward, "start"), "behind": side(backward, "n_words - start")}
-    )
-    endings = F.array(*(F.lead("behind", extra).over(forward) for extra in range(_MAX_RUN_WORDS)))
-    runs = (
-        sides.withColumn("endings", endings)
-        .selectExpr("id", "start", "before", "posexplode(endings) AS (extra, after)")
+    def forks(edge: str, inwards: WindowSpec) -> DataFrame:
+        """The words at which, or next to which, enough patterns with the same edge part ways."""
+        way = F.xxhash64("word", F.lead("word").over(inwards)).alias("way")
+        ways = sides.select(edge, way).groupBy(edge)
+        is_fork = F.expr(f"count(*) >= {min_variants} AND min(way) < max(way) AS is_fork")
+        return join_lookup(sides, ways.agg(is_fork).where("is_fork"), [edge], "left_semi")
+
+    edges = {"before": side(forward, "start"), "after": side(backward, "n_words - start")}
+    sides = materialize(words.withColumns(edges))
+    firsts = forks("before", forward).where("start > 0").select("id", "start", "word", "before")
+    lasts = forks("after", backward).selectExpr("id", "start AS last", "after")
+    runs = materialize(
+        firsts.join(lasts, "id")
+        .withColumn("extra", F.expr("last - start"))
         .where(f"before.n_fixed + after.n_fixed >= greatest({_MIN_FIXED_WORDS}, extra + 1)")
-        .where("start > 0")
-    )
-    varying = runs.groupBy("before", "after").count().where(F.col("count") >= min_variants)
-    best = (
-        join_lookup(runs, varying, ["before", "after"])
-        .groupBy("id")
-        .agg(F.expr("min_by(struct(start, extra), struct(-count, extra, start)) AS run"))
+        .where("extra >= 0")
     )
     wider = F.concat(
         F.expr("slice(words, 1, run.start)"),
         F.array(F.lit(WILDCARD)),
         F.expr("slice(words, run.start + run.extra + 2, size(words))"),
     )
-    return patterns.join(best, "id").select("pattern", _joined(wider).alias("wider"))
+    masked = patterns.join(_choose_runs(runs, min_variants), "id")
+    return masked.select("pattern", _joined(wider).alias("wider"))
+
+
+def _choose_runs(runs: DataFrame, min_variants: int) -> DataFrame:
+    """Each pattern's narrowest varying ``run``.
+
+    A place waits while one of its patterns has a narrower one, as that may be all that varies.
+    """
+    place = ["before", "after"]
+    places = runs.groupBy(place).agg(F.count("*").alias("n"), F.max("extra").alias("width"))
+    unmasked = runs.where((F.col("extra") > 0) | (F.col("word") != WILDCARD))
+    varying = join_lookup(unmasked, places.where(F.col("n") >= min_variants), place)
+    is_narrowest = F.col("width") == F.min("width").over(Window.partitionBy("id"))
+    varying = varying.withColumn("is_narrowest", is_narrowest)
+    ready = varying.groupBy(place).agg(F.bool_and("is_narrowest").alias("ready")).where("ready")
+    chosen = F.expr("min_by(struct(start, extra), struct(-n, extra, start)) AS run")
+    return join_lookup(varying, ready, place, "left_semi").groupBy("id").agg(chosen)
 
 
 def _joined(words: Column) -> Column:

@@ -32,8 +32,6 @@ SCHEMAS = {
     ),
 }
 
-MAX_LOG_TYPES = 1_000
-
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet files that have the layout of the named input table."""
@@ -52,7 +50,4 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def read_log_types(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The collected log types and their subsystems: a short list of settings, not fleet data."""
-    rows = read_table(spark, data_dir, "log_types").take(MAX_LOG_TYPES + 1)
-    if len(rows) > MAX_LOG_TYPES:
-        raise ValueError(f"At most {MAX_LOG_TYPES} log types can be configured.")
-    return {row.log_type: row.subsystem for row in rows}
+    return dict(read_table(spark, data_dir, "log_types").collect())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
 from faultlog.analytics.logs import sample_error_lines
 from faultlog.models.anomalies import log_anomaly_scores
+from faultlog.models.clusters import machine_fault_clusters
 from faultlog.models.missing_causes import infer_missing_causes
+from faultlog.models.patterns import mine_log_patterns
 from faultlog.models.pooled import pooled_downtime_model
 from faultlog.models.robust import robust_downtime_models
 from faultlog.models.weibull import fault_interval_weibull
@@ -72,6 +75,24 @@ def test_a_new_message_stands_out_and_new_tokens_do_not(spark):
     assert first[0] > 10 > 1 > second[0]
 
 
+def test_a_template_with_three_variable_names_of_any_length_is_one_pattern(spark):
+    parts = ["pump", "door", "left fan", "upper rear main cooling valve"]
+    names = product(["ann", "bo", "cy", "di"], parts, ["red", "green", "blue", "grey"])
+    template = "03-10-24 01:00:00 INFO the user {} has just moved {} over to the {} bay today"
+    lines = log_lines(spark, [(1, template.format(*chosen)) for chosen in names])
+    expected = [("INFO the user <*> has just moved <*> over to the <*> bay today",)]
+    assert_same_rows(mine_log_patterns(lines).select("pattern").distinct(), expected)
+    assert_same_rows(log_anomaly_scores(lines).select("top_pattern"), expected)
+
+
+def test_clusters_tell_thousands_of_file_names_apart(spark):
+    files = [(machine, f"{machine % 2}-{n}.log") for machine in range(6) for n in range(1_100)]
+    errors = [(seq, machine, "A", at(0), name, at(0)) for seq, (machine, name) in enumerate(files)]
+    clusters = machine_fault_clusters(frame(spark, "error_events", errors))
+    groups = clusters.selectExpr("machine_id % 2", "cluster", "distance < 1e-6").distinct().collect()
+    assert sorted(group[1:] for group in groups) == [(0, True), (1, True)]
+
+
 def test_a_sample_depends_on_its_seed_and_not_on_row_order(spark):
     lines = log_lines(spark, [(1, "03-10-24 01:00:00 ERROR (A)")] * 60)
     drawn = sorted(rows_of(sample_error_lines(lines), "seq"))
