@@ -55,6 +55,10 @@ class LogFormat:
         """The first fault code anywhere in the line, else null."""
         return F.nullif(F.regexp_extract(line, self.code_pattern, 1), F.lit(""))
 
+    def may_report(self, name: ColumnOrName = "file_name") -> Column:
+        """A file of this name can hold errors or resumes."""
+        return is_log_file(name) | is_treatment_file(name, self.resume_marker)
+
     def reports_error(self) -> Column:
         """The row's ``file_name`` and ``line`` make it an error line, parseable or not."""
         return is_log_file() & mentions("line", self.error_keyword)

@@ -11,6 +11,7 @@ from faultlog.functions.columns import ColumnOrName, as_column
 
 # One line and its end. A byte order mark is skipped at the very start only.
 _LINE = r"(?:\A\x{FEFF})?+(?!\z)([^\r\n]*)(?:\r\n?|\n)?"
+_FINISHED_LINE = r"\G(?:\A\x{FEFF})?+([^\r\n]*+)(?:\r\n?|\n)"
 
 # Enough decimal places for every digit of the smallest double.
 _ALL_PLACES = "0." + "#" * 340
@@ -21,12 +22,13 @@ def literal_pattern(text: str) -> str:
     return re.escape(text)
 
 
-def split_lines(content: ColumnOrName) -> Column:
+def split_lines(content: ColumnOrName, finished_only: bool = False) -> Column:
     """The lines of a file, ended by CRLF, LF or CR.
 
-    A final line end adds no line, an unfinished last line counts, and empty content has none.
+    A final line end adds no line, and empty content has none. An unfinished last line counts,
+    unless only finished ones are wanted.
     """
-    return F.regexp_extract_all(content, F.lit(_LINE), 1)
+    return F.regexp_extract_all(content, F.lit(_FINISHED_LINE if finished_only else _LINE), 1)
 
 
 def is_blank(line: ColumnOrName) -> Column:

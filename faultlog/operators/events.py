@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlog.functions.columns import computed_once
-from faultlog.functions.file_names import is_log_file, is_treatment_file
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.functions.text import literal_pattern, mentions
-from faultlog.operators.files import FILE_KEY, explode_lines
+from faultlog.operators.files import FILE_KEY
 
 LINE_KEY = ("seq", *FILE_KEY)
 
@@ -92,13 +91,12 @@ def keyword_lines(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) ->
     )
 
 
-def events_in_copies(copies: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
-    """The distinct events in whole copies of files; a line that is of both kinds gives two.
+def distinct_events(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
+    """The distinct events in the lines of copies; a line that is of both kinds gives two.
 
     Copies repeat most of their lines, so repeats are removed before any stamp is parsed.
     """
-    relevant = copies.where(is_log_file() | is_treatment_file(marker=log_format.resume_marker))
-    lines = explode_lines(relevant).select(*FILE_KEY, "line")
+    lines = lines.select(*FILE_KEY, "line")
     distinct = lines.where(log_format.reports_error() | log_format.reports_resume()).distinct()
     return (
         keyword_lines(distinct, log_format)

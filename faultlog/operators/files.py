@@ -7,15 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlog.functions import file_names
 from faultlog.functions.text import split_lines
 from faultlog.operators.lookup import join_lookup
+from faultlog.operators.ordered import annotate_in_order, position
 
 FILE_KEY = ("machine_id", "file_name")
 
+# What stays the same about a line when its file is trimmed, rotated or copied again.
+LINE_IDENTITY = (*FILE_KEY, "line", "occurrence")
+
 
 def filter_log_files(files: DataFrame) -> DataFrame:
     """Keep files whose extension is exactly ``log``."""
@@ -63,6 +67,11 @@ def extract_cause_from_file(files: DataFrame) -> DataFrame:
     return files.withColumn("cause", file_names.cause_of_file())
 
 
+def is_downloaded(copies: DataFrame) -> Column:
+    """The copy has ``content``, or is a file that was found at a ``path``."""
+    return F.isnotnull("content" if "content" in copies.columns else "path")
+
+
 def newest_copies(copies: DataFrame, per: Sequence[str] = FILE_KEY) -> DataFrame:
     """Keep the latest successful download of each file.
 
@@ -70,19 +79,27 @@ def newest_copies(copies: DataFrame, per: Sequence[str] = FILE_KEY) -> DataFrame
     """
     newest_first = Window.partitionBy(*per).orderBy(F.desc("polled_at"), F.desc("copy_id"))
     return (
-        copies.where("content IS NOT NULL")
+        copies.where(is_downloaded(copies))
         .withColumn("_age", F.row_number().over(newest_first))
         .where("_age = 1")
         .drop("_age")
     )
 
 
-def explode_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+def explode_lines(
+    files: DataFrame, keep_empty: bool = False, finished_only: bool = False
+) -> DataFrame:
     """Replace ``content`` by one row per line, with ``line_no`` from 1 and ``line``.
 
     With ``keep_empty``, a file without lines keeps one row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in files.columns if name != "content"]
-    lines = files.select(*others, explode(split_lines("content")).alias("line_no", "line"))
+    texts = split_lines("content", finished_only)
+    lines = files.select(*others, explode(texts).alias("line_no", "line"))
     return lines.withColumn("line_no", F.expr("line_no + 1L"))
+
+
+def number_equal_lines(lines: DataFrame) -> DataFrame:
+    """Add ``occurrence``, which counts from 1 the lines of one copy that have the same text."""
+    return annotate_in_order(lines, ["copy_id", "line"], ["line_no"], occurrence=position())

@@ -18,6 +18,7 @@ from faultlog.runtime.scratch import materialize
 from faultlog.runtime.sizing import MAX_BROADCAST_BYTES, is_small, shuffle_partitions, size_setting
 
 _MAX_BROADCAST_ROWS = 2_000_000
+_UNPACKED_FACTOR = 4
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 2_000
 _SAMPLED_ROWS = 100 * _MAX_SALTS
@@ -35,7 +36,7 @@ def join_lookup(
         return rows.join(lookup, list(on), how)
     lookup = materialize(lookup)
     max_bytes = size_setting(rows.sparkSession, MAX_BROADCAST_BYTES)
-    if input_bytes(lookup) <= max_bytes and lookup.count() <= _MAX_BROADCAST_ROWS:
+    if input_bytes(lookup) <= max_bytes and _fits_unpacked(lookup, _UNPACKED_FACTOR * max_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, on, how)
 
@@ -49,6 +50,13 @@ def splittable_aggregate(rows: DataFrame, by: Sequence[str], *values: Column) ->
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def _fits_unpacked(lookup: DataFrame, max_text_bytes: int) -> bool:
+    """Small files can still hold very many rows, or long texts that compress well."""
+    texts = [f"sum(octet_length(`{name}`))" for name, kind in lookup.dtypes if kind == "string"]
+    n_rows, *text_bytes = lookup.selectExpr("count(*)", *texts).first()
+    return n_rows <= _MAX_BROADCAST_ROWS and sum(filter(None, text_bytes)) <= max_text_bytes
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     n_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on, share=1 / n_salts))

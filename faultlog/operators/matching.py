@@ -48,13 +48,14 @@ def match_next_resume(
 
 
 def join_error_resume_pairs(
-    errors: DataFrame, resumes: DataFrame, by: Sequence[str] = (), horizon: timedelta | None = None
+    errors: DataFrame, resumes: DataFrame, by: Sequence[str], horizon: timedelta | None
 ) -> DataFrame:
     """Pair each error with every strictly later resume that comes less than ``horizon`` after it.
 
     Adds ``resume_ts`` and ``resume_no``, which counts an error's resumes from 1. Resumes are
     numbered in time order, so those of one error form a range of numbers. Joining on blocks of
-    that range keeps the work proportional to the pairs returned.
+    that range keeps the work proportional to the pairs returned. Without a horizon those grow
+    with the square of a group's events, so the caller has to ask for that.
     """
     end = wall_clock(datetime.max) if horizon is None else F.col("event_ts") + F.lit(horizon)
     # An error is probed twice. At one instant, ends come before resumes and starts after them.

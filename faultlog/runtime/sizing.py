@@ -9,17 +9,17 @@ from faultlog.runtime.jvm import input_bytes, one_task_bytes
 SMALL_INPUT_BYTES = "spark.faultlog.smallInputBytes"
 MIN_SLICE_ROWS = "spark.faultlog.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.faultlog.maxBroadcastBytes"
-STREAM_BATCH_BYTES = "spark.faultlog.streamBatchBytes"
+SPLIT_BYTES = "spark.faultlog.splitBytes"
 
 _DEFAULTS = {
     SMALL_INPUT_BYTES: 4 << 20,
     MIN_SLICE_ROWS: 5_000,
     MAX_BROADCAST_BYTES: 16 << 20,
-    STREAM_BATCH_BYTES: 16 << 30,
+    SPLIT_BYTES: 64 << 20,
 }
 
 # By default Spark reads files in splits of at least this size.
-_SPLIT_BYTES = 4 << 20
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def size_setting(spark: SparkSession, key: str) -> int:
@@ -38,7 +38,17 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= min(size_setting(spark, SMALL_INPUT_BYTES), one_task_bytes(spark))
 
 
+def standing_for(listing: DataFrame, n_bytes: int) -> DataFrame:
+    """``listing``, counted by all size checks as large as the files that tasks will open for it.
+
+    Sizes are read off a plan's sources, so this adds one that the optimizer removes again.
+    """
+    weight = listing.sparkSession.range(n_bytes // 8).where("false").select()
+    return listing.unionByName(weight, allowMissingColumns=True)
+
+
 def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
     """Share out by ``key`` an input that is costly per byte but too short to be read in splits."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if input_bytes(frame) < cores * _SPLIT_BYTES else frame
+    is_short = input_bytes(frame) < cores * _LEAST_SPLIT_BYTES
+    return frame.repartition(cores, key) if is_short else frame

@@ -1,9 +1,9 @@
 """Reading folders of log and history files as tables.
 
 A file belongs to the machine that the innermost folder called ``machine_id=<number>`` names, or
-to machine 0 if there is none. Names that start with a dot or an underscore are *hidden*: Spark
-cannot read such files. A ``name_filter`` is a condition on ``file_name``; files that fail it are
-dropped from the listing and never opened.
+to machine 0 if there is none. All readers start from the full listing, so they also see files that
+are empty or whose names start with a dot or an underscore. A ``name_filter`` is a condition on
+``file_name``; files that fail it are never opened.
 """
 
 from __future__ import annotations
@@ -11,85 +11,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlog.functions.file_names import is_event_file
 from faultlog.functions.times import from_instant
 from faultlog.operators.files import FILE_KEY, explode_lines
 from faultlog.operators.history_files import parse_history_files
-from faultlog.operators.lookup import join_lookup
-from faultlog.operators.ordered import annotate_in_order, running_sum
 from faultlog.runtime.scratch import materialize
-from faultlog.runtime.session import listing_in_one_wave
-from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
 from faultlog.sources.listing import list_files
-from faultlog.sources.named_files import original_name
-
-WHOLE_FILE_BYTES = 32 << 20
-
-_MAX_LISTED_NAMES = 10_000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from faultlog.sources.text_files import read_pieces, read_whole
 
 
 def scan_file_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """List a folder and all below it, empty and hidden files included, without opening any."""
+    """List a folder and all below it, without reading any file."""
+    machine = F.regexp_extract("path", r"^.*/machine_id=(-?\d+)/", 1).try_cast("bigint")
     return list_files(spark, path).select(
-        _machine_of("path").alias("machine_id"),
-        original_name(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.zeroifnull(machine).alias("machine_id"),
+        "file_name",
         "path",
         "size_bytes",
         from_instant("modified").alias("modified_at"),
     )
 
 
-def scan_log_lines(
-    spark: SparkSession,
-    path: str,
-    name_filter: Column | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read text files as rows of ``machine_id``, ``file_name``, ``line_no`` and ``line``.
+def scan_log_copies(spark: SparkSession, path: str, name_filter: Column | None = None) -> DataFrame:
+    """Landed files as copies, each polled when it was last modified.
 
-    A file of at most ``whole_file_bytes`` is read and numbered by one task. Larger files are read
-    in parallel splits.
+    The layout is that of ``log_copies``, with ``path`` and ``size_bytes`` in place of ``content``.
+    Jobs choose among the copies first, and open only those that they pass to ``copy_lines``.
     """
-    files = _files(spark, path, name_filter)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = explode_lines(files.where(~is_large).select(*FILE_KEY, _as_text("content")))
-    large_files = files.where(is_large)
-    if large_files.isEmpty():
-        return lines
-    with listing_in_one_wave(spark):
-        text = spark.read.text(path, recursiveFileLookup=True).where(is_large)
-    return lines.unionByName(_number_across_splits(_limit_to(text, large_files), large_files))
-
-
-def scan_log_copies(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read landed files in the layout of ``log_copies``, taking each as polled when last modified.
-
-    An empty file is an empty copy, and one with a hidden name counts as a failed download. A
-    stream sees neither, and never reads a path twice, so each poll must land in its own folder.
-    """
-    identity = (
+    return _listing(spark, path, name_filter).select(
         F.xxhash64("path", "modified_at", "size_bytes").alias("copy_id"),
         *FILE_KEY,
         F.col("modified_at").alias("polled_at"),
+        "path",
+        "size_bytes",
     )
-    copies = _files(spark, path, streaming=streaming).select(*identity, _as_text("content"))
-    if streaming:
-        return copies
-    unread = scan_file_catalog(spark, path).where("size_bytes = 0 OR path RLIKE '/[._][^/]*$'")
-    return copies.union(unread.select(*identity, F.expr("if(size_bytes = 0, '', NULL)")))
+
+
+def copy_lines(
+    copies: DataFrame,
+    keep_empty: bool = False,
+    finished_only: bool = False,
+    missing_ok: bool = False,
+) -> DataFrame:
+    """``explode_lines`` for copies from a table or from ``scan_log_copies`` alike."""
+    if "content" in copies.columns:
+        return explode_lines(copies, keep_empty, finished_only)
+    pieces = read_pieces(copies, missing_ok).where("lines_before = 0 OR content != ''")
+    lines = explode_lines(pieces, keep_empty, finished_only)
+    return lines.withColumn("line_no", F.expr("lines_before + line_no")).drop("lines_before")
+
+
+def scan_log_lines(spark: SparkSession, path: str, name_filter: Column | None = None) -> DataFrame:
+    """Read text files as rows of ``machine_id``, ``file_name``, ``line_no`` and ``line``."""
+    lines = copy_lines(scan_log_copies(spark, path, name_filter))
+    return lines.select(*FILE_KEY, "line_no", "line")
 
 
 def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files in the layout of ``history_files``; content that is not UTF-8 becomes null.
+    """Read the event files in the layout of ``history_files``; if not UTF-8, content is null.
 
     ``subfolder`` tells where inside its machine's folder a file lies, and is normally empty.
     """
     subfolder = F.regexp_extract("path", r"^.*/machine_id=-?\d+/(?:(.*)/)?", 1)
-    return _files(spark, path).select(
+    return read_whole(_listing(spark, path, is_event_file())).select(
         F.xxhash64("machine_id", subfolder, "file_name").alias("file_id"),
-        "machine_id",
-        "file_name",
-        F.expr("try_validate_utf8(string(content)) AS content"),
+        *FILE_KEY,
+        "content",
         subfolder.alias("subfolder"),
     )
 
@@ -99,65 +86,7 @@ def scan_event_history(spark: SparkSession, path: str) -> DataFrame:
     return parse_history_files(scan_history_files(spark, path))
 
 
-def _limit_to(text: DataFrame, files: DataFrame) -> DataFrame:
-    """Skip files with other names. Spark repeats the test on every line, so it must be cheap."""
-    names = files.select("_metadata.file_name").distinct().take(_MAX_LISTED_NAMES + 1)
-    if len(names) > _MAX_LISTED_NAMES:
-        return text
-    return text.where(F.col("_metadata.file_name").isin([name for (name,) in names]))
-
-
-def _number_across_splits(text: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of ``files``. A split's lines get consecutive ids, so one offset numbers them."""
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    pieces = materialize(
-        text.select(
-            file,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-    )
-    splits = annotate_in_order(
-        pieces.groupBy("file", "split").agg(F.expr("count(*) AS n"), F.expr("max(id) AS last_id")),
-        ["file"],
-        ["split"],
-        last_line_no=running_sum("n"),
-    )
-    named = splits.join(files.select(file, *FILE_KEY), "file")
-    return join_lookup(pieces, named, ["file", "split"]).selectExpr(
-        *FILE_KEY, "last_line_no - (last_id - id) AS line_no", "line"
-    )
-
-
-def _files(
-    spark: SparkSession, path: str, name_filter: Column | None = None, streaming: bool = False
-) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).schema(_BINARY_FILE_SCHEMA)
-    if streaming:
-        reader = reader.option("maxBytesPerTrigger", size_setting(spark, STREAM_BATCH_BYTES))
-    with listing_in_one_wave(spark):
-        return _described(reader.load(path, "binaryFile", recursiveFileLookup=True), name_filter)
-
-
-def _described(scan: DataFrame, name_filter: Column | None) -> DataFrame:
-    """Add what the listing says about each row's file."""
-    # Listed names are URI-encoded, in which a plus sign stands for itself.
-    on_disk = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    described = scan.withColumns(
-        {
-            "machine_id": _machine_of("_metadata.file_path"),
-            "file_name": original_name(on_disk),
-            "size_bytes": F.col("_metadata.file_size"),
-            "modified_at": from_instant("_metadata.file_modification_time"),
-        }
-    )
-    return described if name_filter is None else described.where(name_filter)
-
-
-def _machine_of(path: str) -> Column:
-    return F.zeroifnull(F.regexp_extract(path, r"^.*/machine_id=(-?\d+)/", 1).try_cast("bigint"))
-
-
-def _as_text(name: str) -> Column:
-    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+def _listing(spark: SparkSession, path: str, name_filter: Column | None) -> DataFrame:
+    """The files as they are now, so that all steps and retries of a job see the same ones."""
+    catalog = scan_file_catalog(spark, path)
+    return materialize(catalog if name_filter is None else catalog.where(name_filter))

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.runtime.arrow_files import open_filesystem
 from faultlog.runtime.jvm import SharedPath
+from faultlog.sources.stored_names import is_data, original_name
 
 _ENTRY = pa.schema(
-    {"path": pa.string(), "is_file": pa.bool_(), "size_bytes": pa.int64(), "mtime_ns": pa.int64()}
+    {
+        "path": pa.string(),
+        "is_file": pa.bool_(),
+        "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "mtime_ns": pa.int64(),
+    }
 )
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The full ``path``, ``size_bytes`` and ``modified`` time of every file below ``folder``.
+    """The full ``path``, ``file_name``, ``size_bytes`` and ``modified`` time of the files below.
 
     The folders of the first two levels, such as polls and machines, are shared out among tasks.
     """
@@ -31,8 +40,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         entries = shared.mapInArrow(partial(_open_folders, root_uri, recursive), entries.schema)
     return entries.where("is_file").select(
         F.concat(F.lit(root_uri), "path").alias("path"),
+        "file_name",
         "size_bytes",
-        F.expr("timestamp_millis(mtime_ns DIV 1000000) AS modified"),
+        F.expr("timestamp_micros(mtime_ns DIV 1000) AS modified"),
     )
 
 
@@ -41,22 +51,16 @@ def _open_folders(
 ) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it holds."""
     filesystem, root = open_filesystem(root_uri)
+
+    def entries_of(folder: str) -> Iterator[tuple]:
+        for info in filesystem.get_file_info(FileSelector(root + folder, recursive=recursive)):
+            if is_data(path := info.path.removeprefix(root)):
+                name = original_name(filesystem, info.path)
+                yield path, info.is_file, name, info.size, info.mtime_ns
+
     for batch in batches:
         yield batch.filter(batch["is_file"])
-        for entry in batch.to_pylist():
-            if not entry["is_file"]:
-                selector = FileSelector(root + entry["path"], recursive=recursive)
-                yield _as_entries(filesystem.get_file_info(selector), root)
-
-
-def _as_entries(infos: Iterable[FileInfo], root: str) -> pa.RecordBatch:
-    rows = [
-        {
-            "path": info.path.removeprefix(root),
-            "is_file": info.is_file,
-            "size_bytes": info.size,
-            "mtime_ns": info.mtime_ns,
-        }
-        for info in infos
-    ]
-    return pa.RecordBatch.from_pylist(rows, _ENTRY)
+        folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
+        entries = (entry for folder in folders for entry in entries_of(folder))
+        for some in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=_ENTRY)

@@ -14,33 +14,20 @@ from pyspark.sql import functions as F
 
 from faultlog.runtime.arrow_files import open_filesystem
 from faultlog.runtime.jvm import SharedPath
+from faultlog.sources.stored_names import UNFINISHED, reserve_path
 
-# Names that Spark would hide or a file system would refuse are stored percent-encoded behind
-# this mark. All other names are stored as they are.
-_ENCODED = "%%"
-_AWKWARD_NAME = rf"^(\z|[._]|{_ENCODED})|[/:\x00-\x1f]|\._COPYING_\z"
 
-
-def name_on_disk(name: Column) -> Column:
-    """The name under which a file is stored: its own, unless that could not be read back."""
-    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("_"), F.lit("%5F")))
-    return F.when(name.rlike(_AWKWARD_NAME), encoded).otherwise(name)
-
-
-def original_name(on_disk: Column) -> Column:
-    """The inverse of ``name_on_disk``."""
-    decoded = F.try_url_decode(F.substr(on_disk, F.lit(len(_ENCODED) + 1)))
-    return F.coalesce(F.when(on_disk.startswith(_ENCODED), decoded), on_disk)
-
-
-def land_files(files: DataFrame, dest: str, subfolder: Column | None = None) -> None:
+def land_files(
+    files: DataFrame, dest: str, subfolder: Column | None = None, codec: str | None = None
+) -> None:
     """Write each row's ``content``, unless null, to ``<dest>/machine_id=<id>/<file_name>``.
 
-    Where ``subfolder`` is not null, the file goes into that folder inside the machine's.
+    Where ``subfolder`` is not null, the file goes into that folder inside the machine's. A
+    ``codec`` such as ``gzip`` compresses the files.
     """
-    folders = [F.expr("'machine_id=' || machine_id"), *([] if subfolder is None else [subfolder])]
-    path = F.concat_ws("/", *folders, name_on_disk(F.col("file_name")))
-    _write_runs(files.where("content IS NOT NULL").select(path, "content"), dest)
+    folders = [F.expr("'/machine_id=' || machine_id"), *([] if subfolder is None else [subfolder])]
+    landed = files.where("content IS NOT NULL")
+    _write_runs(landed.select(F.concat_ws("/", *folders), "file_name", "content"), dest, codec)
 
 
 def write_files_in_parts(parts: DataFrame, dest: str) -> None:
@@ -49,35 +36,36 @@ def write_files_in_parts(parts: DataFrame, dest: str) -> None:
     A file has one writer, but that task only streams finished parts and never holds the file.
     """
     ordered = parts.repartition("file_name").sortWithinPartitions("file_name", "part_no")
-    _write_runs(ordered.select(name_on_disk(F.col("file_name")), "text"), dest)
+    _write_runs(ordered.select(F.lit(""), "file_name", "text"), dest, None)
 
 
-def _write_runs(pieces: DataFrame, dest: str) -> None:
-    """Write each run of rows with the same relative path, in the first column, as one file."""
+def _write_runs(pieces: DataFrame, dest: str, codec: str | None) -> None:
+    """Write each run of rows with the same subfolder and name, the first columns, as one file."""
     folder = SharedPath(pieces.sparkSession, dest)
     folder.make_folder()
-    write = partial(_write_partition, folder.resolved())
-    written = pieces.toDF("path", "text").mapInArrow(write, "n_files bigint")
+    write = partial(_write_partition, folder.resolved(), codec)
+    written = pieces.toDF("subfolder", "name", "text").mapInArrow(write, "n_files bigint")
     written.write.format("noop").mode("append").save()
 
 
-def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_partition(
+    root_uri: str, codec: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_filesystem(root_uri)
     rows = (
-        row
+        (subfolder.as_py(), name.as_py(), text)
         for batch in batches
-        for row in zip(batch["path"].to_pylist(), batch["text"], strict=True)
+        for subfolder, name, text in zip(*batch.columns, strict=True)
     )
     n_files = 0
-    for path, pieces in groupby(rows, itemgetter(0)):
-        target = f"{root}/{path}"
-        folder = target.rpartition("/")[0]
+    for (subfolder, name), pieces in groupby(rows, itemgetter(0, 1)):
+        folder = root + subfolder
         filesystem.create_dir(folder)
-        # A lost or repeated task leaves at most a hidden file, never half of a visible one.
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(unfinished, compression=None) as stream:
-            for _, text in pieces:
+        # A lost or repeated task leaves at most a file that readers skip, never half of a real one.
+        unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
+        with filesystem.open_output_stream(unfinished, compression=codec) as stream:
+            for *_, text in pieces:
                 stream.write(text.as_buffer())
-        filesystem.move(unfinished, target)
+        filesystem.move(unfinished, reserve_path(filesystem, folder, name))
         n_files += 1
     yield pa.record_batch({"n_files": [n_files]})

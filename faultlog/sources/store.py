@@ -132,6 +132,15 @@ class Table:
         else:
             self.append(missing)
 
+    def append_and_fold(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a small batch to a table whose readers apply ``fold``, such as latest-per-key.
+
+        Only the batch is written. Once its partitions are in many small files, they are folded.
+        """
+        self.append(rows)
+        if _is_fragmented(stored := self.read_near(rows)):
+            self._rewrite(fold(stored), "dynamic" if self.partitions else "static")
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that a rerun can compute again from other data."""
         self._finish_rewrite()

@@ -63,6 +63,11 @@ def write_text(path: Path, text: str) -> None:
     path.write_bytes(text.encode())
 
 
+def files_under(folder: Path) -> set[str]:
+    """The Parquet files below a folder. Rows that are written again get new file names."""
+    return set(map(str, folder.rglob("*.parquet")))
+
+
 def csv_text(folder: Path) -> str:
     """The text of the only CSV file in a folder."""
     (file,) = folder.glob("*.csv")

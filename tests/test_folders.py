@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import os
 from datetime import UTC
 
@@ -9,13 +11,17 @@ import pytest
 
 from faultlog.functions.file_names import is_log_file
 from faultlog.runtime.session import configured
+from faultlog.runtime.sizing import SPLIT_BYTES, is_small
+from faultlog.sources import text_files
 from faultlog.sources.folders import (
+    copy_lines,
     scan_event_history,
     scan_file_catalog,
     scan_history_files,
     scan_log_copies,
     scan_log_lines,
 )
+from faultlog.sources.named_files import land_files
 from faultlog.sources.reports import scan_report, write_machine_reports, write_report
 from tests.support import assert_same_rows, at, csv_text, frame, write_text
 
@@ -39,19 +45,40 @@ def test_landed_files_are_copies_even_if_empty_or_hidden(spark, tmp_path):
         os.utime(file, (0, at(150).replace(tzinfo=UTC).timestamp()))
     copies = scan_log_copies(spark, str(tmp_path))
     assert_same_rows(copies.select("machine_id", "polled_at").distinct(), [(3, at(150))])
-    expected = [("a.log", "x\n"), ("emptied.log", ""), ("_hidden.log", None)]
-    assert_same_rows(copies.select("file_name", "content"), expected)
-
-
-def test_a_file_read_in_many_splits_keeps_its_line_order(slicing_spark, tmp_path):
-    lines = [f"line {number} é" if number % 7 else "" for number in range(1, 600)]
-    write_text(tmp_path / "machine_id=1/large a+b 5%.log", "\N{BOM}" + "\r\n".join(lines))
-    write_text(tmp_path / "machine_id=1/small.log", "only\n")
-    write_text(tmp_path / "machine_id=1/other.txt", "\n".join(lines))
-    with configured(slicing_spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        scanned = scan_log_lines(slicing_spark, str(tmp_path), is_log_file(), whole_file_bytes=100)
-    expected = [(1, "large a+b 5%.log", number, line) for number, line in enumerate(lines, start=1)]
-    assert_same_rows(scanned, [*expected, (1, "small.log", 1, "only")])
+    lines = copy_lines(copies, keep_empty=True).select("file_name", "line")
+    assert_same_rows(lines, [("a.log", "x"), ("emptied.log", None), ("_hidden.log", "y")])
+
+
+@pytest.mark.parametrize("split_bytes", [7, 500, 1 << 20])
+def test_any_file_gives_the_same_lines_in_any_splits(spark, tmp_path, monkeypatch, split_bytes):
+    lines = [f"line {number} é" if number % 7 else "\N{BOM}" * number for number in range(1, 90)]
+    lines[20:22] = "", ""
+    ends = ["\r\n", "\n", "\r"] * 30
+    data = ("\N{BOM}" + "".join(map(str.__add__, lines, ends))).rstrip().encode()
+    members = gzip.compress(data[:99]) + gzip.compress(data[99:])
+    files = {"_a+b 5%.log": data, ".log": data + b"\r", "t.log.gz": members, "x": bz2.compress(data)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(text_files, "_PIECE_BYTES", 16)
+    with configured(spark, {SPLIT_BYTES: str(split_bytes)}):
+        scanned = scan_log_lines(spark, str(tmp_path))
+    assert_same_rows(scanned, [(0, name, *line) for name in files for line in enumerate(lines, 1)])
+
+
+def test_large_files_get_the_plans_for_large_inputs(spark, tmp_path):
+    write_text(tmp_path / "a.log", "x\n")
+    assert is_small(scan_log_lines(spark, str(tmp_path)))
+    os.truncate(tmp_path / "a.log", 10 << 20)
+    assert not is_small(scan_log_lines(spark, str(tmp_path)))
+
+
+def test_any_name_can_be_landed_and_bookkeeping_files_are_no_data(spark, tmp_path):
+    names = ["", ".", "..", "_x", "a/b", "a:b", "%%", ".a.crc", "a._COPYING_", "é" * 300]
+    schema = "machine_id bigint, file_name string, content string"
+    land_files(frame(spark, schema, [(1, name, "x") for name in names]), str(tmp_path))
+    write_text(tmp_path / "machine_id=1/._x.crc", "checksum")
+    assert (tmp_path / "machine_id=1/_x").exists()
+    assert_same_rows(scan_log_lines(spark, str(tmp_path)), [(1, name, 1, "x") for name in names])
 
 
 def test_files_that_fail_the_name_filter_are_never_opened(spark, tmp_path):
