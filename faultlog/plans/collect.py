@@ -6,6 +6,7 @@ and leaves all others alone. Loads may be repeated, or come out of order, with t
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,43 +15,100 @@ from pyspark.sql import functions as F
 
 from faultlog.operators.files import (
     FILE_KEY,
-    explode_lines,
     filter_desired_types,
     filter_log_files,
     filter_log_types,
-    newest_copies,
+    is_downloaded,
 )
-from faultlog.runtime.scratch import scratch_scope
-from faultlog.sources.store import Table, hash_bucket
-
-FILE_BUCKETS = 16
+from faultlog.operators.lookup import join_lookup
+from faultlog.runtime.scratch import materialize, scratch_scope
+from faultlog.sources.folders import copy_lines
+from faultlog.sources.store import Table
 
 # Snapshots are labelled like 2025-Jan-06.
 SNAPSHOT_LABEL = "yyyy-MMM-dd"
 
-# An empty copy is stored as one row without a line, so that it displaces older copies too.
-_LINES = (
-    "machine_id bigint, file_name string, copy_id bigint, polled_at timestamp_ntz, "
-    "line_no bigint, line string"
-)
+_COPY = "machine_id bigint, file_name string, copy_id bigint, polled_at timestamp_ntz"
 
 
-def line_table(spark: SparkSession, dest: str) -> Table:
-    """The lines of each file's newest copy. A busy machine's files spread over all buckets."""
-    partitions = {"file_bucket": hash_bucket(FILE_BUCKETS, *FILE_KEY)}
-    return Table(spark, f"{dest}/lines", _LINES, partitions, sort_by=(*FILE_KEY, "line_no"))
+class CollectedLines:
+    """The lines of each file's newest copy, or of its newest copy under each of some ``labels``.
 
+    A load appends the lines of the copies that it brings to a folder of its own, and then names
+    them in the manifest, which has one row per file. So its cost follows the poll, and a load
+    that is stopped midway never shows. Replaced lines stay on disk until ``compact`` is run.
+    """
 
-def failed_download_table(spark: SparkSession, dest: str) -> Table:
-    """The copies that landed without content."""
-    schema = "copy_id bigint, machine_id bigint, file_name string, polled_at timestamp_ntz"
-    return Table(spark, f"{dest}/failed_downloads", schema)
+    def __init__(self, spark: SparkSession, path: str, labels: Sequence[str] = ()):
+        self._key = [*labels, *FILE_KEY]
+        copy = "".join(f"{label} string, " for label in labels) + f"{_COPY}, load_id string"
+        self._manifest = Table(spark, f"{path}_manifest", f"{copy}, n_lines bigint, n_chars bigint")
+        self._lines = Table(
+            spark,
+            path,
+            f"{copy}, line_no bigint, line string, part string",
+            partitions={name: name for name in (*labels, "part")},
+            sort_by=(*FILE_KEY, "line_no"),
+        )
+
+    def manifest(self) -> DataFrame:
+        """The current copies, with the lines and characters that were written for each."""
+        return self._manifest.read().drop("load_id")
+
+    def read(self) -> DataFrame:
+        """The lines of the current copies."""
+        return self._current_lines().where("line_no IS NOT NULL").drop("load_id", "part")
+
+    @scratch_scope()
+    def load(self, copies: DataFrame) -> None:
+        """Store the newest of these copies of each file, unless it or a newer one is stored."""
+        version, load_id = F.struct("polled_at", "copy_id"), F.lit(uuid.uuid4().hex)
+        stored = self._manifest.read().select(*self._key, version.alias("stored"))
+        newer = materialize(
+            copies.where(is_downloaded(copies))
+            .groupBy(self._key)
+            .agg(F.max(version).alias("newest"))
+            .join(stored, self._key, "left")
+            .where("stored IS NULL OR newest > stored")
+            .select(*self._key, "newest.copy_id", load_id.alias("part"))
+        )
+        if newer.isEmpty():
+            return
+        chosen = join_lookup(copies, newer.select("copy_id"), ["copy_id"], "left_semi")
+        # An empty copy is written as one row without a line, so that it is counted like any other.
+        lines = copy_lines(chosen, keep_empty=True)
+        self._lines.append(lines.withColumns({"load_id": load_id, "part": load_id}))
+
+        written = self._lines.read_near(newer).where(F.col("part") == load_id)
+        counted = written.groupBy(*self._key, "copy_id", "polled_at", "load_id").agg(
+            F.expr("count(line) AS n_lines"), F.expr("coalesce(sum(length(line)), 0) AS n_chars")
+        )
+        self._manifest.merge(counted, self._key)
 
+    @scratch_scope()
+    def compact(self) -> None:
+        """Rewrite the table without the lines of replaced copies and of unfinished loads."""
+        self._lines.rewrite(self._current_lines().withColumn("part", F.lit("compacted")))
 
-def snapshot_table(spark: SparkSession, dest: str) -> Table:
+    def _current_lines(self) -> DataFrame:
+        current = self._manifest.read().select("copy_id", "load_id")
+        lines = join_lookup(self._lines.read(), current, current.columns, "left_semi")
+        return lines.select(self._lines.columns)
+
+
+def line_table(spark: SparkSession, dest: str) -> CollectedLines:
+    """The lines of each file's newest copy."""
+    return CollectedLines(spark, f"{dest}/lines")
+
+
+def snapshot_table(spark: SparkSession, dest: str) -> CollectedLines:
     """The lines of each file's last copy of each day, in one folder per day."""
-    schema, partitions = f"{_LINES}, snapshot string", {"snapshot": "snapshot"}
-    return Table(spark, f"{dest}/snapshots", schema, partitions, sort_by=(*FILE_KEY, "line_no"))
+    return CollectedLines(spark, f"{dest}/snapshots", ["snapshot"])
+
+
+def failed_download_table(spark: SparkSession, dest: str) -> Table:
+    """The copies that landed without content."""
+    return Table(spark, f"{dest}/failed_downloads", _COPY)
 
 
 def ingest_logs(copies: DataFrame, types: Sequence[str], dest: str) -> DataFrame:
@@ -61,15 +119,12 @@ def ingest_logs(copies: DataFrame, types: Sequence[str], dest: str) -> DataFrame
     """
     spark = copies.sparkSession
     wanted = filter_log_types(filter_log_files(copies), types)
-    failed_download_table(spark, dest).append_missing(wanted.where("content IS NULL"), ["copy_id"])
+    failed = wanted.where(~is_downloaded(wanted))
+    failed_download_table(spark, dest).append_missing(failed, ["copy_id"])
 
     lines = line_table(spark, dest)
-    _load_newest(lines, wanted, FILE_KEY)
-    return (
-        lines.read()
-        .groupBy(*FILE_KEY, "copy_id", "polled_at")
-        .agg(F.expr("count(line) AS n_lines"), F.expr("coalesce(sum(length(line)), 0) AS n_chars"))
-    )
+    lines.load(wanted)
+    return lines.manifest()
 
 
 def snapshot_logs(
@@ -84,23 +139,7 @@ def snapshot_logs(
     if machines is not None:
         wanted = filter_desired_types(wanted, machines)
     day = F.to_date("polled_at") if as_of is None else F.lit(as_of)
-    key = ("snapshot", *FILE_KEY)
 
     snapshots = snapshot_table(copies.sparkSession, dest)
-    _load_newest(snapshots, wanted.withColumn("snapshot", F.date_format(day, SNAPSHOT_LABEL)), key)
-    return snapshots.read().groupBy(*key, "copy_id").agg(F.expr("count(line) AS n_lines"))
-
-
-@scratch_scope()
-def _load_newest(table: Table, copies: DataFrame, key: Sequence[str]) -> None:
-    """Store the lines of the newest copy per key, unless a newer one is stored already."""
-    newest = newest_copies(copies, key)
-    if table.exists():
-        stored = table.read().where("line_no IS NULL OR line_no = 1")
-        versions = stored.select(*key, F.struct("polled_at", "copy_id").alias("_stored"))
-        newest = (
-            newest.join(versions, list(key), "left")
-            .where("_stored IS NULL OR struct(polled_at, copy_id) >= _stored")
-            .drop("_stored")
-        )
-    table.merge(explode_lines(newest, keep_empty=True), key)
+    snapshots.load(wanted.withColumn("snapshot", F.date_format(day, SNAPSHOT_LABEL)))
+    return snapshots.manifest().drop("polled_at", "n_chars")

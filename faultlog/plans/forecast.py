@@ -53,7 +53,7 @@ def extended_history_table(spark: SparkSession, dest: str) -> Table:
     """Outages from CSV histories and from logs (``is_new``); ``seq`` is the place in the file."""
     schema = (
         "machine_id bigint, cause string, event_ts timestamp_ntz, downtime_min double, "
-        "is_new boolean, file_name string, file_id bigint, seq bigint"
+        "is_new boolean, file_name string, file_id bigint, seq bigint, line_id bigint"
     )
     order = ("cause", "machine_id", "event_ts")
     return Table(spark, f"{dest}/extended_history", schema, BY_CAUSE_BUCKET, sort_by=order)
@@ -145,12 +145,13 @@ def extend_history_and_forecast(
 ) -> DataFrame:
     """Continue each machine's CSV histories with the outages in its logs, and forecast on both."""
     old = drop_incomplete_events(load_history_files(files, dest)).withColumns(
-        {"is_new": F.lit(False), "seq": F.col("row_no")}
+        {"is_new": F.lit(False), "seq": F.col("row_no"), "line_id": F.col("row_no")}
     )
     new = measure_outages(lines, dest, log_format).withColumn("is_new", F.lit(True))
     order = ("is_new", "event_ts", "file_id", "seq", "file_name")
     table = extended_history_table(files.sparkSession, dest)
-    table.append_missing(old.unionByName(new, allowMissingColumns=True), [*_PER_MACHINE, *order])
+    key = [*_PER_MACHINE, "is_new", "event_ts", "file_id", "file_name", "line_id"]
+    table.append_missing(old.unionByName(new, allowMissingColumns=True), key)
 
     features = forecast.rolling_mean_downtime(table.read(), window, _PER_MACHINE, order)
     counts = F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")

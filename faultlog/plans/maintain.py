@@ -19,14 +19,14 @@ from faultlog.operators.history import (
 )
 from faultlog.operators.history_files import DATE_FIELD, DOWNTIME_FIELD, parse_history_files
 from faultlog.operators.ordered import annotate_in_order, position
-from faultlog.runtime.jvm import SharedPath
+from faultlog.runtime.jvm import OwnFolder, SharedPath
 from faultlog.runtime.scratch import materialize, scratch_scope
 from faultlog.sources.folders import scan_history_files, scan_log_lines
 from faultlog.sources.named_files import land_files, write_files_in_parts
 from faultlog.sources.store import Table
+from faultlog.sources.stored_names import UNPUBLISHED_FOLDER
 
 _EXPORT_SUFFIX = f".{EVENT_PIECE}.csv"
-_EXPORT_PREFIX = "export-"
 _ROWS_PER_PART = 10_000
 
 
@@ -58,14 +58,10 @@ def land_history_files(files: DataFrame, dest: str) -> DataFrame:
     ).withColumn("subfolder", F.expr("if(number = 1, '', string(number))"))
     land_files(placed, dest, F.nullif("subfolder", F.lit("")))
 
-    # Spark does not list empty files, and unreadable ones were not written; the join keeps both.
-    expected = placed.selectExpr("file_id", *FILE_KEY, "subfolder", "content = '' AS is_empty")
+    # Unreadable files were not written; the join keeps them.
+    place = [*FILE_KEY, "subfolder"]
     landed = scan_history_files(files.sparkSession, dest).drop("file_id")
-    return materialize(
-        expected.join(landed, [*FILE_KEY, "subfolder"], "left").selectExpr(
-            "file_id", *FILE_KEY, "if(is_empty, '', content) AS content"
-        )
-    )
+    return materialize(placed.select("file_id", *place).join(landed, place, "left").drop("subfolder"))
 
 
 def combine_histories(files: DataFrame, history: DataFrame, dest: str) -> DataFrame:
@@ -100,9 +96,9 @@ def compact_history(spark: SparkSession, dest: str) -> DataFrame:
 def export_event_history(history: DataFrame, dest: str) -> str:
     """Write one chronological ``<cause>.event.csv`` per cause, and return their folder.
 
-    Each export goes to a new numbered folder under ``dest`` and replaces the one before, as a
-    whole, at the moment it is complete; ``current_export`` finds it. Rows are sorted and
-    formatted in parallel, in parts of bounded size, however large a cause is.
+    The export is written aside and then takes the place of ``<dest>/export`` as a whole. The one
+    before is kept where no folder reader looks. Rows are sorted and formatted in parallel, in parts
+    of bounded size, however large a cause is.
     """
     spark = history.sparkSession
     row = F.concat(format_time("event_ts"), F.lit(","), plain_decimal("downtime_min"), F.lit("\n"))
@@ -115,25 +111,24 @@ def export_event_history(history: DataFrame, dest: str) -> str:
         .agg(F.concat_ws("", header, rows_in_order).alias("text"))
         .withColumn("file_name", F.concat("cause", F.lit(_EXPORT_SUFFIX)))
     )
-    folder = _export_folder(dest, max(_export_numbers(spark, dest), default=0) + 1)
-    write_files_in_parts(parts, folder)
-    SharedPath(spark, f"{folder}/_SUCCESS").write_note("")
-    return folder
+    aside = OwnFolder(spark, f"{dest}/{UNPUBLISHED_FOLDER}", "export").path
+    write_files_in_parts(parts, f"{aside}/new")
+    published = SharedPath(spark, export_folder(dest))
+    if published.exists():
+        published.move_to(SharedPath(spark, f"{aside}/replaced"))
+    SharedPath(spark, f"{aside}/new").move_to(published)
+    return export_folder(dest)
 
 
-def current_export(spark: SparkSession, dest: str) -> str:
-    """The folder of the newest complete export under ``dest``."""
-    for number in sorted(_export_numbers(spark, dest), reverse=True):
-        folder = _export_folder(dest, number)
-        if SharedPath(spark, f"{folder}/_SUCCESS").exists():
-            return folder
-    raise FileNotFoundError(f"There is no complete export under {dest}.")
+def export_folder(dest: str) -> str:
+    """Where the current export lies."""
+    return f"{dest}/export"
 
 
 def describe_export(spark: SparkSession, dest: str) -> DataFrame:
     """Read the current export back and summarise each cause's file."""
     rows = (
-        scan_log_lines(spark, current_export(spark, dest))
+        scan_log_lines(spark, export_folder(dest))
         .where("line_no > 1")
         .selectExpr(
             f"left(file_name, length(file_name) - {len(_EXPORT_SUFFIX)}) AS cause",
@@ -149,13 +144,3 @@ def describe_export(spark: SparkSession, dest: str) -> DataFrame:
         F.expr("max_by(downtime_min, line_no) AS last_downtime_min"),
         F.expr("sum(downtime_min) AS total_min"),
     )
-
-
-def _export_numbers(spark: SparkSession, dest: str) -> list[int]:
-    names = (name for name in SharedPath(spark, dest).children() if name.startswith(_EXPORT_PREFIX))
-    numbers = (name.removeprefix(_EXPORT_PREFIX) for name in names)
-    return [int(number) for number in numbers if number.isdigit()]
-
-
-def _export_folder(dest: str, number: int) -> str:
-    return f"{dest}/{_EXPORT_PREFIX}{number:06d}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
 from faultlog.operators.events import LINE_KEY, keyword_lines, usable_errors
+from faultlog.operators.files import FILE_KEY, number_equal_lines
 from faultlog.operators.history import OUTAGE_KEY, number_occurrences
 from faultlog.operators.matching import (
     BY_MACHINE,
@@ -30,7 +31,7 @@ _OUTAGE = (
 def measured_history_table(spark: SparkSession, dest: str) -> Table:
     """Closed outages measured from logs, by cause. A run rewrites only the months it measured."""
     partitions = BY_CAUSE_BUCKET | by_event_period("month")
-    schema = f"{_OUTAGE}, file_name string"
+    schema = f"{_OUTAGE}, file_name string, line_id bigint"
     return Table(spark, f"{dest}/history", schema, partitions, sort_by=("cause", "event_ts"))
 
 
@@ -68,15 +69,16 @@ def measure_outages(
     """The closed outages in ``lines``. Keyword lines that cannot be parsed are set aside.
 
     The logs are read once. Only the few lines with a keyword go further, and of those only the
-    rejected ones keep their text.
+    rejected ones keep their text. ``lines`` is laid out like ``log_lines``, or comes from
+    ``copy_lines``; either way, ``line_id`` names an error's line from one run to the next.
     """
-    found = keyword_lines(lines.select(*LINE_KEY, "line"), log_format)
+    found = _identified_keyword_lines(lines, log_format)
     found = materialize(found.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
 
     rejected = rejected_line_table(lines.sparkSession, dest)
     rejected.replace(found.where("problem IS NOT NULL").select(*rejected.columns).distinct())
 
-    errors = found.where("is_error").select(*LINE_KEY, "cause", "event_ts")
+    errors = found.where("is_error").select(*LINE_KEY, "line_id", "cause", "event_ts")
     resumes = found.where("is_resume").select(*by, F.col("event_ts").alias("resume_ts"))
     closed = match_next_resume(errors, resumes, by).where("resume_ts IS NOT NULL")
     return compute_downtime_minutes(closed)
@@ -95,7 +97,8 @@ def logs_to_downtime(
     and keeps outages whose lines are gone.
     """
     history = measured_history_table(lines.sparkSession, dest)
-    history.merge(measure_outages(lines, dest, log_format, by), [*LINE_KEY, "cause", "event_ts"])
+    key = [*FILE_KEY, "line_id", "cause", "event_ts"]
+    history.merge(measure_outages(lines, dest, log_format, by), key)
     return history.read()
 
 
@@ -140,3 +143,19 @@ def repair_late_outages(
 
     change = F.when(F.col("run") == run, F.col("change")).otherwise("unchanged")
     return table.read().withColumn("change", change).drop("run")
+
+
+def _identified_keyword_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
+    """A collector's ``seq`` stays with a line, but its number in a file shifts when that is trimmed.
+
+    So a line of a file is known by its text and its occurrence, and counts once over all copies.
+    """
+    if "seq" in lines.columns:
+        return keyword_lines(lines.selectExpr(*LINE_KEY, "line", "seq AS line_id"), log_format)
+    with_keyword = lines.where(log_format.reports_error() | log_format.reports_resume())
+    identified = (
+        number_equal_lines(with_keyword)
+        .groupBy(*FILE_KEY, "line", F.xxhash64("line", "occurrence").alias("line_id"))
+        .agg(F.max("line_no").alias("seq"))
+    )
+    return keyword_lines(identified, log_format)

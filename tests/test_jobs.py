@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from faultlog.plans import collect, forecast, maintain, measure
 from faultlog.sources.layouts import history_of_cause
-from tests.support import assert_same_rows, at, csv_text, frame, rows_of
+from tests.support import assert_same_rows, at, csv_text, files_under, frame, rows_of
 
 
 def log_lines(spark, *lines: tuple[int, str, str]):
@@ -33,6 +31,23 @@ def test_a_load_replaces_only_older_copies_of_the_same_machines_file(spark, tmp_
     assert rows_of(collect.failed_download_table(spark, dest).read(), "copy_id") == [(5,)]
 
 
+def test_a_load_writes_only_the_files_that_changed_and_compacting_drops_the_old(spark, tmp_path):
+    fleet = [(machine, machine, "a.log", at(0), "x\ny") for machine in range(100)]
+    poll = [(100 + machine, machine, "a.log", at(1), "z") for machine in range(3)] + fleet[3:]
+    stored = []
+    for copies in (fleet, poll, poll):
+        collect.ingest_logs(frame(spark, "log_copies", copies), [], str(tmp_path))
+        stored.append(files_under(tmp_path / "lines"))
+    assert stored[0] < stored[1] == stored[2]
+    assert spark.read.parquet(*stored[1] - stored[0]).count() == 3
+
+    table = collect.line_table(spark, str(tmp_path))
+    current = rows_of(table.read())
+    table.compact()
+    assert_same_rows(table.read(), current)
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == len(current) == 197
+
+
 def test_a_later_poll_replaces_only_that_days_snapshot_of_the_file(spark, tmp_path):
     first = [
         (1, 1, "a.log", at(0), "x"),
@@ -156,8 +171,7 @@ def test_an_export_is_in_order_across_parts_and_replaces_the_last(spark, tmp_pat
     )
     rows = [(-step, 1, "007", at(step), step / 4) for step in range(25_000)]
     maintain.export_event_history(frame(spark, "downtime_history", rows[::-1]), str(tmp_path))
-    (tmp_path / "export-000003").mkdir()
 
-    current = Path(maintain.current_export(spark, str(tmp_path)))
+    current = tmp_path / "export"
     assert [file.name for file in current.glob("*.csv")] == ["007.event.csv"]
     assert csv_text(current).splitlines() == ["Date,downtime", *(f"{r[3]},{r[4]}" for r in rows)]
