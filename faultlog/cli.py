@@ -7,22 +7,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, timedelta
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlog.functions.file_names import is_log_file, is_treatment_file
 from faultlog.functions.log_format import LogFormat
 from faultlog.operators.files import filter_log_types
 from faultlog.operators.forecast import TRAIN_RATIO, WINDOW, history_to_forecasts
 from faultlog.operators.matching import BY_MACHINE, machine_outages
-from faultlog.plans import collect, forecast, maintain, measure
+from faultlog.plans import backfill, collect, forecast, maintain, measure
 from faultlog.queries.catalog import QUERIES
 from faultlog.runtime.session import build_session
 from faultlog.sources import folders
 from faultlog.sources.layouts import PERIOD_STARTS
-from faultlog.sources.tables import read_parquet
-from faultlog.streaming.feeds import LATENESS, stream_table
+from faultlog.sources.tables import SCHEMAS, read_parquet
+from faultlog.streaming.feeds import IDLE_ALLOWANCE, LATENESS, ClockedJob, stream_table
 from faultlog.streaming.forecasts import ForecastStream
 from faultlog.streaming.job import EVERY_MINUTE, StreamJob
+from faultlog.streaming.landing import LandingFolder
+from faultlog.streaming.log_archive import LogArchiveStream
 from faultlog.streaming.log_events import LogEventStream
 from faultlog.streaming.monitor import Monitor
 from faultlog.streaming.outages import DowntimeStream, LongOutageAlertStream
@@ -38,7 +40,7 @@ _ARGUMENTS: dict[str, dict] = {
     "history": {"help": "a table like downtime_history"},
     "errors": {"help": "a table like error_events"},
     "resumes": {"help": "a table like resume_events"},
-    "folder": {"help": "the folder to list"},
+    "folder": {"help": "a folder of files"},
     "dest": {"help": "the folder under which the job keeps its tables"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder that holds the input tables"},
@@ -65,13 +67,23 @@ _ARGUMENTS: dict[str, dict] = {
         "default": "day",
         "help": "the span of history per folder, which a refresh rereads (default: %(default)s)",
     },
-    "--every": {"default": EVERY_MINUTE, "help": "the refresh interval (default: %(default)s)"},
+    "--compact": {"action": "store_true", "help": "then drop the lines of replaced copies"},
+    "--every": {
+        "type": Timedelta,
+        "default": EVERY_MINUTE,
+        "help": "the refresh interval (default: %(default)s)",
+    },
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--lateness": {
         "type": lambda minutes: timedelta(minutes=float(minutes)),
         "default": LATENESS,
         "help": "minutes by which an event may arrive after its time",
     },
+    "--idle": {
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+        "default": IDLE_ALLOWANCE,
+        "help": "minutes after which a feed that shows nothing is taken to have had nothing",
+    },
 }
 _LOG_FORMAT = {
     f"--{field.name.replace('_', '-')}": {"default": field.default, "help": "default: %(default)s"}
@@ -80,6 +92,7 @@ _LOG_FORMAT = {
 _MODEL = ("--window", "--ratio")
 _LIVE_MODEL = ("--window", "--period")
 _TRIGGER = ("--every", "--once")
+_CLOCK = ("--lateness", "--idle", *_TRIGGER)
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -118,18 +131,30 @@ def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return folders.scan_file_catalog(spark, args.folder)
 
 
-@_command("ingest", "copies", "dest", "--tables", "--types")
+@_command("ingest", "copies", "dest", "--tables", "--types", "--compact")
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed logs into the line table."""
-    return collect.ingest_logs(_copies(spark, args), args.types, args.dest)
+    manifest = collect.ingest_logs(_copies(spark, args), args.types, args.dest)
+    if args.compact:
+        collect.line_table(spark, args.dest).compact()
+    return manifest
 
 
-@_command("snapshot", "copies", "dest", "--tables", "--types", "--machines", "--as-of")
+@_command("snapshot", "copies", "dest", "--tables", "--types", "--machines", "--as-of", "--compact")
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one dated copy of the logs per day."""
     machines = read_parquet(spark, args.machines, "machines") if args.machines else None
     copies = filter_log_types(_copies(spark, args), args.types)
-    return collect.snapshot_logs(copies, args.dest, machines, args.as_of)
+    manifest = collect.snapshot_logs(copies, args.dest, machines, args.as_of)
+    if args.compact:
+        collect.snapshot_table(spark, args.dest).compact()
+    return manifest
+
+
+@_command("backfill", "folder", "dest", *_LOG_FORMAT)
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure outages from current logs and their compressed older copies."""
+    return backfill.backfill_compressed_logs(spark, args.folder, args.dest, _log_format(args))
 
 
 @_command("measure", "logs", "dest", "--tables", "--one-timeline", *_LOG_FORMAT)
@@ -205,28 +230,34 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect, measure and forecast as polls land."""
     job = Monitor(spark, args.dest, args.types, _log_format(args), args.window, args.period)
-    return _follow(job, args, _copies(spark, args, streaming=True))
+    return _follow_copies(job, args)
 
 
 @_command("stream-events", "copies", "dest", "--tables", *_LOG_FORMAT, *_TRIGGER)
 def _stream_events(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn landing logs into error and resume events, once each."""
     job = LogEventStream(spark, args.dest, _log_format(args))
-    return _follow(job, args, _copies(spark, args, streaming=True))
+    return _follow_copies(job, args)
+
 
+@_command("stream-archive", "copies", "dest", "--tables", *_LOG_FORMAT, *_TRIGGER)
+def _stream_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Archive each line of logs that polls overwrite, once."""
+    return _follow_copies(LogArchiveStream(spark, args.dest, _log_format(args)), args)
 
-@_command("stream-downtime", "errors", "resumes", "dest", "--lateness", "--one-timeline", *_TRIGGER)
+
+@_command("stream-downtime", "errors", "resumes", "dest", "--one-timeline", *_CLOCK)
 def _stream_downtime(spark: SparkSession, args: Namespace) -> DataFrame:
     """Emit each outage once its resume is final."""
     job = DowntimeStream(spark, args.dest, args.lateness, args.by)
-    return _follow(job, args, *_feeds(spark, args, stream_table))
+    return _follow_feeds(job, args, error_events=args.errors, resume_events=args.resumes)
 
 
-@_command("stream-alerts", "errors", "resumes", "dest", "--lateness", *_TRIGGER)
+@_command("stream-alerts", "errors", "resumes", "dest", *_CLOCK)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Alert on machines that stay down for over an hour."""
     job = LongOutageAlertStream(spark, args.dest, args.lateness)
-    return _follow(job, args, *_feeds(spark, args, stream_table))
+    return _follow_feeds(job, args, error_events=args.errors, resume_events=args.resumes)
 
 
 @_command("stream-status", "errors", "resumes", "dest", *_TRIGGER)
@@ -235,18 +266,18 @@ def _stream_status(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(MachineStatusStream(spark, args.dest), args, *_feeds(spark, args, stream_table))
 
 
-@_command("stream-counts", "errors", "dest", "--lateness", *_TRIGGER)
+@_command("stream-counts", "errors", "dest", *_CLOCK)
 def _stream_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count faults and machines per cause over a sliding hour."""
     job = FaultCountStream(spark, args.dest, args.lateness)
-    return _follow(job, args, stream_table(spark, args.errors, "error_events"))
+    return _follow_feeds(job, args, error_events=args.errors)
 
 
-@_command("stream-floods", "errors", "dest", "--lateness", *_TRIGGER)
+@_command("stream-floods", "errors", "dest", *_CLOCK)
 def _stream_floods(spark: SparkSession, args: Namespace) -> DataFrame:
     """Detect bursts of errors on one machine."""
     job = AlarmFloodStream(spark, args.dest, args.lateness)
-    return _follow(job, args, stream_table(spark, args.errors, "error_events"))
+    return _follow_feeds(job, args, error_events=args.errors)
 
 
 @_command("stream-forecast", "history", "dest", *_LIVE_MODEL, *_TRIGGER)
@@ -273,14 +304,14 @@ def _log_format(args: Namespace) -> LogFormat:
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.tables:
         return read_parquet(spark, args.logs, "log_lines")
-    relevant = is_log_file() | is_treatment_file(marker=args.resume_marker)
-    return folders.scan_log_lines(spark, args.logs, relevant).withColumnRenamed("line_no", "seq")
+    copies = folders.scan_log_copies(spark, args.logs, _log_format(args).may_report())
+    return folders.copy_lines(copies)
 
 
-def _copies(spark: SparkSession, args: Namespace, streaming: bool = False) -> DataFrame:
+def _copies(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.tables:
-        return (stream_table if streaming else read_parquet)(spark, args.copies, "log_copies")
-    return folders.scan_log_copies(spark, args.copies, streaming)
+        return read_parquet(spark, args.copies, "log_copies")
+    return folders.scan_log_copies(spark, args.copies)
 
 
 def _history_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -295,6 +326,36 @@ def _feeds(
     return read(spark, args.errors, "error_events"), read(spark, args.resumes, "resume_events")
 
 
-def _follow(job: StreamJob, args: Namespace, *sources: DataFrame) -> DataFrame:
-    job.start(*sources, every=None if args.once else args.every).awaitTermination()
+def _follow_copies(job: StreamJob, args: Namespace) -> DataFrame:
+    if args.tables:
+        return _follow(job, args, stream_table(job.spark, args.copies, "log_copies"))
+    landing = LandingFolder(job.spark, args.copies, args.dest)
+    return _follow(job, args, landing.stream(), prepare=landing.poll)
+
+
+def _follow_feeds(job: ClockedJob, args: Namespace, **paths: str) -> DataFrame:
+    def keep_time() -> None:
+        feeds = [
+            job.spark.read.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
+            for table, path in paths.items()
+        ]
+        job.keep_time(feeds, args.idle)
+
+    streams = (stream_table(job.spark, path, table) for table, path in paths.items())
+    return _follow(job, args, *streams, prepare=keep_time)
+
+
+def _follow(
+    job: StreamJob, args: Namespace, *sources: DataFrame, prepare: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Run the stream, and ``prepare`` input for it at the start and then once per interval."""
+    seconds = args.every.total_seconds()
+    prepare()
+    query = job.start(*sources, every=None if args.once else f"{seconds} seconds")
+    try:
+        while not query.awaitTermination(seconds):
+            if not args.once:
+                prepare()
+    finally:
+        query.stop()
     return job.result()

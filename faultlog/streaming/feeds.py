@@ -8,27 +8,35 @@ not by event times, because one machine whose clock runs ahead must not make the
 
 from __future__ import annotations
 
+import json
+import time
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.times import wall_clock
 from faultlog.runtime.jvm import SharedPath
-from faultlog.runtime.sizing import STREAM_BATCH_BYTES, size_setting
 from faultlog.sources.tables import SCHEMAS
 from faultlog.streaming.job import StreamJob
 
 LATENESS = timedelta(minutes=60)
 
-_END_OF_TIME = datetime(9999, 1, 1)
+# How long after its arrival a row may take to show up in its feed.
+IDLE_ALLOWANCE = timedelta(minutes=5)
+
+END_OF_TIME = datetime(9999, 1, 1)
 
 
 def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Stream the Parquet files that land in a folder and have the layout of the named table."""
-    batch_bytes = size_setting(spark, STREAM_BATCH_BYTES)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path, recursiveFileLookup=True)
+    """Stream the Parquet files that land in a folder and have the layout of the named table.
+
+    A batch takes all files that have landed. Their order says nothing about the order of their
+    rows, so part of a backlog could move the clock past timely rows in the rest.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
 
 
 def merge_feeds(errors: DataFrame, resumes: DataFrame) -> DataFrame:
@@ -52,13 +60,30 @@ class ClockedJob(StreamJob):
     def advance_clock(self, to: datetime) -> None:
         """Promise that all arrivals before ``to`` have been delivered, for when a feed is quiet.
 
-        The promise holds from the next batch on, so let the job work off any backlog first.
+        The next batch still takes in what has been delivered by then.
         """
         tick = self.spark.range(1, numPartitions=1).select(wall_clock(to).alias("received_at"))
         tick.write.parquet(self._clock_path, mode="append")
 
+    def keep_time(self, feeds: Sequence[DataFrame], idle: timedelta = IDLE_ALLOWANCE) -> None:
+        """Advance the clock to the present less ``idle``, so that a quiet feed holds nothing back.
+
+        The present is the latest arrival in any of the ``feeds``, read as tables, plus the time
+        since it was first seen. So it needs no time zone, and suits old data as well.
+        """
+        note = SharedPath(self.spark, f"{self.dest}/last_arrival.json")
+        text, seen_at = json.loads(note.read_note() or '["0001-01-01", null]')
+        latest = datetime.fromisoformat(text)
+        arrivals = reduce(lambda a, b: a.union(b), (feed.select("received_at") for feed in feeds))
+        newer = arrivals.where(F.col("received_at") > wall_clock(latest))
+        if newest := newer.agg(F.max("received_at")).first()[0]:
+            latest, seen_at = newest, time.time()
+            note.write_note(json.dumps([latest.isoformat(), seen_at]))
+        if seen_at:
+            self.advance_clock(latest + timedelta(seconds=time.time() - seen_at) - idle)
+
     def close_feed(self) -> None:
-        self.advance_clock(_END_OF_TIME)
+        self.advance_clock(END_OF_TIME)
 
     def _ticks(self) -> DataFrame:
         SharedPath(self.spark, self._clock_path).make_folder()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,55 +15,68 @@ from faultlog.operators.forecast_summaries import (
     summarise_periods,
 )
 from faultlog.operators.history import drop_incomplete_events
+from faultlog.operators.lookup import join_lookup
 from faultlog.operators.report import mark_reported
 from faultlog.plans.forecast import publish_latest
-from faultlog.sources.layouts import by_event_period, forecast_table
+from faultlog.runtime.scratch import materialize
+from faultlog.sources.layouts import BY_CAUSE_BUCKET, by_event_period, forecast_table
 from faultlog.sources.store import Table
 from faultlog.sources.tables import SCHEMAS
-from faultlog.streaming.job import BatchwiseJob
+from faultlog.streaming.job import BatchwiseJob, latest_versions
 
 
 class LiveForecasts:
     """The forecasts and report of a growing history that is partitioned by one period.
 
-    A refresh rereads only the periods that changed; all others are known by their summaries.
+    A refresh summarises only the causes and periods that changed; all others are known by their
+    stored summaries. It appends new versions of those summaries and of their causes' forecasts,
+    and rewrites nothing else.
     """
 
     def __init__(
         self, history: Table, dest: str, window: int = WINDOW, order: Sequence[str] = IN_TIME
     ):
         self.history, self.dest, self.window, self.order = history, dest, window, order
-        self.forecasts = forecast_table(history.spark, dest)
-        self._summaries = Table(
-            history.spark, f"{dest}/period_summaries", SUMMARY_SCHEMA, {"period": "period"}
-        )
+        plain = forecast_table(history.spark, dest)
+        self._forecasts = replace(plain, schema=f"{plain.schema}, batch_id bigint")
+        schema, path = f"{SUMMARY_SCHEMA}, batch_id bigint", f"{dest}/period_summaries"
+        self._summaries = Table(history.spark, path, schema, BY_CAUSE_BUCKET, sort_by=["cause"])
 
     def read(self) -> DataFrame:
         """Every cause's forecast, with ``is_reported`` for the one in the report."""
-        return mark_reported(self.forecasts.read())
+        return mark_reported(self._current())
 
-    def refresh(self, changed: DataFrame) -> None:
+    def refresh(self, changed: DataFrame, batch_id: int) -> None:
         """Take in that these rows of the history are new or altered. Safe to repeat."""
-        (period,) = self.history.partitions.values()
-        touched = self.history.read_near(changed).withColumn("period", F.expr(period))
-        self._summaries.replace_partitions(summarise_periods(touched, self.window, self.order))
+        (period,) = (F.expr(sql).alias("period") for sql in self.history.partitions.values())
+        version = F.lit(batch_id).cast("bigint").alias("batch_id")
+        series = changed.select("cause", period).distinct()
+        nearby = self.history.read_near(changed).select("*", period)
+        touched = join_lookup(nearby, series, series.columns, "left_semi")
+        fresh = materialize(summarise_periods(touched, self.window, self.order).select("*", version))
+        self._summaries.append_and_fold(fresh, _latest_summaries)
 
-        summaries = self._summaries.read().join(changed.select("cause").distinct(), "cause")
-        self.forecasts.merge(forecast_from_summaries(summaries, self.window), ["cause"])
-        publish_latest(self.forecasts.read(), self.dest)
+        causes = fresh.select("cause").distinct()
+        summaries = join_lookup(self._summaries.read_near(fresh), causes, ["cause"], "left_semi")
+        forecasts = forecast_from_summaries(_latest_summaries(summaries), self.window)
+        self._forecasts.append_and_fold(forecasts.select("*", version), _latest_forecasts)
+        publish_latest(self._current(), self.dest)
+
+    def _current(self) -> DataFrame:
+        return _latest_forecasts(self._forecasts.read()).drop("batch_id")
 
 
 class ForecastStream(BatchwiseJob):
     """Appends outages, however old, to the history and refreshes their causes. Source: outages.
 
-    A batch rereads each ``period`` that it touches, so ``day`` suits a live feed and ``month``
-    a backfill. Neither it nor the ``window`` can change once the history exists.
+    A batch rereads its causes in each ``period`` that it touches, so ``day`` suits a live feed and
+    ``month`` a backfill. Neither it nor the ``window`` can change once the history exists.
     """
 
     def __init__(self, spark: SparkSession, dest: str, window: int = WINDOW, period: str = "day"):
         super().__init__(spark, dest)
         schema = SCHEMAS["downtime_history"]
-        self.history = Table(spark, f"{dest}/history", schema, by_event_period(period))
+        self.history = Table(spark, f"{dest}/history", schema, by_event_period(period), ["cause"])
         self._live = LiveForecasts(self.history, dest, window)
 
     def result(self) -> DataFrame:
@@ -71,4 +85,12 @@ class ForecastStream(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         outages = drop_incomplete_events(batch)
         self.history.append_batch(outages, ["seq"])
-        self._live.refresh(outages)
+        self._live.refresh(outages, batch_id)
+
+
+def _latest_summaries(summaries: DataFrame) -> DataFrame:
+    return latest_versions(summaries, "cause", "period")
+
+
+def _latest_forecasts(forecasts: DataFrame) -> DataFrame:
+    return latest_versions(forecasts, "cause")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faultlog.runtime.jvm import SharedPath
@@ -71,6 +73,35 @@ class BatchwiseJob(StreamJob):
         return self._combine(*sources).writeStream.foreachBatch(process_and_tidy)
 
 
+def latest_versions(rows: DataFrame, *key: str) -> DataFrame:
+    """For each key, the row with the highest ``batch_id``."""
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct("*"), "batch_id").alias("_row"))
+    return latest.select("_row.*")
+
+
+class Decision:
+    """The rows that a micro-batch is about to write into several tables.
+
+    They are stored first. A repeated batch then writes the same rows again, and does not work
+    them out anew from tables that it has already changed in part.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._rows = Table(spark, f"{path}/rows", schema)
+        self._made_by = SharedPath(spark, f"{path}/batch")
+
+    def made_once(self, batch_id: int, decide: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of this batch; ``decide`` is called unless an earlier attempt stored them."""
+        if self._made_by.read_note() != str(batch_id):
+            self._rows.replace(decide())
+            self._made_by.write_note(str(batch_id))
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self._rows.read()
+
+
 class CarryOver:
     """Rows and times that one micro-batch hands to the next.
 

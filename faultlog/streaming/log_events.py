@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
-from faultlog.operators.events import events_in_copies
+from faultlog.operators.events import distinct_events
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.store import Table
 from faultlog.streaming.job import BatchwiseJob
+from faultlog.streaming.landing import arrived_lines
 
 
 class LogEventStream(BatchwiseJob):
@@ -37,8 +38,9 @@ class LogEventStream(BatchwiseJob):
 
     def store_events(self, copies: DataFrame, batch_id: int) -> DataFrame:
         """Append the new events under this ``batch_id``, and return all that the copies hold."""
+        lines = arrived_lines(copies.where(self.log_format.may_report()))
         found = materialize(
-            events_in_copies(copies, self.log_format).selectExpr(
+            distinct_events(lines, self.log_format).selectExpr(
                 "*", f"{batch_id}L AS batch_id", "date(event_ts) AS event_date"
             )
         )

@@ -5,21 +5,21 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.functions.log_format import STANDARD_FORMAT, LogFormat
-from faultlog.functions.times import wall_clock
 from faultlog.operators.files import filter_log_files, filter_log_types
 from faultlog.operators.forecast import WINDOW
-from faultlog.operators.matching import revise_outages
+from faultlog.operators.lookup import join_lookup
+from faultlog.operators.matching import BY_MACHINE, revise_outages
 from faultlog.runtime.scratch import materialize
-from faultlog.sources.layouts import by_event_period
+from faultlog.sources.layouts import BY_MACHINE_BUCKET, by_event_period
 from faultlog.sources.store import Table
 from faultlog.streaming.forecasts import LiveForecasts
-from faultlog.streaming.job import BatchwiseJob, CarryOver
+from faultlog.streaming.job import BatchwiseJob, CarryOver, Decision
 from faultlog.streaming.log_events import LogEventStream
 
 # How long a failed stage waits before its one retry.
@@ -31,6 +31,9 @@ _OUTAGE = (
     "event_ts timestamp_ntz, resume_ts timestamp_ntz, downtime_min double, cycle bigint"
 )
 
+# Per machine and day: its first resume, and the last end of the outages that began on that day.
+_DAY = "machine_id bigint, day date, first_resume_ts timestamp_ntz, last_end_ts timestamp_ntz"
+
 logger = logging.getLogger(__name__)
 
 
@@ -39,9 +42,9 @@ class Monitor(BatchwiseJob):
 
     Each micro-batch is one cycle. Its stages hand over through stored tables, so any of them can
     run again, after a failure or a restart, and find the same work. That work follows the days
-    that the cycle touches and the errors still open, not the length of the history. Events are
-    kept for good, so an outage outlives the rotation of its log and is corrected when an earlier
-    resume turns up.
+    that the cycle touches and the errors still open, not the length of the history: other days
+    are known by one row per machine. Events are kept for good, so an outage outlives the rotation
+    of its log and is corrected when an earlier resume turns up.
     """
 
     def __init__(
@@ -60,6 +63,8 @@ class Monitor(BatchwiseJob):
             spark, f"{dest}/outages", _OUTAGE, by_event_period(period), ["resume_ts"]
         )
         self._open_errors = CarryOver(spark, f"{dest}/open_errors", _OUTAGE)
+        self._revised = Decision(spark, f"{dest}/revised_outages", _OUTAGE)
+        self._days = Table(spark, f"{dest}/machine_days", _DAY, BY_MACHINE_BUCKET, BY_MACHINE)
         self._log_events = LogEventStream(spark, dest, log_format)
         self._new_events = Table(spark, f"{dest}/new_events", self._log_events.events.schema)
         self._live = LiveForecasts(self.outages, dest, window, ("event_ts", "machine_id", "seq"))
@@ -82,31 +87,45 @@ class Monitor(BatchwiseJob):
     def measure(self, cycle: int) -> None:
         """Match the new errors, and close or shorten the outages that the new resumes end."""
         new_events = self._new_events.read()
-        earliest = new_events.agg(F.min("event_ts")).first()[0] or datetime.max
-
-        # Nothing that ended before the earliest new event can change, or help to match one.
-        recent = self._log_events.events.read_folders(lambda day: day >= str(earliest.date()))
         open_errors = self._open_errors.rows_for(cycle)
-        closed = self.outages.read().where(F.col("resume_ts") > wall_clock(earliest))
-        errors = new_events.where("kind = 'error'").selectExpr(
-            *_ERROR_KEY, "xxhash64(file_name, line) AS seq", "cause", "event_ts"
-        )
-        revised = revise_outages(
-            open_errors.unionByName(closed),
-            errors.join(closed, _ERROR_KEY, "left_anti"),
-            _resumes(new_events),
-            _resumes(recent),
-        )
-        revised = materialize(revised.selectExpr("*", f"{cycle}L AS cycle").drop("change"))
+        revised = self._revised.made_once(cycle, lambda: self._revise(new_events, open_errors, cycle))
+        closed = revised.where("resume_ts IS NOT NULL")
 
         still_open = open_errors.join(revised, _ERROR_KEY, "left_anti")
         newly_open = revised.where("resume_ts IS NULL")
         self._open_errors.leave_rows(cycle, still_open.unionByName(newly_open))
-        self.outages.merge(revised.where("resume_ts IS NOT NULL"), _ERROR_KEY, cheap_to_reread=True)
+        self.outages.merge(closed, _ERROR_KEY, cheap_to_reread=True)
+
+        resumed = _resumes(new_events).selectExpr("machine_id", "date(resume_ts)", "resume_ts", "NULL")
+        ended = closed.selectExpr("machine_id", "date(event_ts)", "NULL", "resume_ts")
+        days = resumed.union(ended).toDF(*self._days.columns)
+        self._days.append_and_fold(_merge_days(days), _merge_days)
 
     def forecast(self, cycle: int) -> None:
         """Refit the causes whose outages the cycle changed, and overwrite the report."""
-        self._live.refresh(self.outages.read().where(F.col("cycle") == cycle))
+        self._live.refresh(self._revised.read().where("resume_ts IS NOT NULL"), cycle)
+
+    def _revise(self, new_events: DataFrame, open_errors: DataFrame, cycle: int) -> DataFrame:
+        """The outages that the new events add or alter."""
+        machines = new_events.select(*BY_MACHINE).distinct()
+
+        def of_these_machines(table: Table) -> DataFrame:
+            return join_lookup(table.read_near(new_events), machines, BY_MACHINE, "left_semi")
+
+        days, new_resumes = materialize(_merge_days(of_these_machines(self._days))), _resumes(new_events)
+        spans = new_resumes.groupBy("machine_id", F.to_date("resume_ts").alias("resume_day"))
+        spans = spans.agg(F.min("resume_ts").alias("resume_ts"))
+        cut_short = days.join(spans, "machine_id").where("day <= resume_day AND last_end_ts > resume_ts")
+        closed = self.outages.read_near(cut_short.selectExpr("CAST(day AS timestamp_ntz) AS event_ts"))
+
+        # An error ends at a resume of its own day, or at the first resume of a later one.
+        same_days = _resumes(of_these_machines(self._log_events.events))
+        resumes = same_days.union(days.select("machine_id", "first_resume_ts"))
+        errors = new_events.where("kind = 'error'").selectExpr(
+            *_ERROR_KEY, "xxhash64(file_name, line) AS seq", "cause", "event_ts"
+        )
+        revised = revise_outages(open_errors.unionByName(closed), errors, new_resumes, resumes)
+        return revised.selectExpr("*", f"{cycle}L AS cycle")
 
     def _retry_once(self, stage: Callable[..., None], *arguments: object) -> None:
         """A second failure stops the stream before later stages; a restart repeats the cycle."""
@@ -120,3 +139,9 @@ class Monitor(BatchwiseJob):
 
 def _resumes(events: DataFrame) -> DataFrame:
     return events.where("kind = 'resume'").selectExpr("machine_id", "event_ts AS resume_ts")
+
+
+def _merge_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("machine_id", "day").agg(
+        F.expr("min(first_resume_ts) AS first_resume_ts"), F.expr("max(last_end_ts) AS last_end_ts")
+    )

@@ -15,7 +15,7 @@ from faultlog.operators.lookup import join_lookup
 from faultlog.operators.matching import BY_MACHINE, compute_downtime_minutes, match_next_resume
 from faultlog.operators.stoppages import collapse_outages
 from faultlog.sources.store import Table
-from faultlog.streaming.feeds import LATENESS, ClockedJob, merge_feeds
+from faultlog.streaming.feeds import END_OF_TIME, LATENESS, ClockedJob, merge_feeds
 from faultlog.streaming.job import BatchwiseJob, CarryOver
 
 _ERROR = "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz"
@@ -23,11 +23,11 @@ _ERROR = "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz"
 
 @dataclass(frozen=True)
 class _Progress:
-    """Up to when each feed's timely events have all been seen, and the latest among them."""
+    """Up to when each feed's timely events have all been seen, and the fleet has been watched."""
 
     errors_complete: datetime = datetime.min
     resumes_complete: datetime = datetime.min
-    latest_event: datetime = datetime.min
+    watched_until: datetime = datetime.min
 
     @property
     def complete(self) -> datetime:
@@ -85,10 +85,12 @@ class _OutageTracker(ClockedJob, BatchwiseJob):
 
         # A clock tick has neither cause nor time, and counts for both feeds.
         complete = F.col("received_at") - F.lit(self.lateness)
+        # The tick that closes the feed does not show that open outages have lasted any longer.
+        is_live_tick = F.isnull("event_ts") & (F.col("received_at") < wall_clock(END_OF_TIME))
         times = batch.agg(
             latest(complete, F.isnotnull("cause") | F.isnull("event_ts"), before.errors_complete),
             latest(complete, F.isnull("cause"), before.resumes_complete),
-            latest(F.col("event_ts"), timely, before.latest_event),
+            latest(F.coalesce("event_ts", complete), timely | is_live_tick, before.watched_until),
         )
         return _Progress(*times.first())
 
@@ -136,7 +138,8 @@ class DowntimeStream(_OutageTracker):
 class LongOutageAlertStream(_OutageTracker):
     """Appends one alert per stoppage that outlasts ``alert_after``. Sources: errors and resumes.
 
-    The whole fleet's events move the clock, so a machine that falls silent is alerted on too.
+    The whole fleet's events move the clock, and so does ``keep_time``. So a machine that falls
+    silent is alerted on too, even if it is the only one.
     """
 
     def __init__(
@@ -159,7 +162,7 @@ class LongOutageAlertStream(_OutageTracker):
 
     def _emit(self, matched: DataFrame, batch_id: int, before: _Progress, now: _Progress) -> None:
         # Batches cover adjoining spans of alert times, so each alert falls to exactly one.
-        since, until = (wall_clock(min(p.complete, p.latest_event)) for p in (before, now))
+        since, until = (wall_clock(min(p.complete, p.watched_until)) for p in (before, now))
         # Inside an array, the null resume of an open stoppage joins like any other.
         ending = "array(resume_ts) AS ending"
         due = (

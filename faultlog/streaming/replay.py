@@ -19,12 +19,17 @@ MAX_DELIVERY_ROWS = 50_000_000
 
 
 def replay(
-    job: StreamJob, tables: Sequence[DataFrame], order: str, deliveries: int = 3
+    job: StreamJob,
+    tables: Sequence[DataFrame],
+    order: str,
+    deliveries: int = 3,
+    close: bool = False,
 ) -> DataFrame:
-    """Feed ``tables`` to the job in ascending ``order``, close the feed and return the result.
+    """Feed ``tables`` to the job in ascending ``order``, and return its result.
 
     The rows arrive unchanged, in at least that many ``deliveries`` of similar size and in more
     if they would be too large. The job is restarted from its checkpoint for each one.
+    It can go on live afterwards, unless ``close`` ends its feed for good to get its last results.
     """
     spark = job.spark
     # A delivery is far smaller than the table, so one wave of tasks per shuffle serves it best.
@@ -35,7 +40,7 @@ def replay(
         for number in range(n_deliveries):
             for inbox in inboxes:
                 inbox.deliver(number)
-            if number == n_deliveries - 1:
+            if close and number == n_deliveries - 1:
                 job.close_feed()
             with configured(spark, one_wave | SHARED_GENERATED_CODE):
                 job.catch_up(*(inbox.stream for inbox in inboxes))

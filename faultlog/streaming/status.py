@@ -6,59 +6,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.operators.lookup import join_lookup
+from faultlog.operators.matching import BY_MACHINE
+from faultlog.runtime.scratch import materialize
+from faultlog.sources.layouts import BY_MACHINE_BUCKET
 from faultlog.sources.store import Table
 from faultlog.streaming.feeds import merge_feeds
-from faultlog.streaming.job import BatchwiseJob, CarryOver
+from faultlog.streaming.job import BatchwiseJob, latest_versions
+
+_EVENT = "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz"
+_STATUS = (
+    "machine_id bigint, status string, down_since timestamp_ntz, open_errors bigint, "
+    "last_cause string, last_error_ts timestamp_ntz, last_resume_ts timestamp_ntz, batch_id bigint"
+)
 
 
 class MachineStatusStream(BatchwiseJob):
     """Keeps each machine's status, open errors and latest fault. Sources: errors and resumes.
 
     No event is too late. A machine's status depends only on its last resume, its last error and
-    the errors that no resume follows, so those are all that is carried between batches.
+    the errors that no resume follows, so only those are kept. A batch regroups its own machines,
+    and upserts their rows by appending them with its ``batch_id``.
     """
 
     def __init__(self, spark: SparkSession, dest: str):
         super().__init__(spark, dest)
-        self.status = Table(
-            spark,
-            f"{dest}/machine_status",
-            "machine_id bigint, status string, down_since timestamp_ntz, open_errors bigint, "
-            "last_cause string, last_error_ts timestamp_ntz, last_resume_ts timestamp_ntz",
-        )
-        self._carry = CarryOver(
-            spark,
-            f"{dest}/telling_events",
-            "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz, "
-            "is_open boolean, changed boolean",
-        )
+        self._status = Table(spark, f"{dest}/machine_status", _STATUS)
+        self._events = Table(spark, f"{dest}/telling_events", _EVENT, BY_MACHINE_BUCKET, BY_MACHINE)
 
     def result(self) -> DataFrame:
-        return self.status.read()
+        return _latest_status(self._status.read()).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        event = ("seq", "machine_id", "cause", "event_ts")
-        carried = self._carry.rows_for(batch_id).selectExpr(*event, "false AS is_new")
-        events = carried.union(batch.selectExpr(*event, "true AS is_new"))
-        latest = events.groupBy("machine_id").agg(
-            F.expr("max(event_ts) FILTER (WHERE cause IS NULL) AS last_resume_ts"),
-            F.expr("max(event_ts) FILTER (WHERE cause IS NOT NULL) AS last_error_ts"),
-            F.expr("bool_or(is_new) AS changed"),
-        )
-        unresumed = "(last_resume_ts IS NULL OR last_resume_ts <= event_ts)"
-        telling = (
-            join_lookup(events, latest, ["machine_id"])
-            .where(f"{unresumed} OR event_ts = last_error_ts")
-            .selectExpr(*event, f"cause IS NOT NULL AND {unresumed} AS is_open", "changed")
-            .distinct()
-        )
-        changed = self._carry.leave_rows(batch_id, telling).where("changed")
-        self.status.merge(_status_of(changed), ["machine_id"])
+        arrived = materialize(_telling(batch.select(self._events.columns)))
+        self._events.append_and_fold(arrived, _telling)
+
+        machines = arrived.select(*BY_MACHINE).distinct()
+        events = join_lookup(self._events.read_near(arrived), machines, BY_MACHINE, "left_semi")
+        status = _status_of(_telling(events)).selectExpr("*", f"{batch_id}L AS batch_id")
+        self._status.append_and_fold(status, _latest_status)
 
     def _combine(self, errors: DataFrame, resumes: DataFrame) -> DataFrame:
         return merge_feeds(errors, resumes)
 
 
+def _latest_status(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, *BY_MACHINE)
+
+
+def _telling(events: DataFrame) -> DataFrame:
+    """The distinct events that a status still depends on, with ``is_open``."""
+    latest = events.groupBy(*BY_MACHINE).agg(
+        F.expr("max(event_ts) FILTER (WHERE cause IS NULL) AS last_resume_ts"),
+        F.expr("max(event_ts) FILTER (WHERE cause IS NOT NULL) AS last_error_ts"),
+    )
+    unresumed = "(last_resume_ts IS NULL OR last_resume_ts <= event_ts)"
+    return (
+        join_lookup(events, latest, BY_MACHINE)
+        .where(f"{unresumed} OR event_ts = last_error_ts")
+        .selectExpr(*events.columns, f"cause IS NOT NULL AND {unresumed} AS is_open")
+        .distinct()
+    )
+
+
 def _status_of(events: DataFrame) -> DataFrame:
     of_errors = "FILTER (WHERE cause IS NOT NULL)"
     return events.groupBy("machine_id").agg(

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 from faultlog.cli import main
 from faultlog.plans.measure import measured_history_table
+from faultlog.streaming import feeds
+from faultlog.streaming.outages import DowntimeStream, LongOutageAlertStream
+from faultlog.streaming.replay import replay
 from tests.queries.awkward_fleet import awkward_tables
-from tests.support import assert_same_rows, at, csv_text, write_table, write_text
+from tests.support import assert_same_rows, at, csv_text, frame, write_table, write_text
 
 # A command on tables, and a table that it must leave rows in.
 TABLE_COMMANDS = {
@@ -34,6 +39,20 @@ TABLE_COMMANDS = {
     "query daily_availability {tables} --output {dest}/days": "days",
 }
 
+FAULT, RESUME = "03-10-24 00:00:00 ERROR (A)\n", "03-10-24 00:30:00 resumed\n"
+
+
+@pytest.fixture
+def command(spark, tmp_path):
+    """Runs a command line in which ``@`` stands for the test's folder."""
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Reads columns of a table in the test's folder."""
+    return lambda path, *columns: spark.read.parquet(str(tmp_path / path)).select(*columns)
+
 
 def test_forecast_from_a_folder_of_histories(spark, tmp_path):
     downtimes = [30, 26, 15, 21, 15, 21, 19, 20, 21]
@@ -102,15 +121,76 @@ def test_events_from_polls_that_land_as_folders(spark, tmp_path, capsys):
         assert capsys.readouterr().out.count("pump.log") == poll
 
 
-def test_an_export_can_be_listed_and_forecast_from(spark, tmp_path, capsys):
-    rows = [(n, 1, "Pump, left", at(n), float(n)) for n in range(6)]
-    write_table(tmp_path / "history/rows.parquet", "downtime_history", rows)
-    exported = str(tmp_path / "csv/export-000001")
-    main(["export", str(tmp_path / "history"), str(tmp_path / "csv")], spark)
-    main(["catalog", exported], spark)
-    assert "Pump, left.event.csv" in capsys.readouterr().out
-    main(["forecast", exported, str(tmp_path / "out")], spark)
-    assert csv_text(tmp_path / "out/report").endswith('"Pump, left",2024-03-10 00:05:00 - 5.0\n')
+def test_hidden_empty_and_compressed_files_all_count(command, stored, tmp_path):
+    for name, text in {"_drive.log": FAULT, ".log": FAULT, "empty.log": "", "E.event.csv": ""}.items():
+        write_text(tmp_path / "in" / name, text)
+    write_text(tmp_path / "in/_X.event.csv", "Date,downtime\n2022-11-01 00:00:00,5\n")
+    (tmp_path / "in/treatment.log.gz").write_bytes(gzip.compress(RESUME.encode()))
+    for job in ("measure", "forecast", "ingest"):
+        command(f"{job} @in @out")
+    assert_same_rows(stored("out/history", "file_name"), [("_drive.log",), (".log",)])
+    assert_same_rows(stored("out/forecasts", "cause"), [("_X",)])
+    assert_same_rows(stored("out/rejected_history", "file_name", "problem"), [("E.event.csv", "empty")])
+    loaded = [("_drive.log", 1), (".log", 1), ("empty.log", 0)]
+    assert_same_rows(stored("out/lines_manifest", "file_name", "n_lines"), loaded)
+
+
+def test_a_log_that_loses_its_head_doubles_no_outage(command, stored, tmp_path):
+    for head in ("old line\n", ""):
+        write_text(tmp_path / "in/treatment.log", head + FAULT * 2 + RESUME)
+        command("run @in @out")
+        command("extend @in @in @out")
+    for table in ("history", "extended_history"):
+        assert_same_rows(stored(f"out/{table}", "cause", "downtime_min"), [("A", 30.0)] * 2)
+
+
+def test_polls_that_overwrite_a_log_reach_the_report_and_the_archive(command, stored, tmp_path):
+    second = "03-10-24 01:00:00 ERROR (B)\n03-10-24 01:05:00 resumed\n"
+    for text, latest in [(FAULT + RESUME + second[:9], "A"), (RESUME + second, "B")]:
+        write_text(tmp_path / "in/_treatment.log", text)
+        command("monitor @in @live --once")
+        command("stream-archive @in @kept --once")
+        assert f"\n{latest},2024-03-10" in csv_text(tmp_path / "live/report")
+    lines = (FAULT + RESUME + second).splitlines()
+    assert_same_rows(stored("kept/archive", "seq", "line"), enumerate(lines, 1))
+    command("measure @kept/archive @out --tables")
+    assert_same_rows(stored("out/history", "cause", "downtime_min"), [("A", 30.0), ("B", 5.0)])
+
+
+def test_an_alert_comes_although_nothing_more_ever_arrives(command, spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "errors/0.parquet", "error_events", [(1, 1, "A", at(0), "a.log", at(0))])
+    (tmp_path / "resumes").mkdir()
+    alerts = LongOutageAlertStream(spark, str(tmp_path / "out"))
+    for minutes_passed, expected in [(0, []), (124, []), (126, [(1, at(0), "A", at(60), 1)])]:
+        now = 1e9 + 60 * minutes_passed
+        monkeypatch.setattr(feeds, "time", SimpleNamespace(time=lambda now=now: now))
+        command("stream-alerts @errors @resumes @out --once")
+        assert_same_rows(alerts.result(), expected)
+
+
+def test_a_backfilled_job_goes_on_live(command, spark, tmp_path):
+    errors = [(seq, 1, "A", at(500 * seq), "a.log", at(500 * seq)) for seq in range(4)]
+    resumes = [(1, at(500 * seq + 7), at(500 * seq + 7)) for seq in range(3)]
+    job = DowntimeStream(spark, str(tmp_path / "out"))
+    past = [frame(spark, "error_events", errors[:2]), frame(spark, "resume_events", resumes[:1])]
+    replay(job, past, "received_at", deliveries=1)
+    write_table(tmp_path / "errors/0.parquet", "error_events", errors[2:])
+    write_table(tmp_path / "resumes/0.parquet", "resume_events", resumes[1:])
+    command("stream-downtime @errors @resumes @out --once")
+    assert_same_rows(job.result().select("seq", "downtime_min"), [(0, 7.0), (1, 7.0), (2, 7.0)])
+
+
+def test_a_second_export_replaces_the_first_and_keeps_any_cause(command, stored, tmp_path):
+    downtimes = [30.0, 26.0, 15.0, 21.0, 15.0, 21.0, 19.0, 20.0, 21.0]
+    rows = [(n, 1, "Pump, left", at(n), minutes) for n, minutes in enumerate(downtimes)]
+    for other in ("removed", "x" * 260):
+        history = [*rows, (99, 1, other, at(0), 1.0)]
+        write_table(tmp_path / "history/rows.parquet", "downtime_history", history)
+        command("export @history @csv")
+    command("catalog @csv")
+    command("forecast @csv @out")
+    expected = [("Pump, left", 9, 20.1455223880597), ("x" * 260, 1, None)]
+    assert_same_rows(stored("out/forecasts", "cause", "n_events", "predicted_min"), expected)
 
 
 def test_every_job_runs_on_tables_and_stores_rows(spark, tmp_path):

@@ -10,15 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from faultlog.streaming.feeds import stream_table
 from faultlog.streaming.forecasts import ForecastStream
+from faultlog.streaming.log_archive import LogArchiveStream
 from faultlog.streaming.monitor import Monitor
 from faultlog.streaming.outages import DowntimeStream, LongOutageAlertStream
 from faultlog.streaming.status import MachineStatusStream
 from faultlog.streaming.windows import AlarmFloodStream
-from tests.support import assert_same_rows, at, csv_text, frame, rows_of, write_table
+from tests.support import assert_same_rows, at, csv_text, files_under, frame, rows_of, write_table
 
 FEED = (
     "seq bigint, machine_id bigint, cause string, event_ts timestamp_ntz, received_at timestamp_ntz"
 )
+DAILY_LINES = [(0, "ERROR (DAILY)"), (1, "resumed")]
 
 
 class Feed:
@@ -60,6 +62,17 @@ def test_an_outage_waits_until_no_earlier_resume_can_arrive(spark, tmp_path):
     assert rows_of(late_resumes, "resume_ts") == [(at(2),)]
 
 
+def test_a_backlog_in_unordered_files_loses_nothing(spark, tmp_path):
+    errors, resumes = Feed(spark, tmp_path, "error_events"), Feed(spark, tmp_path, "resume_events")
+    for minute in (900, 0):
+        errors.land(error(minute, minute, received=minute))
+        resumes.land((1, at(minute + 5), at(minute + 5)))
+    job = DowntimeStream(spark, str(tmp_path / "job"))
+    job.catch_up(errors.stream, resumes.stream)
+    assert_same_rows(job.result().select("seq", "downtime_min"), [(0, 5.0)])
+    assert job.late_events.read().isEmpty()
+
+
 def test_a_silent_machine_is_alerted_on_once_even_if_batches_are_repeated(spark, tmp_path):
     job = LongOutageAlertStream(spark, str(tmp_path))
     batches = [
@@ -106,6 +119,63 @@ def test_a_repeated_batch_of_outages_is_appended_once(spark, tmp_path):
     assert csv_text(tmp_path / "report") == "cause, downtime\nA,2024-03-10 00:05:00 - 5.0\n"
 
 
+def spoil(files: set[str]) -> None:
+    """Deliberately corrupt files, so that a job fails if it opens them."""
+    assert files
+    for file in files:
+        Path(file).write_bytes(b"made-up bytes")
+
+
+def test_one_late_outage_touches_only_its_own_cause_and_day(spark, tmp_path):
+    job = ForecastStream(spark, str(tmp_path))
+    history = [(n, 1, "AB"[n % 2], at(720 * n), 3.0) for n in range(16)]
+    job.process(frame(spark, "downtime_history", history), 0)
+    before = files_under(tmp_path)
+    spoil({file for file in files_under(tmp_path / "history") if "2024-03-11" not in file})
+
+    job.process(frame(spark, "downtime_history", [(99, 1, "A", at(1500), 3.0)]), 1)
+    assert before < files_under(tmp_path)
+    assert spark.read.parquet(*files_under(tmp_path) - before).count() == 3
+    assert_same_rows(job.result().select("cause", "n_events"), [("A", 9), ("B", 8)])
+
+
+def test_one_event_writes_only_its_own_machines_status(spark, tmp_path):
+    job = MachineStatusStream(spark, str(tmp_path))
+    job.process(frame(spark, FEED, [(n, n, "A", at(0), at(0)) for n in range(50)]), 0)
+    before = files_under(tmp_path)
+    job.process(frame(spark, FEED, [(None, 7, None, at(1), at(1))]), 1)
+    assert before < files_under(tmp_path)
+    assert rows_of(spark.read.parquet(*files_under(tmp_path) - before), "machine_id") == [(7,)] * 2
+    assert_same_rows(job.result().groupBy("status").count(), [("up", 1), ("down", 49)])
+
+
+def test_an_old_stamp_makes_the_monitor_open_only_the_days_that_it_affects(spark, tmp_path):
+    def poll(cycle: int, *lines: str) -> None:
+        copies = [(cycle, 1, "treatment.log", at(cycle), "\n".join(lines))]
+        job.process(frame(spark, "log_copies", copies), cycle)
+
+    job = Monitor(spark, str(tmp_path), retry_delay=timedelta(0))
+    daily = (f"03-{day}-24 0{n}:00:00 {text}" for day in range(15, 20) for n, text in DAILY_LINES)
+    poll(0, "03-10-24 23:00:00 ERROR (LONG)", *daily)
+    stored = files_under(tmp_path / "events") | files_under(tmp_path / "outages")
+    spoil({file for file in stored if "2024-03-10" not in file})
+
+    poll(1, "03-12-24 00:00:00 resumed", "03-12-24 01:00:00 ERROR (OLD)")
+    revised = job.outages.read_folders(lambda day: day < "2024-03-15")
+    assert_same_rows(revised.select("cause", "downtime_min"), [("LONG", 1500.0), ("OLD", 4320.0)])
+
+
+def test_the_archive_takes_each_line_once_whatever_happens_to_the_file(spark, tmp_path):
+    job = LogArchiveStream(spark, str(tmp_path))
+    contents = ["a\na\nb", "a\r\nb\r\n\r\n", None, "c\na\na\na\n"]
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        copies = [(batch_id, 1, "x.log", at(batch_id), contents[batch_id])]
+        job.process(frame(spark, "log_copies", copies), batch_id)
+    archived = sorted(rows_of(job.result(), "line_no", "line", "occurrence", "copy_id"))
+    expected = [("a", 1, 0), ("a", 2, 0), ("b", 1, 1), ("", 1, 1), ("c", 1, 3), ("a", 3, 3)]
+    assert archived == [(number, *line) for number, line in enumerate(expected, 1)]
+
+
 class UnreliableMonitor(Monitor):
     """A monitor whose measure stage fails, after doing its work, a given number of times."""
 
