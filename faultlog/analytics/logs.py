@@ -20,7 +20,7 @@ from faultlog.operators.ordered import (
     running_max,
     running_min,
 )
-from faultlog.runtime.scratch import materialize, reusable
+from faultlog.runtime.scratch import materialize
 
 WARNING_LEVEL = "WARN"
 OTHER_SUBSYSTEM = "other"
@@ -116,11 +116,11 @@ def multiline_records(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT)
         ["seq"],
         descending=True,
         distinct=True,
+        cheap_to_reread=True,
         next_record=running_min(F.expr("if(event_ts IS NULL, NULL, seq)"), inclusive=False),
         next_line=running_min("seq", inclusive=False),
     )
-    marked = reusable(marked)
-    # Most records are a single line, and need not be grouped.
+    # Most records are a single line, and need not be grouped. Both branches read one shuffle.
     alone = F.expr("event_ts IS NOT NULL AND next_line <=> next_record")
     in_order = F.expr("sort_array(collect_list(struct(seq, line))).line")
     joined = (
@@ -152,6 +152,7 @@ def error_context_lines(
         ["machine_id"],
         ["event_ts", "seq"],
         distinct=True,
+        cheap_to_reread=True,
         before=previous_values("line", n_lines),
     )
     return annotated.where("cause IS NOT NULL").selectExpr(

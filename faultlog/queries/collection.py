@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlog.analytics import collection
 from faultlog.operators import files
-from faultlog.plans import collect
+from faultlog.plans import backfill, collect
 from faultlog.runtime.scratch import scratch_folder
 from faultlog.sources import folders
 from faultlog.sources.named_files import land_files
@@ -59,6 +59,13 @@ def snapshot_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.snapshot_logs(copies, scratch_folder(spark, "snapshots"), machines)
 
 
+def backfill_compressed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land current logs with gzip archives of their earlier copies, and measure from all of them."""
+    dest = scratch_folder(spark, "backfill")
+    backfill.land_with_archives(read_table(spark, data_dir, "log_copies"), f"{dest}/landing")
+    return backfill.backfill_compressed_logs(spark, f"{dest}/landing", dest)
+
+
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed log landed whole, and when it last did."""
     return collection.collection_gaps(

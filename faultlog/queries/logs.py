@@ -19,7 +19,7 @@ def logs_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def logs_to_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the closed outages in the logs and store them as a history by cause."""
     history = measure.logs_to_downtime(_lines(spark, data_dir), scratch_folder(spark, "measure"))
-    return history.drop("file_name")
+    return history.drop("file_name", "line_id")
 
 
 def filter_error_lines(spark: SparkSession, data_dir: str) -> DataFrame:

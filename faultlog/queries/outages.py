@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlog.analytics import causes, measurement, reliability
+from faultlog.analytics import cascades, causes, measurement, reliability
 from faultlog.operators import matching, stoppages
 from faultlog.operators.events import usable_errors
 from faultlog.operators.forecast import history_to_forecasts
@@ -122,6 +122,16 @@ def root_cause_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.root_cause_rank(*read_feeds(spark, data_dir))
 
 
+def frequent_fault_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chains of causes that recur within stoppages, and how surely their last cause follows."""
+    return cascades.frequent_fault_sequences(*read_feeds(spark, data_dir))
+
+
+def similar_past_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each machine that is down, the five most similar ended stoppages and their lengths."""
+    return cascades.similar_past_stoppages(*read_feeds(spark, data_dir))
+
+
 def append_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages that last week's run and today's append to the stored history."""
     errors, resumes = read_feeds(spark, data_dir)

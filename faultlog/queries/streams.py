@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultlog.runtime.scratch import scratch_folder
 from faultlog.sources.tables import read_feeds, read_log_types, read_table
 from faultlog.streaming.forecasts import ForecastStream
+from faultlog.streaming.log_archive import LogArchiveStream
 from faultlog.streaming.log_events import LogEventStream
 from faultlog.streaming.monitor import Monitor
 from faultlog.streaming.outages import DowntimeStream, LongOutageAlertStream
@@ -21,34 +22,40 @@ def stream_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, [read_table(spark, data_dir, "log_copies")], "polled_at")
 
 
+def follow_overwritten_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finished line that any copy of a log held, once, numbered in order of arrival."""
+    job = LogArchiveStream(spark, scratch_folder(spark, "log-archive"))
+    return replay(job, [read_table(spark, data_dir, "log_copies")], "polled_at")
+
+
 def stream_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed outages among the events that arrived in time."""
     job = DowntimeStream(spark, scratch_folder(spark, "downtime"))
-    return replay(job, read_feeds(spark, data_dir), "received_at")
+    return replay(job, read_feeds(spark, data_dir), "received_at", close=True)
 
 
 def stream_long_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each stoppage of more than an hour."""
     job = LongOutageAlertStream(spark, scratch_folder(spark, "alerts"))
-    return replay(job, read_feeds(spark, data_dir), "received_at")
+    return replay(job, read_feeds(spark, data_dir), "received_at", close=True)
 
 
 def stream_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which machines are down, since when, and their latest fault."""
     job = MachineStatusStream(spark, scratch_folder(spark, "status"))
-    return replay(job, read_feeds(spark, data_dir), "received_at")
+    return replay(job, read_feeds(spark, data_dir), "received_at", close=True)
 
 
 def stream_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults and affected machines per cause over a sliding hour."""
     job = FaultCountStream(spark, scratch_folder(spark, "fault-counts"))
-    return replay(job, [read_table(spark, data_dir, "error_events")], "received_at")
+    return replay(job, [read_table(spark, data_dir, "error_events")], "received_at", close=True)
 
 
 def stream_alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of ten or more errors on one machine."""
     job = AlarmFloodStream(spark, scratch_folder(spark, "floods"))
-    return replay(job, [read_table(spark, data_dir, "error_events")], "received_at")
+    return replay(job, [read_table(spark, data_dir, "error_events")], "received_at", close=True)
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

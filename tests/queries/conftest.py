@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from faultlog.queries.catalog import QUERIES
 from faultlog.sources.tables import SCHEMAS
@@ -18,40 +18,60 @@ from tests.support import physical_plan, with_tiny_slices, write_table
 
 FLEETS = ("sample", "awkward", "empty")
 
+_RUN_NAME = "spark.faultlog.test.run"
+
 
 @dataclass(frozen=True)
 class QueryRun:
+    """A query's result, its plan, and the plans of all that it wrote on the way."""
+
     result: pa.Table
     plan: str
+    write_plans: list[str]
 
 
 @pytest.fixture(scope="package")
-def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    folders = {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01"}
+def folder_of(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> Callable[[str], str]:
+    """Finds a fleet's tables. Only the sample needs data from outside."""
+    folders = {}
     for fleet, tables in {"awkward": awkward_tables(), "empty": {"log_types": LOG_TYPES}}.items():
         folder = tmp_path_factory.mktemp(fleet)
         for name in SCHEMAS:
             write_table(folder / f"{name}.parquet", name, tables.get(name, []))
         folders[fleet] = str(folder)
-    return folders
+    return lambda fleet: folders.get(fleet) or f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="package")
 def runs(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
+    request: pytest.FixtureRequest, spark: SparkSession, folder_of: Callable[[str], str]
 ) -> Iterator[dict[tuple[str, str], Future[QueryRun]]]:
     """One run per fleet and query. The awkward fleet takes the code path for oversized groups."""
+    write_plans: dict[str, list[str]] = {}
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+            if name := writer._df.sparkSession.conf.get(_RUN_NAME, None):
+                write_plans[name].append(physical_plan(writer._df))
+            write(writer, *args, **kwargs)
+
+        return record_and_write
 
     def run(fleet: str, query: str) -> QueryRun:
         session = with_tiny_slices(spark) if fleet == "awkward" else spark.newSession()
-        result = QUERIES[query](session, data_dirs[fleet])
-        return QueryRun(plan=physical_plan(result), result=result.toArrow())
+        plans = write_plans[f"{fleet} {query}"] = []
+        session.conf.set(_RUN_NAME, f"{fleet} {query}")
+        result = QUERIES[query](session, folder_of(fleet))
+        return QueryRun(plan=physical_plan(result), result=result.toArrow(), write_plans=plans)
 
     choices = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     wanted = dict.fromkeys((c["fleet"], c["query"]) for c in choices if "query" in c)
     pool = ThreadPoolExecutor(max_workers=os.cpu_count())
-    yield {key: pool.submit(run, *key) for key in wanted}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(params=FLEETS)
@@ -60,8 +80,8 @@ def fleet(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def data_dir(data_dirs: dict[str, str], fleet: str) -> str:
-    return data_dirs[fleet]
+def data_dir(folder_of: Callable[[str], str], fleet: str) -> str:
+    return folder_of(fleet)
 
 
 @pytest.fixture

@@ -15,9 +15,15 @@ def test_result_matches_the_sql_definition(result, query, data_dir):
 
 
 @pytest.mark.parametrize("query", sorted(QUERIES))
-def test_plan_has_no_nested_loop_and_no_row_by_row_python(run):
+def test_plans_of_results_and_writes_have_no_nested_loop_and_no_row_by_row_python(run):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in run.plan
+        assert not any(operator in plan for plan in (run.plan, *run.write_plans))
+
+
+@pytest.mark.parametrize(("fleet", "query"), [("sample", "logs_to_report")])
+def test_the_logs_are_read_once_and_filtered_before_any_shuffle(run):
+    (reading,) = (plan for plan in run.write_plans if "line:string>" in plan)
+    assert "Exchange" not in reading
 
 
 @pytest.mark.parametrize(("fleet", "query"), [("sample", "match_next_resume")])
