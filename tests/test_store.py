@@ -105,3 +105,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch_folder(cluster, "test")
+
+
+def test_small_appends_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("faultlog.sources.store._SMALL_FILES_PER_FOLDER", 2)
+    table = Table(spark, str(tmp_path / "t"), "key int, n int", {"parity": "key % 2"})
+    for row in [(1, 0), (2, 1), (2, 2), (2, 3)]:
+        rows = frame(spark, table.schema, [row])
+        table.append_and_fold(rows, lambda stored: stored.groupBy("key").max("n").toDF("key", "n"))
+    assert_same_rows(table.read(), [(1, 0), (2, 3)])
