@@ -36,7 +36,8 @@ def spread(frame: DataFrame) -> DataFrame:
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
     if size >= cores * _SPLIT_BYTES:
         return frame
-    return frame.repartition(min(cores, 1 + size // _WORTH_A_TASK_BYTES), "doc_id")
+    n_tasks = min(cores, 1 + size // _WORTH_A_TASK_BYTES)
+    return frame.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
 
 
 def count_shares(docs: DataFrame, share_bytes: int) -> int:

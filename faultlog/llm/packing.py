@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, count, pairwise
+from itertools import batched, count, groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultlog.llm.chunks import ByteLevelEncoder
@@ -63,24 +64,35 @@ def pack_documents(
     encoder = ByteLevelEncoder(docs.sparkSession, tokenizer_file, end_id)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 32
-        sequence_ids, step_ids = count(first_id), count(first_id)
-        for doc_ids, documents in encoder.encode_in_groups(batches, pool_tokens):
-            rows = []
-            for size, windows in pack_tiers([len(ids) for ids in documents], tiers).items():
-                for step in balance_steps(windows, ranks, max(tiers) // size):
-                    step_id = next(step_ids)
-                    for rank, window in step:
-                        sequence_id, offset = next(sequence_ids), 0
-                        for length, document, start in window:
-                            ids = documents[document]
-                            origin = (doc_ids[document], start, length, len(ids))
-                            place = (sequence_id, offset, size, step_id, rank)
-                            rows.append((*origin, *place, ids[start : start + length].tobytes()))
-                            offset += length
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
-
-    return spread(id_and_bytes(docs)).mapInArrow(pack, from_arrow_schema(_PIECES))
+        for part, own in groupby(batches, lambda batch: batch["part"][0].as_py()):
+            ids = count(part << 32), count(part << 32)
+            for pool in encoder.encode_in_groups(own, pool_tokens):
+                rows = _pieces_of_pool(*pool, tiers, ranks, *ids)
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
+
+    texts = spread(id_and_bytes(docs)).withColumn("part", F.spark_partition_id())
+    return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
+
+
+def _pieces_of_pool(
+    doc_ids: Sequence[int | None],
+    documents: Sequence[np.ndarray],
+    tiers: Sequence[int],
+    ranks: int,
+    sequence_ids: Iterator[int],
+    step_ids: Iterator[int],
+) -> Iterator[tuple]:
+    for size, windows in pack_tiers([len(ids) for ids in documents], tiers).items():
+        for step in balance_steps(windows, ranks, max(tiers) // size):
+            step_id = next(step_ids)
+            for rank, window in step:
+                sequence_id, offset = next(sequence_ids), 0
+                for length, document, start in window:
+                    ids = documents[document]
+                    origin = doc_ids[document], start, length, len(ids)
+                    place = sequence_id, offset, size, step_id, rank
+                    yield *origin, *place, ids[start : start + length].tobytes()
+                    offset += length
 
 
 def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[Window]]:

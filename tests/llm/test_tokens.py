@@ -117,6 +117,12 @@ def test_packing_places_every_id_once_and_fills_its_sequences(spark, bpe_file, b
     assert sum(length < context for (_, context), length in filled.items()) <= 1
 
 
+def test_sequence_ids_stay_unique_when_tasks_are_merged(spark, bpe_file):
+    docs = spark.createDataFrame([(n, "a") for n in range(40)], "doc_id long, text string")
+    pieces = pack_documents(docs.repartition(4), bpe_file, end_id=1).coalesce(1).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 40
+
+
 def test_documents_go_to_their_tier_and_short_ones_fill_long_windows():
     windows = pack_tiers([20, 12, 7, 4, 3, 1, 1], tiers=(4, 8, 16))
     lengths = {size: [[p.length for p in window] for window in made] for size, made in windows.items()}
