@@ -60,7 +60,7 @@ class Totals(NamedTuple):
 
 @dataclass(frozen=True)
 class BloomModel:
-    """Per ``slice`` of the keys: the filter's ``bits``, and the sorted ``words`` with ``counts``."""
+    """Per ``slice`` of the keys: the filter's ``bits``, and sorted ``words`` with ``counts``."""
 
     slices: DataFrame
     totals: Totals
@@ -93,7 +93,9 @@ def train(docs: DataFrame, order: int = 2) -> BloomModel:
         row |= {"words": words.tobytes(), "counts": counts.tobytes(), "n_tokens": counts.sum()}
         return pa.Table.from_pylist([row])
 
-    parts = spread(texts).mapInArrow(count, "slice long, is_word boolean, keys binary, counts binary")
+    parts = spread(texts).mapInArrow(
+        count, "slice long, is_word boolean, keys binary, counts binary"
+    )
     columns = "slice long, bits binary, words binary, counts binary, n_tokens long"
     slices = stage(parts.groupBy("slice").applyInArrow(build, columns))
     n_tokens, word_bytes = slices.agg(F.sum("n_tokens"), F.sum(F.length("words"))).first()
@@ -149,7 +151,8 @@ def _gather(model: BloomModel, filter_bytes: int) -> _Counts:
     """Fetch all slices, one partition at a time, into their places."""
     n_slices = model.totals.n_slices
     sizes = np.zeros((n_slices, 2), np.int64)
-    for number, *lengths in model.slices.select("slice", *map(F.length, ("bits", "words"))).collect():
+    measured = model.slices.select("slice", F.length("bits"), F.length("words"))
+    for number, *lengths in measured.collect():
         sizes[number] = lengths
     bit_offsets, word_offsets = offsets_of(sizes[:, 0]), offsets_of(sizes[:, 1] // 8)
     data = np.empty(filter_bytes, np.uint8)
@@ -174,8 +177,8 @@ def _score_by_routing(
         keys = np.unique(np.concatenate(_ngrams(block["text"], order)[0]))
         slices = scaled(keys, n_slices)
         cuts = run_bounds(slices)
-        asker = pa.repeat(block["block"][0], len(cuts) - 1)
-        return pa.table({"block": asker, "slice": slices[cuts[:-1]], "keys": binary_values(keys, cuts)})
+        asker, packed = pa.repeat(block["block"][0], len(cuts) - 1), binary_values(keys, cuts)
+        return pa.table({"block": asker, "slice": slices[cuts[:-1]], "keys": packed})
 
     def answer(key: tuple[pa.Scalar], asked: pa.Table, held: pa.Table) -> pa.Table:
         bits, (keys, cuts) = flatten(held["bits"])[0], flatten(asked["keys"], np.uint64)

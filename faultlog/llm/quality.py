@@ -160,7 +160,7 @@ def cheapest_order(costs: Sequence[float], outcomes: dict[tuple[bool, ...], int]
 def judge_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each row's ``doc_id``, the named ``measures`` of its ``Text``, and whether it is ``kept``.
+    """Per row: ``doc_id``, the named ``measures`` of its ``Text``, and whether it is ``kept``.
 
     A null text counts as empty: its measures are 0 and it is too short. Long texts are judged
     whole, and a measure exactly at its limit passes. Every row is judged alone, also one that is

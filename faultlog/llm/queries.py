@@ -88,7 +88,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     scanned = secret_scan.scan_documents(read_table(spark, data_dir, "documents"))
-    return scanned.withColumn("plain", F.filter("secrets", lambda secret: secret.depth == 0)).select(
+    plain = F.filter("secrets", lambda secret: secret.depth == 0)
+    return scanned.withColumn("plain", plain).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in secret_scan.DETECTORS),
         F.sha2(listed("plain"), 256).alias("base_sha256"),

@@ -31,7 +31,9 @@ class Detector(NamedTuple):
     min_length: int
 
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 DETECTORS = {
     "assign": Detector(re.compile(_ASSIGNMENT, re.ASCII), 1, 6),
@@ -144,7 +146,7 @@ def _suspects(texts: pa.Array) -> Iterator[str | None]:
 
     Arrow tests all patterns in one pass of an automaton, so most texts never become Python objects.
     """
-    patterns = [*(found.pattern for found in DETECTORS.values()), URL_ESCAPE, UNICODE_ESCAPE, BASE64]
+    patterns = [*(kind.pattern for kind in DETECTORS.values()), URL_ESCAPE, UNICODE_ESCAPE, BASE64]
     hits = pc.match_substring_regex(texts, "|".join(f"(?:{each.pattern})" for each in patterns))
     data = texts.cast(pa.large_binary())
     for row, hit in enumerate(hits.to_pylist()):

@@ -51,7 +51,8 @@ def fast_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
         hashes = mix(elements + seed)
         bins = scaled(hashes, size) if number < size else number - size
         values = hashes & np.uint64((1 << _VALUE_BITS) - 1) | np.uint64(number << _VALUE_BITS)
-        np.minimum.at(sketches.ravel(), np.repeat(unfilled * size, lengths[unfilled]) + bins, values)
+        rows = np.repeat(unfilled, lengths[unfilled])
+        np.minimum.at(sketches.ravel(), rows * size + bins, values)
         goes_on = sketches[unfilled].max(axis=1) == _EMPTY
         if not goes_on.all():
             elements, unfilled = elements[np.repeat(goes_on, lengths[unfilled])], unfilled[goes_on]

@@ -64,7 +64,8 @@ def write_token_store(
             row = (shard, sum(lengths), doc_ids, lengths, grammar.n_terminals, *planes)
             yield pa.record_batch([[value] for value in row], schema=_SHARDS)
 
-    in_order = id_and_bytes(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = id_and_bytes(docs).repartitionByRange("doc_id")
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(compress_shards, from_arrow_schema(_SHARDS))
     writer = shards.write.option("parquet.enable.dictionary", "false")
     writer.parquet(f"{path}/shards", compression="zstd")

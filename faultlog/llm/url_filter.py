@@ -127,7 +127,8 @@ def _merge_branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     )
     nodes = steps.where("n > 0").groupBy("parent", "node").agg(*_label_sums())
     nodes = join_lookup(nodes, nodes.groupBy("parent").agg(*_label_sums("all_")), ["parent"])
-    n, bad, all_n, all_bad = (F.col(name).cast("double") for name in ("n", "bad", "all_n", "all_bad"))
+    counts = ("n", "bad", "all_n", "all_bad")
+    n, bad, all_n, all_bad = (F.col(name).cast("double") for name in counts)
     spread = n * (all_n - n) * all_bad * (all_n - all_bad)
     z_squared = F.try_divide(all_n * (bad * all_n - n * all_bad) ** 2, spread)
     distinct = nodes.where(z_squared >= settings.min_z**2).select("node")
@@ -150,7 +151,8 @@ def _purities(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
     n_labelled, n_bad = shapes.agg(*_label_sums()).first()
     overall = F.lit(n_bad / n_labelled if n_labelled else 0.0)
-    hosts = shapes.groupBy("host").agg(*_label_sums()).select("host", smoothed(overall).alias("prior"))
+    hosts = shapes.groupBy("host").agg(*_label_sums())
+    hosts = hosts.select("host", smoothed(overall).alias("prior"))
     templates = join_lookup(shapes.groupBy("host", "template").agg(*_label_sums()), hosts, ["host"])
     purities = templates.select("host", "template", smoothed(F.col("prior")).alias("purity"))
     return join_lookup(shapes.drop("n", "bad"), purities, ["host", "template"])

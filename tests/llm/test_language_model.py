@@ -49,7 +49,8 @@ def test_held_out_text_beats_the_baseline_and_its_own_shuffle(spark):
     fluent, *training = (" ".join(rng.choices(phrases, k=40)) for _ in range(300))
     shuffled = " ".join(rng.sample(fluent.split(), 240))
     model = train(documents(spark, enumerate(training)))
-    good, bad = sorted(score_documents(documents(spark, enumerate([fluent, shuffled])), model).collect())
+    held_out = documents(spark, enumerate([fluent, shuffled]))
+    good, bad = sorted(score_documents(held_out, model).collect())
     assert good.base_score == pytest.approx(bad.base_score)
     assert good.score > 0.6 * good.base_score
     assert good.score > 0.6 * bad.score

@@ -102,7 +102,7 @@ def test_every_row_is_scanned_and_redacted_whole(spark):
     hiding = [(50 + n, wrap(PASSWORD)) for n, wrap in enumerate(WRAPPERS.values())]
     rows = [*odd_rows(), *hiding, (99, f"{long_text} token={'ab' * 12}")]
     docs = documents(spark, rows)
-    scanned = [(row.doc_id, list(map(tuple, row.secrets))) for row in scan_documents(docs).collect()]
+    scanned = [(i, list(map(tuple, secrets))) for i, secrets in scan_documents(docs).collect()]
     expected = [(doc_id, list(map(tuple, find_secrets(text or "")))) for doc_id, text in rows]
     assert unordered(scanned) == unordered(expected)
 

@@ -107,7 +107,8 @@ def test_packing_places_every_id_once_and_fills_its_sequences(spark, bpe_file, b
         for token in enumerate(as_ids(piece.ids), piece.start)
     )
     encoded = [(doc_id, [*bpe_ids(text), 1]) for doc_id, text in ROWS]
-    assert placed == Counter((i, len(ids), *token) for i, ids in encoded for token in enumerate(ids))
+    expected = ((i, len(ids), *token) for i, ids in encoded for token in enumerate(ids))
+    assert placed == Counter(expected)
 
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -125,7 +126,7 @@ def test_sequence_ids_stay_unique_when_tasks_are_merged(spark, bpe_file):
 
 def test_documents_go_to_their_tier_and_short_ones_fill_long_windows():
     windows = pack_tiers([20, 12, 7, 4, 3, 1, 1], tiers=(4, 8, 16))
-    lengths = {size: [[p.length for p in window] for window in made] for size, made in windows.items()}
+    lengths = {size: [[p.length for p in each] for each in made] for size, made in windows.items()}
     assert lengths == {16: [[16], [12, 4]], 8: [[7, 1]], 4: [[4], [3, 1]]}
 
 

@@ -28,7 +28,8 @@ def test_results_equal_brute_force(spark, scale, k):
     whole = [[math.floor(64 * x) for x in vector] + [0] * (5 - len(vector)) for vector in vectors]
     expected = []
     for query in range(0, len(whole), 5):
-        costs = sorted((-math.sumprod(whole[query], v), i) for i, v in enumerate(whole) if i != query)
+        others = (i for i in range(len(whole)) if i != query)
+        costs = sorted((-math.sumprod(whole[query], whole[i]), i) for i in others)
         expected += [(query, rank, i, -cost) for rank, (cost, i) in enumerate(costs[:k], 1)]
     assert sorted(map(tuple, found.collect())) == expected
 

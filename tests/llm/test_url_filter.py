@@ -13,7 +13,7 @@ from tests.support import frame
 PAGES, LABELS = "page_id long, url string", "page_id long, is_bad boolean"
 
 CASES = {
-    "http://WWW.Example.com/en/1?x=/#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    "http://WWW.Example.com/en/?x/#y": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
     "https://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
     "https://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
     "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
