@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out strings of 100 bytes that occurred before. Every row stays; a null text stays null."""
+    """Cut out strings of 100 bytes that occurred before. Every row stays, as does a null text."""
     return _recounted(remove_repeats(docs))
 
 
