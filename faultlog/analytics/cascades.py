@@ -77,7 +77,8 @@ def similar_past_stoppages(errors: DataFrame, resumes: DataFrame, k: int = 5) ->
     still_open = stoppages.where("resume_ts IS NULL").selectExpr(
         "machine_id", "start_ts", "causes AS open_causes"
     )
-    probes = still_open.select("open_causes").distinct().withColumn("cause", F.explode("open_causes"))
+    open_sets = still_open.select("open_causes").distinct()
+    probes = open_sets.withColumn("cause", F.explode("open_causes"))
 
     def ranked(pairs: DataFrame) -> DataFrame:
         scored = pairs.select("open_causes", *closed.columns).distinct()

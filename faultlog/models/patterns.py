@@ -64,7 +64,8 @@ def learn_patterns(
         if wider.isEmpty():
             return shaped, patterns
         widened = join_lookup(patterns, wider, ["pattern"], "left")
-        patterns = materialize(widened.selectExpr("shape_id", "coalesce(wider, pattern) AS pattern"))
+        pattern = F.coalesce("wider", "pattern").alias("pattern")
+        patterns = materialize(widened.select("shape_id", pattern))
 
 
 def _masked_words(log_format: LogFormat) -> Column:

@@ -61,7 +61,8 @@ def land_history_files(files: DataFrame, dest: str) -> DataFrame:
     # Unreadable files were not written; the join keeps them.
     place = [*FILE_KEY, "subfolder"]
     landed = scan_history_files(files.sparkSession, dest).drop("file_id")
-    return materialize(placed.select("file_id", *place).join(landed, place, "left").drop("subfolder"))
+    expected = placed.select("file_id", *place)
+    return materialize(expected.join(landed, place, "left").drop("subfolder"))
 
 
 def combine_histories(files: DataFrame, history: DataFrame, dest: str) -> DataFrame:

@@ -146,7 +146,7 @@ def repair_late_outages(
 
 
 def _identified_keyword_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
-    """A collector's ``seq`` stays with a line, but its number in a file shifts when that is trimmed.
+    """A collector's ``seq`` stays with a line, but its number in a trimmed file shifts.
 
     So a line of a file is known by its text and its occurrence, and counts once over all copies.
     """

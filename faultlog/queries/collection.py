@@ -60,7 +60,7 @@ def snapshot_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_compressed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land current logs with gzip archives of their earlier copies, and measure from all of them."""
+    """Land current logs with gzip archives of their earlier copies, and measure from both."""
     dest = scratch_folder(spark, "backfill")
     backfill.land_with_archives(read_table(spark, data_dir, "log_copies"), f"{dest}/landing")
     return backfill.backfill_compressed_logs(spark, f"{dest}/landing", dest)

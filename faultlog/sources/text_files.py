@@ -125,13 +125,15 @@ def _codec(file: pa.NativeFile) -> str | None:
 
 
 def _pieces(file: pa.NativeFile, start: int, length: int) -> Iterator[bytes]:
-    """The lines that start in one split. A file's first split yields a piece even if it is empty."""
+    """The lines that start in one split. The first split yields a piece even if it is empty."""
     codec = _codec(file)
     first, stop = (start, start) if codec else (_line_start(file, start + n) for n in (0, length))
     if start and first >= stop:
         return
-    file.seek(first)
-    stream = pa.CompressedInputStream(file, codec) if codec else file.get_stream(first, stop - first)
+    if codec:
+        stream = pa.CompressedInputStream(file.get_stream(0, file.size()), codec)
+    else:
+        stream = file.get_stream(first, stop - first)
     unfinished: list[bytes] = []
     while block := stream.read(_PIECE_BYTES):
         # A carriage return at the very end may be the first half of a line end.

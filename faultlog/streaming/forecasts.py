@@ -53,7 +53,8 @@ class LiveForecasts:
         series = changed.select("cause", period).distinct()
         nearby = self.history.read_near(changed).select("*", period)
         touched = join_lookup(nearby, series, series.columns, "left_semi")
-        fresh = materialize(summarise_periods(touched, self.window, self.order).select("*", version))
+        fresh = summarise_periods(touched, self.window, self.order)
+        fresh = materialize(fresh.select("*", version))
         self._summaries.append_and_fold(fresh, _latest_summaries)
 
         causes = fresh.select("cause").distinct()

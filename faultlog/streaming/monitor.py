@@ -88,7 +88,9 @@ class Monitor(BatchwiseJob):
         """Match the new errors, and close or shorten the outages that the new resumes end."""
         new_events = self._new_events.read()
         open_errors = self._open_errors.rows_for(cycle)
-        revised = self._revised.made_once(cycle, lambda: self._revise(new_events, open_errors, cycle))
+        revised = self._revised.made_once(
+            cycle, lambda: self._revise(new_events, open_errors, cycle)
+        )
         closed = revised.where("resume_ts IS NOT NULL")
 
         still_open = open_errors.join(revised, _ERROR_KEY, "left_anti")
@@ -96,7 +98,8 @@ class Monitor(BatchwiseJob):
         self._open_errors.leave_rows(cycle, still_open.unionByName(newly_open))
         self.outages.merge(closed, _ERROR_KEY, cheap_to_reread=True)
 
-        resumed = _resumes(new_events).selectExpr("machine_id", "date(resume_ts)", "resume_ts", "NULL")
+        new_resumes = _resumes(new_events)
+        resumed = new_resumes.selectExpr("machine_id", "date(resume_ts)", "resume_ts", "NULL")
         ended = closed.selectExpr("machine_id", "date(event_ts)", "NULL", "resume_ts")
         days = resumed.union(ended).toDF(*self._days.columns)
         self._days.append_and_fold(_merge_days(days), _merge_days)
@@ -112,11 +115,16 @@ class Monitor(BatchwiseJob):
         def of_these_machines(table: Table) -> DataFrame:
             return join_lookup(table.read_near(new_events), machines, BY_MACHINE, "left_semi")
 
-        days, new_resumes = materialize(_merge_days(of_these_machines(self._days))), _resumes(new_events)
+        days = materialize(_merge_days(of_these_machines(self._days)))
+        new_resumes = _resumes(new_events)
         spans = new_resumes.groupBy("machine_id", F.to_date("resume_ts").alias("resume_day"))
         spans = spans.agg(F.min("resume_ts").alias("resume_ts"))
-        cut_short = days.join(spans, "machine_id").where("day <= resume_day AND last_end_ts > resume_ts")
-        closed = self.outages.read_near(cut_short.selectExpr("CAST(day AS timestamp_ntz) AS event_ts"))
+        cut_short = (
+            days.join(spans, "machine_id")
+            .where("day <= resume_day AND last_end_ts > resume_ts")
+            .selectExpr("CAST(day AS timestamp_ntz) AS event_ts")
+        )
+        closed = self.outages.read_near(cut_short)
 
         # An error ends at a resume of its own day, or at the first resume of a later one.
         same_days = _resumes(of_these_machines(self._log_events.events))

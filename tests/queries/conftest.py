@@ -31,7 +31,9 @@ class QueryRun:
 
 
 @pytest.fixture(scope="package")
-def folder_of(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> Callable[[str], str]:
+def folder_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[[str], str]:
     """Finds a fleet's tables. Only the sample needs data from outside."""
     folders = {}
     for fleet, tables in {"awkward": awkward_tables(), "empty": {"log_types": LOG_TYPES}}.items():

@@ -122,7 +122,8 @@ def test_events_from_polls_that_land_as_folders(spark, tmp_path, capsys):
 
 
 def test_hidden_empty_and_compressed_files_all_count(command, stored, tmp_path):
-    for name, text in {"_drive.log": FAULT, ".log": FAULT, "empty.log": "", "E.event.csv": ""}.items():
+    files = {"_drive.log": FAULT, ".log": FAULT, "empty.log": "", "E.event.csv": ""}
+    for name, text in files.items():
         write_text(tmp_path / "in" / name, text)
     write_text(tmp_path / "in/_X.event.csv", "Date,downtime\n2022-11-01 00:00:00,5\n")
     (tmp_path / "in/treatment.log.gz").write_bytes(gzip.compress(RESUME.encode()))
@@ -130,7 +131,8 @@ def test_hidden_empty_and_compressed_files_all_count(command, stored, tmp_path):
         command(f"{job} @in @out")
     assert_same_rows(stored("out/history", "file_name"), [("_drive.log",), (".log",)])
     assert_same_rows(stored("out/forecasts", "cause"), [("_X",)])
-    assert_same_rows(stored("out/rejected_history", "file_name", "problem"), [("E.event.csv", "empty")])
+    rejected = stored("out/rejected_history", "file_name", "problem")
+    assert_same_rows(rejected, [("E.event.csv", "empty")])
     loaded = [("_drive.log", 1), (".log", 1), ("empty.log", 0)]
     assert_same_rows(stored("out/lines_manifest", "file_name", "n_lines"), loaded)
 

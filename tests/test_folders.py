@@ -56,7 +56,8 @@ def test_any_file_gives_the_same_lines_in_any_splits(spark, tmp_path, monkeypatc
     ends = ["\r\n", "\n", "\r"] * 30
     data = ("\N{BOM}" + "".join(map(str.__add__, lines, ends))).rstrip().encode()
     members = gzip.compress(data[:99]) + gzip.compress(data[99:])
-    files = {"_a+b 5%.log": data, ".log": data + b"\r", "t.log.gz": members, "x": bz2.compress(data)}
+    files = {"_a+b 5%.log": data, ".log": data + b"\r"}
+    files |= {"t.log.gz": members, "x": bz2.compress(data)}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     monkeypatch.setattr(text_files, "_PIECE_BYTES", 16)

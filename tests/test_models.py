@@ -89,8 +89,8 @@ def test_clusters_tell_thousands_of_file_names_apart(spark):
     files = [(machine, f"{machine % 2}-{n}.log") for machine in range(6) for n in range(1_100)]
     errors = [(seq, machine, "A", at(0), name, at(0)) for seq, (machine, name) in enumerate(files)]
     clusters = machine_fault_clusters(frame(spark, "error_events", errors))
-    groups = clusters.selectExpr("machine_id % 2", "cluster", "distance < 1e-6").distinct().collect()
-    assert sorted(group[1:] for group in groups) == [(0, True), (1, True)]
+    groups = clusters.selectExpr("machine_id % 2", "cluster", "distance < 1e-6").distinct()
+    assert sorted(group[1:] for group in groups.collect()) == [(0, True), (1, True)]
 
 
 def test_a_sample_depends_on_its_seed_and_not_on_row_order(spark):

@@ -28,7 +28,7 @@ def ask(spark, tmp_path):
 
 def feeds(*stoppages: tuple[int, str, float, float | None]) -> dict[str, list[tuple]]:
     """Both feeds for stoppages given as machine, one letter per cause, start and end."""
-    errors = [(machine, cause, start) for machine, causes, start, _ in stoppages for cause in causes]
+    errors = [(machine, cause, start) for machine, trace, start, _ in stoppages for cause in trace]
     return {
         "error_events": [
             (seq, machine, cause, at(start), "a.log", at(start))
@@ -116,4 +116,5 @@ def test_a_close_match_is_found_behind_many_smaller_ones(ask):
 def test_log_text_is_not_copied_to_scratch(slicing_spark, monkeypatch, report):
     monkeypatch.setattr(ordered, "materialize", None)
     monkeypatch.setattr(logs, "materialize", None)
-    assert report(frame(slicing_spark, "log_lines", log(*["00:00:00 ERROR (A)"] * 40))).count() == 40
+    lines = frame(slicing_spark, "log_lines", log(*["00:00:00 ERROR (A)"] * 40))
+    assert report(lines).count() == 40
