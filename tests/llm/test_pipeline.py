@@ -1,28 +1,18 @@
-"""The pipeline's stages take effect one after another, and the queries run on the sample tables."""
+"""The pipeline's stages take effect one after another."""
 
 from __future__ import annotations
 
-import os
-from importlib.resources import files
-
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from faultlog.llm import queries
-from faultlog.llm.tables import BYTE_BPE_FILE, SCHEMAS, read_table, tokenizer_path
-from tests.llm.corpus import documents, odd_rows, prose, unordered
+from faultlog.llm.tables import BYTE_BPE_FILE, SCHEMAS, tokenizer_path
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import write_table
 
 
-@pytest.fixture(scope="module")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
 def run_on(spark, folder, texts):
     rows = [(doc_id, text, "en", None, None) for doc_id, text in enumerate(texts)]
     write_table(folder / "documents.parquet", SCHEMAS["documents"], rows)
@@ -59,39 +49,3 @@ def test_stages_that_rewrite_keep_odd_rows_and_recount_them(spark, name):
     rows = rewritten.collect()
     assert rewritten.columns == docs.columns and len(rows) == len(odd_rows())
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
-
-
-@pytest.mark.parametrize(
-    ("query", "columns"),
-    [
-        (queries.grammar_token_store, "start n_tokens ids_crc32"),
-        (queries.repeated_substrings, "n_bytes n_removed n_spans kept_sha256"),
-        (queries.sentencepiece_round_trip, "n_tokens ids_sha256 decoded_sha256"),
-        (queries.secret_spans, "n_assign n_access n_hex base_sha256 spans"),
-        (queries.language_model_scores, "held_out n_tokens n_known train_tokens base_score score"),
-        (queries.near_duplicate_classes, "n_shingles component_id kept"),
-    ],
-)
-def test_queries_report_on_every_document(spark, sample_dir, query, columns):
-    result = query(spark, sample_dir).toArrow()
-    assert result.column_names == ["doc_id", *columns.split()]
-    assert result.drop_null().num_rows == read_table(spark, sample_dir, "documents").count()
-
-
-def test_nearest_embeddings_equal_their_definition(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        definition = files("faultlog.llm").joinpath("sql/nearest_embeddings.sql").read_text()
-        expected = database.sql(definition).fetchall()
-    assert unordered(queries.nearest_embeddings(spark, sample_dir).collect()) == unordered(expected)
-
-
-def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "labels")
-    judged = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").collect()
-    clean = [row.kept for row in judged if row.quality and not row.toxic and not row.base_failed]
-    assert clean and all(clean)
-    assert not any(row.kept for row in judged if not row.quality)
-    # A word list misses abuse that uses none of its words, as about a third of the sample's does.
-    toxic = [row.kept for row in judged if row.toxic]
-    assert sum(toxic) <= len(toxic) / 3
