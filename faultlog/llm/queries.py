@@ -71,10 +71,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. A page takes the labels of the document with its number."""
-    labels = read_table(spark, data_dir, "labels")
-    labels = labels.selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS is_bad")
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), labels, URL_RULES)
+    """Allow or block each page, by the rules or else by templates learned from weak labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.weak_labels(pages), URL_RULES)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ from faultlog.operators.lookup import join_lookup
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{11,}+(?![0-9A-Za-z])"
 
+_MARKUP = r"<[^<>]*+>|&#?\w++;"
+_JUNK_SYMBOL = "[!#$%&*|]"
+_MAX_JUNK_SHARE = 0.05
+
+# Words that give away advertising, gambling, pharmacy and adult sites.
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
+
 
 class UrlRule(NamedTuple):
     """Fits ``host`` and its subdomains where the path starts with ``path``."""
@@ -88,6 +95,19 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "template", "purity")
 
 
+def weak_labels(pages: DataFrame) -> DataFrame:
+    """Labels for pages that nobody has labelled: bad if they show junk or have a spam address.
+
+    Any one such label is unreliable; the tree acts only where most of a template's agree. A page
+    without ``html`` is left unlabelled unless its address is enough.
+    """
+    shown = F.regexp_replace("html", _MARKUP, "")
+    is_junk = F.regexp_count("shown", F.lit(_JUNK_SYMBOL)) > _MAX_JUNK_SHARE * F.length("shown")
+    is_spam = F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b")
+    visible = pages.select("page_id", "url", shown.alias("shown"))
+    return visible.select("page_id", (is_junk | is_spam).alias("is_bad"))
+
+
 def _best_rule(rules: Sequence[UrlRule]) -> Column:
     best = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlog.llm.queries import URL_RULES
-from faultlog.llm.url_filter import judge_urls
+from faultlog.llm.url_filter import judge_urls, weak_labels
 from tests.llm.corpus import unordered
 from tests.support import frame
 
@@ -61,5 +61,17 @@ def test_unlabelled_pages_are_judged_by_their_template(request, session):
     assert {row.page_id: (row.template, row.verdict) for row in judged} == expected
 
 
+def test_weak_labels_go_by_visible_junk_and_by_whole_spam_words(spark):
+    cases = [
+        ("http://roads.org/", '<a href="#!#!#!">Fish &amp; chips</a>', False),
+        ("http://a.org/", "<p>WIN!! $$$</p>", True),
+        ("http://a.org/Casino-1", None, True),
+        ("http://a.org/", "", False),
+        (None, None, None),
+    ]
+    pages = frame(spark, f"{PAGES}, html string", [(i, *case[:2]) for i, case in enumerate(cases)])
+    assert unordered(weak_labels(pages).collect()) == [(i, case[2]) for i, case in enumerate(cases)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(frame(spark, PAGES, []), frame(spark, LABELS, [(1, True)])).isEmpty()
