@@ -1,9 +1,10 @@
 """Reading downtime histories kept as one ``Date,downtime`` CSV file per cause.
 
 The input has one row per file, with ``file_id``, ``machine_id``, ``file_name`` and ``content``.
+A long file may instead come in pieces that repeat its header and tell their ``rows_before``.
 Every file is read by its own header, which Spark's CSV source cannot do for a folder of files
-whose columns differ. Fields are split at commas, without quoting or trimming. Nothing here
-shuffles: a file is taken apart in the task that reads it.
+whose columns differ. Fields are split at commas, without quoting or trimming. No content is
+shuffled here: a file is taken apart in the task that reads it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def history_text_rows(files: DataFrame) -> DataFrame:
 
     ``row_no`` counts a file's data rows from 1; the header and blank lines get no number.
     """
+    rows_before = F.col("rows_before") if "rows_before" in files.columns else F.lit(0)
     rows = (
         extract_cause_from_file(_open(filter_event_files(files)))
         .where("problem IS NULL")
@@ -41,12 +43,13 @@ def history_text_rows(files: DataFrame) -> DataFrame:
             "cause",
             "_date_at",
             "_downtime_at",
+            rows_before.alias("_rows_before"),
             F.posexplode("_rows").alias("_index", "_row"),
         )
     )
     return rows.selectExpr(
         "file_id",
-        "_index + 1L AS row_no",
+        "_rows_before + _index + 1L AS row_no",
         "machine_id",
         "file_name",
         "cause",
@@ -69,7 +72,7 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 def unusable_history_files(files: DataFrame) -> DataFrame:
     """The event files that give no rows, as ``unreadable``, ``empty`` or ``bad_header``."""
     unusable = _open(filter_event_files(files)).where("problem IS NOT NULL")
-    return unusable.select("file_id", "machine_id", "file_name", "problem")
+    return unusable.select("file_id", "machine_id", "file_name", "problem").distinct()
 
 
 def unusable_history_rows(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from faultlog.operators.files import FILE_KEY, explode_lines
 from faultlog.operators.history_files import parse_history_files
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.listing import list_files
-from faultlog.sources.text_files import read_pieces, read_whole
+from faultlog.sources.text_files import read_pieces, read_pieces_with_header
 
 
 def scan_file_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -70,13 +70,15 @@ def scan_log_lines(spark: SparkSession, path: str, name_filter: Column | None =
 def scan_history_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the event files in the layout of ``history_files``; if not UTF-8, content is null.
 
+    A long file comes as several rows, each with the header and its count of ``rows_before``.
     ``subfolder`` tells where inside its machine's folder a file lies, and is normally empty.
     """
     subfolder = F.regexp_extract("path", r"^.*/machine_id=-?\d+/(?:(.*)/)?", 1)
-    return read_whole(_listing(spark, path, is_event_file())).select(
+    return read_pieces_with_header(_listing(spark, path, is_event_file())).select(
         F.xxhash64("machine_id", subfolder, "file_name").alias("file_id"),
         *FILE_KEY,
         "content",
+        "rows_before",
         subfolder.alias("subfolder"),
     )
 

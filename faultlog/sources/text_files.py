@@ -31,6 +31,7 @@ _COUNT = pa.schema({"n": pa.int64()})
 _PIECE = pa.schema(
     {"lines_before": pa.int64(), "is_compressed": pa.bool_(), "content": pa.binary()}
 )
+_PIECE_WITH_HEADER = pa.schema({"rows_before": pa.int64(), "content": pa.binary()})
 
 
 def read_pieces(files: DataFrame, missing_ok: bool = False) -> DataFrame:
@@ -50,9 +51,7 @@ def read_pieces(files: DataFrame, missing_ok: bool = False) -> DataFrame:
     def read(file: pa.NativeFile, split: dict) -> Iterator[tuple]:
         lines_before, is_compressed = split.get("_lines_before") or 0, _codec(file) is not None
         for piece in _pieces(file, split["_start"], split_bytes):
-            # Splitting into lines drops one mark from every piece, but only the file's may go.
-            has_inner_mark = lines_before and piece.startswith(_BYTE_ORDER_MARK)
-            yield lines_before, is_compressed, _BYTE_ORDER_MARK + piece if has_inner_mark else piece
+            yield lines_before, is_compressed, _keeping_mark(piece) if lines_before else piece
             lines_before += _count_line_ends(piece)
 
     total_bytes, most_bytes = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
@@ -71,15 +70,29 @@ def read_pieces(files: DataFrame, missing_ok: bool = False) -> DataFrame:
     )
 
 
-def read_whole(files: DataFrame) -> DataFrame:
-    """Add each file's ``content`` as one value, which is null unless it is valid UTF-8."""
+def read_pieces_with_header(files: DataFrame) -> DataFrame:
+    """Repeat each file's row with pieces of ``content`` that all begin with its header line.
+
+    Lines of nothing but spaces are neither header nor data. ``rows_before`` counts the data rows
+    of earlier pieces. A file that is not valid UTF-8 throughout has one row, with null content.
+    """
 
     def read(file: pa.NativeFile, _row: dict) -> Iterator[tuple]:
-        yield (b"".join(_pieces(file, 0, file.size() + 1)),)
+        if not all(map(_is_utf8, _pieces(file, 0, file.size()))):
+            yield 0, None
+            return
+        header, n_lines = b"", 0
+        for number, piece in enumerate(_pieces(file, 0, file.size())):
+            piece = piece if number else piece.removeprefix(_BYTE_ORDER_MARK)
+            if lines := [line for line in piece.splitlines() if line.strip(b" ")]:
+                yield max(n_lines - 1, 0), _keeping_mark(header + piece)
+                header, n_lines = header or lines[0] + b"\n", n_lines + len(lines)
+        if not header:
+            yield 0, b""
 
     files = standing_for(files, files.agg(F.sum("size_bytes")).first()[0] or 0)
-    whole = _for_each(files, read, pa.schema({"content": pa.binary()}), missing_ok=False)
-    return whole.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+    pieces = _for_each(files, read, _PIECE_WITH_HEADER, missing_ok=False)
+    return pieces.withColumn("content", F.col("content").cast("string"))
 
 
 def _for_each(
@@ -156,3 +169,12 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
 
 def _count_line_ends(piece: bytes) -> int:
     return piece.count(b"\n") + piece.count(b"\r") - piece.count(b"\r\n")
+
+
+def _keeping_mark(piece: bytes) -> bytes:
+    """Splitting into lines drops a leading byte order mark, so one that is text gets a second."""
+    return _BYTE_ORDER_MARK + piece if piece.startswith(_BYTE_ORDER_MARK) else piece
+
+
+def _is_utf8(piece: bytes) -> bool:
+    return piece.decode(errors="ignore").encode() == piece

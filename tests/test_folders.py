@@ -90,7 +90,9 @@ def test_files_that_fail_the_name_filter_are_never_opened(spark, tmp_path):
     assert_same_rows(scanned, [(0, "a b.log", 1, "kept")])
 
 
-def test_each_history_is_read_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [2, 1 << 20])
+def test_each_history_is_read_by_its_own_header(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(text_files, "_PIECE_BYTES", piece_bytes)
     write_text(tmp_path / "007.event.csv", "Date,downtime\n\n2024-03-10 02-30-00,4\nsoon,5\n")
     write_text(tmp_path / "a, b.event.logs", "downtime,note,Date\r\nn/a,,2024-03-10 00:00:00")
     write_text(tmp_path / "a.csv", "Date,downtime\n2024-03-10 00:00:00,1")
