@@ -119,10 +119,11 @@ def _components(
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     ends = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
     shared = splittable_aggregate(members, ["bucket"], *ends).where("pivot < last").drop("last")
-    followers = stage(members.join(shared, "bucket").where("doc_id != pivot"))
+    # Shared buckets and their documents grow with the corpus, so they are never broadcast.
+    followers = stage(members.join(shared.hint("merge"), "bucket").where("doc_id != pivot"))
     pairs = stage(followers.selectExpr("doc_id AS src", "pivot AS dst").distinct())
     involved = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    texts = stage(texts.join(involved, "doc_id", "left_semi"))
+    texts = stage(texts.join(involved.hint("merge"), "doc_id", "left_semi"))
     components = connected_components(stage(copies.union(_verify(pairs, texts, similarity))))
 
     members = _with_component(followers, components)
@@ -155,7 +156,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             sizes = np.array([len(found) for found in sets])[sides]
             yield batch.select(["src", "dst"]).filter(similarity.holds(np.array(shared), *sizes))
 
-    with_texts = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
+    with_texts = pairs.join(texts.toDF("src", "text"), "src")
+    with_texts = with_texts.join(texts.toDF("dst", "other"), "dst")
     return with_texts.mapInArrow(verify, "src long, dst long")
 
 
