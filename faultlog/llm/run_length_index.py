@@ -8,16 +8,37 @@ many patterns are streamed in step, so that numpy does the work.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from faultlog.llm.arrays import flatten, offsets_of, run_bounds, sort_with_order
+from faultlog.llm.arrays import flatten, offsets_of, owners, run_bounds, sort_with_order
 
 # A symbol is a byte plus one; zero ends each text.
 _SYMBOL_BITS = 9
 _FIRST_SYMBOLS = 3
 _QUICK_LOOK = 8
+_STEPS_PER_SWEEP = 8
+
+
+class _Streams(NamedTuple):
+    """Patterns that are being read backwards, each with its longest match so far.
+
+    The match is ``length`` long and starts at ``pointer`` in the indexed text, which is the suffix
+    in ``row``. The pattern's first ``n_left`` bytes, from ``start`` on, are still to be read.
+    """
+
+    row: np.ndarray
+    pointer: np.ndarray
+    length: np.ndarray
+    collection_letter: np.ndarray
+    start: np.ndarray
+    n_left: np.ndarray
+
+    def select(self, which: np.ndarray) -> _Streams:
+        return _Streams(*(column[which] for column in self))
 
 
 class RunLengthIndex:
@@ -50,41 +71,65 @@ class RunLengthIndex:
     def n_runs(self) -> int:
         return len(self._letters)
 
-    def matching_statistics(self, patterns: pa.Array, collections: np.ndarray) -> np.ndarray:
-        """For each byte of the patterns, the longest match from there on in its collection."""
+    def matching_statistics(
+        self, patterns: pa.Array, collections: np.ndarray, min_length: int = 0
+    ) -> np.ndarray:
+        """For each byte of the patterns, the longest match from there on in its collection.
+
+        A pattern is read from its end, and only while it can still have a match of ``min_length``.
+        The bytes that are left then get 0.
+        """
         data, offsets = flatten(patterns)
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        sizes, ends = np.diff(offsets)[order], offsets[1:][order]
-        bases = collections[order].astype(np.int64) << _SYMBOL_BITS
-        width = max(int(sizes.max(initial=0)), _QUICK_LOOK)
-        following = sliding_window_view(np.pad(self._symbols, (0, width)), width)
-
-        runs = self._runs_by_letter[np.searchsorted(self._sorted_runs, bases << 32)]
-        rows, pointers = self._heads[runs], self._first_samples[runs]
-        lengths, statistics = np.zeros(len(order), np.int32), np.zeros(len(data), np.int32)
-        for step, n_active in enumerate(np.searchsorted(-sizes, -np.arange(width)), 1):
-            rows, pointers, lengths = rows[:n_active], pointers[:n_active], lengths[:n_active]
-            places = ends[:n_active] - step
-            letters = bases[:n_active] + data[places] + 1
-            runs = self._run_of(rows)
-            extends = self._letters[runs] == letters
-            if len(stuck := np.flatnonzero(~extends)):
-                best = np.full(len(stuck), -1)
-                pointer, length = pointers[stuck], lengths[stuck]
-                for found, run, row, sample in self._nearest_runs(letters[stuck], runs[stuck]):
-                    shared = _common_lengths(following, pointer[found], sample, length[found])
-                    better = shared > best[found]
-                    best[found[better]] = shared[better]
-                    moved = stuck[found[better]]
-                    runs[moved], rows[moved] = run[better], row[better]
-                    pointers[moved] = sample[better]
-                extends[stuck], lengths[stuck] = best >= 0, np.maximum(best, 0)
-            rows += self._jumps[runs] * extends
-            pointers -= extends
-            lengths += extends
-            statistics[places] = lengths
+        symbols, sizes = data + np.uint16(1), np.diff(offsets)
+        width = max(int(sizes.max(initial=0)), _QUICK_LOOK) + 1
+        text_from, pattern_from = (
+            sliding_window_view(np.pad(side, (0, width)), width)
+            for side in (self._symbols, symbols)
+        )
+        letters = collections.astype(np.int64) << _SYMBOL_BITS
+        runs = self._runs_by_letter[np.searchsorted(self._sorted_runs, letters << 32)]
+        no_match = self._heads[runs], self._first_samples[runs], np.zeros(len(runs), np.int64)
+        streams = _Streams(*no_match, letters, offsets[:-1], sizes).select(sizes > 0)
+
+        statistics = np.zeros(len(data), np.int32)
+        while len(streams.row):
+            for _ in range(_STEPS_PER_SWEEP):
+                streams.n_left[:] -= 1
+                places = streams.start + streams.n_left
+                self._extend(streams, streams.collection_letter + symbols[places], text_from)
+                statistics[places] = streams.length
+                if not streams.n_left.all():
+                    streams = streams.select(streams.n_left > 0)
+
+            # If the text before its match is the rest of a pattern, no more rows are needed.
+            _, pointer, length, _, start, n_left = streams
+            before = np.maximum(pointer - n_left, 0)
+            agreeing = _common_lengths(text_from, before, pattern_from, start, pointer - before)
+            is_done = agreeing == n_left
+            done, bounds = streams.select(is_done), offsets_of(n_left[is_done])
+            owner = owners(bounds)
+            steps = np.arange(bounds[-1]) - bounds[owner]
+            statistics[done.start[owner] + steps] = (done.length + done.n_left)[owner] - steps
+            streams = streams.select(~is_done & (length + n_left >= min_length))
         return statistics
 
+    def _extend(self, streams: _Streams, letters: np.ndarray, text_from: np.ndarray) -> None:
+        """Put a letter before each match: by the LF mapping, if need be from the best run end."""
+        rows, pointers, lengths, *_ = streams
+        runs = self._run_of(rows)
+        extends = self._letters[runs] == letters
+        if len(stuck := np.flatnonzero(~extends)):
+            best, pointer, limit = np.full(len(stuck), -1), pointers[stuck], lengths[stuck]
+            for found, run, row, sample in self._nearest_runs(letters[stuck], runs[stuck]):
+                shared = _common_lengths(text_from, pointer[found], text_from, sample, limit[found])
+                better = np.flatnonzero(shared > best[found])
+                best[found[better]], moved = shared[better], stuck[found[better]]
+                runs[moved], rows[moved], pointers[moved] = run[better], row[better], sample[better]
+            extends[stuck], lengths[stuck] = best >= 0, np.maximum(best, 0)
+        rows += self._jumps[runs] * extends
+        pointers -= extends
+        lengths += extends
+
     def _run_of(self, rows: np.ndarray) -> np.ndarray:
         words = rows >> 6
         up_to_row = self._head_bits[words] << (~rows & 63).view(np.uint64)
@@ -136,12 +181,12 @@ def suffix_array(symbols: np.ndarray, collection: np.ndarray) -> np.ndarray:
 
 
 def _common_lengths(
-    following: np.ndarray, first: np.ndarray, second: np.ndarray, limits: np.ndarray
+    text: np.ndarray, first: np.ndarray, other: np.ndarray, second: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """How far the texts agree from both places, up to the limits. Most differ almost at once."""
+    """How far two texts agree from these places on, up to the limits. Most differ at once."""
 
     def compare(pairs: np.ndarray | slice, width: int) -> np.ndarray:
-        differs = following[first[pairs], :width] != following[second[pairs], :width]
+        differs = text[first[pairs], :width] != other[second[pairs], :width]
         differs[:, -1] = True
         return differs.argmax(axis=1)
 

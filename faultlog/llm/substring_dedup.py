@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ from faultlog.operators.lookup import join_lookup
 from faultlog.runtime.scratch import scratch_folder, scratch_scope
 
 _BATCH_BYTES = 8 << 20
-_SHARD_BYTES = 2 << 20
+_SHARD_BYTES = 16 << 20
+_INDEX_BYTES = 2 << 20
 _BYTES_PER_KEY_BUCKET = 4 << 20
 _MIN_KEY_BUCKETS = 128
 _PASSAGES_AT_ONCE = 100_000
@@ -56,7 +58,7 @@ _REPEATED = 0
 _PLACE = ("doc_id", "variant", "start")
 
 # A row with a ``key`` and a ``text`` is a passage still to be judged; one without is a mark.
-_ROWS = pa.schema([*((name, pa.int64()) for name in (*_PLACE, "end", "key")), ("text", pa.binary())])
+_ROWS = pa.schema(dict.fromkeys((*_PLACE, "end", "key"), pa.int64()) | {"text": pa.binary()})
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -178,7 +180,8 @@ def _keep_repeated(bucket: pa.Table) -> pa.Table:
     counts = np.diff(run_bounds(keys[order]))
     is_repeated = keys == _REPEATED
     is_repeated[order[np.repeat(counts > 1, counts)]] = True
-    doc_ids, starts = flatten(bucket["doc_ids"], np.int64)[0], flatten(bucket["starts"], np.int32)[0]
+    doc_ids = flatten(bucket["doc_ids"], np.int64)[0]
+    starts = flatten(bucket["starts"], np.int32)[0]
     return pa.table({"doc_id": doc_ids[is_repeated], "start": starts[is_repeated]})
 
 
@@ -257,7 +260,8 @@ def _match(
         texts = np.searchsorted(offsets, starts, "right") - 1
         data, offsets = flatten(excerpts(data, starts, ends + window - 1))
         cut = cut_passages(data, offsets, window, next_gram)
-        yield from _passage_rows(shard.take(texts), starts + shifts[texts] - offsets[:-1], data, cut)
+        shifts = starts + shifts[texts] - offsets[:-1]
+        yield from _passage_rows(shard.take(texts), shifts, data, cut)
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,21 +283,25 @@ def _earlier_matches(texts: pa.Array, groups: np.ndarray, window: int) -> np.nda
     A passage whose windows are all marked adds nothing to an index, and drops out.
     """
     lengths = pc.binary_length(texts).to_numpy()
-    repeats = np.zeros(lengths.sum(), bool)
-    is_open = np.ones(len(texts), bool)
+    offsets = offsets_of(lengths)
+    repeats, is_open = np.zeros(offsets[-1], bool), np.ones(len(texts), bool)
     for team, is_earlier, is_later in _pairings(groups):
         is_earlier, is_later = is_earlier & is_open, is_later & is_open
         both_sides = np.isin(team, team[is_earlier]) & np.isin(team, team[is_later])
-        indexed, streamed = is_earlier & both_sides, is_later & both_sides
-        if not streamed.any():
-            continue
-        index = RunLengthIndex(texts.filter(indexed), owners(run_bounds(team[indexed])))
-        collections = owners(run_bounds(team[streamed]))
-        statistics = index.matching_statistics(texts.filter(streamed), collections)
-        streamed_bytes = np.repeat(streamed, lengths)
-        repeats[streamed_bytes] = marked = repeats[streamed_bytes] | (statistics >= window)
-        n_marked = np.add.reduceat(marked, offsets_of(lengths[streamed])[:-1], dtype=np.int32)
-        is_open[streamed] = n_marked <= lengths[streamed] - window
+        sides = is_earlier & both_sides, is_later & both_sides
+        work_before = offsets_of(lengths * (sides[0] | sides[1]))[groups[:-1]]
+        for first, stop in pairwise(groups[run_bounds(work_before // _INDEX_BYTES)]):
+            indexed, streamed = (first + np.flatnonzero(side[first:stop]) for side in sides)
+            if not len(streamed):
+                continue
+            index = RunLengthIndex(texts.take(indexed), owners(run_bounds(team[indexed])))
+            collections, bounds = owners(run_bounds(team[streamed])), offsets_of(lengths[streamed])
+            statistics = index.matching_statistics(texts.take(streamed), collections, window)
+            shifts = np.repeat(offsets[streamed] - bounds[:-1], lengths[streamed])
+            places = np.arange(bounds[-1]) + shifts
+            repeats[places[statistics >= window]] = True
+            n_marked = np.add.reduceat(repeats[places], bounds[:-1], dtype=np.int32)
+            is_open[streamed] = n_marked <= lengths[streamed] - window
     return repeats
 
 
@@ -326,7 +334,8 @@ def _merge_marks(marks: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray,
     edges = np.stack([starts - texts, ends - texts], axis=1).ravel()
     lengths = np.diff(edges, prepend=0, append=offsets[-1])
     covered = np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
-    spans = pc.make_struct(starts - spaced[texts], ends - spaced[texts], field_names=["start", "end"])
+    starts, ends = starts - spaced[texts], ends - spaced[texts]
+    spans = pc.make_struct(starts, ends, field_names=["start", "end"])
     return covered, pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
 
 

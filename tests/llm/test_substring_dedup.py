@@ -42,7 +42,9 @@ def found(docs, *settings) -> list[tuple]:
 @given(st.lists(st.tuples(SHORT_TEXTS, SHORT_TEXTS), min_size=1, max_size=3))
 def test_matching_statistics_are_the_longest_matches_in_the_own_collection(collections):
     texts = [(n, text) for n, (own, _) in enumerate(collections) for text in own]
-    patterns = [(n, own[0] + other) for n, (own, others) in enumerate(collections) for other in others]
+    patterns = [
+        (n, own[0] + other) for n, (own, others) in enumerate(collections) for other in others
+    ]
     expected = [
         max(
             length
@@ -58,6 +60,8 @@ def test_matching_statistics_are_the_longest_matches_in_the_own_collection(colle
 
     index = RunLengthIndex(*columns(texts))
     assert index.matching_statistics(*columns(patterns)).tolist() == expected
+    is_long = index.matching_statistics(*columns(patterns), min_length=6) >= 6
+    assert is_long.tolist() == [length >= 6 for length in expected]
 
 
 def test_copies_add_no_runs_to_an_index():
