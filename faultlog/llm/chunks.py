@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from pathlib import Path
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from faultlog.llm.arrays import binary_values, flatten, offsets_of, sized_batches
+from faultlog.llm.arrays import binary_values, flatten, sized_batches
 from faultlog.llm.words import hash_stretches, is_ascii_space
 
 Segmenter = Callable[[list[str]], pa.Array]
@@ -25,10 +25,9 @@ BATCH_BYTES = 4 << 20
 _LEARNED_BYTES = 20 << 20
 _CHUNKS_PER_CALL = 1_000
 
-# The last UTF-8 byte of every white-space character; U+3000 is the highest of them.
-_MAY_END_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-)
+# All white-space characters, and the letters of the Latin blocks.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 def cut_chunks(
@@ -112,7 +111,7 @@ class ByteLevelEncoder:
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
-        if not _splits_before_spaces(json.loads(definition)):
+        if not _splits_at_word_ends(json.loads(definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         self._table = spark.sparkContext.broadcast(ChunkTable(partial(_bpe_segmenter, definition)))
         self._end_id = end_id
@@ -121,10 +120,7 @@ class ByteLevelEncoder:
         """Each row's ``doc_id``, and the ids of its ``text`` followed by the end id."""
         for batch in sized_batches(batches, BATCH_BYTES):
             data, offsets = flatten(batch["text"])
-            word_ends = is_ascii_space(data[1:])
-            before_space = np.flatnonzero(word_ends)
-            word_ends[before_space] = ~_MAY_END_SPACE[data[before_space]]
-            ids, bounds = self._table.value.join(*cut_chunks(data, offsets, word_ends))
+            ids, bounds = self._table.value.join(*cut_chunks(data, offsets, _word_ends(data)))
             ids = np.insert(ids, bounds[1:], self._end_id)
             ends = bounds[1:-1] + np.arange(1, len(batch))
             yield from zip(batch["doc_id"].to_pylist(), np.split(ids, ends), strict=True)
@@ -145,33 +141,46 @@ class ByteLevelEncoder:
             yield doc_ids, documents
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For all bytes but the last: white space begins after it, or a letter meets . or , there."""
+    is_end = is_ascii_space(data[1:])
+    before_space = np.flatnonzero(is_end)
+    is_end[before_space] = ~_may_end(data, before_space, _WHITE_SPACE)
+    before_stop = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_end[before_stop] = _may_end(data, before_stop, _LATIN_LETTERS)
+    return is_end
+
+
+def _may_end(data: np.ndarray, places: np.ndarray, characters: str) -> np.ndarray:
+    """The two bytes up to each place are how one of the characters ends in UTF-8."""
+    endings = np.zeros((256, 256), bool)
+    for *leading, last in (character.encode() for character in characters):
+        endings[leading[-1] if leading else slice(None), last] = True
+    return endings[data[places - 1], data[places]]
+
+
 def _bpe_segmenter(definition: str) -> Segmenter:
-    """Encodes many chunks in one call, and tells them apart by the bytes that ids stand for."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """A chunk that is one Latin word needs no splitting, and goes straight to the merges."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    as_byte_symbols = {ord(letter): split(letter)[0][0] for letter in f" {_LATIN_LETTERS}"}
+    is_word = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
 
-    def segment(chunks: list[str]) -> pa.Array:
-        (encoded,) = tokenizer.encode_batch_fast(
-            [chunks], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, np.int32)
-        bounds = np.searchsorted(offsets_of(token_bytes[ids]), flatten(pa.array(chunks))[1])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+    def ids_of(chunk: str) -> list[int]:
+        if is_word(chunk):
+            return [token.id for token in merge(chunk.translate(as_byte_symbols))]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return segment
+    return lambda chunks: pa.array(list(map(ids_of, chunks)), ID_LISTS)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """No token can run from a word into the white space after it, and no byte is altered."""
+def _splits_at_word_ends(definition: dict) -> bool:
+    """No token can run past the end of a word, and no byte is altered."""
     splitter = definition["pre_tokenizer"] or {}
     plain_added_tokens = all(
-        token["content"].isascii()
-        and token["content"].split() == [token["content"]]
+        re.fullmatch(r"[<\[][^\s.,]+", token["content"])
         and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )

@@ -46,38 +46,45 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray, min_count: int) -> Grammar:
-    """Replace pairs by new symbols until no pass finds one to replace ``min_count`` times."""
-    sequence = ids.astype(np.int32)
-    n_terminals = int(sequence.max(initial=0)) + 1
-    sizes = np.ones(n_terminals, np.int64)
-    rules = [np.empty((2, 0), np.int64)]
-    # A rare pair stays rare, so a place is counted again only if it was frequent or has changed.
-    unsettled = np.ones(len(sequence), bool)
+    """Replace pairs by new symbols until no pass finds one to replace ``min_count`` times.
+
+    A rule is no more frequent than the pairs in it, so none will ever span a rare pair. Symbols
+    between two rare pairs are therefore final, and later passes leave them out.
+    """
+    final = ids.astype(np.int32)
+    n_terminals = int(final.max(initial=0)) + 1
+    sizes, rules = np.ones(n_terminals, np.int64), [np.empty((2, 0), np.int64)]
+    sequence, origins = final.copy(), np.arange(len(ids), dtype=np.int32)
+    may_pair = origins < len(ids) - 1
     while True:
-        pairs, counts, places = _frequent_pairs(sequence, unsettled, len(sizes), min_count)
-        wins = _beats_neighbours(len(sequence), pairs, counts, places)
-        n_wins = np.diff(offsets_of(wins)[offsets_of(counts)])
+        pairs, counts, places = _frequent_pairs(sequence, may_pair, len(sizes), min_count)
+        wins = np.flatnonzero(_beats_neighbours(len(sequence), pairs, counts, places))
+        n_wins = np.diff(np.searchsorted(wins, offsets_of(counts)))
         chosen = n_wins >= min_count
         if not chosen.any():
-            return Grammar(n_terminals, *np.hstack(rules), sizes[n_terminals:], sequence)
-        replaced = places[np.flatnonzero(wins & np.repeat(chosen, counts))]
+            return Grammar(n_terminals, *np.hstack(rules), sizes[n_terminals:], final[final >= 0])
+        replaced = places[wins[np.repeat(chosen, n_wins)]]
         left, right = np.divmod(pairs[chosen], len(sizes))
-        sequence[replaced] = np.repeat(len(sizes) + np.arange(len(left)), n_wins[chosen])
+        symbols = np.repeat(len(sizes) + np.arange(len(left), dtype=np.int32), n_wins[chosen])
         rules.append(np.stack([left, right]))
         sizes = np.concatenate([sizes, sizes[left] + sizes[right]])
 
-        unsettled = np.zeros(len(sequence), bool)
-        unsettled[places] = unsettled[replaced - 1] = True
-        stays = np.ones(len(sequence), bool)
-        stays[replaced + 1] = False
-        sequence, unsettled = sequence[stays], unsettled[stays]
+        # The new symbol takes the second place of its pair, and so inherits what follows it.
+        sequence[replaced + 1] = final[origins[replaced + 1]] = symbols
+        final[origins[replaced]] = -1
+        may_pair = np.zeros(len(sequence), bool)
+        may_pair[places] = True
+        stays = may_pair | np.roll(may_pair, 1)
+        stays[replaced] = False
+        staying = np.flatnonzero(stays)
+        sequence, origins, may_pair = sequence[staying], origins[staying], may_pair[staying]
 
 
 def _frequent_pairs(
-    sequence: np.ndarray, unsettled: np.ndarray, n_symbols: int, min_count: int
+    sequence: np.ndarray, may_pair: np.ndarray, n_symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The frequent pairs, their counts, and the places of their occurrences, pair after pair."""
-    places = np.flatnonzero(unsettled[:-1])
+    places = np.flatnonzero(may_pair)
     pairs, order = sort_with_order(sequence[places] * np.int64(n_symbols) + sequence[1:][places])
     bounds = run_bounds(pairs)
     counts = np.diff(bounds)

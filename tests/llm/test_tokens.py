@@ -57,7 +57,7 @@ def test_repeats_shrink_to_a_few_symbols(ids):
 @pytest.mark.parametrize("room", [0, 1 << 20])
 def test_chunks_are_cut_only_where_the_tokenizer_cuts(spark, bpe_file, bpe_ids, monkeypatch, room):
     monkeypatch.setattr(chunks, "_LEARNED_BYTES", room)
-    texts = [f"a{chr(point)}  b {chr(point)}\n\n{chr(point)}'s" for point in range(0x3100)]
+    texts = [f"a{c}  b {c}\n\n{c}'s, {c}. it.'s{c}" for c in map(chr, range(0x3100))]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.binary())})
     encoded = chunks.ByteLevelEncoder(spark, bpe_file, 9).encode([batch, batch.slice(5, 300)])
     expected = [[*bpe_ids(text), 9] for text in texts + texts[5:305]]
