@@ -166,9 +166,6 @@ def _compare_blocks(
 ) -> DataFrame:
     """Links (``src``, ``dst``) between the components of the members of open buckets."""
 
-    def every_block(n_blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
-
     def compare(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"], similarity.shingle_words)
         sizes, component = np.array([len(found) for found in sets]), tile["component"].to_numpy()
@@ -180,30 +177,53 @@ def _compare_blocks(
         src, dst = stars(component[first[linked[0]]], component[second[linked[1]]])
         return pa.table({"src": src, "dst": dst})
 
+    seats = stage(_assign_tiles(members, block_shingles))
+    rows = seats.join(texts.hint("merge"), "doc_id").drop("doc_id")
+    return rows.groupBy("host", "block", "party").applyInArrow(compare, "src long, dst long")
+
+
+def _assign_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """A row for each tile (``host``, ``block``, ``party``) that a document takes part in.
+
+    Of two families that share a bucket, the lighter visits the heavier. A host's visitors come in
+    parties of a block's size, so a large family travels once for many small ones. The negative
+    parties are a mixed family's own blocks.
+    """
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def seat(rows: DataFrame, host: str, block: Column, party: Column, side: Column) -> DataFrame:
+        seats = rows.select("doc_id", "component", host, block, party, side)
+        return seats.toDF("doc_id", "component", "host", "block", "party", "is_second")
+
     blocks = stage(_assign_blocks(members, block_shingles))
-    present = members.join(blocks, "doc_id").select("bucket", "family", "n_blocks").distinct()
-    meetings = present.join(present.toDF("bucket", "other", "n_other"), "bucket")
-    meetings = meetings.where("family < other OR family = other AND NOT family.is_pure")
-    tiles = (
-        meetings.drop("bucket")
+    present = members.join(blocks, "doc_id").select("bucket", "family", "total", "n_blocks")
+    present = present.distinct()
+    visits = stage(
+        present.join(present.toDF("bucket", "host", "host_total", "host_blocks"), "bucket")
+        .where("total < host_total OR total = host_total AND family < host")
+        .select("family", "total", "host", "host_blocks")
         .distinct()
-        .withColumn("block", every_block("n_blocks"))
-        .withColumn("other_block", every_block("n_other"))
-        .where("family != other OR block <= other_block")
-        .select(F.struct("family", "block", "other", "other_block").alias("tile"))
     )
-    sides = tiles.selectExpr(
-        "tile",
-        "stack(2, false, tile.family, tile.block, true, tile.other, tile.other_block) "
-        "AS (is_second, family, block)",
-    ).where("NOT is_second OR family != tile.family OR block != tile.block")
-    rows = stage(sides).join(blocks.join(texts, "doc_id"), ["family", "block"])
-    rows = rows.select("tile", "is_second", "component", "text")
-    return rows.groupBy("tile").applyInArrow(compare, "src long, dst long")
+    n_parties = F.ceil(F.sum("total") / block_shingles).alias("n_parties")
+    parties = splittable_aggregate(visits, ["host"], n_parties)
+
+    block, other = F.col("block"), F.col("other")
+    hosts = blocks.join(parties.withColumnRenamed("host", "family"), "family")
+    visitors = blocks.join(visits.drop("total").join(parties, "host"), "family")
+    party = F.pmod(F.xxhash64("doc_id"), "n_parties")
+    mixed = blocks.where("NOT family.is_pure").withColumn("other", every("n_blocks"))
+    own_party = -1 - F.greatest(block, other)
+    return (
+        seat(hosts, "family", block, every("n_parties"), F.lit(False))
+        .union(seat(visitors, "host", every("host_blocks"), party, F.lit(True)))
+        .union(seat(mixed, "family", F.least(block, other), own_party, block > other))
+    )
 
 
 def _assign_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Put each document in one ``block`` of the ``n_blocks`` of its ``family``.
+    """Give each document a ``block`` among the ``n_blocks`` of a ``family`` of weight ``total``.
 
     A component that fills a block is a pure family of its own. Smaller ones are pooled by the
     least pivot of their buckets, which brings together those that have to be compared.
@@ -214,12 +234,13 @@ def _assign_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     is_pure = F.sum("weight") > block_shingles
     name = F.when(is_pure, F.min("component")).otherwise(F.min("home"))
     family = F.struct(is_pure.alias("is_pure"), name.alias("name")).alias("family")
-    components = stage(documents.groupBy("component").agg(family, F.sum("weight").alias("total")))
-    n_blocks = F.ceil(F.sum("total") / block_shingles).alias("n_blocks")
-    components = components.join(splittable_aggregate(components, ["family"], n_blocks), "family")
-    block = F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block")
-    placed = documents.join(components, "component")
-    return placed.select("doc_id", "component", "family", "n_blocks", block)
+    components = stage(documents.groupBy("component").agg(family, F.sum("weight").alias("own")))
+    totals = splittable_aggregate(components, ["family"], F.sum("own").alias("total"))
+    placed = documents.join(components.join(totals, "family"), "component")
+    n_blocks = F.ceil(F.col("total") / block_shingles)
+    return placed.select("doc_id", "component", "family", "total").withColumns(
+        {"n_blocks": n_blocks, "block": F.pmod(F.xxhash64("doc_id"), n_blocks)}
+    )
 
 
 def _intersection_sizes(
