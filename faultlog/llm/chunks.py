@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from faultlog.llm.arrays import binary_values, flatten, sized_batches
+from faultlog.llm.frames import broadcast_with_code
 from faultlog.llm.words import hash_stretches, is_ascii_space
 
 Segmenter = Callable[[list[str]], pa.Array]
@@ -113,7 +114,7 @@ class ByteLevelEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         if not _splits_at_word_ends(json.loads(definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        self._table = spark.sparkContext.broadcast(ChunkTable(partial(_bpe_segmenter, definition)))
+        self._table = broadcast_with_code(spark, ChunkTable(partial(_bpe_segmenter, definition)))
         self._end_id = end_id
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlog.runtime.jvm import input_bytes
@@ -53,3 +56,20 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     with configured(spark, _STAGE_SETTINGS):
         frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, also to executors that do not have it installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as ``value``. Its arrays travel beside the code, so that they are not copied."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        buffers: list[pickle.PickleBuffer] = []
+        code = cloudpickle.dumps(self._value, protocol=5, buffer_callback=buffers.append)
+        return partial(pickle.loads, buffers=buffers), (code,)

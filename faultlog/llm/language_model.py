@@ -32,7 +32,7 @@ from faultlog.llm.arrays import (
     sized_batches,
 )
 from faultlog.llm.count_filter import CountFilter, build_slice, expected_counts
-from faultlog.llm.frames import count_shares, id_and_bytes, spread, stage
+from faultlog.llm.frames import broadcast_with_code, count_shares, id_and_bytes, spread, stage
 from faultlog.llm.words import extended, word_hashes
 
 _END_TOKEN = GOLDEN
@@ -128,7 +128,7 @@ def score_documents(
     filter_bytes = model.slices.agg(F.sum(F.length("bits"))).first()[0] or 0
     if filter_bytes + 16 * totals.n_distinct > max_broadcast_bytes:
         return _score_by_routing(texts, model, score)
-    shared = docs.sparkSession.sparkContext.broadcast(_gather(model, filter_bytes))
+    shared = broadcast_with_code(docs.sparkSession, _gather(model, filter_bytes))
     return spread(texts).mapInArrow(lambda batches: score(batches, shared.value.lookup), _SCORES)
 
 

@@ -29,7 +29,7 @@ from faultlog.llm.chunks import (
     cut_chunks,
     segment_chunks,
 )
-from faultlog.llm.frames import id_and_bytes, spread, stage
+from faultlog.llm.frames import broadcast_with_code, id_and_bytes, spread, stage
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _COUNTED_BYTES = 16 << 20
@@ -51,7 +51,7 @@ def encode_documents(
     model = _read_model(model_file)
     texts = spread(id_and_bytes(docs))
     known = _segment_words(_frequent_words(texts, max_table_bytes), model).toArrow()
-    table = docs.sparkSession.sparkContext.broadcast(ChunkTable(partial(_segmenter, model), known))
+    table = broadcast_with_code(docs.sparkSession, ChunkTable(partial(_segmenter, model), known))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)

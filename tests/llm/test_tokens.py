@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -64,6 +66,13 @@ def test_chunks_are_cut_only_where_the_tokenizer_cuts(spark, bpe_file, bpe_ids,
     assert [ids.tolist() for _, ids in encoded] == expected
 
 
+def test_a_broadcast_table_loads_where_the_package_is_not_installed(spark, bpe_file):
+    encoder = chunks.ByteLevelEncoder(spark, bpe_file, 0)
+    load = "import pickle, sys; sys.modules['faultlog'] = None; pickle.load(sys.stdin.buffer)"
+    with open(encoder._table._path, "rb") as pickled:
+        subprocess.run([sys.executable, "-c", load], stdin=pickled, check=True)
+
+
 def test_a_tokenizer_that_alters_text_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level"):
         chunks.ByteLevelEncoder(spark, tokenizer_path("word_bpe_49k.json"), 0)
