@@ -51,6 +51,11 @@ class Text:
     def words(self) -> list[bytes]:
         return self.data.split()
 
+    @cached_property
+    def plain_words(self) -> list[bytes]:
+        """The words with A-Z lower-cased and without ASCII punctuation."""
+        return self.data.lower().translate(None, _PUNCTUATION).split()
+
     @cached_property
     def lines(self) -> list[bytes]:
         return [line for line in self.data.split(b"\n") if line.strip()]
@@ -88,7 +93,7 @@ class Text:
 
     def n_listed(self, listed: frozenset[bytes]) -> int:
         """The words that are on a lower-case list, whatever their case and punctuation."""
-        words = self.data.lower().translate(None, _PUNCTUATION).split()
+        words = self.plain_words
         return 0 if listed.isdisjoint(words) else sum(word in listed for word in words)
 
     def _windows(self) -> Iterator[tuple[bytes, ...]]:
@@ -102,6 +107,7 @@ class Rule(NamedTuple):
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+MAX_LISTED_SHARE = 0.005
 
 RULES = (
     Rule("too_short", lambda t: t.n_words < MIN_WORDS),
@@ -113,7 +119,7 @@ RULES = (
     Rule("few_letters", lambda t: t.count(_DIGITS + _PUNCTUATION) > 0.5 * t.word_chars),
     Rule("shouting", lambda t: t.count(_UPPER_CASE) > t.count(_LOWER_CASE) + 0.1 * t.word_chars),
     Rule("odd_word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
-    Rule("abusive", lambda t: t.n_listed(INSULTS) > 0.005 * t.n_words),
+    Rule("abusive", lambda t: t.n_listed(INSULTS) > MAX_LISTED_SHARE * t.n_words),
 )
 
 

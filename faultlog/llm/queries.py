@@ -19,8 +19,15 @@ from faultlog.llm import (
     token_store,
     top_k,
     url_filter,
+    word_lists,
+)
+from faultlog.llm.tables import (
+    BYTE_BPE_FILE,
+    SENTENCEPIECE_FILE,
+    read_table,
+    tokenizer_path,
+    toxicity_labels,
 )
-from faultlog.llm.tables import BYTE_BPE_FILE, SENTENCEPIECE_FILE, read_table, tokenizer_path
 from faultlog.runtime.scratch import scratch_folder
 
 URL_RULES = (
@@ -126,7 +133,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails on those alone, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_documents(read_table(spark, data_dir, "documents"), measures=measures)
+    docs = read_table(spark, data_dir, "documents")
+    rules = word_lists.rules_from_labels(docs, toxicity_labels(spark, data_dir))
+    judged = quality.judge_documents(docs, rules, measures)
     too_short = F.col("n_words") < quality.MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > quality.MAX_REPEAT_PERCENT * F.col("n_words")
     return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlog.runtime.jvm import SharedPath
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
@@ -22,6 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``doc_id`` in the folder's ``labels``, whether it ``is_bad``; none without that table."""
+    if not SharedPath(spark, f"{data_dir}/labels.parquet").exists():
+        return spark.range(0).selectExpr("id AS doc_id", "false AS is_bad")
+    return read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 AS is_bad")
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
