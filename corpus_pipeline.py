@@ -15,12 +15,16 @@ from faultlog.llm.packing import pack_documents
 from faultlog.llm.quality import filter_documents
 from faultlog.llm.secret_scan import redact_documents
 from faultlog.llm.substring_dedup import remove_repeats
-from faultlog.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_path
+from faultlog.llm.tables import BYTE_BPE_FILE, read_table, tokenizer_path, toxicity_labels
+from faultlog.llm.word_lists import rules_from_labels
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which include null and empty ones."""
-    return filter_documents(docs)
+    """Drop the documents that a quality rule rejects, which include null and empty ones.
+
+    If the folder has ``labels``, one rule looks for the words that mark the toxic documents.
+    """
+    return filter_documents(docs, rules_from_labels(docs, toxicity_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
