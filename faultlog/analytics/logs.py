@@ -19,6 +19,7 @@ from faultlog.operators.ordered import (
     previous_values,
     running_max,
     running_min,
+    slice_between_runs,
 )
 from faultlog.runtime.scratch import materialize
 
@@ -106,37 +107,25 @@ def subsystem_error_rates(
 def multiline_records(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) -> DataFrame:
     """Join each stamped line with the unstamped lines that follow it in its file.
 
-    Null and blank lines are dropped. Lines before a file's first stamp form one record.
+    Null and blank lines are dropped. Lines before a file's first stamp form one record. Long files
+    are divided between records, so the text is shuffled once.
     """
     kept = with_stamp(lines.where(~is_blank("line")).select(*LINE_KEY, "line"), log_format)
-    # Walking backwards, all lines of a record have last passed the same stamped line.
-    marked = annotate_in_order(
-        kept,
-        FILE_KEY,
-        ["seq"],
-        descending=True,
-        distinct=True,
-        cheap_to_reread=True,
-        next_record=running_min(F.expr("if(event_ts IS NULL, NULL, seq)"), inclusive=False),
-        next_line=running_min("seq", inclusive=False),
-    )
-    # Most records are a single line, and need not be grouped. Both branches read one shuffle.
-    alone = F.expr("event_ts IS NOT NULL AND next_line <=> next_record")
+    is_stamped = F.isnotnull("event_ts")
+    sliced, keys = slice_between_runs(kept, FILE_KEY, ["seq"], is_stamped)
+    so_far = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     in_order = F.expr("sort_array(collect_list(struct(seq, line))).line")
-    joined = (
-        marked.where(~alone)
-        .groupBy(*FILE_KEY, "next_record")
+    return (
+        sliced.withColumn("start", F.max(F.when(is_stamped, F.col("seq"))).over(so_far))
+        .groupBy(*keys, "start")
         .agg(
             F.expr("min(seq) AS seq"),
             F.expr("max(event_ts) AS event_ts"),
             F.expr("count(*) AS n_lines"),
             F.array_join(in_order, "\n").alias("record"),
         )
+        .select(*LINE_KEY, "event_ts", "n_lines", "record")
     )
-    single = marked.where(alone).selectExpr(
-        *LINE_KEY, "event_ts", "1L AS n_lines", "line AS record"
-    )
-    return single.unionByName(joined.drop("next_record"))
 
 
 def error_context_lines(

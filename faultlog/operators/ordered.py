@@ -153,6 +153,26 @@ def annotate_in_order(
     return annotated if by else annotated.drop(_ONLY_GROUP)
 
 
+def slice_between_runs(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], begins_run: Column
+) -> tuple[DataFrame, list[str]]:
+    """Cut oversized groups only before rows that begin a run, so that no run is divided.
+
+    Returns the rows and the columns that identify their slices. Windows over those columns, and
+    aggregates by them and more, all share one shuffle. Rows that tie are copies and count once.
+    ``rows`` are read several times, and should come straight from stored files.
+    """
+    # Walking backwards, a slice ends with the row at which it was cut.
+    backwards = _Walk(tuple(by), tuple(order), descending=True, distinct=True, columns={})
+    cuts = None if is_small(rows) else _choose_cuts(rows, backwards, begins_run)
+    keys = list(by)
+    if cuts is not None:
+        once = rows.distinct() if cuts.saw_many_copies else rows
+        rows = _locate(once, backwards, cuts, "left").select(*rows.columns, _SLICE)
+        keys.append(_SLICE)
+    return backwards.run(rows, keys, [F.asc(name) for name in order]), keys
+
+
 @dataclass(frozen=True)
 class _Walk:
     """What to calculate, and along which order."""
@@ -213,8 +233,8 @@ def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     return max(worthwhile, n_rows // n_slices)
 
 
-def _choose_cuts(rows: DataFrame, walk: _Walk) -> _Cuts | None:
-    """Sample the rows, and cut each group at every ``stride``-th of its sampled rows."""
+def _choose_cuts(rows: DataFrame, walk: _Walk, may_cut: Column | bool = True) -> _Cuts | None:
+    """Sample the rows, and cut each group at every ``stride``-th sampled row that ``may_cut``."""
     n_rows = rows.count()
     slice_rows = _slice_rows(rows, n_rows)
     if n_rows <= slice_rows:
@@ -222,7 +242,8 @@ def _choose_cuts(rows: DataFrame, walk: _Walk) -> _Cuts | None:
     wanted = max(_SAMPLES_PER_SLICE, round(walk.depth / _MAX_LEAD_IN_SHARE))
     stride = max(walk.depth, min(wanted, slice_rows))
 
-    points = F.sort_array(F.collect_set(F.struct(*walk.order)), asc=not walk.descending)
+    point = F.struct(*walk.order)
+    points = F.sort_array(F.collect_set(F.when(F.lit(may_cut), point)), asc=not walk.descending)
 
     def from_slice_end(places: int) -> Column:
         return F.filter(points, lambda _, index: (index + places) % stride == 0)
@@ -234,7 +255,7 @@ def _choose_cuts(rows: DataFrame, walk: _Walk) -> _Cuts | None:
         .agg(
             from_slice_end(1).alias(_SLICE_ENDS),
             from_slice_end(max(walk.depth, 1)).alias(_LEAD_IN_STARTS),
-            (F.count("*") - F.size(points) >= stride).alias("_many_copies"),
+            (F.count("*") - F.size(F.collect_set(point)) >= stride).alias("_many_copies"),
         )
         .where(f"size({_SLICE_ENDS}) > 0 OR _many_copies")
     )

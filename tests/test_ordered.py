@@ -99,3 +99,14 @@ def test_order_statistics_are_exact(slicing_spark):
     found = order_statistics(rows, ["key"], "v", least="1", middle="(n + 1) DIV 2", greatest="n")
     expected = (1, 101, sum(values) / 101, 0.0, sorted(values)[50], 36.0)
     assert_same_rows(found, [expected, (2, 1, -1.0, -1.0, -1.0, -1.0)])
+
+
+@pytest.mark.parametrize("n_copies", [1, 300])
+def test_a_huge_group_is_cut_between_its_runs(slicing_spark, n_copies):
+    rows = [(None, n) for n in range(700)]
+    table = frame(slicing_spark, "key string, id int", rows + rows[1:2] * n_copies)
+    sliced, keys = ordered.slice_between_runs(table, ["key"], ["id"], F.expr("id % 7 = 0"))
+    slices = sliced.groupBy(*keys).agg(F.sort_array(F.collect_list("id"))).collect()
+    members = sorted(ids for *_, ids in slices)
+    assert len(members) > 2 and all(ids[0] % 7 == 0 for ids in members)
+    assert [n for ids in members for n in ids] == list(range(700))

@@ -11,7 +11,7 @@ from faultlog.analytics import logs
 from faultlog.operators import ordered
 from faultlog.queries.catalog import QUERIES
 from faultlog.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, at, frame, write_table
+from tests.support import assert_same_rows, at, frame, physical_plan, write_table
 
 
 @pytest.fixture
@@ -118,3 +118,11 @@ def test_log_text_is_not_copied_to_scratch(slicing_spark, monkeypatch, report):
     monkeypatch.setattr(logs, "materialize", None)
     lines = frame(slicing_spark, "log_lines", log(*["00:00:00 ERROR (A)"] * 40))
     assert report(lines).count() == 40
+
+
+def test_records_of_a_long_file_are_joined_after_one_shuffle(slicing_spark):
+    lines = frame(slicing_spark, "log_lines", log(*["00:00:00 ERROR (A)", "at b", "at c"] * 40))
+    records = logs.multiline_records(lines)
+    plan = physical_plan(records)
+    assert "_slice" in plan and plan.count(") Exchange") == 1
+    assert [row.n_lines for row in records.collect()] == [3] * 40
