@@ -40,10 +40,9 @@ BASE64 = re.compile(
 )
 
 # How gzip, zlib, bzip2, xz and Zstandard streams begin.
-_DEFLATE_MAGIC = ("\x1f\x8b", "\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda")
-_BZIP2_MAGIC = "BZh"
-_XZ_MAGIC = "\xfd7zXZ\x00"
-_ZSTANDARD_MAGIC = "\x28\xb5\x2f\xfd"
+COMPRESSED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5/\xfd")
+
+_FED_BYTES = 256
 
 
 def unwrap(text: str, max_chars: int) -> Iterator[Unwrapped]:
@@ -115,19 +114,51 @@ def _before_base64(
 
 
 def _decompress(text: str, max_chars: int) -> Iterator[Unwrapped]:
-    """A text that is one compressed stream. Any span inside maps to all of it."""
-    if not text.startswith((*_DEFLATE_MAGIC, _BZIP2_MAGIC, _XZ_MAGIC, _ZSTANDARD_MAGIC)):
-        return
-    data = text.encode("latin-1", "replace")
-    try:
-        if text.startswith(_DEFLATE_MAGIC):
-            plain = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, max_chars)
-        elif text.startswith(_BZIP2_MAGIC):
-            plain = bz2.BZ2Decompressor().decompress(data, max_chars)
-        elif text.startswith(_XZ_MAGIC):
-            plain = lzma.LZMADecompressor().decompress(data, max_chars)
-        else:
-            plain = zstandard.ZstdDecompressor().stream_reader(data).read(max_chars)
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return
-    yield plain.decode("latin-1"), lambda _start, _end: (0, len(text))
+    """Each run of compressed streams, wherever it starts. Any span inside maps to all of it."""
+    end = 0
+    while first := COMPRESSED.search(text, end):
+        plain, end = bytearray(), first.start()
+        while COMPRESSED.match(text, end):
+            member, end = _read_stream(text, end, max_chars - len(plain), bytewise_from=len(text))
+            plain += member
+        if plain:
+            yield plain.decode("latin-1"), lambda _start, _end, run=(first.start(), end): run
+
+
+def _read_stream(
+    text: str, start: int, max_chars: int, bytewise_from: int
+) -> tuple[bytearray, int]:
+    """What one stream holds up to any damage, and where it ends; if too long, with the text.
+
+    A call that fails loses its output, so the stretch with the damage is fed again byte by byte.
+    """
+    stream, plain, end = _decompressor(text[start]), bytearray(), start
+    while end < len(text) and not stream.eof:
+        step = _FED_BYTES if end < bytewise_from else 1
+        data = text[end : end + step].encode("latin-1", "replace")
+        try:
+            plain += stream.decompress(data, max_chars - len(plain))
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            return (plain, end + 1) if step == 1 else _read_stream(text, start, max_chars, end)
+        if len(plain) >= max_chars:
+            return plain, len(text)
+        end += len(data)
+    return plain, end - len(stream.unused_data)
+
+
+class _ZstandardDecompressor:
+    """Zstandard with the others' interface. Only the small size of each input bounds its output."""
+
+    def __init__(self) -> None:
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, data: bytes, _max_length: int) -> bytes:
+        plain = self._stream.decompress(data)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return plain
+
+
+def _decompressor(first_byte: str):
+    kinds = {"B": bz2.BZ2Decompressor, "\xfd": lzma.LZMADecompressor, "(": _ZstandardDecompressor}
+    return kinds.get(first_byte, partial(zlib.decompressobj, zlib.MAX_WBITS | 32))()

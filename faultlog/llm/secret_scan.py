@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlog.llm.decoders import BASE64, UNICODE_ESCAPE, URL_ESCAPE, Span, unwrap
+from faultlog.llm.decoders import BASE64, COMPRESSED, UNICODE_ESCAPE, URL_ESCAPE, Span, unwrap
 from faultlog.llm.frames import spread
 
 
@@ -146,7 +146,8 @@ def _suspects(texts: pa.Array) -> Iterator[str | None]:
 
     Arrow tests all patterns in one pass of an automaton, so most texts never become Python objects.
     """
-    patterns = [*(kind.pattern for kind in DETECTORS.values()), URL_ESCAPE, UNICODE_ESCAPE, BASE64]
+    patterns = [kind.pattern for kind in DETECTORS.values()]
+    patterns += [URL_ESCAPE, UNICODE_ESCAPE, BASE64, COMPRESSED]
     hits = pc.match_substring_regex(texts, "|".join(f"(?:{each.pattern})" for each in patterns))
     data = texts.cast(pa.large_binary())
     for row, hit in enumerate(hits.to_pylist()):

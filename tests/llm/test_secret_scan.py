@@ -27,6 +27,8 @@ def in_base64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{ord(c):02X}" for c in text),
     "backslash": lambda text: "".join(f"\\u{ord(c):04x}" for c in text),
@@ -87,6 +89,34 @@ def test_base64_is_followed_across_line_breaks():
     assert find_secrets(text) == [("access", 64, 93, 1)]
 
 
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_secret_is_followed_from_one_compressed_stream_into_the_next(compress):
+    front, back = (". " * 300 + PASSWORD[:4]).encode(), (PASSWORD[4:] + " ." * 300).encode()
+    text = in_base64(compress(front) + compress(b"") + compress(back))
+    assert find_secrets(text) == [("assign", 0, len(text), 2)]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+@pytest.mark.parametrize("folder", ["p", "pa", "pat", "path"])
+def test_a_compressed_stream_is_found_inside_an_address(compress, folder):
+    address = f"https://host.test/{folder}/"
+    hidden = in_base64(compress(f"{'. ' * 300}{PASSWORD}".encode()))
+    assert redact(address + hidden, "#") == f"{address}#"
+
+
+@pytest.mark.parametrize("ending", [b"", bytes(8)])
+def test_a_damaged_stream_is_read_as_far_as_it_goes(ending):
+    # The checksum is cut off or overwritten on purpose.
+    damaged = gzip.compress(f"{prose(1, 500)} {PASSWORD}".encode(), mtime=0)[:-8] + ending
+    assert [(s.kind, s.start, s.depth) for s in find_secrets(in_base64(damaged))] == [
+        ("assign", 0, 2)
+    ]
+
+
+def test_text_that_only_begins_like_a_stream_is_left_alone():
+    assert find_secrets("x^2 + BZh9 " * 5_000 + "\x1f\x8b\x08\x08" * 50_000) == []
+
+
 def test_a_decompression_bomb_is_reported_and_not_held():
     bomb = in_base64(bz2.compress(b" " * 20_000_000))
     assert find_secrets(f"x {bomb}") == [("opaque", 2, 2 + len(bomb), 2)]
@@ -100,6 +130,7 @@ def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
 def test_every_row_is_scanned_and_redacted_whole(spark):
     long_text = prose(1, 20_000)
     hiding = [(50 + n, wrap(PASSWORD)) for n, wrap in enumerate(WRAPPERS.values())]
+    hiding.append((98, bz2.compress(PASSWORD.encode()).decode("latin-1")))
     rows = [*odd_rows(), *hiding, (99, f"{long_text} token={'ab' * 12}")]
     docs = documents(spark, rows)
     scanned = [(i, list(map(tuple, secrets))) for i, secrets in scan_documents(docs).collect()]
