@@ -29,10 +29,14 @@ _INVISIBLE = (
 )
 _FULL_WIDTH = "\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}"
 
+# What the one-letter escapes of string literals stand for; the others stand for themselves.
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
+
 URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
+_FORM_ESCAPE = re.compile(rf"{URL_ESCAPE.pattern}|\+")
 UNICODE_ESCAPE = re.compile(
     r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}"
-    r"|%u[0-9A-Fa-f]{4}|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};"
+    r"|%u[0-9A-Fa-f]{4}|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};|\\[nrt\x22'/\\]"
     f"|[\xe2\xef][\x80-\xbf][\x80-\xbf]|[{_INVISIBLE}{_FULL_WIDTH}]"
 )
 BASE64 = re.compile(
@@ -47,15 +51,26 @@ _FED_BYTES = 256
 
 def unwrap(text: str, max_chars: int) -> Iterator[Unwrapped]:
     """Every layer directly under ``text``. Decompression stops at ``max_chars``."""
-    yield from _unescape_lines(text, URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
-    yield from _unescape_lines(text, UNICODE_ESCAPE, _unicode_character)
+    for line in _lines_with(URL_ESCAPE, text):
+        yield _unescape(text, line, URL_ESCAPE, _url_character)
+        # A plus sign is a space in a form, but itself in a path and in base64.
+        if text.find("+", *line) >= 0:
+            yield _unescape(text, line, _FORM_ESCAPE, _url_character)
+    for line in _lines_with(UNICODE_ESCAPE, text):
+        yield _unescape(text, line, UNICODE_ESCAPE, _unicode_character)
     yield from _decode_base64(text)
     yield from _decompress(text, max_chars)
 
 
+def _url_character(escape: str) -> str:
+    return " " if escape == "+" else chr(int(escape[1:], 16))
+
+
 def _unicode_character(escape: str) -> str:
     if len(escape) == 1:
         return "" if escape in _INVISIBLE else unicodedata.normalize("NFKC", escape)
+    if len(escape) == 2:
+        return _CONTROLS.get(escape[1], escape[1])
     if not escape.isascii():
         return escape.encode("latin-1").decode()
     digits = escape[2:].strip("xX{};")
@@ -63,23 +78,27 @@ def _unicode_character(escape: str) -> str:
     return chr(min(int(digits, 10 if is_decimal else 16), sys.maxunicode))
 
 
-def _unescape_lines(
-    text: str, pattern: re.Pattern, character: Callable[[str], str]
-) -> Iterator[Unwrapped]:
-    """Each line that has an escape, with all its escapes replaced."""
+def _lines_with(pattern: re.Pattern, text: str) -> Iterator[Span]:
     line_end = 0
     while first := pattern.search(text, line_end):
-        line_start = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end()) % (len(text) + 1)
-        parts, starts, ends, shifts, copied = [], [], [], [line_start], line_start
-        for match in pattern.finditer(text, line_start, line_end):
-            parts += [text[copied : match.start()], character(match[0])]
-            starts.append(match.start() - shifts[-1])
-            ends.append(starts[-1] + len(parts[-1]))
-            shifts.append(match.end() - ends[-1])
-            copied = match.end()
-        line = "".join(parts) + text[copied:line_end]
-        yield line, partial(_before_unescaping, starts, ends, shifts)
+        yield text.rfind("\n", 0, first.start()) + 1, line_end
+
+
+def _unescape(
+    text: str, line: Span, pattern: re.Pattern, character: Callable[[str], str]
+) -> Unwrapped:
+    """One line of ``text`` with all its escapes replaced."""
+    line_start, line_end = line
+    parts, starts, ends, shifts, copied = [], [], [], [line_start], line_start
+    for match in pattern.finditer(text, line_start, line_end):
+        parts += [text[copied : match.start()], character(match[0])]
+        starts.append(match.start() - shifts[-1])
+        ends.append(starts[-1] + len(parts[-1]))
+        shifts.append(match.end() - ends[-1])
+        copied = match.end()
+    unescaped = "".join(parts) + text[copied:line_end]
+    return unescaped, partial(_before_unescaping, starts, ends, shifts)
 
 
 def _before_unescaping(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -76,6 +77,9 @@ def test_a_wrapped_secret_maps_into_its_wrapping_and_does_not_survive_redaction(
     ("text", "redacted"),
     [
         (f"a%20b?q={quote(quote(PASSWORD))}&c=%41", "a%20b?q=#&c=%41"),
+        (quote_plus('my "password" : "abcdef"'), "my+%22#%22"),
+        (json.dumps(json.dumps({"token": "abcdef"})), r'"{\"#\"}"'),
+        (r"1+1 is 100%25 of C:\new\\token", r"1+1 is 100%25 of C:\new\\token"),
         ("my pass\N{ZERO WIDTH SPACE}word\N{FULLWIDTH COLON}abcdef!", "my #!"),
         ("x/" + in_base64(f"start {ACCESS_KEY} the end".encode()), "x/c3RhcnQg#dGhlIGVuZA=="),
     ],
@@ -89,6 +93,12 @@ def test_base64_is_followed_across_line_breaks():
     assert find_secrets(text) == [("access", 64, 93, 1)]
 
 
+def test_base64_is_followed_across_the_escapes_of_a_string_literal():
+    wrapped = base64.encodebytes(gzip.compress(f"{prose(1, 200)} {PASSWORD}".encode(), mtime=0))
+    literal = json.dumps(wrapped.decode().strip()).replace("/", r"\/")
+    assert redact(literal, "#") == '"#"'
+
+
 @pytest.mark.parametrize("compress", COMPRESSORS)
 def test_a_secret_is_followed_from_one_compressed_stream_into_the_next(compress):
     front, back = (". " * 300 + PASSWORD[:4]).encode(), (PASSWORD[4:] + " ." * 300).encode()
