@@ -6,7 +6,8 @@ down, and the gaps of their windows are filled from the shorter tiers. Sequences
 into steps in which every data-parallel rank has the same tokens and about the same attention cost.
 
 Each task packs its own documents in pools of a bounded size. That needs no shuffle, and leaves
-at most one sequence per pool short of its tier.
+at most one sequence per pool short of its tier. A task sorts its documents first: if it is run
+again after an executor is lost, its pieces must fit those that later steps have already fetched.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def pack_documents(
     but not consecutive.
 
     A null or empty text is the end id alone. A text longer than the longest tier is cut. Every
-    row is packed, also one that is repeated or has no id; equally long ones go by input order.
+    row is packed, also one that is repeated or has no id; equally long ones go by id and text.
     Other columns are ignored, and no rows give no pieces.
     """
     if min(tiers) < 1 or ranks < 1:
@@ -70,7 +71,8 @@ def pack_documents(
                 rows = _pieces_of_pool(*pool, tiers, ranks, *ids)
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
 
-    texts = spread(id_and_bytes(docs)).withColumn("part", F.spark_partition_id())
+    texts = spread(id_and_bytes(docs)).sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("part", F.spark_partition_id())
     return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 

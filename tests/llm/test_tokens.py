@@ -133,6 +133,16 @@ def test_sequence_ids_stay_unique_when_tasks_are_merged(spark, bpe_file):
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 40
 
 
+def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark, bpe_file):
+    rows = [(n % 20, prose(n, 40 + n % 3)) for n in range(60)]
+
+    def packed(arriving):
+        docs = spark.createDataFrame(arriving, "doc_id long, text string").coalesce(1)
+        return unordered(pack_documents(docs, bpe_file, end_id=1, pool_tokens=2_000).collect())
+
+    assert packed(rows) == packed(rows[::-1])
+
+
 def test_documents_go_to_their_tier_and_short_ones_fill_long_windows():
     windows = pack_tiers([20, 12, 7, 4, 3, 1, 1], tiers=(4, 8, 16))
     lengths = {size: [[p.length for p in each] for each in made] for size, made in windows.items()}
