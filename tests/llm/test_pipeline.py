@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from faultlog.llm.tables import BYTE_BPE_FILE, SCHEMAS, tokenizer_path
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, odd_rows, prose, unordered
 from tests.support import write_table
 
 
@@ -49,3 +49,25 @@ def test_stages_that_rewrite_keep_odd_rows_and_recount_them(spark, name):
     rows = rewritten.collect()
     assert rewritten.columns == docs.columns and len(rows) == len(odd_rows())
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+
+
+def test_the_quality_stage_judges_odd_rows_by_their_text_alone(spark, tmp_path):
+    good = [(50, prose(1, 50)), (50, prose(1, 50)), (None, prose(2, 50))]
+    docs = documents(spark, [*odd_rows(), *good])
+    kept = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).collect()
+    long_prose = len(ODD_TEXTS) - 1, ODD_TEXTS[-1]
+    assert unordered(kept) == unordered((*row, *CLASHING_COLUMNS) for row in [long_prose, *good])
+
+
+def test_the_near_dedup_stage_keeps_odd_rows_and_drops_a_long_copy(spark):
+    docs = documents(spark, [*odd_rows(), (50, f"{ODD_TEXTS[-1]} more"), (51, None)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    expected = [*odd_rows(), (51, None)]
+    assert unordered(kept) == unordered((*row, *CLASHING_COLUMNS) for row in expected)
+
+
+def test_the_packing_stage_ends_every_odd_row_once(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows()), "").collect()
+    last = [piece for piece in pieces if piece.start + piece.length == piece.doc_tokens]
+    endings = ((piece.doc_id, int.from_bytes(piece.ids[-4:], "little")) for piece in last)
+    assert unordered(endings) == unordered((doc_id, 1) for doc_id, _ in odd_rows())
