@@ -69,6 +69,9 @@ def find_repeats(docs: DataFrame, min_length: int = 100, max_group: int = 512) -
     earlier start in the same document. Spans are maximal and end exclusively. No task compares
     much more than ``max_group`` passages of one key; the value changes no result.
 
+    ``docs`` is read several times, and a task that is run again must get its rows in the same
+    order. A table on disk gives that; pass the result of a shuffle through ``stage`` first.
+
     A null text is empty, and a text shorter than ``min_length`` stays whole; long texts are
     searched whole. A row without an id takes no part and stays whole. Repeated rows are one
     document and each get its result; different texts with one id go in the order of their
