@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from faultlog.operators.events import usable_errors
 from faultlog.operators.lookup import join_lookup
 from faultlog.operators.matching import BY_MACHINE, match_next_resume
+from faultlog.operators.similar_sets import most_similar_sets
 from faultlog.operators.stoppages import machine_stoppages
 from faultlog.runtime.scratch import materialize
 from faultlog.sources.store import empty_frame
 
-_SIMILARITY = "size(array_intersect(open_causes, causes)) / size(array_union(open_causes, causes))"
-
-# Keeps rounding from pushing a bound past a stoppage that exactly meets it.
-_SLACK = 1e-9
+# Stands for a set of causes, however many. As hex, no cause can contain the separator.
+_SET_DIGEST = "unhex(sha2(array_join(transform(causes, cause -> hex(cause)), ','), 256))"
 
 
 def frequent_fault_sequences(
@@ -72,26 +71,24 @@ def similar_past_stoppages(errors: DataFrame, resumes: DataFrame, k: int = 5) ->
         "resume_ts",
         *(f"{name} AS match_{name}" for name in ("machine_id", "start_ts", "downtime_min")),
     )
-    closed = materialize(_best(closed, "causes", k, *latest_first).drop("position"))
-    postings = closed.withColumn("cause", F.explode("causes"))
+    precedent = F.struct(*closed.drop("causes").columns)
+    latest = _best(closed, "causes", k, *latest_first)
+    closed_sets = latest.groupBy("causes").agg(
+        F.expr("max(resume_ts) AS latest_resume_ts"),
+        F.expr("min_by(match_machine_id, position) AS latest_machine_id"),
+        F.collect_list(precedent).alias("precedents"),
+    )
     still_open = stoppages.where("resume_ts IS NULL").selectExpr(
-        "machine_id", "start_ts", "causes AS open_causes"
+        "machine_id", "start_ts", "causes", f"{_SET_DIGEST} AS open_set"
     )
-    open_sets = still_open.select("open_causes").distinct()
-    probes = open_sets.withColumn("cause", F.explode("open_causes"))
-
-    def ranked(pairs: DataFrame) -> DataFrame:
-        scored = pairs.select("open_causes", *closed.columns).distinct()
-        scored = scored.withColumn("similarity", F.expr(_SIMILARITY))
-        return _best(scored, "open_causes", k, F.desc("similarity"), *latest_first)
-
-    # Of the stoppages that share just one cause, only the smallest with that cause can win.
-    smallest = _best(postings, "cause", k, F.size("causes"), *latest_first)
-    seeds = materialize(ranked(join_lookup(probes, smallest, ["cause"])))
-    bars = seeds.where(F.col("position") == k).selectExpr("open_causes", "similarity AS bar")
-    rivals = _telling_causes(bars, postings).join(postings, "cause").where(f"{_SIMILARITY} >= bar")
-    matches = ranked(seeds.unionByName(rivals, allowMissingColumns=True))
-    return join_lookup(still_open, matches, ["open_causes"]).select(
+    open_sets = still_open.select("open_set", "causes").distinct()
+
+    # The k best stoppages lie in the k best sets, if each set ranks as its latest stoppage does.
+    ties = ("latest_resume_ts", "descending"), ("latest_machine_id", "ascending")
+    nearest = most_similar_sets(open_sets, closed_sets, "causes", k, ties)
+    contenders = nearest.select("open_set", "similarity", F.inline("precedents"))
+    matches = _best(contenders, "open_set", k, F.desc("similarity"), *latest_first)
+    return join_lookup(still_open.drop("causes"), matches, ["open_set"]).select(
         *("machine_id", "position", "start_ts", "match_machine_id", "match_start_ts"),
         *("similarity", "match_downtime_min"),
     )
@@ -101,17 +98,3 @@ def _best(rows: DataFrame, per: str, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows of each group. Spark discards most others before the shuffle."""
     position = F.row_number().over(Window.partitionBy(per).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
-
-
-def _telling_causes(bars: DataFrame, postings: DataFrame) -> DataFrame:
-    """For each open set, its rarest causes: as few as any rival must have one of.
-
-    A rival shares two causes at least, and enough to reach the ``bar``. So a set's commonest
-    causes, which would bring most of the candidates, are never looked up.
-    """
-    probes = bars.withColumn("cause", F.explode("open_causes"))
-    counted = join_lookup(probes, postings.groupBy("cause").count(), ["cause"])
-    commonest_first = Window.partitionBy("open_causes").orderBy(F.desc("count"), "cause")
-    needed = F.expr(f"greatest(2, ceil(bar * size(open_causes) - {_SLACK}))")
-    is_telling = F.row_number().over(commonest_first) >= needed
-    return counted.withColumn("is_telling", is_telling).where("is_telling").select(probes.columns)
